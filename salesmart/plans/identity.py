@@ -1,0 +1,18 @@
+"""Recognising a delivery that a job has seen before."""
+
+from pyspark.sql import DataFrame
+
+
+def delivery_label(raw: DataFrame, name: str | None = None) -> str:
+    """The label under which a delivery's rows are stored.
+
+    It is the caller's name for the delivery or else, at the price of one scan, a fingerprint of
+    all its values that ignores row order and counts repeated rows.
+    """
+    if name:
+        return name
+    # The hash skips nulls, so their places are hashed as well.
+    values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in raw.columns)
+    hashes = f"coalesce(sum(CAST(xxhash64({values}) AS decimal(38, 0))), 0)"
+    count, total = raw.selectExpr("count(*)", hashes).first()
+    return f"rows{count}-{int(total) % 2**64:016x}"

@@ -1,0 +1,52 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import threading
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a session that runs in one process may fall back to a temporary folder.
+    """
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if configured:
+        return configured
+    context = spark.sparkContext
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not runs_in_one_process(spark):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path, beside the other scratch paths of this application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/salesmart-{application}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a written copy.
+
+    Unlike a cache, the copy survives executor loss. Unlike a checkpoint, it is columnar and has a
+    known size, so later steps prune its columns and choose their joins by fact.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
