@@ -1,98 +1,116 @@
 """Strict parsing of CSV records.
 
-Spark's CSV reader forgives stray quotes, reads ``1e3`` or ``1.005`` as money and cannot say which
-field was wrong. Loading whole files or none needs the opposite, so records are split and checked
-with built-in expressions here.
-
 Commas separate fields. A field holds no comma, double quote or line break, or is wholly enclosed
 in double quotes with inner ones doubled. An unquoted empty field is null and ``""`` is empty
 text. Nothing is trimmed, and backslashes are ordinary.
+
+Spark's CSV parser reads the values, but it forgives stray quotes, takes ``1e3`` or ``1.005`` for
+money and cannot say which field was wrong. So each record must also match one regular expression
+made from the table's declaration, and only a record that fails is taken apart field by field.
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schema.table import Field, Table
 
-# One field and its comma, starting where the last match ended. The possessive quantifiers keep
-# time linear and the stack flat however long the field is.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"\r\n]*+),'
+# The possessive quantifiers keep time linear and the stack flat however long a field is.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
 @dataclass(frozen=True)
 class DateStyle:
-    """How dates are written: a pattern, and the replacement that makes it year-month-day."""
+    """How dates are written: as a Spark datetime format, and as a regular expression."""
 
+    format: str
     pattern: str
-    to_iso: str
 
 
-MONTH_DAY_YEAR = DateStyle("([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", "$3-$1-$2")
-YEAR_MONTH_DAY = DateStyle("(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "$0")
+MONTH_DAY_YEAR = DateStyle("M/d/yyyy", "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}")
+YEAR_MONTH_DAY = DateStyle("yyyy-MM-dd", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
-def parse_records(
-    records: DataFrame, table: Table, dates: DateStyle = MONTH_DAY_YEAR
-) -> DataFrame:
+def parse_records(records: DataFrame, table: Table, dates: DateStyle = MONTH_DAY_YEAR) -> DataFrame:
     """Add the table's typed columns, and a verdict, to records that have a ``csv_text``.
 
     ``reason`` is null for a good record and 'shape' unless it has exactly the table's number of
     well-formed fields. Otherwise it is 'type' or 'length' for the leftmost field that does not
-    fit, which ``column_name`` names. Each record is judged alone, with no shuffle.
+    fit, which ``column_name`` names. A bad record has no values. Each record is judged alone, with
+    no shuffle.
     """
-    given = records.columns
-    # Passing a value through explode() or inline() keeps the optimiser from copying its
-    # expression into every column and filter that uses it.
-    split = records.selectExpr(
-        *given, f"explode(array(regexp_extract_all(concat(csv_text, ','), r'{_FIELD}'))) AS cells"
+    text, fits = F.col("csv_text"), F.col("fits")
+    fitting = _whole(",".join(_fitting_field(field, dates) for field in table.fields))
+    well_formed = _whole(f"(?:{_ANY_FIELD},){{{len(table.fields) - 1}}}+{_ANY_FIELD}")
+    values = _read_values(F.when(fits | text.rlike(well_formed), text), table, dates)
+    verdict = F.when(F.isnull("values"), F.expr(_defect("shape", None))).when(
+        ~fits | F.isnotnull("values._unreadable"), _first_misfit(table, dates)
     )
-    texts = split.selectExpr(
-        *given,
-        f"size(cells) = {len(table.fields)}"
-        " AND octet_length(array_join(cells, ',')) = octet_length(csv_text) AS well_formed",
-        *(f"{_unquoted(i)} AS `text_{field.name}`" for i, field in enumerate(table.fields)),
+    return (
+        records.withColumn("fits", _once(text.rlike(fitting)))
+        .withColumn("values", _once(values))
+        .withColumn("verdict", _once(verdict))
+        .withColumn("values", _once(F.when(F.isnull("verdict"), F.col("values"))))
+        .select(*records.columns, "values.*", "verdict.*")
+        .drop("_unreadable")
     )
-    typed = texts.selectExpr("*", *(f"{_typed(f, dates)} AS `{f.name}`" for f in table.fields))
-    misfits = " ".join(filter(None, map(_misfit_case, table.fields)))
-    verdict = f"CASE WHEN NOT well_formed THEN {_defect('shape', None)} {misfits} END"
-    return typed.selectExpr(*given, *table.columns, f"inline(array({verdict}))")
 
 
-def _unquoted(position: int) -> str:
-    cell = f"get(cells, {position})"
-    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({cell}, '"') THEN {inner} WHEN {cell} <> '' THEN {cell} END"""
+def _once(value: Column) -> Column:
+    """The value, but such that the optimiser does not copy it into each column that uses it."""
+    return F.explode(F.array(value))
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
+
+
+def _read_values(text: Column, table: Table, dates: DateStyle) -> Column:
+    """The typed fields. A number out of range or an impossible day sets ``_unreadable``."""
+    options = {
+        "escape": '"',
+        # Any null marker that no file holds keeps quoted empty text from being read as null.
+        "nullValue": uuid4().hex,
+        "dateFormat": dates.format,
+        "enableDateTimeParsingFallback": "false",
+        "columnNameOfCorruptRecord": "_unreadable",
+    }
+    columns = ", ".join(f"`{field.name}` {field.sql_type}" for field in table.fields)
+    return F.from_csv(text, f"{columns}, _unreadable string", options)
 
 
-def _typed(field: Field, dates: DateStyle) -> str:
-    """The field's value, or null if its text is not a value of the field's type."""
-    text = castable = f"`text_{field.name}`"
+def _fitting_field(field: Field, dates: DateStyle) -> str:
+    """A pattern for the field when it is null, within its length or in its type's notation."""
     match field.type:
+        case T.StringType() if field.max_length:
+            at_most = f"{{0,{field.max_length}}}+"
+            return rf'(?:"(?:[^"]|""){at_most}"|[^,"\r\n]{at_most})'
         case T.StringType():
-            return text
+            return _ANY_FIELD
         case T.IntegerType() | T.LongType():
-            pattern = "-?[0-9]+"
+            value = "-?[0-9]++"
         case T.DecimalType(scale=scale):
-            pattern = rf"-?[0-9]+(\.[0-9]{{1,{scale}}})?"
+            value = rf"-?[0-9]++(?:\.[0-9]{{1,{scale}}})?+"
         case T.DateType():
-            pattern = dates.pattern
-            castable = f"regexp_replace({text}, r'{pattern}', r'{dates.to_iso}')"
+            value = dates.pattern
         case _:
             raise ValueError(f"{field.name}: no CSV notation for {field.sql_type}")
-    value = f"try_cast({castable} AS {field.sql_type})"
-    return rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END"
-
-
-def _misfit_case(field: Field) -> str | None:
-    text = f"`text_{field.name}`"
-    if not field.is_text:
-        unreadable = f"{text} IS NOT NULL AND `{field.name}` IS NULL"
-        return f"WHEN {unreadable} THEN {_defect('type', field)}"
-    if field.max_length:
-        return f"WHEN length({text}) > {field.max_length} THEN {_defect('length', field)}"
-    return None
+    return f'(?:{value}|"{value}")?+'
+
+
+def _first_misfit(table: Table, dates: DateStyle) -> Column:
+    cases = []
+    for position, field in enumerate(table.fields):
+        cell = f"cells[{position}]"
+        unread = f"{cell} <> '' AND values.`{field.name}` IS NULL"
+        misspelled = f"{cell} NOT RLIKE r'{_whole(_fitting_field(field, dates))}'"
+        defect = _defect("length" if field.is_text else "type", field)
+        cases.append(f"WHEN {unread} OR {misspelled} THEN {defect}")
+    cells = f"regexp_extract_all(concat(csv_text, ','), r'({_ANY_FIELD}),')"
+    return F.expr(f"transform(array({cells}), cells -> CASE {' '.join(cases)} END)[0]")
 
 
 def _defect(reason: str, field: Field | None) -> str:

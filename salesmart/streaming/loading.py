@@ -41,31 +41,21 @@ def stream_load_csv(
 ) -> DataFrame:
     """Parse arriving CSV records into the raw table and the quarantine. Returns totals per file."""
     folder = open_target(spark, target)
-    good, bad = f"{IS_DATA} AND {IS_GOOD}", f"{IS_DATA} AND {IS_BAD}"
 
-    def store(parsed: DataFrame, label: str) -> None:
-        progress = parsed.groupBy("file_id").agg(
-            F.expr(f"count_if({good}) AS loaded_rows"),
-            F.expr(f"count_if({bad}) AS rejected_rows"),
-            F.expr(f"sum(sale_total_price) FILTER (WHERE {good}) AS total_revenue"),
+    def store(records: DataFrame, label: str) -> None:
+        parsed = parse_records(records.where(IS_DATA), RAW_SALES, dates)
+        good = folder.append(LOADED_SALES, parsed.where(IS_GOOD), label)
+        bad = folder.append(QUARANTINE, parsed.where(IS_BAD), label)
+        tallies = (
+            records.selectExpr("file_id", "0", "0", "NULL")
+            .union(good.selectExpr("file_id", "1", "0", "sale_total_price"))
+            .union(bad.selectExpr("file_id", "0", "1", "NULL"))
         )
-        parsed.persist()
-        try:
-            folder.append(LOADED_SALES, parsed.where(good), label)
-            folder.append(QUARANTINE, parsed.where(bad), label)
-            folder.append(FILE_PROGRESS, progress, label)
-        finally:
-            parsed.unpersist()
+        folder.append(FILE_PROGRESS, _per_file(tallies.toDF(*FILE_PROGRESS.columns)), label)
 
     folder.create(FILE_PROGRESS)
-    records = arriving(spark, source, CSV_RECORDS, pace)
-    run_stream(parse_records(records, RAW_SALES, dates), folder, "csv", store, pace)
-    files = folder.read(FILE_PROGRESS).groupBy("file_id")
-    return files.agg(
-        F.sum("loaded_rows").alias("loaded_rows"),
-        F.sum("rejected_rows").alias("rejected_rows"),
-        money_sum("total_revenue").alias("total_revenue"),
-    )
+    run_stream(arriving(spark, source, CSV_RECORDS, pace), folder, "csv", store, pace)
+    return _per_file(folder.read(FILE_PROGRESS))
 
 
 def stream_drop_resent_rows(
@@ -142,3 +132,11 @@ def current_products(folder: Folder) -> DataFrame:
 def _winning_versions(versions: DataFrame) -> DataFrame:
     precedence = [column for column in PRODUCT.precedence if column in versions.columns]
     return greatest_version(versions, PRODUCT.identity, precedence)
+
+
+def _per_file(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("file_id").agg(
+        F.sum("loaded_rows").alias("loaded_rows"),
+        F.sum("rejected_rows").alias("rejected_rows"),
+        money_sum("total_revenue").alias("total_revenue"),
+    )
