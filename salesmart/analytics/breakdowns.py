@@ -1,8 +1,11 @@
 """Sales across two or more dimensions at once."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.id_sets import id_block, id_set
 from salesmart.functions.measures import money_sum, share
 from salesmart.marts.summary import revenue_totals
 from salesmart.operators.cooccurrence import repeated_pairs
@@ -34,14 +37,24 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
     sales = tables.follow(sales, schema.DIM_CITY, schema.DIM_COUNTRY, schema.DIM_CATEGORY)
 
-    # The cube repeats its input eight times, so it starts from one row per cell and customer.
-    cells = revenue_totals(sales, *_CUBE_AXES, "customer_id")
-    return cells.cube(*_CUBE_AXES).agg(
-        *((F.grouping(axis) == 1).alias(flag) for axis, flag in _CUBE_AXES.items()),
+    # Customers are kept as sets of ids, which merge into subtotals like the sums do.
+    cells = sales.groupBy(*_CUBE_AXES, id_block("customer_id")).agg(
+        money_sum("total_price").alias("total_revenue"),
+        F.count("*").alias("orders_cnt"),
+        id_set("customer_id").alias("customers"),
+    )
+    sums = [
         money_sum("total_revenue").alias("total_revenue"),
         F.sum("orders_cnt").alias("orders_cnt"),
-        F.count_distinct("customer_id").alias("customers_cnt"),
+    ]
+    levels = [[*kept, "block"] for size in range(4) for kept in combinations(_CUBE_AXES, size)]
+    blocks = cells.groupingSets(levels, *_CUBE_AXES, "block").agg(
+        *((F.grouping(axis) == 1).alias(flag) for axis, flag in _CUBE_AXES.items()),
+        *sums,
+        F.bit_count(F.bit_or("customers")).alias("customers_cnt"),
     )
+    customers = F.sum("customers_cnt").alias("customers_cnt")
+    return blocks.groupBy(*_CUBE_AXES, *_CUBE_AXES.values()).agg(*sums, customers)
 
 
 def pet_type_category_revenue(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,8 +8,8 @@ from salesmart.operators.components import connected_components
 from salesmart.operators.lookup import lookup, spread_lookup, with_group_totals
 from salesmart.operators.similarity import one_edit_links
 from salesmart.schema.raw import RAW_SALES
+from salesmart.scratch import materialize
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 
 def link_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:

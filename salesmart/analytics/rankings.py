@@ -14,8 +14,8 @@ from salesmart.operators.ordering import (
 )
 from salesmart.schema.table import MONEY
 from salesmart.schema.warehouse import DIM_CATEGORY, DIM_PRODUCT, DIM_SELLER, SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 
 def top_products_per_category(
@@ -48,7 +48,7 @@ def seller_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """All sold products by revenue, with the running share that shows how few carry the business."""
+    """All sold products by revenue, with a running share that shows how few carry the business."""
     sales = open_source(spark, source).read(SALES_FACT).where("product_id IS NOT NULL")
     revenue = money_sum_or_zero("total_price").alias("total_revenue")
     products = materialize(sales.groupBy("product_id").agg(revenue))

@@ -12,9 +12,9 @@ from salesmart.plans.dimensions import CUSTOMER, PRODUCT, SELLER, SITES, Dimensi
 from salesmart.plans.fact import COPIED_COLUMNS, raw_identity, site_index
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import MONEY
+from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 # Raw columns that become a key or a not-null column of some dimension.
 NEEDED_COLUMNS = (

@@ -1,13 +1,13 @@
 """Whether a stored warehouse and its marts hold together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import money_sum_or_zero
 from salesmart.functions.periods import year_and_month
 from salesmart.marts.catalog import MARTS, Mart
 from salesmart.operators.constraints import duplicate_keys, link_report
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import spread_lookup
 from salesmart.operators.ordering import greatest_before
 from salesmart.operators.rows import union_all
 from salesmart.schema import marts
@@ -30,9 +30,6 @@ ADDITIVE_MARTS = (
     marts.SUPPLIER_SALES_BY_COUNTRY,
 )
 
-# Sale ids are unique, so those that agree in all but these low bits are at most 16,384 rows.
-_BLOCK_BITS = 14
-
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Natural keys that several rows of a dimension hold, with the first and last of their ids."""
@@ -72,22 +69,33 @@ def reconcile_mart_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def report_late_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, the sales that arrived after later-dated ones: how far back a refresh must go.
 
-    The latest date before a sale is a running maximum over the whole fact. It is taken within
-    small blocks of sale ids, and across the blocks from one row per block.
+    Lateness is settled from one row per day, so the fact is neither sorted nor shuffled.
     """
-    dated = open_source(spark, source).read(SALES_FACT).where("sale_date IS NOT NULL")
-    sales = dated.withColumn("block", F.shiftright("sale_id", _BLOCK_BITS))
-    blocks = sales.groupBy("block").agg(F.max("sale_date").alias("latest"))
-    blocks = greatest_before(blocks, ["block"], "latest", "latest_before_block").drop("latest")
-
-    earlier = Window.partitionBy("block").orderBy("sale_id")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.greatest("latest_before_block", F.max("sale_date").over(earlier))
-    delays = lookup(sales, blocks, "block").withColumn("delay", F.datediff(latest, "sale_date"))
-    is_late = F.col("delay") > 0
-    return delays.groupBy(*year_and_month()).agg(
+    sales = open_source(spark, source).read(SALES_FACT).where("sale_date IS NOT NULL")
+    is_late = F.expr("longest_delay > 0 AND (overtaken_at IS NULL OR sale_id > overtaken_at)")
+    judged = spread_lookup(sales, (_arrival_calendar(sales), ["sale_date"]))
+    return judged.groupBy(*year_and_month()).agg(
         F.count("*").alias("orders_cnt"),
         F.count_if(is_late).alias("late_cnt"),
         money_sum_or_zero(F.when(is_late, F.col("total_price"))).alias("late_revenue"),
-        F.max("delay").alias("max_days_late"),
+        F.max("longest_delay").alias("max_days_late"),
+    )
+
+
+def _arrival_calendar(sales: DataFrame) -> DataFrame:
+    """Per day, its ``longest_delay`` and, if it ever was the latest, when it was ``overtaken_at``.
+
+    Only a day's first sale can advance the latest date, and its last sale has waited longest.
+    """
+    ends = F.array_distinct(F.array(F.min("sale_id"), F.max("sale_id"))).alias("ends")
+    days = sales.groupBy("sale_date").agg(ends)
+    arrivals = days.select("sale_date", F.explode("ends").alias("sale_id"))
+    arrivals = greatest_before(arrivals, ["sale_id"], "sale_date", "latest")
+
+    delays = arrivals.selectExpr("sale_date", "greatest(datediff(latest, sale_date), 0) AS delay")
+    advances = arrivals.where("sale_date > latest").selectExpr("latest AS sale_date", "sale_id")
+    return (
+        delays.unionByName(advances, allowMissingColumns=True)
+        .groupBy("sale_date")
+        .agg(F.max("delay").alias("longest_delay"), F.min("sale_id").alias("overtaken_at"))
     )

@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a public function ``(spark, source, ...)`` that returns a DataFrame."""
+"""All jobs by name: the public functions ``(spark, source, ...)`` that return a DataFrame."""
 
 import inspect
 from collections.abc import Callable
@@ -13,6 +13,7 @@ _MODULES = {
         "reporting",
         "end_to_end",
         "delivery",
+        "holding",
         "single_tables",
         "warehouse_upkeep",
         "mart_upkeep",

@@ -4,14 +4,13 @@ The fact is aggregated by id before a dimension is joined. A hot id thus shrinks
 task before any shuffle, and the join reuses the partitioning of the aggregation.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import money_sum
 from salesmart.functions.periods import year_and_month
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import lookup, lookup_few
+from salesmart.operators.ordering import top_rows
 from salesmart.schema.table import Table
 from salesmart.schema.warehouse import (
     DIM_CUSTOMER,
@@ -20,9 +19,9 @@ from salesmart.schema.warehouse import (
     DIM_SUPPLIER,
     SALES_FACT,
 )
+from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Source, Tables, open_source
-from salesmart.sources.scratch import materialize
 
 # The columns of each dimension that some mart shows or follows.
 _DETAILS = {
@@ -54,21 +53,28 @@ def _revenue_measures() -> list[Column]:
 class SalesSummary:
     """Totals that are worked out when a mart needs them, pruned to what it reads."""
 
-    def __init__(self, tables: Tables, known_totals: Mapping[Table, DataFrame] | None = None):
-        """``known_totals`` stand in for the fact's, as the running totals of a stream do."""
+    def __init__(self, tables: Tables):
         self.tables = tables
-        self._known_totals = known_totals or {}
 
     def by(self, dimension: Table) -> DataFrame:
         """One row per id with sales, null included, with the dimension's details."""
-        totals = self._known_totals.get(dimension)
-        if totals is None:
-            totals = sales_totals(self.tables.read(SALES_FACT), dimension.id)
-        details = self.tables.read(dimension).selectExpr(dimension.id, *_DETAILS[dimension])
-        return lookup(totals, details, dimension.id)
+        return lookup(self.totals(dimension), self.details(dimension), dimension.id)
+
+    def top(self, dimension: Table, count: int, measure: str) -> DataFrame:
+        """The best rows of ``by(dimension)``, picked before any details are joined."""
+        best = top_rows(self.totals(dimension), count, measure, dimension.id)
+        return lookup_few(best, self.details(dimension), dimension.id)
 
     def by_month(self) -> DataFrame:
-        return sales_totals(self.tables.read(SALES_FACT), *year_and_month())
+        return revenue_totals(self.tables.read(SALES_FACT), *year_and_month())
+
+    def totals(self, dimension: Table) -> DataFrame:
+        """Only the product marts show quantities, so the others do not read them."""
+        add_up = sales_totals if dimension == DIM_PRODUCT else revenue_totals
+        return add_up(self.tables.read(SALES_FACT), dimension.id)
+
+    def details(self, dimension: Table) -> DataFrame:
+        return self.tables.read(dimension).selectExpr(dimension.id, *_DETAILS[dimension])
 
     def follow(self, dimension: Table, *onward: Table) -> DataFrame:
         """``by(dimension)`` with the columns of the dimensions that lie behind it."""
@@ -88,6 +94,9 @@ class SharedSummary(SalesSummary):
     def by(self, dimension: Table) -> DataFrame:
         return self._by_dimension[dimension]
 
+    def top(self, dimension: Table, count: int, measure: str) -> DataFrame:
+        return top_rows(self.by(dimension), count, measure, dimension.id)
+
     def by_month(self) -> DataFrame:
         return self._months
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.schema import warehouse as schema
 from salesmart.schema.table import Table
+from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 _SALE = ("sale_id", "sale_date", "quantity", "total_price")
 

@@ -1 +1 @@
-"""Small models learned from the warehouse. Spark reduces the sales; only model-sized data leave it."""
+"""Models learned from the warehouse. Spark reduces the sales, and only coefficients leave it."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from salesmart.operators.lookup import spread_lookup
 from salesmart.schema.table import MONEY
 from salesmart.schema.warehouse import DIM_PRODUCT, SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, Tables, open_source
-from salesmart.sources.scratch import materialize
 
 # An amount is suspect if it is off by this factor and by this many of its store's quartile ranges.
 AMOUNT_FACTOR = 3
@@ -47,7 +47,7 @@ def flag_unusual_sales(spark: SparkSession, source: Source) -> DataFrame:
 
     store_markup = F.coalesce("store_markup", F.lit(0.0))
     tolerance = F.greatest(F.lit(math.log(AMOUNT_FACTOR)), AMOUNT_RANGES * F.col("store_range"))
-    overall_order = compared.agg(_quantile("units", 0.9, SALES_FOR_SPREAD)).scalar()
+    overall_order = products.agg(F.percentile_approx("own_order", 0.9)).scalar()
     large_order = F.coalesce(F.greatest("product_order", "store_order"), overall_order)
     reasons = F.concat_ws(
         ",",
@@ -66,28 +66,32 @@ def flag_unusual_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def _product_norms(sales: DataFrame, tables: Tables) -> DataFrame:
     """The usual unit price, or the list price of a product with few sales, and a large order."""
+    median, large_order = _quantiles("log_price", 0.5)[0], _quantiles("units", 0.9)[0]
     norms = sales.groupBy("product_id").agg(
-        _quantile("log_price", 0.5, SALES_FOR_MEDIAN).alias("paid"),
-        _quantile("units", 0.9, SALES_FOR_SPREAD).alias("product_order"),
+        _if_known("log_price", SALES_FOR_MEDIAN, median).alias("paid"),
+        _if_known("units", SALES_FOR_SPREAD, large_order).alias("product_order"),
+        large_order.alias("own_order"),
     )
-    return materialize(
-        tables.follow(norms, DIM_PRODUCT).selectExpr(
-            "product_id", "coalesce(paid, ln(price)) AS usual_log_price", "product_order"
-        )
+    usual = tables.follow(norms, DIM_PRODUCT).selectExpr(
+        "product_id", "coalesce(paid, ln(price)) AS usual_log_price", "product_order", "own_order"
     )
+    return materialize(usual)
 
 
 def _store_norms(compared: DataFrame) -> DataFrame:
     """How far above the usual prices a store sells, how much that varies, and a large order."""
-    lower, upper = (_quantile("markup", share, SALES_FOR_SPREAD) for share in (0.25, 0.75))
-    return materialize(
-        compared.groupBy("store_id").agg(
-            _quantile("markup", 0.5, SALES_FOR_MEDIAN).alias("store_markup"),
-            (upper - lower).alias("store_range"),
-            _quantile("units", 0.9, SALES_FOR_SPREAD).alias("store_order"),
-        )
+    quartiles = _quantiles("markup", 0.25, 0.5, 0.75)
+    norms = compared.groupBy("store_id").agg(
+        _if_known("markup", SALES_FOR_MEDIAN, quartiles[1]).alias("store_markup"),
+        _if_known("markup", SALES_FOR_SPREAD, quartiles[2] - quartiles[0]).alias("store_range"),
+        _if_known("units", SALES_FOR_SPREAD, _quantiles("units", 0.9)[0]).alias("store_order"),
     )
+    return materialize(norms)
 
 
-def _quantile(column: str, share: float, min_rows: int) -> Column:
-    return F.when(F.count(column) >= min_rows, F.percentile_approx(column, share, 200))
+def _quantiles(column: str, *shares: float) -> Column:
+    return F.percentile_approx(column, list(shares), 200)
+
+
+def _if_known(column: str, min_rows: int, norm: Column) -> Column:
+    return F.when(F.count(column) >= min_rows, norm)

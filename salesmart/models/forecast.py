@@ -12,8 +12,8 @@ from salesmart.analytics.trends import category_months
 from salesmart.functions.measures import money_sum_or_zero
 from salesmart.functions.periods import split_month_number
 from salesmart.operators.lookup import lookup
+from salesmart.scratch import materialize
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 # Older months say little about the present trend, and stray dates lie further back than this.
 TREND_MONTHS = 60

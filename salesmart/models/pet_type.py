@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import spread_lookup
+from salesmart.operators.rows import over_all_tasks
 from salesmart.schema.warehouse import DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, Tables, open_source
-from salesmart.sources.scratch import materialize
 
 # The weight of one customer, which is split among their categories.
 CUSTOMER_WEIGHT = 1_000_000
@@ -35,7 +36,7 @@ def predict_pet_type(spark: SparkSession, source: Source) -> DataFrame:
     # The logarithm of 0 is null, so a type that no other customer has gets no score.
     score = F.max(F.when(is_total, prior)) + F.sum(F.when(is_total, 0).otherwise(evidence))
     scores = (
-        spread_lookup(profiles, (model, ["feature"]))
+        spread_lookup(over_all_tasks(profiles, "customer_id"), (model, ["feature"]))
         .groupBy("customer_id", "pet_type_id", "candidate")
         .agg(F.round(score, 6).alias("score"))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from salesmart.operators.lookup import spread_lookup
 from salesmart.operators.ordering import top_rows, top_rows_per_group
 from salesmart.schema.warehouse import SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 730
 

@@ -37,7 +37,7 @@ def fit_sales_on_rating(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def solve_exactly(equations: list[list[Fraction]]) -> list[Fraction] | None:
-    """Solve linear equations, each ending in its right-hand side. None without a unique solution."""
+    """The one solution of linear equations that each end in their right-hand side, or None."""
     rows = [list(equation) for equation in equations]
     for column in range(len(rows)):
         rows[column:] = sorted(rows[column:], key=lambda row: row[column] == 0)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import money_sum_or_zero
 from salesmart.schema.warehouse import SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Source, open_source
-from salesmart.sources.scratch import materialize
 
 MEASURES = ("recency_days", "orders_cnt", "total_spent")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import spread_lookup
-from salesmart.sources.scratch import materialize
+from salesmart.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

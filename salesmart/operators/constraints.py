@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.errors import ConstraintViolation
+from salesmart.functions.id_sets import id_block, id_set
 from salesmart.operators.rows import literal_rows, union_all
 from salesmart.schema.table import Table
 
@@ -52,6 +53,34 @@ def duplicate_keys(checks: Iterable[tuple[Table, DataFrame, Sequence[str]]]) ->
     )
 
 
+def id_report(keyed: Mapping[Table, DataFrame], linking: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per keyed table, its ``repeated_ids`` and the ``missing_ids`` that linking rows expect of it.
+
+    All primary and foreign keys are checked in one aggregation over sets of ids, without a join.
+    """
+    number = {table: index for index, table in enumerate(keyed)}
+    mentions = [
+        rows.selectExpr(f"{number[table]} AS owner", f"{table.id} AS held", "NULL AS used")
+        for table, rows in keyed.items()
+    ]
+    for table, rows in linking.items():
+        if links := [f"struct({number[p]} AS owner, {p.id} AS used)" for p in table.parents]:
+            mentions.append(rows.selectExpr(f"inline(array({', '.join(links)}))", "NULL AS held"))
+    held, used = id_set("held"), id_set("used")
+    blocks = (
+        union_all(mentions)
+        .groupBy("owner", id_block(F.coalesce("held", "used")))
+        .agg(
+            (F.count("held") - F.bit_count(held)).alias("repeated"),
+            F.bit_count(used.bitwiseAND(F.bitwise_not(held))).alias("missing"),
+        )
+    )
+    name = F.get(F.lit([table.name for table in keyed]), "owner").alias("table_name")
+    return blocks.groupBy(name).agg(
+        F.sum("repeated").alias("repeated_ids"), F.sum("missing").alias("missing_ids")
+    )
+
+
 def link_report(
     children: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """Exact counts for the pairs of items that share at least two baskets.
 
-Listing the pairs of every basket would let one huge basket swamp the job. But a pair that shares
-two baskets shares one that is the largest of neither item, so every item can sit out its largest
-basket (prefix filtering, as in Chaudhuri, Ganti and Kaushik, ICDE 2006). The largest basket of all
-then yields no candidates, and the one basket a pair may have missed is added back by a lookup.
+Listing the pairs of every basket would let one huge basket swamp the job. But an item meets each
+such partner twice, so it can skip one of its baskets and still find them all (prefix filtering, as
+in Chaudhuri, Ganti and Kaushik, ICDE 2006). An item skips a large basket that outweighs all its
+others, and only the partners that it meets elsewhere are then looked up in it.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import lookup, spread_lookup, with_group_totals
-from salesmart.sources.scratch import materialize
+from salesmart.operators.lookup import lookup, spread_lookup
+from salesmart.operators.rows import over_all_tasks
+from salesmart.scratch import materialize
 
-# Larger baskets are cut into tiles of about this many items, whose pairings are separate join keys.
-ITEMS_PER_TILE = 500
+# A larger basket is cut into tiles of about this many items, which different tasks work on.
+ITEMS_PER_TILE = 250
 
 
 def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str) -> DataFrame:
@@ -26,41 +27,55 @@ def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str) -> Data
     """
     contents = materialize(entries.select(*basket, F.col(item).alias("item")).dropna().distinct())
     sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
-    baskets = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
-    numbered = spread_lookup(contents, (baskets, basket)).select("basket", "size", "item")
-    shared = materialize(numbered.where("size > 1"))
+    baskets = materialize(sizes.where("size > 1").withColumn("id", F.monotonically_increasing_id()))
+    numbered = spread_lookup(contents, (baskets, basket)).selectExpr("id AS basket", "size", "item")
+    shared = materialize(numbered.dropna())
 
-    largest = F.max(F.struct("size", "basket")).alias("largest")
-    prefixes = with_group_totals(shared, ["item"], largest).where("basket <> largest.basket")
-    present = shared.selectExpr("basket AS missed_basket", "item AS missed_item", "1 AS missed")
-    pairs = lookup(_candidates(materialize(prefixes)), present, "missed_basket", "missed_item")
-    pairs = pairs.selectExpr("item_a", "item_b", "count + coalesce(missed, 0) AS baskets_both")
-
-    support = contents.groupBy("item").count()
+    support = materialize(contents.groupBy("item").count())
     sides = [(support.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"]) for side in "ab"]
-    counted = spread_lookup(materialize(pairs.where("baskets_both > 1")), *sides)
-    return counted.withColumn("baskets_all", baskets.agg(F.count("*")).scalar())
+    # Every entry opens a basket, but for the further items of the shared ones.
+    further_items = baskets.agg(F.sum(F.col("size") - 1)).scalar()
+    all_baskets = support.agg(F.sum("count")).scalar() - further_items
+    return spread_lookup(materialize(_pairs(shared)), *sides).withColumn("baskets_all", all_baskets)
+
 
+def _pairs(shared: DataFrame) -> DataFrame:
+    seekers = spread_lookup(shared, (_skipped_baskets(shared), ["item"]))
+    met = _meetings(seekers.where("NOT basket <=> skipped"), shared)
+    candidates = met.where("count > 1 OR skipped IS NOT NULL")
+    large = shared.where(F.col("size") > ITEMS_PER_TILE)
+    missed = large.selectExpr("basket AS skipped", "item AS item_b", "1 AS missed")
+    return (
+        lookup(candidates, missed, "skipped", "item_b")
+        .selectExpr("item_a", "item_b", "count + coalesce(missed, 0) AS baskets_both")
+        .where("baskets_both > 1")
+    )
 
-def _candidates(prefixes: DataFrame) -> DataFrame:
-    """Pairs with their ``count`` in the prefixes, and where one more shared basket might be.
 
-    That can only be the smaller of the two items' largest baskets, if it holds the other item.
-    """
+def _skipped_baskets(shared: DataFrame) -> DataFrame:
+    outweighs = F.max("size") > F.greatest(F.sum("size") / 2, F.lit(ITEMS_PER_TILE))
+    items = shared.groupBy("item").agg(F.when(outweighs, F.max_by("basket", "size")))
+    return materialize(items.toDF("item", "skipped").dropna())
+
+
+def _meetings(seekers: DataFrame, shared: DataFrame) -> DataFrame:
+    """How often each seeking ``item_a`` finds a greater ``item_b`` in the baskets it visits."""
     tiles = F.ceil(F.col("size") / ITEMS_PER_TILE)
-    tiled = prefixes.select(
-        "basket",
-        F.pmod(F.xxhash64("item"), tiles),
-        F.explode(F.sequence(F.lit(0), tiles - 1)),
-        "item",
-        "largest",
+    own_tile = F.pmod(F.xxhash64("item"), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    task = ["basket", "tile_a", "tile_b"]
+
+    first = seekers.select("basket", own_tile, every_tile, "item", "skipped")
+    second = (
+        shared.groupBy("basket", "size", own_tile.alias("tile_b"))
+        .agg(F.collect_list("item").alias("partners"))
+        .withColumn("tile_a", every_tile)
+    )
+    return (
+        over_all_tasks(first.toDF(*task, "item_a", "skipped"), *task)
+        .join(second.hint("merge"), task)
+        .withColumn("item_b", F.explode("partners"))
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b", "skipped")
+        .count()
     )
-    first = tiled.toDF("basket", "tile_a", "tile_b", "item_a", "largest_a")
-    second = tiled.toDF("basket", "tile_b", "tile_a", "item_b", "largest_b")
-    pairs = first.join(second, ["basket", "tile_a", "tile_b"]).where("item_a < item_b")
-    return pairs.groupBy(
-        "item_a",
-        "item_b",
-        F.expr("least(largest_a, largest_b).basket AS missed_basket"),
-        F.expr("if(largest_a < largest_b, item_b, item_a) AS missed_item"),
-    ).count()

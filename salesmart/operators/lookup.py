@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.scratch import materialize
+from salesmart.session import shuffle_partitions
+
 # The table to look in, which must be unique on the named columns, and those columns.
 Link = tuple[DataFrame, Sequence[str]]
 
@@ -21,6 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     return rows.join(table, list(on), "left")
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+    """``lookup`` for far fewer rows than the table has: it is filtered by them, not shuffled."""
+    if fits_broadcast(table):
+        return lookup(rows, table, *on)
+    rows = materialize(rows)
+    return lookup(rows, table.join(rows, list(on), "left_semi"), *on)
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``table``. Here null equals null."""
     known = table.select(F.struct(*key).alias("known_key"))
@@ -70,7 +81,7 @@ def _hot_key_hashes(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple,
 def _salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]
 ) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike only in equal types.
     is_hot = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in on)).isin(hot)
     # The partition number parts exact copies. Unlike a random number or a row's position, it is

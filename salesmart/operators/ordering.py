@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import spread_lookup
-from salesmart.sources.scratch import materialize
+from salesmart.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -21,7 +21,7 @@ _POSITION_BITS = 33
 
 
 def greatest_first(measure: str, *tie_break: str) -> list[Column]:
-    """The order of a league table: null measures last, ties to the smaller key, a null key first."""
+    """League table order: null measures last, ties to the smaller key, a null key first."""
     return [F.desc_nulls_last(measure), *map(F.asc_nulls_first, tie_break)]
 
 

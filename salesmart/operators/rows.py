@@ -1,4 +1,4 @@
-"""Putting small reports together from several frames or from values already at hand."""
+"""Putting frames together, counting them and spreading them over the cluster."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -6,11 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are about to multiply, which Spark would pack by their present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame that, unlike ``createDataFrame``, needs no Python workers."""
     records = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
@@ -19,7 +26,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each frame, also of an empty one."""
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in frames.items()
-    )
+    spark = next(iter(frames.values())).sparkSession
+    none = literal_rows(spark, [(name, 0) for name in frames], "table_name string, tally int")
+    # One aggregation over all the frames, instead of one shuffle for each.
+    ones = [rows.selectExpr(f"'{n}' AS table_name", "1 AS tally") for n, rows in frames.items()]
+    return union_all([none, *ones]).groupBy("table_name").agg(F.sum("tally").alias("row_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import row_digest
+from salesmart.operators.rows import over_all_tasks
 
 
 def one_edit_links(names: DataFrame, node: str, text: str, scope: Sequence[str]) -> DataFrame:
@@ -17,7 +18,8 @@ def one_edit_links(names: DataFrame, node: str, text: str, scope: Sequence[str])
     must be distinct within a scope; a cut is then shared by at most one text per code point.
     """
     cuts = (
-        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        over_all_tasks(names, node)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("dropped", F.explode(F.lit([0, 1])))
         .where(F.col("position") + F.col("dropped") <= F.length(text))
         .withColumn("head", F.left(text, "position"))

@@ -5,10 +5,10 @@ not null. When members are told apart null equals null, but in a lookup null mat
 half-known city or category is stored, yet nothing links to it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import absent_from, lookup
@@ -16,6 +16,7 @@ from salesmart.operators.ordering import number_rows
 from salesmart.operators.versions import greatest_version
 from salesmart.schema import warehouse as schema
 from salesmart.schema.table import Table
+from salesmart.session import run_together
 from salesmart.sources import Tables
 
 PLACE = ("city_name", "country_name")
@@ -114,7 +115,10 @@ STORE = Dimension(
 SUPPLIER = Dimension(
     schema.DIM_SUPPLIER,
     ("name", *PLACE),
-    (_place_of("supplier") | _prefixed("supplier", "name", "email", "contact", "phone", "address"),),
+    (
+        _place_of("supplier")
+        | _prefixed("supplier", "name", "email", "contact", "phone", "address"),
+    ),
 )
 
 DIMENSIONS = {
@@ -126,6 +130,17 @@ DIMENSIONS = {
 SITES = (STORE, SUPPLIER)
 
 
+def parents_first(
+    spark: SparkSession, write: Callable[[Table], None], tables: Collection[Table]
+) -> None:
+    """Write the tables side by side, but none before those of them that it links to."""
+    waiting = list(tables)
+    while waiting:
+        ready = [table for table in waiting if not set(table.parents) & set(waiting)]
+        run_together(spark, write, ready)
+        waiting = [table for table in waiting if table not in ready]
+
+
 def id_index(warehouse: Tables, dimension: Dimension) -> DataFrame:
     """Per complete identity, its smallest stored id and the number of rows that ``matches`` it.
 

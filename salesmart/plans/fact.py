@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.constraints import require_equal
+from salesmart.operators.fingerprint import fingerprint
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.plans.dimensions import SITES, Dimension, id_index
 from salesmart.schema.warehouse import SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Tables
-from salesmart.sources.scratch import materialize
 
 # Fact columns that are copied, and the raw columns they come from.
 COPIED_COLUMNS = {
@@ -36,6 +38,21 @@ def raw_identity(site: Dimension) -> list[str]:
 # All that the fact needs of a raw row.
 FACT_INPUTS = (*COPIED_COLUMNS.values(), *(name for site in SITES for name in raw_identity(site)))
 
+# The fact's columns but for its key, as drawn from a raw row that has its site ids.
+LINE_COLUMNS = tuple(
+    f"{COPIED_COLUMNS.get(column, column)} AS {column}"
+    for column in SALES_FACT.columns
+    if column != SALES_FACT.id
+)
+
+
+def delivery_label(raw: DataFrame, name: str | None = None) -> str:
+    """The label under which a delivery is stored: its name, or else a fingerprint of its sales.
+
+    Sales that are sent again are thus recognised in other files, or with other customer details.
+    """
+    return name or f"sales-{fingerprint(raw.select('id', *FACT_INPUTS))}"
+
 
 def site_index(warehouse: Tables, site: Dimension) -> DataFrame:
     """The ``id_index`` of stores or suppliers, under the raw table's column names."""
@@ -51,15 +68,18 @@ def site_links(warehouse: Tables) -> list[Link]:
     return run_together(warehouse.spark, link, SITES)
 
 
-def sale_lines(raw: DataFrame, sites: Sequence[Link]) -> DataFrame:
-    """One fact row, still without ``sale_id``, per raw row."""
-    return fact_columns(spread_lookup(raw.select(*FACT_INPUTS), *sites))
+def fact_rows(raw: DataFrame, warehouse: Tables, last_id: int = 0) -> DataFrame:
+    """The fact of ``raw``, linked to the warehouse's sites and with ids above ``last_id``."""
+    return with_sale_ids(sale_lines(raw, site_links(warehouse)), last_id)
+
+
+def require_one_sale_per_raw_row(fact: DataFrame, raw: DataFrame) -> None:
+    require_equal("fact rows against raw rows", fact.count(), raw.count())
 
 
-def fact_columns(resolved: DataFrame) -> DataFrame:
-    """The fact's columns, but for ``sale_id``, of raw rows that have their site ids."""
-    wanted = [column for column in SALES_FACT.columns if column != SALES_FACT.id]
-    return resolved.selectExpr(*(f"{COPIED_COLUMNS.get(c, c)} AS {c}" for c in wanted))
+def sale_lines(raw: DataFrame, sites: Sequence[Link]) -> DataFrame:
+    """One fact row, still without ``sale_id``, per raw row."""
+    return spread_lookup(raw.select(*FACT_INPUTS), *sites).selectExpr(*LINE_COLUMNS)
 
 
 def with_sale_ids(lines: DataFrame, last_id: int = 0) -> DataFrame:

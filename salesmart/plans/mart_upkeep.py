@@ -12,14 +12,13 @@ from salesmart.marts.products import product_rating_reviews
 from salesmart.marts.summary import revenue_totals
 from salesmart.operators.conform import NullPolicy, conform
 from salesmart.operators.rows import union_all
-from salesmart.plans.fact import delivered_sales
-from salesmart.plans.identity import delivery_label
+from salesmart.plans.fact import delivered_sales, delivery_label
 from salesmart.plans.reporting import store_mart
 from salesmart.schema.marts import MONTHLY_SALES, PERIOD_AVG_CHECK, PRODUCT_RATING_REVIEWS
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.warehouse import SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, Target, open_source, open_target
-from salesmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

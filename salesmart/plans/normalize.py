@@ -6,34 +6,38 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import money_sum
-from salesmart.operators.constraints import require_equal
+from salesmart.marts.summary import revenue_totals
 from salesmart.operators.lookup import lookup
 from salesmart.operators.rows import row_counts
-from salesmart.plans.dimensions import DIMENSIONS, PLACE, dimension_rows
-from salesmart.plans.fact import sale_lines, site_links, with_sale_ids
-from salesmart.plans.identity import delivery_label
+from salesmart.plans.dimensions import DIMENSIONS, PLACE, dimension_rows, parents_first
+from salesmart.plans.fact import fact_rows, require_one_sale_per_raw_row
 from salesmart.plans.validation import validate
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
-from salesmart.schema.warehouse import DIM_SUPPLIER, LAYERS, SALES_FACT, WAREHOUSE
-from salesmart.session import run_together
+from salesmart.schema.warehouse import DIMENSION_TABLES, DIM_SUPPLIER, SALES_FACT, WAREHOUSE
+from salesmart.scratch import temporary_steps
 from salesmart.sources import Folder, Source, Target, open_source, open_target
 
 log = logging.getLogger(__name__)
 
 
-def normalize_snowflake(
-    spark: SparkSession, source: Source, target: Target = None, delivery: str | None = None
-) -> DataFrame:
+def normalize_snowflake(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store and validate the snowflake of ``raw_sales``. Returns each table's row count.
 
-    Run again on the same rows, or under the same ``delivery`` name, the job keeps every finished
-    table and writes only the missing ones. Other rows make it rebuild all ten.
+    Run again on the same raw table, the job keeps every finished table and writes only the
+    missing ones. Once the raw table has changed, it rebuilds all ten.
     """
-    warehouse = open_target(spark, target)
-    raw = open_source(spark, source).read_verified(RAW_SALES)
-    store_snowflake(raw, warehouse, delivery_label(raw, delivery))
+    tables, warehouse = open_source(spark, source), open_target(spark, target)
+    raw, label = tables.read_verified(RAW_SALES), tables.version(RAW_SALES)
+
+    def fit_to_commit(fact: DataFrame) -> None:
+        require_one_sale_per_raw_row(fact, raw)
+        validate(warehouse, {t: warehouse.read(t) for t in DIMENSION_TABLES} | {SALES_FACT: fact})
+
+    store_dimensions(raw, warehouse, DIMENSION_TABLES, label)
+    if warehouse.latest_label(SALES_FACT) != label:
+        with temporary_steps(spark):
+            warehouse.replace(SALES_FACT, fact_rows(raw, warehouse), label, fit_to_commit)
     return row_counts({table.name: warehouse.read(table) for table in WAREHOUSE})
 
 
@@ -45,30 +49,21 @@ def resume_stopped_normalize(
     Returns sales per supplier, which are right only if the fact of the second run uses the ids of
     the first.
     """
-    warehouse = open_target(spark, target)
-    raw = open_source(spark, source).read_verified(RAW_SALES)
-    label = delivery_label(raw)
-    store_tables(raw, warehouse, [DIM_SUPPLIER, *DIM_SUPPLIER.ancestors], label)
-    store_snowflake(raw, warehouse, label)
-
-    sales = warehouse.read(SALES_FACT).groupBy("supplier_id")
-    totals = sales.agg(
-        F.count("*").alias("orders_cnt"), money_sum("total_price").alias("total_revenue")
-    )
+    tables, warehouse = open_source(spark, source), open_target(spark, target)
+    before_stop = [DIM_SUPPLIER, *DIM_SUPPLIER.ancestors]
+    raw = tables.read_verified(RAW_SALES)
+    store_dimensions(raw, warehouse, before_stop, tables.version(RAW_SALES))
+    normalize_snowflake(spark, tables, warehouse)
+
+    totals = revenue_totals(warehouse.read(SALES_FACT), "supplier_id")
     named = lookup(totals, warehouse.read_named(DIM_SUPPLIER), "supplier_id")
     return named.select(F.col("name").alias("supplier_name"), *PLACE, "orders_cnt", "total_revenue")
 
 
-def store_snowflake(raw: DataFrame, warehouse: Folder, label: str) -> None:
-    """Finish all ten tables and validate them, whichever run wrote them."""
-    store_tables(raw, warehouse, WAREHOUSE, label)
-    stored = {table: warehouse.read(table) for table in WAREHOUSE}
-    validate(warehouse, stored)
-    require_equal("fact rows against raw rows", stored[SALES_FACT].count(), raw.count())
-
-
-def store_tables(raw: DataFrame, warehouse: Folder, tables: Collection[Table], label: str) -> None:
-    """Write those of the tables whose latest load is not ``label``, parents first.
+def store_dimensions(
+    raw: DataFrame, warehouse: Folder, tables: Collection[Table], label: str
+) -> None:
+    """Write those of the dimensions whose latest load is not ``label``.
 
     Links are looked up in the parents as stored, so ids from before a stop stay valid.
     """
@@ -76,13 +71,8 @@ def store_tables(raw: DataFrame, warehouse: Folder, tables: Collection[Table], l
     def store(table: Table) -> None:
         if warehouse.latest_label(table) == label:
             log.info("%s is already stored", table.name)
-            return
-        if table == SALES_FACT:
-            rows = with_sale_ids(sale_lines(raw, site_links(warehouse)))
         else:
-            rows = dimension_rows(raw, DIMENSIONS[table], warehouse)
-        warehouse.replace(table, rows, label)
-        log.info("stored %s", table.name)
+            warehouse.replace(table, dimension_rows(raw, DIMENSIONS[table], warehouse), label)
 
-    for layer in LAYERS:
-        run_together(warehouse.spark, store, [table for table in layer if table in tables])
+    with temporary_steps(warehouse.spark):
+        parents_first(warehouse.spark, store, tables)

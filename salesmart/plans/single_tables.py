@@ -7,17 +7,25 @@ returns it with the names that its ids lead to.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.constraints import require_equal
-from salesmart.operators.lookup import lookup, spread_lookup
+from salesmart.operators.lookup import Link, lookup, spread_lookup
 from salesmart.operators.ordering import number_rows
-from salesmart.plans.dimensions import CATEGORY, DIMENSIONS, SITES, STORE, SUPPLIER
-from salesmart.plans.fact import raw_identity, site_index
-from salesmart.plans.normalize import store_tables
+from salesmart.plans.dimensions import (
+    CATEGORY,
+    DIMENSIONS,
+    SITES,
+    STORE,
+    SUPPLIER,
+    Dimension,
+    dimension_rows,
+)
+from salesmart.plans.fact import fact_rows, raw_identity, require_one_sale_per_raw_row, site_index
+from salesmart.plans.normalize import store_dimensions
 from salesmart.schema import warehouse as schema
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
+from salesmart.scratch import materialize
+from salesmart.session import run_together
 from salesmart.sources import Source, open_source, open_target
-from salesmart.sources.scratch import materialize
 
 
 def build_dim_country(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,17 +78,16 @@ def build_dim_product(spark: SparkSession, source: Source) -> DataFrame:
 def build_sales_fact(spark: SparkSession, source: Source) -> DataFrame:
     """One fact row per raw row, with the names of the store and supplier that it was linked to."""
     raw, warehouse = open_source(spark, source).read(RAW_SALES), open_target(spark, None)
-    tables = [schema.SALES_FACT, STORE.table, SUPPLIER.table, *STORE.table.ancestors]
-    store_tables(raw, warehouse, tables, "trial")
-    fact = warehouse.read(schema.SALES_FACT)
-    require_equal("fact rows against raw rows", fact.count(), raw.count())
+    store_dimensions(raw, warehouse, [STORE.table, SUPPLIER.table, *STORE.table.ancestors], "trial")
+    fact = materialize(fact_rows(raw, warehouse))
+    require_one_sale_per_raw_row(fact, raw)
 
-    links, names = [], []
-    for site in SITES:
+    def names_by_id(site: Dimension) -> Link:
         named = warehouse.read_named(site.table).select(site.table.id, *site.identity)
-        links.append((named.toDF(site.table.id, *raw_identity(site)), [site.table.id]))
-        names += raw_identity(site)
-    return spread_lookup(fact, *links).select(*fact.columns, *names)
+        return materialize(named.toDF(site.table.id, *raw_identity(site))), [site.table.id]
+
+    named = spread_lookup(fact, *run_together(spark, names_by_id, SITES))
+    return named.select(*fact.columns, *raw_identity(STORE), *raw_identity(SUPPLIER))
 
 
 def assign_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,6 +113,7 @@ def extend_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def _built(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     raw, warehouse = open_source(spark, source).read(RAW_SALES), open_target(spark, None)
-    store_tables(raw, warehouse, [table, *table.ancestors], "trial")
+    store_dimensions(raw, warehouse, table.ancestors, "trial")
+    rows = dimension_rows(raw, DIMENSIONS[table], warehouse)
     names = [name for parent in table.parents for name in DIMENSIONS[parent].identity]
-    return warehouse.read_named(table).select(*table.columns, *names)
+    return warehouse.follow(rows, *table.ancestors).select(*table.columns, *names)

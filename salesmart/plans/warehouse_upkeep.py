@@ -12,8 +12,8 @@ from salesmart.operators.constraints import require_equal
 from salesmart.operators.lookup import lookup, spread_lookup, with_group_totals
 from salesmart.schema.table import integer
 from salesmart.schema.warehouse import DIM_STORE, SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, Target, open_source, open_target
-from salesmart.sources.scratch import materialize
 
 FACT_BY_MONTH = replace(
     SALES_FACT,

@@ -78,4 +78,5 @@ MONTHLY_SALES = _mart(
 MONTHLY_TRENDS = _mart(
     "monthly_trends", _MONTH, _REVENUE, bigint("orders_cnt"), double("avg_order_value")
 )
+BUYERS_BY_COUNTRY = _mart("buyers_by_country", _COUNTRY, bigint("customers_cnt"))
 PERIOD_AVG_CHECK = _mart("period_avg_check", _CUSTOMER, money("avg_check"))

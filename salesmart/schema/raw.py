@@ -65,6 +65,9 @@ _DEFECT = (text("reason"), text("column_name"))
 # The text of the export files, one row per record. Record 0 of a file is its header.
 CSV_RECORDS = Table("raw_sales_csv", (*_ORIGIN, text("csv_text")))
 
+# Where the files came from, if they were read from a file system.
+FILE_NAMES = Table("file_names", (bigint("file_id"), text("path")))
+
 # The raw table as the CSV loaders store it: every row says which record it came from.
 LOADED_SALES = Table(RAW_SALES.name, (*RAW_SALES.fields, *_ORIGIN))
 
@@ -74,4 +77,4 @@ QUARANTINE = Table("quarantined_records", (*_ORIGIN, *_DEFECT, text("csv_text"))
 REJECTED_FILES = Table("rejected_files", (*_ORIGIN, *_DEFECT, bigint("bad_records")))
 
 # Delivered rows that wait for a customer, seller or product the warehouse does not know yet.
-HELD_SALES = Table("held_sales", (*RAW_SALES.fields, bigint("supplier_id"), bigint("store_id")))
+HELD_SALES = Table("held_sales", RAW_SALES.fields)

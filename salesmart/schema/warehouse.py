@@ -132,12 +132,16 @@ SALES_FACT = Table(
     generated_key=True,
 )
 
-# Tables link only to earlier layers, so those of one layer can be written at the same time.
-LAYERS = (
-    (DIM_COUNTRY, DIM_PET_TYPE, DIM_CATEGORY),
-    (DIM_CITY, DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT),
-    (DIM_SUPPLIER, DIM_STORE),
-    (SALES_FACT,),
+# Every table comes after those that it links to.
+DIMENSION_TABLES = (
+    DIM_COUNTRY,
+    DIM_PET_TYPE,
+    DIM_CATEGORY,
+    DIM_CITY,
+    DIM_CUSTOMER,
+    DIM_SELLER,
+    DIM_PRODUCT,
+    DIM_SUPPLIER,
+    DIM_STORE,
 )
-
-WAREHOUSE = tuple(table for layer in LAYERS for table in layer)
+WAREHOUSE = (*DIMENSION_TABLES, SALES_FACT)

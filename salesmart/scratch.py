@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -49,4 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
+    _temporary_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the copies that ``materialize`` wrote in it, and only those."""
+    written: list[str] = []
+    outer = _temporary_paths.set(written)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.scratch import scratch_path
+from salesmart.sources.csv_files import SUFFIXES, CsvFiles
 from salesmart.sources.folder import Folder
-from salesmart.sources.scratch import scratch_path
 from salesmart.sources.tables import Frames, Tables, WritableTables
 
 __all__ = [
+    "CsvFiles",
     "Folder",
     "Frames",
     "Source",
@@ -25,12 +27,16 @@ Target = str | os.PathLike | Folder | None
 
 
 def open_source(spark: SparkSession, source: Source) -> Tables:
-    """The tables behind a job's ``source``: a folder path, DataFrames by name, or ``Tables``."""
+    """The tables behind a job's ``source``.
+
+    That is a folder path, a path or pattern of CSV files, DataFrames by table name, or ``Tables``.
+    """
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
         return Frames(spark, source)
-    return Folder(spark, os.fspath(source))
+    path = os.fspath(source)
+    return CsvFiles(spark, path) if path.endswith(SUFFIXES) else Folder(spark, path)
 
 
 def open_target(spark: SparkSession, target: Target) -> Folder:

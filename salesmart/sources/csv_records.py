@@ -4,12 +4,12 @@ Commas separate fields. A field holds no comma, double quote or line break, or i
 in double quotes with inner ones doubled. An unquoted empty field is null and ``""`` is empty
 text. Nothing is trimmed, and backslashes are ordinary.
 
-Spark's CSV parser reads the values, but it forgives stray quotes, takes ``1e3`` or ``1.005`` for
-money and cannot say which field was wrong. So each record must also match one regular expression
-made from the table's declaration, and only a record that fails is taken apart field by field.
+Spark's CSV parser forgives stray quotes, takes ``1e3`` or ``1.005`` for money and cannot say which
+field was wrong. So records are first held against a regular expression made from the table's
+declaration, and Spark's parser reads only those that pass. Neither step needs a shuffle.
 """
 
-from dataclasses import dataclass
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -18,101 +18,109 @@ from pyspark.sql import types as T
 
 from salesmart.schema.table import Field, Table
 
-# The possessive quantifiers keep time linear and the stack flat however long a field is.
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-
+MONTH_DAY_YEAR = "M/d/yyyy"
 
-@dataclass(frozen=True)
-class DateStyle:
-    """How dates are written: as a Spark datetime format, and as a regular expression."""
-
-    format: str
-    pattern: str
+# The possessive quantifiers keep time linear and the stack flat however long a field is.
+OPEN_QUOTED_FIELD = r'"(?:[^"]++|"")*+'
+ANY_FIELD = rf'(?:{OPEN_QUOTED_FIELD}"|[^,"\r\n]*+)'
 
+_ANY_YEAR = "(?!0000)[0-9]{4}"
+_FOURTH = "(?:0[48]|[2468][048]|[13579][26])"
 
-MONTH_DAY_YEAR = DateStyle("M/d/yyyy", "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}")
-YEAR_MONTH_DAY = DateStyle("yyyy-MM-dd", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+# The days of the calendar, as patterns for the year, the month and the day that go together.
+_REAL_DAYS = (
+    {"y": _ANY_YEAR, "M": "0?[1-9]|1[0-2]", "d": "0?[1-9]|1[0-9]|2[0-8]"},
+    {"y": _ANY_YEAR, "M": "0?[13-9]|1[0-2]", "d": "29|30"},
+    {"y": _ANY_YEAR, "M": "0?[13578]|1[02]", "d": "31"},
+    {"y": f"[0-9][0-9]{_FOURTH}|{_FOURTH}00", "M": "0?2", "d": "29"},
+)
 
 
-def parse_records(records: DataFrame, table: Table, dates: DateStyle = MONTH_DAY_YEAR) -> DataFrame:
-    """Add the table's typed columns, and a verdict, to records that have a ``csv_text``.
+def bad_records(records: DataFrame, table: Table, date_format: str = MONTH_DAY_YEAR) -> DataFrame:
+    """The records whose ``csv_text`` does not fit the table, each judged alone.
 
-    ``reason`` is null for a good record and 'shape' unless it has exactly the table's number of
-    well-formed fields. Otherwise it is 'type' or 'length' for the leftmost field that does not
-    fit, which ``column_name`` names. A bad record has no values. Each record is judged alone, with
-    no shuffle.
+    ``reason`` is 'shape' unless a record has exactly the table's number of well-formed fields.
+    Otherwise it is 'type' or 'length' for the leftmost misfit, which ``column_name`` names.
     """
-    text, fits = F.col("csv_text"), F.col("fits")
-    fitting = _whole(",".join(_fitting_field(field, dates) for field in table.fields))
-    well_formed = _whole(f"(?:{_ANY_FIELD},){{{len(table.fields) - 1}}}+{_ANY_FIELD}")
-    values = _read_values(F.when(fits | text.rlike(well_formed), text), table, dates)
-    verdict = F.when(F.isnull("values"), F.expr(_defect("shape", None))).when(
-        ~fits | F.isnotnull("values._unreadable"), _first_misfit(table, dates)
+    text = F.col("csv_text")
+    patterns = [_fitting_field(field, date_format) for field in table.fields]
+    well_formed = text.rlike(rf"\A(?:{ANY_FIELD},){{{len(patterns) - 1}}}+{ANY_FIELD}\z")
+    misfit = F.when(well_formed, F.get(F.lit(table.columns), _leading_fits(text, patterns)))
+    texts = [field.name for field in table.fields if field.is_text]
+    reason = (
+        F.when(F.isnull("column_name"), "shape")
+        .when(F.col("column_name").isin(texts), "length")
+        .otherwise("type")
     )
     return (
-        records.withColumn("fits", _once(text.rlike(fitting)))
-        .withColumn("values", _once(values))
-        .withColumn("verdict", _once(verdict))
-        .withColumn("values", _once(F.when(F.isnull("verdict"), F.col("values"))))
-        .select(*records.columns, "values.*", "verdict.*")
-        .drop("_unreadable")
+        records.where(~text.rlike(rf"\A{','.join(patterns)}\z"))
+        .withColumn("column_name", misfit)
+        .withColumn("reason", reason)
     )
 
 
-def _once(value: Column) -> Column:
-    """The value, but such that the optimiser does not copy it into each column that uses it."""
-    return F.explode(F.array(value))
-
-
-def _whole(pattern: str) -> str:
-    return rf"\A{pattern}\z"
-
-
-def _read_values(text: Column, table: Table, dates: DateStyle) -> Column:
-    """The typed fields. A number out of range or an impossible day sets ``_unreadable``."""
+def read_values(records: DataFrame, table: Table, date_format: str = MONTH_DAY_YEAR) -> DataFrame:
+    """Add the table's typed columns to records among which ``bad_records`` finds none."""
     options = {
+        "mode": "FAILFAST",
         "escape": '"',
         # Any null marker that no file holds keeps quoted empty text from being read as null.
         "nullValue": uuid4().hex,
-        "dateFormat": dates.format,
-        "enableDateTimeParsingFallback": "false",
-        "columnNameOfCorruptRecord": "_unreadable",
+        "dateFormat": date_format,
     }
-    columns = ", ".join(f"`{field.name}` {field.sql_type}" for field in table.fields)
-    return F.from_csv(text, f"{columns}, _unreadable string", options)
+    values = F.from_csv("csv_text", table.schema.simpleString(), options)
+    return records.withColumn("values", values).select(*records.columns, "values.*")
+
 
+def _leading_fits(text: Column, patterns: list[str]) -> Column:
+    """How many fields fit before the first that does not."""
+    nested = "".join(f"(?:{pattern}," for pattern in patterns) + ")?+" * len(patterns)
+    return F.regexp_count(F.regexp_extract(text, rf"\A{nested}", 0), F.lit(f"{ANY_FIELD},"))
 
-def _fitting_field(field: Field, dates: DateStyle) -> str:
-    """A pattern for the field when it is null, within its length or in its type's notation."""
+
+def _fitting_field(field: Field, date_format: str) -> str:
+    """A pattern for the field when it is null, within its length or a value of its type."""
     match field.type:
         case T.StringType() if field.max_length:
             at_most = f"{{0,{field.max_length}}}+"
             return rf'(?:"(?:[^"]|""){at_most}"|[^,"\r\n]{at_most})'
         case T.StringType():
-            return _ANY_FIELD
-        case T.IntegerType() | T.LongType():
-            value = "-?[0-9]++"
-        case T.DecimalType(scale=scale):
-            value = rf"-?[0-9]++(?:\.[0-9]{{1,{scale}}})?+"
+            return ANY_FIELD
+        case T.IntegerType():
+            value = f"{_digits_up_to(2**31 - 1)}|-{_digits_up_to(2**31)}"
+        case T.LongType():
+            value = f"{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)}"
+        case T.DecimalType(precision=precision, scale=scale):
+            value = rf"-?(?=[0-9])0*+[0-9]{{0,{precision - scale}}}+(?:\.[0-9]{{1,{scale}}})?+"
         case T.DateType():
-            value = dates.pattern
+            value = _real_day(date_format)
         case _:
             raise ValueError(f"{field.name}: no CSV notation for {field.sql_type}")
-    return f'(?:{value}|"{value}")?+'
-
-
-def _first_misfit(table: Table, dates: DateStyle) -> Column:
-    cases = []
-    for position, field in enumerate(table.fields):
-        cell = f"cells[{position}]"
-        unread = f"{cell} <> '' AND values.`{field.name}` IS NULL"
-        misspelled = f"{cell} NOT RLIKE r'{_whole(_fitting_field(field, dates))}'"
-        defect = _defect("length" if field.is_text else "type", field)
-        cases.append(f"WHEN {unread} OR {misspelled} THEN {defect}")
-    cells = f"regexp_extract_all(concat(csv_text, ','), r'({_ANY_FIELD}),')"
-    return F.expr(f"transform(array({cells}), cells -> CASE {' '.join(cases)} END)[0]")
-
-
-def _defect(reason: str, field: Field | None) -> str:
-    column = f"'{field.name}'" if field else "string(NULL)"
-    return f"named_struct('reason', '{reason}', 'column_name', {column})"
+    return f'(?:{value}|"(?:{value})")?'
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to ``limit``, with any leading zeros."""
+    digits = str(limit)
+    shorter = f"[0-9]{{0,{len(digits) - 1}}}+"
+    smaller = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"(?=[0-9])0*+(?:{'|'.join([shorter, *smaller, digits])})"
+
+
+def _real_day(date_format: str) -> str:
+    """A pattern for the days that exist, written with yyyy, M or MM, d or dd and separators."""
+    parts = re.split("([-/.])", date_format)
+    if not re.fullmatch("MM? dd? yyyy", " ".join(sorted(parts[::2]))):
+        raise ValueError(f"not a numeric date format such as yyyy-MM-dd: {date_format!r}")
+
+    def written(part: str, days: dict[str, str]) -> str:
+        if part[0] not in days:
+            return re.escape(part)
+        leading_zero = "0" if len(part) > 1 else "0?"
+        return f"(?:{days[part[0]].replace('0?', leading_zero)})"
+
+    return "|".join("".join(written(part, days) for part in parts) for days in _REAL_DAYS)

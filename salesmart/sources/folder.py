@@ -8,9 +8,10 @@ Every write goes to a new subfolder of its table, a *load*, which counts only on
     sales_fact/load=000003.replace.repair/_COMMITTED      supersedes everything above
 
 Readers therefore never see half a write, and a job may replace a table it is reading. Nothing is
-ever deleted here; superseded loads are left to the folder's owner. A table has one writer at a time.
+deleted here; superseded loads are left to the folder's owner. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,10 +20,13 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesmart.operators.fingerprint import fingerprint
 from salesmart.schema.table import Table
 from salesmart.session import run_together
 from salesmart.sources.tables import Tables, WritableTables
 
+log = logging.getLogger(__name__)
+
 # Looks at the rows of a written load and raises to keep them from being committed.
 Check = Callable[[DataFrame], None]
 
@@ -72,15 +76,24 @@ class Folder(WritableTables):
         # As a pattern, the path may also be a single file.
         return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
 
+    def arrived(self, table: Table) -> DataFrame:
+        """All rows that ``stream`` has to offer by now."""
+        return self._read(table, [self._plain_path(table)])
+
     def stored_schema(self, table: Table) -> StructType:
         return self._reader(table).parquet(*self._current_paths(table)).schema
 
+    def version(self, table: Table) -> str:
+        """Taken from the names, sizes and times of the table's files, none of which is read."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return f"files-{fingerprint(listing.load(self._current_paths(table)).drop('content'))}"
+
     def exists(self, table: Table) -> bool:
         return bool(self.loads(table) or self._glob(self._plain_path(table)))
 
-    def loads(self, table: Table) -> list[Load]:
+    def loads(self, table: Table, label: str = "*") -> list[Load]:
         """The committed loads of a table, oldest first, superseded ones included."""
-        markers = self._glob(f"{self.root}/{table.name}/load=*/{_MARKER}")
+        markers = self._glob(f"{self.root}/{table.name}/load=*.{label}/{_MARKER}")
         return sorted(Load.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
 
     def current_loads(self, table: Table) -> list[Load]:
@@ -90,7 +103,7 @@ class Folder(WritableTables):
         return loads[max(starts, default=0) :]
 
     def has_load(self, table: Table, label: str) -> bool:
-        return any(load.label == label for load in self.loads(table))
+        return bool(self.loads(table, _checked(label)))
 
     def latest_label(self, table: Table) -> str | None:
         loads = self.loads(table)
@@ -98,8 +111,7 @@ class Folder(WritableTables):
 
     def read_load(self, table: Table, label: str) -> DataFrame:
         """The rows that were last written under a label."""
-        latest = max(load for load in self.loads(table) if load.label == label)
-        return self._read(table, [latest.path])
+        return self._read(table, [self.loads(table, _checked(label))[-1].path])
 
     def create(self, table: Table) -> None:
         """Start the table without rows, unless it exists."""
@@ -141,14 +153,13 @@ class Folder(WritableTables):
         if check:
             check(self._read(table, [path]))
         self._commit(path)
+        log.info("stored %s", path)
         return path
 
     def _next_path(self, table: Table, mode: Mode, label: str) -> str:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label holds only letters, digits, '-' and '_': {label!r}")
         prefix = f"{self.root}/{table.name}/load="
         started = [Load.at(path).number for path in self._glob(f"{prefix}*")]
-        return f"{prefix}{max(started, default=0) + 1:06d}.{mode.value}.{label}"
+        return f"{prefix}{max(started, default=0) + 1:06d}.{mode.value}.{_checked(label)}"
 
     def _commit(self, path: str) -> None:
         self._files.create(self._path(f"{path}/{_MARKER}"), False).close()
@@ -189,3 +200,9 @@ class Folder(WritableTables):
     def _glob(self, pattern: str) -> list[str]:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
+
+
+def _checked(label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label holds only letters, digits, '-' and '_': {label!r}")
+    return label

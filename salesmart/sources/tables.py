@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesmart.operators.fingerprint import fingerprint
 from salesmart.operators.lookup import lookup
 from salesmart.schema.table import Table
-from salesmart.session import CONCURRENT_ACTIONS, run_together
+from salesmart.session import CONCURRENT_ACTIONS
 
 
 class Tables(ABC):
@@ -36,13 +37,13 @@ class Tables(ABC):
         return self.follow(self.read(dimension), *dimension.ancestors)
 
     def read_verified(self, table: Table) -> DataFrame:
-        """``read``, after making sure that the table is stored as declared."""
+        """The rows, fit to be read many times. Raises unless they are stored as declared."""
         table.verify(self.stored_schema(table))
         return self.read(table)
 
-    def verify(self, *tables: Table) -> None:
-        """Raise ``SchemaMismatch`` unless the tables are stored as declared."""
-        run_together(self.spark, lambda table: table.verify(self.stored_schema(table)), tables)
+    def version(self, table: Table) -> str:
+        """A label that stays the same until the table changes."""
+        return f"rows-{fingerprint(self.read(table))}"
 
 
 class WritableTables(Tables):

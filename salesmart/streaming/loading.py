@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.id_sets import id_block, id_set, in_id_set
 from salesmart.functions.measures import money_sum
 from salesmart.functions.text import row_digest
 from salesmart.operators.versions import greatest_version
 from salesmart.plans.dimensions import PRODUCT
 from salesmart.plans.fact import FACT_INPUTS, sale_lines, site_links
-from salesmart.plans.ingest import IS_BAD, IS_DATA, IS_GOOD
+from salesmart.plans.ingest import good_sales, without_headers
 from salesmart.schema.raw import CSV_RECORDS, LOADED_SALES, QUARANTINE, RAW_SALES
 from salesmart.schema.table import Table, bigint, money
 from salesmart.schema.warehouse import DIM_PRODUCT, SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Folder, Source, Target, open_source, open_target
-from salesmart.sources.csv_records import MONTH_DAY_YEAR, DateStyle, parse_records
-from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, run_stream
+from salesmart.sources.csv_records import MONTH_DAY_YEAR, bad_records
+from salesmart.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    arriving,
+    first_seen,
+    run_stream,
+    watched_folder,
+)
 
 # One row per file and batch in which it had records.
 FILE_PROGRESS = Table(
@@ -28,8 +37,7 @@ PRODUCT_VERSIONS = Table("product_versions", tuple(f for f in DIM_PRODUCT.fields
 # The product table is rewritten to one row per product after this many batches.
 BATCHES_PER_MERGE = 20
 
-# The copies of one row are spread over this many keys before they meet.
-COPY_SALTS = 64
+_PLACE_IN_FILE = ("xxhash64(_metadata.file_path) AS file", "_metadata.row_index AS row")
 
 
 def stream_load_csv(
@@ -37,15 +45,15 @@ def stream_load_csv(
     source: Source,
     target: Target = None,
     pace: Pace = UNTIL_CAUGHT_UP,
-    dates: DateStyle = MONTH_DAY_YEAR,
+    date_format: str = MONTH_DAY_YEAR,
 ) -> DataFrame:
     """Parse arriving CSV records into the raw table and the quarantine. Returns totals per file."""
     folder = open_target(spark, target)
 
     def store(records: DataFrame, label: str) -> None:
-        parsed = parse_records(records.where(IS_DATA), RAW_SALES, dates)
-        good = folder.append(LOADED_SALES, parsed.where(IS_GOOD), label)
-        bad = folder.append(QUARANTINE, parsed.where(IS_BAD), label)
+        data = without_headers(records)
+        bad = folder.append(QUARANTINE, bad_records(data, RAW_SALES, date_format), label)
+        good = folder.append(LOADED_SALES, good_sales(data, bad, date_format), label)
         tallies = (
             records.selectExpr("file_id", "0", "0", "NULL")
             .union(good.selectExpr("file_id", "1", "0", "sale_total_price"))
@@ -63,34 +71,27 @@ def stream_drop_resent_rows(
 ) -> DataFrame:
     """Pass each raw row on to ``distinct_sales`` only once, however late a copy comes.
 
-    The state is a 32-byte digest per row. Streaming deduplication shuffles every copy to one
-    task, so a salted first step thins out a much repeated row before the exact second one.
+    Only a row's digest and its place in its file are shuffled and remembered. The first copies
+    are then picked out of the batch's files by their places.
     """
-    folder = open_target(spark, target)
+    inbox, folder = watched_folder(spark, source), open_target(spark, target)
 
     def store(first_copies: DataFrame, label: str) -> None:
-        if folder.has_load(DISTINCT_SALES, label):
-            # The rows were stored before a stop, but the state has still to see them.
-            first_copies.write.format("noop").mode("append").save()
-        else:
-            folder.append(DISTINCT_SALES, first_copies, label)
-
-    first_copies = (
-        arriving(spark, source, RAW_SALES, pace)
-        .withColumn("digest", row_digest(RAW_SALES.columns))
-        .withColumn("salt", F.spark_partition_id() % COPY_SALTS)
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-    )
+        places = first_copies.groupBy("file", id_block("row")).agg(id_set("row").alias("rows"))
+        rows = _rows_at(inbox.arrived(RAW_SALES), materialize(places))
+        folder.append(DISTINCT_SALES, rows, label)
+
+    raw = arriving(spark, inbox, RAW_SALES, pace)
+    copies = raw.select(row_digest(RAW_SALES.columns).alias("digest"), *map(F.expr, _PLACE_IN_FILE))
     folder.create(DISTINCT_SALES)
-    run_stream(first_copies, folder, "distinct-sales", store, pace)
+    run_stream(first_seen(copies, "digest"), folder, "distinct-sales", store, pace, "update")
     return folder.read(DISTINCT_SALES)
 
 
 def stream_sales_fact(
     spark: SparkSession, source: Source, target: Target = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Append one fact row per arriving raw row, with the stores and suppliers known at the start."""
+    """Append a fact row per arriving raw row, with the stores and suppliers known at the start."""
     folder = open_target(spark, target)
     sites = site_links(open_source(spark, source))
 
@@ -129,6 +130,14 @@ def current_products(folder: Folder) -> DataFrame:
     return _winning_versions(folder.read(PRODUCT_VERSIONS))
 
 
+def _rows_at(arrived: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows at the given places. Only their files are read, of which a batch has few."""
+    files = [file for (file,) in places.select("file").distinct().collect()]
+    located = arrived.selectExpr("*", *_PLACE_IN_FILE).where(F.col("file").isin(files))
+    blocks = located.select("*", id_block("row")).join(places, ["file", "block"])
+    return blocks.where(in_id_set("row", "rows"))
+
+
 def _winning_versions(versions: DataFrame) -> DataFrame:
     precedence = [column for column in PRODUCT.precedence if column in versions.columns]
     return greatest_version(versions, PRODUCT.identity, precedence)

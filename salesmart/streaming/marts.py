@@ -1,26 +1,27 @@
 """Streams that keep a mart current.
 
-Running totals per key live in the state store, where each batch arrives already summed per task.
-After every batch the small mart is worked out from them and replaces the stored one, so a batch
-that is repeated after a stop does no harm.
+What a stream must remember per key lives in the state store, where each batch arrives already
+reduced per task. After every batch the small mart is replaced as a whole.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.measures import mean_amount
 from salesmart.functions.periods import year_and_month
-from salesmart.marts.customers import customer_distribution_by_country
-from salesmart.marts.products import product_top_10_sold
-from salesmart.marts.summary import SalesSummary, revenue_totals, sales_totals
+from salesmart.marts.summary import revenue_totals, sales_totals, summarize
+from salesmart.operators.lookup import lookup_few
+from salesmart.operators.ordering import top_rows
 from salesmart.plans.fact import delivered_sales
 from salesmart.schema import marts as schema
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
-from salesmart.schema.warehouse import DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT
+from salesmart.schema.warehouse import DIM_COUNTRY, DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT
+from salesmart.scratch import materialize
 from salesmart.sources import Source, Target, open_source, open_target
-from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, run_stream
+from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, first_seen, run_stream
 
 
 def stream_monthly_trends(
@@ -43,26 +44,40 @@ def stream_top_products(
 
     Returns can push a product off the list, so the totals of all products are kept.
     """
-    tables = open_source(spark, source)
+    names = summarize(spark, source).details(DIM_PRODUCT).select("product_id", "product_name")
 
     def mart(products: DataFrame) -> DataFrame:
-        return product_top_10_sold(spark, SalesSummary(tables, {DIM_PRODUCT: products}))
+        best = top_rows(products, 10, "total_quantity", "product_id")
+        return lookup_few(best, names, "product_id")
 
-    totals = sales_totals(arriving(spark, tables, SALES_FACT, pace), "product_id")
+    totals = sales_totals(arriving(spark, source, SALES_FACT, pace), "product_id")
     return _keep_current(totals, mart, schema.PRODUCT_TOP_10_SOLD, target, pace)
 
 
 def stream_customers_by_country(
     spark: SparkSession, source: Source, target: Target = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep the exact number of distinct buying customers per country current as fact rows arrive."""
-    tables = open_source(spark, source)
+    """Keep the exact number of distinct buying customers per country current as sales arrive.
 
-    def mart(buyers: DataFrame) -> DataFrame:
-        return customer_distribution_by_country(spark, SalesSummary(tables, {DIM_CUSTOMER: buyers}))
+    A batch adds only its first-time buyers to the stored counts.
+    """
+    tables, folder = open_source(spark, source), open_target(spark, target)
+    table = schema.BUYERS_BY_COUNTRY
+    homes = tables.read(DIM_CUSTOMER).select("customer_id", "country_id")
+
+    def add(batch: DataFrame, label: str) -> None:
+        new_buyers = materialize(batch)
+        if folder.has_load(table, label):
+            return
+        located = tables.follow(lookup_few(new_buyers, homes, "customer_id"), DIM_COUNTRY)
+        added = located.selectExpr("country_name", "int(customer_id IS NOT NULL) AS customers_cnt")
+        countries = folder.read(table).unionByName(added).groupBy("country_name")
+        folder.replace(table, countries.agg(F.sum("customers_cnt").alias("customers_cnt")), label)
 
-    totals = arriving(spark, tables, SALES_FACT, pace).groupBy("customer_id").count()
-    return _keep_current(totals, mart, schema.CUSTOMER_DISTRIBUTION_BY_COUNTRY, target, pace)
+    folder.create(table)
+    buyers = arriving(spark, tables, SALES_FACT, pace).select("customer_id")
+    run_stream(first_seen(buyers, "customer_id"), folder, table.name, add, pace, "update")
+    return folder.read(table)
 
 
 def _keep_current(

@@ -6,12 +6,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.schema.table import Table
+from salesmart.scratch import temporary_steps
 from salesmart.sources import Folder, Source, open_source
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State here grows with the keys, so it is kept off the heap and saved as changes, not as a whole.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _starting = threading.Lock()
 
@@ -31,12 +39,28 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def arriving(spark: SparkSession, source: Source, table: Table, pace: Pace) -> DataFrame:
-    """The table's rows as a stream, in its declared schema."""
+def watched_folder(spark: SparkSession, source: Source) -> Folder:
     folder = open_source(spark, source)
     if not isinstance(folder, Folder):
         raise TypeError("a stream needs a folder as its source")
-    return folder.stream(table, pace.files_per_batch)
+    return folder
+
+
+def arriving(spark: SparkSession, source: Source, table: Table, pace: Pace) -> DataFrame:
+    """The table's rows as a stream, in its declared schema."""
+    return watched_folder(spark, source).stream(table, pace.files_per_batch)
+
+
+def first_seen(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each key, in the batch in which it first arrives. Needs the update mode.
+
+    ``dropDuplicates`` would send every copy of a hot key to one task, whereas an aggregation
+    reduces them first. A key is new if all its rows bear the time of a single batch.
+    """
+    others = [F.first(column).alias(column) for column in rows.columns if column != key]
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    keys = rows.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(is_new, *others)
+    return keys.where("is_new").drop("is_new")
 
 
 def run_stream(
@@ -47,15 +71,23 @@ def run_stream(
     pace: Pace,
     mode: str = "append",
 ) -> None:
-    """Pass each batch to ``store_batch``, with a label that is the same if it comes again."""
+    """Pass each batch to ``store_batch``, with a label that is the same if it comes again.
+
+    A stream with state needs every batch to be read in full, also one that is already stored.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        with temporary_steps(batch.sparkSession):
+            store_batch(batch, f"{name}-{number}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{target.root}/_streams/{name}")
-        .foreachBatch(lambda batch, number: store_batch(batch, f"{name}-{number}"))
+        .foreachBatch(store)
         .trigger(**trigger)
     )
-    with _state_off_heap(rows.sparkSession):
+    with _state_settings(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -64,14 +96,14 @@ def run_stream(
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """State here grows with the keys, so it goes to RocksDB unless the session names a store."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a query takes its copy."""
     with _starting:
-        if spark.conf.get(_STATE_STORE, None):
-            yield
-            return
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
         try:
             yield
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)

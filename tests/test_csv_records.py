@@ -8,20 +8,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesmart.schema.table import Table, bigint, date, decimal, integer, text
-from salesmart.sources.csv_records import MONTH_DAY_YEAR, YEAR_MONTH_DAY, parse_records
+from salesmart.sources.csv_records import MONTH_DAY_YEAR, bad_records, read_values
 
 TYPED = Table("typed", (integer("small"), bigint("large"), decimal("price", 4, 2), date("day")))
 TEXTS = Table("texts", (text("short", 2), text("free")))
 
 
-def parsed(spark, table, records, dates=MONTH_DAY_YEAR) -> list[tuple]:
+def parsed(spark, table, records, date_format=MONTH_DAY_YEAR) -> list[tuple]:
     """Per record, its values if it is good and otherwise its reason and column."""
     frame = spark.createDataFrame(list(enumerate(records)), "record_no int, csv_text string")
-    rows = sorted(parse_records(frame, table, dates).collect(), key=lambda row: row.record_no)
-    return [
-        (row.reason, row.column_name) if row.reason else tuple(row[c] for c in table.columns)
-        for row in rows
-    ]
+    bad = bad_records(frame, table, date_format).select("record_no", "reason", "column_name")
+    good = read_values(frame.join(bad, "record_no", "left_anti"), table, date_format)
+    rows = bad.collect() + good.drop("csv_text").collect()
+    return [row[1:] for row in sorted(rows, key=lambda row: row.record_no)]
 
 
 def parsed_by_hand(record: str) -> tuple:
@@ -66,7 +65,9 @@ def test_values_that_a_lenient_parser_would_take_are_refused(spark):
         + ["001/1/2024", "1/1/20245", "2024-01-01"],
     }
     cases = [(column, cell) for column, cells in misfits.items() for cell in cells]
-    records = [",".join(cell if c == column else "" for c in TYPED.columns) for column, cell in cases]
+    records = [
+        ",".join(cell if name == column else "" for name in TYPED.columns) for column, cell in cases
+    ]
     assert parsed(spark, TYPED, records) == [("type", column) for column, _ in cases]
 
 
@@ -81,7 +82,7 @@ def test_the_leftmost_misfit_is_named_and_a_wrong_shape_comes_first(spark):
 
 
 def test_dates_may_be_written_year_first(spark):
-    assert parsed(spark, TYPED, [",,,2024-02-29", ",,,2/29/2024"], YEAR_MONTH_DAY) == [
+    assert parsed(spark, TYPED, [",,,2024-02-29", ",,,2/29/2024"], "yyyy-MM-dd") == [
         (None, None, None, datetime.date(2024, 2, 29)),
         ("type", "day"),
     ]
