@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import money_sum_or_zero
@@ -35,31 +35,33 @@ def segment_customers(spark: SparkSession, source: Source, segments: int = 5) ->
     )
     (today,) = customers.agg(F.max(F.unix_date("last_sale"))).first()
     customers = customers.withColumn("recency_days", F.lit(today or 0) - F.unix_date("last_sale"))
-    if today is None:
+    axes = _standardised_axes(customers)
+    if not axes:
         return customers.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
 
-    points = _with_points(customers)
-    located = points.withColumn("features", array_to_vector(F.col("point")))
-    return _fit(points, segments).transform(located).select("customer_id", *MEASURES, "segment")
+    located = customers.withColumn("features", array_to_vector(F.array(*axes)))
+    model = _fit(customers, axes, segments)
+    return model.transform(located).select("customer_id", *MEASURES, "segment")
 
 
-def _with_points(customers: DataFrame) -> DataFrame:
+def _standardised_axes(customers: DataFrame) -> list[Column]:
+    """One coordinate for each measure in which the customers differ at all."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(
         *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)
     ).first()
-    axes = [
-        (x - mean) / deviation if varies else F.lit(0.0)
+    return [
+        (x - mean) / deviation
         for x, (mean, deviation, varies) in zip(logs, moments, strict=True)
+        if varies
     ]
-    return customers.withColumn("point", F.array(*axes))
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
+def _fit(customers: DataFrame, axes: list[Column], segments: int) -> KMeansModel:
     """Cluster the weighted centres of the occupied cells, which hardly grow with the customers."""
-    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(MEASURES))))
-    cell = F.transform("point", lambda value: F.floor(value / CELL_WIDTH)).alias("cell")
-    cells = points.groupBy(cell).agg(centre.alias("centre"), F.count("*").alias("customers"))
+    cell = F.array(*(F.floor(axis / CELL_WIDTH) for axis in axes)).alias("cell")
+    centre = F.array(*map(F.avg, axes)).alias("centre")
+    cells = customers.groupBy(cell).agg(centre, F.count("*").alias("customers"))
     # In a fixed order, the seeded starts pick the same cells in every run.
     weighted = materialize(cells.orderBy("cell")).select(
         array_to_vector(F.col("centre")).alias("features"), "customers"
@@ -69,5 +71,5 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         means = KMeans(k=segments, weightCol="customers", predictionCol="segment", seed=seed)
         return means.setTol(CELL_WIDTH / 5).fit(weighted)
 
-    models = run_together(points.sparkSession, start, range(STARTS))
+    models = run_together(customers.sparkSession, start, range(STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)

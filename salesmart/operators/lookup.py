@@ -1,6 +1,7 @@
 """Joins that attach columns to rows, or test them for a match, without changing their number."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from salesmart.session import shuffle_partitions
 # The table to look in, which must be unique on the named columns, and those columns.
 Link = tuple[DataFrame, Sequence[str]]
 
-# A key is hot if it holds at least one row in this many, so no more keys than this can be hot.
-HOT_KEY_RARITY = 500
+# A hot key is cut into pieces that are this many times smaller than an average partition, so
+# that it hardly matters which of them end up together.
+PIECES_PER_PARTITION = 16
+
+# Any rarer key has under 0.2% of the rows, and is left to Spark's adaptive skew handling.
+COMMONEST_KEYS = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
@@ -46,10 +51,10 @@ def spread_lookup(rows: DataFrame, *links: Link) -> DataFrame:
     their matches are repeated. ``rows`` should therefore be cheap to read twice.
     """
     shuffled = [tuple(on) for table, on in links if not fits_broadcast(table)]
-    hot_keys = _hot_key_hashes(rows, shuffled)
+    hot_keys = _hot_keys(rows, shuffled)
     for table, on in links:
-        hot = hot_keys.get(tuple(on))
-        rows = _salted_lookup(rows, table, on, hot) if hot else lookup(rows, table, *on)
+        pieces = hot_keys.get(tuple(on))
+        rows = _salted_lookup(rows, table, on, pieces) if pieces else lookup(rows, table, *on)
     return rows
 
 
@@ -64,34 +69,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, list[int]]:
-    """The hashes of each key's hot values. An error of the sketch costs time, never rows."""
+def _hot_keys(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[int, int]]:
+    """Per key, the hash of each hot value and the number of pieces to cut it into.
+
+    The counts come from a sketch, whose errors cost time but never rows.
+    """
     if not keys:
         return {}
     sketches = [
-        F.call_function("approx_top_k", F.xxhash64(*key), F.lit(HOT_KEY_RARITY)) for key in keys
+        F.call_function("approx_top_k", F.xxhash64(*key), F.lit(COMMONEST_KEYS)) for key in keys
     ]
     total, *commonest = rows.agg(F.count("*"), *sketches).first()
+    piece = max(total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION), 1)
     return {
-        key: [item for item, count in items if count * HOT_KEY_RARITY >= total]
-        for key, items in zip(keys, commonest, strict=True)
+        key: {value: math.ceil(count / piece) for value, count in counts if count > piece}
+        for key, counts in zip(keys, commonest, strict=True)
     }
 
 
 def _salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], pieces: Mapping[int, int]
 ) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike only in equal types.
-    is_hot = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in on)).isin(hot)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in pieces.items())})")
+    salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     # The partition number parts exact copies. Unlike a random number or a row's position, it is
     # the same when a lost task runs again.
     short_columns = [name for name, kind in rows.dtypes if kind != "string"]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *short_columns), salts)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return lookup(
-        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
-        table.withColumn("_salt", F.explode(every_salt)),
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *short_columns), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         *on,
         "_salt",
     ).drop("_salt")

@@ -103,7 +103,8 @@ def _place(ranges: DataFrame) -> Column:
 def _carried(ranges: DataFrame, summary: Column, combine: Callable) -> Column:
     """The combined ``summary`` of all ranges before a row's own. Fetches one value per range."""
     per_range = ranges.groupBy("_range").agg(summary.alias("summary"))
-    found = sorted(per_range.collect())
+    # Every range was written to a file of its own, and a lone range has nothing before it.
+    found = sorted(per_range.collect()) if len(ranges.inputFiles()) > 1 else []
     totals = accumulate((row.summary for row in found), combine)
     carried = {row["_range"]: total for row, total in zip(found[1:], totals, strict=False)}
     by_range = [carried.get(index) for index in range(max(carried, default=0) + 1)]

@@ -8,7 +8,7 @@ half-known city or category is stored, yet nothing links to it.
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import absent_from, lookup
@@ -16,6 +16,7 @@ from salesmart.operators.ordering import number_rows
 from salesmart.operators.versions import greatest_version
 from salesmart.schema import warehouse as schema
 from salesmart.schema.table import Table
+from salesmart.scratch import temporary_steps
 from salesmart.session import run_together
 from salesmart.sources import Tables
 
@@ -130,17 +131,6 @@ DIMENSIONS = {
 SITES = (STORE, SUPPLIER)
 
 
-def parents_first(
-    spark: SparkSession, write: Callable[[Table], None], tables: Collection[Table]
-) -> None:
-    """Write the tables side by side, but none before those of them that it links to."""
-    waiting = list(tables)
-    while waiting:
-        ready = [table for table in waiting if not set(table.parents) & set(waiting)]
-        run_together(spark, write, ready)
-        waiting = [table for table in waiting if table not in ready]
-
-
 def id_index(warehouse: Tables, dimension: Dimension) -> DataFrame:
     """Per complete identity, its smallest stored id and the number of rows that ``matches`` it.
 
@@ -151,34 +141,60 @@ def id_index(warehouse: Tables, dimension: Dimension) -> DataFrame:
     return members.agg(F.min(table.id).alias(table.id), F.count("*").alias("matches"))
 
 
-def as_table_rows(
-    members: DataFrame, dimension: Dimension, warehouse: Tables, last_id: int = 0
-) -> DataFrame:
-    """Members as rows of their table: with ids in the order of their identity, and with links."""
-    table = dimension.table
-    if table.generated_key:
-        members = number_rows(members, dimension.identity, table.id, after=last_id)
-    for parent in map(DIMENSIONS.get, table.parents):
-        members = lookup(members, id_index(warehouse, parent).drop("matches"), *parent.identity)
-    return members.select(*table.columns)
-
-
-def dimension_rows(raw: DataFrame, dimension: Dimension, warehouse: Tables) -> DataFrame:
-    """The whole dimension of ``raw``, linked to the parent dimensions in ``warehouse``."""
-    return as_table_rows(dimension.members(dimension.mentions(raw)), dimension, warehouse)
+def all_members(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every member that ``raw`` mentions, with its id."""
+    return _with_ids(dimension.members(dimension.mentions(raw)), dimension, last_id=0)
 
 
-def new_dimension_rows(
+def new_members(
     raw: DataFrame, dimension: Dimension, warehouse: Tables, last_id: int = 0
 ) -> DataFrame:
-    """Rows for the members that ``raw`` mentions and the stored dimension lacks."""
+    """The members that ``raw`` mentions and the stored dimension lacks, with their ids."""
     mentions, stored = dimension.mentions(raw), warehouse.read(dimension.table)
     if not set(dimension.identity) <= set(dimension.table.columns):
         stored = warehouse.read_named(dimension.table)
     if dimension in SITES:
         mentions, stored = _whole_place_or_none(mentions), _whole_place_or_none(stored)
     unknown = absent_from(dimension.members(mentions), stored, dimension.identity)
-    return as_table_rows(unknown, dimension, warehouse, last_id)
+    return _with_ids(unknown, dimension, last_id)
+
+
+def with_links(members: DataFrame, table: Table, warehouse: Tables) -> DataFrame:
+    """Members as rows of their table: their parents' names give way to the stored ids."""
+    for parent in map(DIMENSIONS.get, table.parents):
+        members = lookup(members, id_index(warehouse, parent).drop("matches"), *parent.identity)
+    return members.select(*table.columns)
+
+
+def write_dimensions(
+    warehouse: Tables,
+    tables: Collection[Table],
+    members_of: Callable[[Dimension], DataFrame],
+    write: Callable[[Table, DataFrame], object],
+) -> None:
+    """Find the members of all the tables side by side, then link and write them, parents first.
+
+    Links are looked up in the parents as stored, so ids from before a stop stay valid.
+    """
+    spark = warehouse.spark
+
+    def link_and_write(table: Table) -> None:
+        write(table, with_links(waiting[table], table, warehouse))
+
+    with temporary_steps(spark):
+        members = run_together(spark, members_of, map(DIMENSIONS.get, tables))
+        waiting = dict(zip(tables, members, strict=True))
+        while ready := [table for table in waiting if waiting.keys().isdisjoint(table.parents)]:
+            run_together(spark, link_and_write, ready)
+            for table in ready:
+                del waiting[table]
+
+
+def _with_ids(members: DataFrame, dimension: Dimension, last_id: int) -> DataFrame:
+    """Generated ids follow the order of the identity, so equal input gives equal ids."""
+    if not dimension.table.generated_key:
+        return members
+    return number_rows(members, dimension.identity, dimension.table.id, after=last_id)
 
 
 def _whole_place_or_none(sites: DataFrame) -> DataFrame:

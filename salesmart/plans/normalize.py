@@ -1,7 +1,7 @@
 """The normalisation job: a flat raw table becomes nine dimensions and a fact table."""
 
-import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.marts.summary import revenue_totals
 from salesmart.operators.lookup import lookup
 from salesmart.operators.rows import row_counts
-from salesmart.plans.dimensions import DIMENSIONS, PLACE, dimension_rows, parents_first
+from salesmart.plans.dimensions import PLACE, all_members, write_dimensions
 from salesmart.plans.fact import fact_rows, require_one_sale_per_raw_row
 from salesmart.plans.validation import validate
 from salesmart.schema.raw import RAW_SALES
@@ -18,8 +18,6 @@ from salesmart.schema.warehouse import DIMENSION_TABLES, DIM_SUPPLIER, SALES_FAC
 from salesmart.scratch import temporary_steps
 from salesmart.sources import Folder, Source, Target, open_source, open_target
 
-log = logging.getLogger(__name__)
-
 
 def normalize_snowflake(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store and validate the snowflake of ``raw_sales``. Returns each table's row count.
@@ -63,16 +61,7 @@ def resume_stopped_normalize(
 def store_dimensions(
     raw: DataFrame, warehouse: Folder, tables: Collection[Table], label: str
 ) -> None:
-    """Write those of the dimensions whose latest load is not ``label``.
-
-    Links are looked up in the parents as stored, so ids from before a stop stay valid.
-    """
-
-    def store(table: Table) -> None:
-        if warehouse.latest_label(table) == label:
-            log.info("%s is already stored", table.name)
-        else:
-            warehouse.replace(table, dimension_rows(raw, DIMENSIONS[table], warehouse), label)
-
-    with temporary_steps(warehouse.spark):
-        parents_first(warehouse.spark, store, tables)
+    """Write those of the dimensions whose latest load is not ``label``."""
+    pending = [table for table in tables if warehouse.latest_label(table) != label]
+    store = partial(warehouse.replace, label=label)
+    write_dimensions(warehouse, pending, partial(all_members, raw), store)

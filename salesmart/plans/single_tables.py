@@ -16,7 +16,8 @@ from salesmart.plans.dimensions import (
     STORE,
     SUPPLIER,
     Dimension,
-    dimension_rows,
+    all_members,
+    with_links,
 )
 from salesmart.plans.fact import fact_rows, raw_identity, require_one_sale_per_raw_row, site_index
 from salesmart.plans.normalize import store_dimensions
@@ -114,6 +115,6 @@ def extend_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:
 def _built(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     raw, warehouse = open_source(spark, source).read(RAW_SALES), open_target(spark, None)
     store_dimensions(raw, warehouse, table.ancestors, "trial")
-    rows = dimension_rows(raw, DIMENSIONS[table], warehouse)
+    rows = with_links(all_members(raw, DIMENSIONS[table]), table, warehouse)
     names = [name for parent in table.parents for name in DIMENSIONS[parent].identity]
     return warehouse.follow(rows, *table.ancestors).select(*table.columns, *names)

@@ -43,4 +43,6 @@ def open_target(spark: SparkSession, target: Target) -> Folder:
     """The folder behind a job's ``target``. Without one, the job gets a new scratch folder."""
     if isinstance(target, Folder):
         return target
+    if isinstance(target, Tables):
+        raise TypeError("this job needs a folder as its target")
     return Folder(spark, scratch_path(spark, "target") if target is None else os.fspath(target))

@@ -24,6 +24,9 @@ MONTH_DAY_YEAR = "M/d/yyyy"
 OPEN_QUOTED_FIELD = r'"(?:[^"]++|"")*+'
 ANY_FIELD = rf'(?:{OPEN_QUOTED_FIELD}"|[^,"\r\n]*+)'
 
+# Spark's parser takes these characters for marks of its own, and drops them from a field.
+_RESERVED = "\0\ufffe\uffff"
+
 _ANY_YEAR = "(?!0000)[0-9]{4}"
 _FOURTH = "(?:0[48]|[2468][048]|[13579][26])"
 
@@ -61,14 +64,20 @@ def bad_records(records: DataFrame, table: Table, date_format: str = MONTH_DAY_Y
 
 def read_values(records: DataFrame, table: Table, date_format: str = MONTH_DAY_YEAR) -> DataFrame:
     """Add the table's typed columns to records among which ``bad_records`` finds none."""
-    options = {
-        "mode": "FAILFAST",
-        "escape": '"',
-        # Any null marker that no file holds keeps quoted empty text from being read as null.
-        "nullValue": uuid4().hex,
-        "dateFormat": date_format,
-    }
-    values = F.from_csv("csv_text", table.schema.simpleString(), options)
+    schema, marker = table.schema.simpleString(), uuid4().hex
+    # A null marker that no file holds keeps quoted empty text from being read as null.
+    options = {"mode": "FAILFAST", "escape": '"', "nullValue": marker, "dateFormat": date_format}
+
+    # The rare record with a reserved character carries it through the parser as a JSON escape.
+    text = escaped = F.col("csv_text")
+    is_plain = F.lit(True)
+    for character in _RESERVED:
+        is_plain &= ~text.contains(character)
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"{marker}{ord(character):04x}"))
+    as_json = F.to_json(F.from_csv(escaped, schema, options))
+    restored = F.from_json(F.replace(as_json, F.lit(marker), F.lit(r"\u")), schema)
+
+    values = F.when(is_plain, F.from_csv(text, schema, options)).otherwise(restored)
     return records.withColumn("values", values).select(*records.columns, "values.*")
 
 

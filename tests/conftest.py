@@ -4,14 +4,20 @@ from pathlib import Path
 import pytest
 
 from salesmart.session import build_session
+from salesmart.sources import Folder
 from tests.awkward import awkward_tables
 from tests.support import ALL_TABLES, CLUSTER_LIKE, configured, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("salesmart-tests", "local[*]", settings)
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("salesmart-tests", "local[*,2]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
@@ -46,6 +52,12 @@ def empty(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in ALL_TABLES})
 
 
+@pytest.fixture
+def target(spark, tmp_path) -> Folder:
+    """An empty folder for a job to write to. It is the test's ``tmp_path``."""
+    return Folder(spark, str(tmp_path))
+
+
 @pytest.fixture
 def source_of(tmp_path_factory):
     """Writes rows, given as dicts by table name, to a new folder. Other tables are empty."""

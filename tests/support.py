@@ -1,10 +1,12 @@
 """Writing small input tables, running SQL over them and comparing results."""
 
 import datetime
+import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from os.path import commonprefix
 from pathlib import Path
 from uuid import uuid4
 
@@ -18,6 +20,7 @@ from salesmart.expected_sql import expected_sql
 from salesmart.schema.raw import CSV_RECORDS, RAW_SALES
 from salesmart.schema.table import Field, Table
 from salesmart.schema.warehouse import WAREHOUSE
+from salesmart.sources import Folder
 
 ALL_TABLES = (RAW_SALES, CSV_RECORDS, *WAREHOUSE)
 
@@ -45,6 +48,51 @@ def configured(spark, settings: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+class StoppingFolder(Folder):
+    """A target whose job dies after writing a table's files, but before committing them."""
+
+    def __init__(self, spark, root: Path, table: Table):
+        super().__init__(spark, str(root))
+        self._fatal = f"/{table.name}/"
+
+    def _commit(self, path: str) -> None:
+        if self._fatal in path:
+            raise Stopped(path)
+        super()._commit(path)
+
+
+def files_under(root: Path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def groups_by_hand(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """The groups of nodes that chains of links connect."""
+    group_of = {node: frozenset([node]) for node in nodes}
+    for one, other in links:
+        if other not in group_of[one]:
+            merged = group_of[one] | group_of[other]
+            group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    """Whether two texts differ by at most one inserted, deleted or replaced code point."""
+    start = len(commonprefix([one, other]))
+    a, b = one[start:], other[start:]
+    return a[1:] == b[1:] or a == b[1:] or a[1:] == b
+
+
 def write_tables(root: Path, tables: Mapping[Table, list[dict]], files: int = 1) -> Path:
     """Add Parquet files to each table's folder. Dates and decimals may be given as text."""
     for table, rows in tables.items():

@@ -4,6 +4,7 @@ import datetime
 import itertools
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -88,6 +89,42 @@ def test_dates_may_be_written_year_first(spark):
     ]
 
 
+def test_exactly_the_days_of_the_calendar_are_dates(spark):
+    def by_hand(year: int, month: int, day: int) -> tuple:
+        try:
+            return None, None, None, datetime.date(year, month, day)
+        except ValueError:
+            return "type", "day"
+
+    days = [*itertools.product((2023, 2024), range(14), range(33))]
+    days += [(year, 2, 29) for year in range(10_000)]
+    records = [f",,,{month}/{day}/{year:04d}" for year, month, day in days]
+    assert parsed(spark, TYPED, records) == [by_hand(*day) for day in days]
+
+
+def test_a_date_format_with_names_is_refused(spark):
+    with pytest.raises(ValueError, match="numeric date format"):
+        parsed(spark, TYPED, [",,,"], "MMM d, yyyy")
+
+
+def test_numbers_near_the_edge_of_their_type_are_told_apart(spark):
+    edges = (2**31 - 1, -(2**31))
+    numbers = [edge + step * 10**place for edge in edges for step in (-1, 1) for place in range(11)]
+    expected = [
+        (number, None, None, None) if -(2**31) <= number < 2**31 else ("type", "small")
+        for number in numbers
+    ]
+    assert parsed(spark, TYPED, [f"{number},,," for number in numbers]) == expected
+
+
+def test_no_character_is_lost_or_changed(spark):
+    characters = [chr(point) for point in range(0x10100) if not 0xD800 <= point < 0xE000]
+    records = [f'{c},"{c}""{c}"' for c in characters] + [f'"{c}",{c}' for c in characters]
+    found = parsed(spark, TEXTS, records)
+    wrong = [(r, f) for r, f in zip(records, found, strict=True) if f != parsed_by_hand(r)]
+    assert wrong[:10] == []
+
+
 def test_a_very_long_field_is_read_whole(spark):
     description = 'a "quoted", long\r\nline\\' * 50_000
     record = ',"' + description.replace('"', '""') + '"'
