@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.id_sets import id_block, id_set
 from salesmart.functions.measures import money_sum, share
-from salesmart.marts.summary import revenue_totals
 from salesmart.operators.cooccurrence import repeated_pairs
 from salesmart.operators.lookup import spread_lookup
 from salesmart.schema import warehouse as schema
@@ -65,12 +64,13 @@ def pet_type_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
         (tables.read(schema.DIM_PRODUCT).select("product_id", "category_id"), ["product_id"]),
     )
     sales = tables.follow(sales, schema.DIM_CATEGORY)
-    spending = revenue_totals(sales, "customer_id", "pet_category")
+    spent = money_sum("total_price").alias("spent")
+    spending = sales.groupBy("customer_id", "pet_category").agg(spent)
     cells = (
         tables.follow(spending, schema.DIM_CUSTOMER, schema.DIM_PET_TYPE)
         .groupBy("pet_type_name", "pet_category")
         .agg(
-            money_sum("total_revenue").alias("total_revenue"),
+            money_sum("spent").alias("total_revenue"),
             F.count("customer_id").alias("customers_cnt"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import average_check, money_sum, money_sum_or_zero, share
-from salesmart.marts.summary import MartSource, revenue_totals, summarize
+from salesmart.marts.summary import MartSource, sales_totals, summarize
 from salesmart.operators.lookup import lookup
 from salesmart.operators.ordering import (
     greatest_first,
@@ -32,7 +32,7 @@ def top_products_per_category(
 def seller_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, customers and revenue of every seller, ranked by revenue within their country."""
     tables = open_source(spark, source)
-    per_customer = revenue_totals(tables.read(SALES_FACT), "seller_id", "customer_id")
+    per_customer = sales_totals(tables.read(SALES_FACT), "seller_id", "customer_id")
     totals = per_customer.groupBy("seller_id").agg(
         F.sum("orders_cnt").alias("orders_cnt"),
         F.count("customer_id").alias("customers_cnt"),

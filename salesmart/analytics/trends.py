@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import average_check, money_sum
 from salesmart.functions.periods import month_number, split_month_number
-from salesmart.marts.summary import revenue_totals
+from salesmart.marts.summary import sales_totals
 from salesmart.operators.lookup import spread_lookup
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import MONEY
@@ -25,9 +25,10 @@ def category_months(tables: Tables) -> DataFrame:
     sales = dated.select("product_id", month_number().alias("month_number"), "total_price")
     products = tables.read(DIM_PRODUCT).select("product_id", "category_id")
     sales = spread_lookup(sales, (products, ["product_id"]))
-    totals = tables.follow(revenue_totals(sales, "category_id", "month_number"), DIM_CATEGORY)
-    months = totals.groupBy("product_category", "month_number")
-    return months.agg(money_sum("total_revenue").alias("total_revenue"))
+    revenue = money_sum("total_price").alias("revenue")
+    totals = sales.groupBy("category_id", "month_number").agg(revenue)
+    months = tables.follow(totals, DIM_CATEGORY).groupBy("product_category", "month_number")
+    return months.agg(money_sum("revenue").alias("total_revenue"))
 
 
 def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +57,7 @@ def store_rolling_revenue(spark: SparkSession, source: Source) -> DataFrame:
     sales = open_source(spark, source).read(SALES_FACT).where("sale_date IS NOT NULL")
     trailing = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date"))
     trailing = trailing.rangeBetween(1 - TRAILING_DAYS, Window.currentRow)
-    rolling = revenue_totals(sales, "store_id", "sale_date").select(
+    rolling = sales_totals(sales, "store_id", "sale_date").select(
         "store_id",
         "sale_date",
         F.col("total_revenue").alias("day_revenue"),
@@ -69,7 +70,7 @@ def store_rolling_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers of each first-purchase month buy in later months, and what they spend."""
     sales = open_source(spark, source).read(SALES_FACT).dropna(subset=["customer_id", "sale_date"])
-    active = revenue_totals(sales, "customer_id", F.trunc("sale_date", "month").alias("month"))
+    active = sales_totals(sales, "customer_id", F.trunc("sale_date", "month").alias("month"))
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     months_since = month_number("month") - month_number("cohort_month")
     cohorts = (

@@ -11,6 +11,13 @@ from salesmart.functions.measures import money_sum
 from salesmart.functions.periods import year_and_month
 from salesmart.operators.lookup import lookup, lookup_few
 from salesmart.operators.ordering import top_rows
+from salesmart.schema.marts import (
+    SALES_BY_CUSTOMER,
+    SALES_BY_MONTH,
+    SALES_BY_PRODUCT,
+    SALES_BY_STORE,
+    SALES_BY_SUPPLIER,
+)
 from salesmart.schema.table import Table
 from salesmart.schema.warehouse import (
     DIM_CUSTOMER,
@@ -23,6 +30,13 @@ from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Source, Tables, open_source
 
+_TOTALS = {
+    DIM_PRODUCT: SALES_BY_PRODUCT,
+    DIM_CUSTOMER: SALES_BY_CUSTOMER,
+    DIM_STORE: SALES_BY_STORE,
+    DIM_SUPPLIER: SALES_BY_SUPPLIER,
+}
+
 # The columns of each dimension that some mart shows or follows.
 _DETAILS = {
     DIM_PRODUCT: ("name AS product_name", "category_id", "rating", "reviews"),
@@ -32,49 +46,52 @@ _DETAILS = {
 }
 
 
-def revenue_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per key: ``total_revenue``, ``orders_cnt`` of all rows and ``priced_cnt`` of priced ones."""
-    return sales.groupBy(*keys).agg(*_revenue_measures())
-
-
 def sales_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """``revenue_totals`` and ``total_quantity``."""
-    return sales.groupBy(*keys).agg(F.sum("quantity").alias("total_quantity"), *_revenue_measures())
-
+    """The additive measures per key. Spark computes only those that are then selected.
 
-def _revenue_measures() -> list[Column]:
-    return [
+    ``orders_cnt`` counts all sales, and ``priced_cnt`` those that have a price.
+    """
+    return sales.groupBy(*keys).agg(
+        F.sum("quantity").alias("total_quantity"),
         money_sum("total_price").alias("total_revenue"),
         F.count("*").alias("orders_cnt"),
         F.count("total_price").alias("priced_cnt"),
-    ]
+    )
+
+
+def totals_for(table: Table, sales: DataFrame) -> DataFrame:
+    """The rows that ``sales`` make in one of the tables of totals."""
+    keys = year_and_month() if table == SALES_BY_MONTH else table.key
+    return sales_totals(sales, *keys).select(*table.columns)
 
 
 class SalesSummary:
     """Totals that are worked out when a mart needs them, pruned to what it reads."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, kept_totals: Tables | None = None):
+        """With ``kept_totals``, where the tables of totals are stored, the fact is not read."""
         self.tables = tables
+        self._kept_totals = kept_totals
+
+    def totals(self, table: Table) -> DataFrame:
+        if self._kept_totals:
+            return self._kept_totals.read(table)
+        return totals_for(table, self.tables.read(SALES_FACT))
+
+    def details(self, dimension: Table) -> DataFrame:
+        return self.tables.read(dimension).selectExpr(dimension.id, *_DETAILS[dimension])
 
     def by(self, dimension: Table) -> DataFrame:
         """One row per id with sales, null included, with the dimension's details."""
-        return lookup(self.totals(dimension), self.details(dimension), dimension.id)
+        return lookup(self.totals(_TOTALS[dimension]), self.details(dimension), dimension.id)
 
     def top(self, dimension: Table, count: int, measure: str) -> DataFrame:
         """The best rows of ``by(dimension)``, picked before any details are joined."""
-        best = top_rows(self.totals(dimension), count, measure, dimension.id)
+        best = top_rows(self.totals(_TOTALS[dimension]), count, measure, dimension.id)
         return lookup_few(best, self.details(dimension), dimension.id)
 
     def by_month(self) -> DataFrame:
-        return revenue_totals(self.tables.read(SALES_FACT), *year_and_month())
-
-    def totals(self, dimension: Table) -> DataFrame:
-        """Only the product marts show quantities, so the others do not read them."""
-        add_up = sales_totals if dimension == DIM_PRODUCT else revenue_totals
-        return add_up(self.tables.read(SALES_FACT), dimension.id)
-
-    def details(self, dimension: Table) -> DataFrame:
-        return self.tables.read(dimension).selectExpr(dimension.id, *_DETAILS[dimension])
+        return self.totals(SALES_BY_MONTH)
 
     def follow(self, dimension: Table, *onward: Table) -> DataFrame:
         """``by(dimension)`` with the columns of the dimensions that lie behind it."""
@@ -84,9 +101,9 @@ class SalesSummary:
 class SharedSummary(SalesSummary):
     """Totals that are all worked out at once and written, for building many marts together."""
 
-    def __init__(self, tables: Tables):
-        super().__init__(tables)
-        lazy = SalesSummary(tables)
+    def __init__(self, tables: Tables, kept_totals: Tables | None = None):
+        super().__init__(tables, kept_totals)
+        lazy = SalesSummary(tables, kept_totals)
         totals = [lazy.by_month(), *map(lazy.by, _DETAILS)]
         self._months, *by_dimension = run_together(tables.spark, materialize, totals)
         self._by_dimension = dict(zip(_DETAILS, by_dimension, strict=True))

@@ -50,11 +50,20 @@ def spread_lookup(rows: DataFrame, *links: Link) -> DataFrame:
     pass over ``rows`` finds the hot keys; their rows are dealt over all partitions, and only
     their matches are repeated. ``rows`` should therefore be cheap to read twice.
     """
-    shuffled = [tuple(on) for table, on in links if not fits_broadcast(table)]
-    hot_keys = _hot_keys(rows, shuffled)
+    small, large = [], []
     for table, on in links:
-        pieces = hot_keys.get(tuple(on))
+        (small if fits_broadcast(table) else large).append((table, tuple(on)))
+    hot_keys = _hot_keys(rows, [on for _, on in large])
+
+    # The rows stay as narrow as they can for as long as they are being shuffled.
+    for table, on in sorted(large, key=lambda link: len(link[0].columns)):
+        if fits_broadcast(table, parts=shuffle_partitions(rows.sparkSession)):
+            # Each task can hold its part of the table, which spares sorting the rows.
+            table = table.hint("shuffle_hash")
+        pieces = hot_keys[on]
         rows = _salted_lookup(rows, table, on, pieces) if pieces else lookup(rows, table, *on)
+    for table, on in small:
+        rows = lookup(rows, table, *on)
     return rows
 
 
@@ -63,10 +72,10 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
     return spread_lookup(rows, (rows.groupBy(*group).agg(*totals), group))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
+    """Whether the table, or each of its parts, is within the session's broadcast threshold."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * parts
 
 
 def _hot_keys(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[int, int]]:

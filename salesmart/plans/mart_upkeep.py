@@ -9,7 +9,7 @@ from salesmart.errors import NullsRefused
 from salesmart.functions.measures import average_check, mean_amount, money_sum
 from salesmart.functions.periods import year_and_month
 from salesmart.marts.products import product_rating_reviews
-from salesmart.marts.summary import revenue_totals
+from salesmart.marts.summary import sales_totals
 from salesmart.operators.conform import NullPolicy, conform
 from salesmart.operators.rows import union_all
 from salesmart.plans.fact import delivered_sales, delivery_label
@@ -54,7 +54,7 @@ def overwrite_mart(spark: SparkSession, source: Source, target: Target = None) -
 
     def store_period(sales: DataFrame) -> None:
         check = average_check("total_revenue", "orders_cnt").alias("avg_check")
-        checks = revenue_totals(sales, "customer_id").select("customer_id", check)
+        checks = sales_totals(sales, "customer_id").select("customer_id", check)
         store_mart(marts, PERIOD_AVG_CHECK, checks)
 
     if not marts.exists(PERIOD_AVG_CHECK):
@@ -78,7 +78,7 @@ def conform_to_sink(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _months(sales: DataFrame, refreshed: bool) -> DataFrame:
-    return revenue_totals(sales, *year_and_month()).withColumn("refreshed", F.lit(refreshed))
+    return sales_totals(sales, *year_and_month()).withColumn("refreshed", F.lit(refreshed))
 
 
 def _add_up(months: DataFrame) -> DataFrame:

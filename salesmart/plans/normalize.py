@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.marts.summary import revenue_totals
+from salesmart.marts.summary import sales_totals
 from salesmart.operators.lookup import lookup
 from salesmart.operators.rows import row_counts
 from salesmart.plans.dimensions import PLACE, all_members, write_dimensions
@@ -53,7 +53,7 @@ def resume_stopped_normalize(
     store_dimensions(raw, warehouse, before_stop, tables.version(RAW_SALES))
     normalize_snowflake(spark, tables, warehouse)
 
-    totals = revenue_totals(warehouse.read(SALES_FACT), "supplier_id")
+    totals = sales_totals(warehouse.read(SALES_FACT), "supplier_id")
     named = lookup(totals, warehouse.read_named(DIM_SUPPLIER), "supplier_id")
     return named.select(F.col("name").alias("supplier_name"), *PLACE, "orders_cnt", "total_revenue")
 

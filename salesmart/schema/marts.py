@@ -65,6 +65,23 @@ QUALITY_TOP_REVIEWS = _mart(
     "quality_top_reviews", _PRODUCT, _PRODUCT_NAME, integer("reviews_count")
 )
 
+# The totals that all 18 marts are made of. Every measure adds up, so new sales can be merged in.
+_SUMS = (_REVENUE, bigint("orders_cnt"))
+SALES_BY_PRODUCT = _mart("sales_by_product", _PRODUCT, *_SUMS, bigint("total_quantity"))
+SALES_BY_CUSTOMER = _mart("sales_by_customer", _CUSTOMER, *_SUMS)
+SALES_BY_STORE = _mart("sales_by_store", _STORE, *_SUMS)
+SALES_BY_SUPPLIER = _mart("sales_by_supplier", _SUPPLIER, *_SUMS)
+SALES_BY_SUPPLY = _mart("sales_by_supply", (*_SUPPLIER, *_PRODUCT), bigint("orders_cnt"))
+SALES_BY_MONTH = _mart("sales_by_month", _MONTH, *_SUMS, bigint("priced_cnt"))
+TOTALS = (
+    SALES_BY_PRODUCT,
+    SALES_BY_CUSTOMER,
+    SALES_BY_STORE,
+    SALES_BY_SUPPLIER,
+    SALES_BY_SUPPLY,
+    SALES_BY_MONTH,
+)
+
 # Marts that are kept up to date delivery by delivery instead of being rebuilt.
 MONTHLY_SALES = _mart(
     "monthly_sales",

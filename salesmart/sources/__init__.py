@@ -18,6 +18,7 @@ __all__ = [
     "Tables",
     "Target",
     "WritableTables",
+    "open_folder",
     "open_source",
     "open_target",
 ]
@@ -39,10 +40,14 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
     return CsvFiles(spark, path) if path.endswith(SUFFIXES) else Folder(spark, path)
 
 
+def open_folder(spark: SparkSession, location: Source) -> Folder:
+    """Like ``open_source``, for a job that depends on what only a folder keeps track of."""
+    folder = open_source(spark, location)
+    if not isinstance(folder, Folder):
+        raise TypeError(f"this job needs a folder, not {type(folder).__name__}")
+    return folder
+
+
 def open_target(spark: SparkSession, target: Target) -> Folder:
     """The folder behind a job's ``target``. Without one, the job gets a new scratch folder."""
-    if isinstance(target, Folder):
-        return target
-    if isinstance(target, Tables):
-        raise TypeError("this job needs a folder as its target")
-    return Folder(spark, scratch_path(spark, "target") if target is None else os.fspath(target))
+    return open_folder(spark, scratch_path(spark, "target") if target is None else target)

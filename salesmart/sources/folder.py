@@ -57,6 +57,15 @@ class Load:
         return cls(int(number), Mode(mode), label, path)
 
 
+@dataclass(frozen=True)
+class Change:
+    """The rows that were ``only_added`` to a table, or else all its rows, up to a ``version``."""
+
+    rows: DataFrame
+    only_added: bool
+    version: str
+
+
 class Folder(WritableTables):
     """Tables under one root on any file system that Spark reads."""
 
@@ -85,8 +94,15 @@ class Folder(WritableTables):
 
     def version(self, table: Table) -> str:
         """Taken from the names, sizes and times of the table's files, none of which is read."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return f"files-{fingerprint(listing.load(self._current_paths(table)).drop('content'))}"
+        return self._version_of(self._current_paths(table))
+
+    def change_since(self, table: Table, version: str | None) -> Change:
+        """What somebody who has seen a ``version`` of the table, or none, has to read now."""
+        paths = self._current_paths(table)
+        seen = int(version.split("-")[1]) if version else 0
+        only_added = 0 < seen < len(paths) and self._version_of(paths[:seen]) == version
+        rows = self._read(table, paths[seen:] if only_added else paths)
+        return Change(rows, only_added, self._version_of(paths))
 
     def exists(self, table: Table) -> bool:
         return bool(self.loads(table) or self._glob(self._plain_path(table)))
@@ -185,6 +201,10 @@ class Folder(WritableTables):
                 partitions[partition] = [*kept, path]
         return [path for paths in partitions.values() for path in paths]
 
+    def _version_of(self, paths: list[str]) -> str:
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return f"files-{len(paths)}-{fingerprint(listing.load(paths).drop('content'))}"
+
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 

@@ -14,16 +14,9 @@ from salesmart.schema.raw import CSV_RECORDS, LOADED_SALES, QUARANTINE, RAW_SALE
 from salesmart.schema.table import Table, bigint, money
 from salesmart.schema.warehouse import DIM_PRODUCT, SALES_FACT
 from salesmart.scratch import materialize
-from salesmart.sources import Folder, Source, Target, open_source, open_target
+from salesmart.sources import Folder, Source, Target, open_folder, open_source, open_target
 from salesmart.sources.csv_records import MONTH_DAY_YEAR, bad_records
-from salesmart.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    arriving,
-    first_seen,
-    run_stream,
-    watched_folder,
-)
+from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, first_seen, run_stream
 
 # One row per file and batch in which it had records.
 FILE_PROGRESS = Table(
@@ -74,7 +67,7 @@ def stream_drop_resent_rows(
     Only a row's digest and its place in its file are shuffled and remembered. The first copies
     are then picked out of the batch's files by their places.
     """
-    inbox, folder = watched_folder(spark, source), open_target(spark, target)
+    inbox, folder = open_folder(spark, source), open_target(spark, target)
 
     def store(first_copies: DataFrame, label: str) -> None:
         places = first_copies.groupBy("file", id_block("row")).agg(id_set("row").alias("rows"))

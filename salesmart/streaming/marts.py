@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import mean_amount
 from salesmart.functions.periods import year_and_month
-from salesmart.marts.summary import revenue_totals, sales_totals, summarize
+from salesmart.marts.summary import sales_totals, summarize
 from salesmart.operators.lookup import lookup_few
 from salesmart.operators.ordering import top_rows
 from salesmart.plans.fact import delivered_sales
@@ -33,7 +33,7 @@ def stream_monthly_trends(
         return months.withColumn("avg_order_value", mean_amount("total_revenue", "priced_cnt"))
 
     sales = delivered_sales(arriving(spark, source, RAW_SALES, pace))
-    totals = revenue_totals(sales, *year_and_month())
+    totals = sales_totals(sales, *year_and_month())
     return _keep_current(totals, mart, schema.MONTHLY_TRENDS, target, pace)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.schema.table import Table
 from salesmart.scratch import temporary_steps
-from salesmart.sources import Folder, Source, open_source
+from salesmart.sources import Folder, Source, open_folder
 
 # State here grows with the keys, so it is kept off the heap and saved as changes, not as a whole.
 STATE_SETTINGS = {
@@ -39,16 +39,9 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def watched_folder(spark: SparkSession, source: Source) -> Folder:
-    folder = open_source(spark, source)
-    if not isinstance(folder, Folder):
-        raise TypeError("a stream needs a folder as its source")
-    return folder
-
-
 def arriving(spark: SparkSession, source: Source, table: Table, pace: Pace) -> DataFrame:
     """The table's rows as a stream, in its declared schema."""
-    return watched_folder(spark, source).stream(table, pace.files_per_batch)
+    return open_folder(spark, source).stream(table, pace.files_per_batch)
 
 
 def first_seen(rows: DataFrame, key: str) -> DataFrame:

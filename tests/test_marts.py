@@ -12,12 +12,22 @@ from salesmart.marts.customers import customer_avg_check
 from salesmart.marts.periods import time_avg_order_by_month
 from salesmart.marts.quality import quality_extreme_ratings, quality_rating_sales_corr
 from salesmart.marts.stores import store_top_5_revenue
+from salesmart.marts.summary import totals_for
 from salesmart.marts.suppliers import supplier_avg_product_price
 from salesmart.operators.conform import NullPolicy
-from salesmart.plans.reporting import MART_INPUTS, build_report_marts
-from salesmart.schema.marts import TIME_REVENUE_BY_YEAR
-from salesmart.sources import open_source
-from tests.support import assert_matches_sql, plan_of, rows_of
+from salesmart.plans import reporting
+from salesmart.plans.reporting import MART_INPUTS, build_report_marts, refresh_report_marts
+from salesmart.schema.marts import SALES_BY_STORE, TIME_REVENUE_BY_YEAR
+from salesmart.schema.warehouse import SALES_FACT
+from salesmart.sources import Folder, open_source
+from tests.support import (
+    Stopped,
+    StoppingFolder,
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+)
 
 
 def sales(columns: str, *rows: tuple) -> list[dict]:
@@ -83,6 +93,36 @@ def test_all_marts_are_stored_reported_and_replaced(spark, sample, awkward, targ
         assert len(report.splitlines()) == 1 + min(count, 5)
 
 
+def test_a_refresh_reads_only_new_sales_unless_the_fact_was_rewritten(
+    spark, awkward, target, monkeypatch
+):
+    def counting_totals(table, rows):
+        rows_read.add(rows.count())
+        return totals_for(table, rows)
+
+    def refresh(marts: Folder) -> list:
+        rows_read.clear()
+        return refresh_report_marts(spark, target, marts).collect()
+
+    rows_read = set()
+    monkeypatch.setattr(reporting, "totals_for", counting_totals)
+    target.copy_missing(open_source(spark, awkward), *MART_INPUTS)
+    fact = target.read(SALES_FACT)
+    rebuilt = build_report_marts(spark, awkward).collect()
+
+    with pytest.raises(Stopped):
+        refresh(StoppingFolder(spark, target.root, SALES_BY_STORE))
+    target.replace(SALES_FACT, fact.where("sale_id >= 0"))
+    refresh(target)
+    assert rows_read == {380}
+
+    target.append(SALES_FACT, fact.where("sale_id < 0"))
+    with pytest.raises(Stopped):
+        refresh(StoppingFolder(spark, target.root, SALES_BY_STORE))
+    assert_same_rows(refresh(target), rebuilt)
+    assert rows_read == {20}
+
+
 def test_a_target_that_takes_no_nulls_gets_no_mart_with_any(spark, awkward, target):
     with pytest.raises(NullsRefused):
         build_report_marts(spark, awkward, target, NullPolicy.FAIL)
