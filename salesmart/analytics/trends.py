@@ -48,7 +48,7 @@ def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
         "total_revenue",
         change_since(1).alias("month_change"),
         change_since(12).alias("year_change"),
-        F.sum("total_revenue").over(this_year).cast(MONEY).alias("ytd_revenue"),
+        money_sum("total_revenue", this_year).alias("ytd_revenue"),
     )
 
 
@@ -61,7 +61,7 @@ def store_rolling_revenue(spark: SparkSession, source: Source) -> DataFrame:
         "store_id",
         "sale_date",
         F.col("total_revenue").alias("day_revenue"),
-        F.sum("total_revenue").over(trailing).cast(MONEY).alias("revenue_30d"),
+        money_sum("total_revenue", trailing).alias("revenue_30d"),
         F.sum("orders_cnt").over(trailing).alias("orders_30d"),
     )
     return rolling.withColumn("avg_check_30d", average_check("revenue_30d", "orders_30d"))

@@ -48,6 +48,7 @@ _PARAMETERS = {
     "date_format": (str, "how the files write dates (default: %(default)s)"),
     "nulls": (NullPolicy, "keep, fill or fail (default: keep)"),
     "pace": (lambda text: Pace(interval=text), "keep running, with a batch every '1 minute', say"),
+    "sql": (str, "the statement to run"),
     "places": (int, "the length of each list (default: %(default)s)"),
     "segments": (int, "the number of segments (default: %(default)s)"),
     "test_days": (int, "the latest days to hold out (default: %(default)s)"),

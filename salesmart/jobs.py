@@ -19,7 +19,16 @@ _MODULES = {
         "mart_upkeep",
         "publishing",
     ),
-    "marts": ("products", "customers", "periods", "stores", "suppliers", "quality", "views"),
+    "marts": (
+        "products",
+        "customers",
+        "periods",
+        "stores",
+        "suppliers",
+        "quality",
+        "views",
+        "ad_hoc",
+    ),
     "audits": ("delivery", "warehouse"),
     "analytics": ("trends", "rankings", "breakdowns", "estimates", "matching"),
     "models": ("regression", "forecast", "segments", "recommend", "pet_type", "anomalies"),

@@ -42,14 +42,20 @@ def recommend_products(
     own = spread_lookup(bought, (priors, ["product_id"])).selectExpr(
         "customer_id", "product_id", "weight + score AS score"
     )
+    favourites = top_rows_per_group(own, places, ["customer_id"], "score", "product_id")
     # No product that a customer never bought can beat these, so no others need a score.
-    best_sellers = top_rows(priors, places, "score", "product_id")
-    offers = best_sellers.agg(F.collect_list(F.struct("product_id", "score"))).scalar()
-    customers = bought.select("customer_id").distinct().withColumn("offers", offers)
-    candidates = (
-        own.unionByName(customers.select("customer_id", F.inline("offers")))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
+    return _merged_lists(favourites, top_rows(priors, places, "score", "product_id"), places)
+
+
+def _merged_lists(favourites: DataFrame, best_sellers: DataFrame, places: int) -> DataFrame:
+    """The best of each customer's own list and the common one, neither longer than ``places``."""
+    as_list = F.expr("collect_list(struct(-score AS rising, product_id, score))")
+    untried = "filter(common, offer -> NOT array_contains(own.product_id, offer.product_id))"
+    best = f"slice(sort_array(concat(own, {untried})), 1, {places})"
+    return (
+        favourites.groupBy("customer_id")
+        .agg(as_list.alias("own"))
+        .withColumn("common", best_sellers.agg(as_list).scalar())
+        .selectExpr("customer_id", f"posexplode({best}) AS (position, offer)")
+        .selectExpr("customer_id", "position + 1 AS place", "offer.product_id", "offer.score")
     )
-    best = top_rows_per_group(candidates, places, ["customer_id"], "score", "product_id")
-    return best.select("customer_id", "place", "product_id", "score")

@@ -74,8 +74,12 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
 
 def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
     """Whether the table, or each of its parts, is within the session's broadcast threshold."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * parts
+    return size_in_bytes(table) <= parts * table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """The size by which Spark plans joins: that of the files, or huge where it is unknown."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _hot_keys(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[int, int]]:

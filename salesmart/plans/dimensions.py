@@ -162,7 +162,8 @@ def new_members(
 def with_links(members: DataFrame, table: Table, warehouse: Tables) -> DataFrame:
     """Members as rows of their table: their parents' names give way to the stored ids."""
     for parent in map(DIMENSIONS.get, table.parents):
-        members = lookup(members, id_index(warehouse, parent).drop("matches"), *parent.identity)
+        ids = warehouse.for_joining(parent.table, id_index(warehouse, parent).drop("matches"))
+        members = lookup(members, ids, *parent.identity)
     return members.select(*table.columns)
 
 

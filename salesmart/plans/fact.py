@@ -9,7 +9,7 @@ from salesmart.operators.constraints import require_equal
 from salesmart.operators.fingerprint import fingerprint
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.plans.dimensions import SITES, Dimension, id_index
-from salesmart.schema.warehouse import SALES_FACT
+from salesmart.schema.warehouse import SALE_LINES
 from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Tables
@@ -39,11 +39,7 @@ def raw_identity(site: Dimension) -> list[str]:
 FACT_INPUTS = (*COPIED_COLUMNS.values(), *(name for site in SITES for name in raw_identity(site)))
 
 # The fact's columns but for its key, as drawn from a raw row that has its site ids.
-LINE_COLUMNS = tuple(
-    f"{COPIED_COLUMNS.get(column, column)} AS {column}"
-    for column in SALES_FACT.columns
-    if column != SALES_FACT.id
-)
+LINE_COLUMNS = tuple(f"{COPIED_COLUMNS.get(name, name)} AS {name}" for name in SALE_LINES.columns)
 
 
 def delivery_label(raw: DataFrame, name: str | None = None) -> str:

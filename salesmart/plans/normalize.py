@@ -26,7 +26,8 @@ def normalize_snowflake(spark: SparkSession, source: Source, target: Target = No
     missing ones. Once the raw table has changed, it rebuilds all ten.
     """
     tables, warehouse = open_source(spark, source), open_target(spark, target)
-    raw, label = tables.read_verified(RAW_SALES), tables.version(RAW_SALES)
+    # The version comes first: rows that arrive in between then count as a change next time.
+    label, raw = tables.version(RAW_SALES), tables.read_verified(RAW_SALES)
 
     def fit_to_commit(fact: DataFrame) -> None:
         require_one_sale_per_raw_row(fact, raw)
@@ -48,9 +49,8 @@ def resume_stopped_normalize(
     the first.
     """
     tables, warehouse = open_source(spark, source), open_target(spark, target)
-    before_stop = [DIM_SUPPLIER, *DIM_SUPPLIER.ancestors]
-    raw = tables.read_verified(RAW_SALES)
-    store_dimensions(raw, warehouse, before_stop, tables.version(RAW_SALES))
+    label, raw = tables.version(RAW_SALES), tables.read_verified(RAW_SALES)
+    store_dimensions(raw, warehouse, [DIM_SUPPLIER, *DIM_SUPPLIER.ancestors], label)
     normalize_snowflake(spark, tables, warehouse)
 
     totals = sales_totals(warehouse.read(SALES_FACT), "supplier_id")

@@ -7,7 +7,7 @@ returns it with the names that its ids lead to.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import Link, lookup, spread_lookup
+from salesmart.operators.lookup import lookup, spread_lookup
 from salesmart.operators.ordering import number_rows
 from salesmart.plans.dimensions import (
     CATEGORY,
@@ -15,17 +15,23 @@ from salesmart.plans.dimensions import (
     SITES,
     STORE,
     SUPPLIER,
-    Dimension,
     all_members,
     with_links,
 )
-from salesmart.plans.fact import fact_rows, raw_identity, require_one_sale_per_raw_row, site_index
+from salesmart.plans.fact import (
+    FACT_INPUTS,
+    LINE_COLUMNS,
+    raw_identity,
+    require_one_sale_per_raw_row,
+    site_index,
+    site_links,
+    with_sale_ids,
+)
 from salesmart.plans.normalize import store_dimensions
 from salesmart.schema import warehouse as schema
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
 from salesmart.scratch import materialize
-from salesmart.session import run_together
 from salesmart.sources import Source, open_source, open_target
 
 
@@ -80,15 +86,16 @@ def build_sales_fact(spark: SparkSession, source: Source) -> DataFrame:
     """One fact row per raw row, with the names of the store and supplier that it was linked to."""
     raw, warehouse = open_source(spark, source).read(RAW_SALES), open_target(spark, None)
     store_dimensions(raw, warehouse, [STORE.table, SUPPLIER.table, *STORE.table.ancestors], "trial")
-    fact = materialize(fact_rows(raw, warehouse))
+    # A site is found by its names, so wherever there is an id, it leads to the row's own.
+    names = [
+        f"if({site.table.id} IS NULL, NULL, {name}) AS {name}"
+        for site in SITES
+        for name in raw_identity(site)
+    ]
+    linked = spread_lookup(raw.select(*FACT_INPUTS), *site_links(warehouse))
+    fact = materialize(with_sale_ids(linked.selectExpr(*LINE_COLUMNS, *names)))
     require_one_sale_per_raw_row(fact, raw)
-
-    def names_by_id(site: Dimension) -> Link:
-        named = warehouse.read_named(site.table).select(site.table.id, *site.identity)
-        return materialize(named.toDF(site.table.id, *raw_identity(site))), [site.table.id]
-
-    named = spread_lookup(fact, *run_together(spark, names_by_id, SITES))
-    return named.select(*fact.columns, *raw_identity(STORE), *raw_identity(SUPPLIER))
+    return fact
 
 
 def assign_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:

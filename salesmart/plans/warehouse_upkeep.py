@@ -1,7 +1,5 @@
 """Repairing a stored warehouse and laying it out for partial rewrites."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +8,10 @@ from salesmart.functions.periods import year_and_month
 from salesmart.marts.summary import sales_totals
 from salesmart.operators.constraints import require_equal
 from salesmart.operators.lookup import lookup, spread_lookup, with_group_totals
-from salesmart.schema.table import integer
-from salesmart.schema.warehouse import DIM_STORE, SALES_FACT
+from salesmart.schema.warehouse import DIM_STORE, FACT_BY_MONTH, SALES_FACT
 from salesmart.scratch import materialize
 from salesmart.sources import Source, Target, open_source, open_target
 
-FACT_BY_MONTH = replace(
-    SALES_FACT,
-    name="sales_fact_by_month",
-    fields=(*SALES_FACT.fields, integer("year"), integer("month")),
-    partition_by=("year", "month"),
-)
-
 
 def merge_duplicate_stores(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Keep the first of the store rows that share a name and city, and move their sales to it.

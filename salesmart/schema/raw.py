@@ -1,6 +1,6 @@
 """Sales as they are delivered: CSV records, and the flat table they are parsed into."""
 
-from salesmart.schema.table import Table, bigint, date, decimal, integer, text
+from salesmart.schema.table import Table, bigint, date, decimal, integer, money, text
 
 # The export format: 50 columns in file order, with the declared length of each text.
 RAW_SALES = Table(
@@ -76,5 +76,14 @@ QUARANTINE = Table("quarantined_records", (*_ORIGIN, *_DEFECT, text("csv_text"))
 # One row per file that was refused, with the place and nature of its first bad record.
 REJECTED_FILES = Table("rejected_files", (*_ORIGIN, *_DEFECT, bigint("bad_records")))
 
+# What a stream has loaded: one row per file and batch in which the file had records.
+FILE_PROGRESS = Table(
+    "file_progress",
+    (bigint("file_id"), bigint("loaded_rows"), bigint("rejected_rows"), money("total_revenue")),
+)
+
+# The raw rows without those that were sent again.
+DISTINCT_SALES = Table("distinct_sales", RAW_SALES.fields)
+
 # Delivered rows that wait for a customer, seller or product the warehouse does not know yet.
 HELD_SALES = Table("held_sales", RAW_SALES.fields)

@@ -1,5 +1,7 @@
 """The snowflake: one fact table, five dimensions around it and four behind those."""
 
+from dataclasses import replace
+
 from salesmart.schema.table import Table, bigint, date, decimal, integer, link, required, text
 
 DIM_COUNTRY = Table(
@@ -132,16 +134,26 @@ SALES_FACT = Table(
     generated_key=True,
 )
 
+# The lists of names behind the other dimensions. They do not grow with the sales.
+NAME_LISTS = (DIM_COUNTRY, DIM_PET_TYPE, DIM_CATEGORY, DIM_CITY)
+
 # Every table comes after those that it links to.
-DIMENSION_TABLES = (
-    DIM_COUNTRY,
-    DIM_PET_TYPE,
-    DIM_CATEGORY,
-    DIM_CITY,
-    DIM_CUSTOMER,
-    DIM_SELLER,
-    DIM_PRODUCT,
-    DIM_SUPPLIER,
-    DIM_STORE,
-)
+DIMENSION_TABLES = (*NAME_LISTS, DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT, DIM_SUPPLIER, DIM_STORE)
 WAREHOUSE = (*DIMENSION_TABLES, SALES_FACT)
+
+# The fact with one folder per month.
+FACT_BY_MONTH = replace(
+    SALES_FACT,
+    name="sales_fact_by_month",
+    fields=(*SALES_FACT.fields, integer("year"), integer("month")),
+    partition_by=("year", "month"),
+)
+
+# The fact as a table of its own, for a database that does not hold the dimensions.
+STANDALONE_FACT = replace(
+    SALES_FACT, fields=tuple(replace(field, parent=None) for field in SALES_FACT.fields)
+)
+
+# What streams keep: fact rows without a sale id, and products without a category.
+SALE_LINES = Table("sale_lines", tuple(f for f in SALES_FACT.fields if f.name != SALES_FACT.id))
+PRODUCT_VERSIONS = Table("product_versions", tuple(f for f in DIM_PRODUCT.fields if not f.parent))

@@ -4,13 +4,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.operators.fingerprint import fingerprint
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import lookup, size_in_bytes
 from salesmart.schema.table import Table
+from salesmart.schema.warehouse import NAME_LISTS
 from salesmart.session import CONCURRENT_ACTIONS
 
+# A list of names up to this size is broadcast, because a few of its ids stand for most rows.
+SHORT_LIST_BYTES = 2 * 2**20
+
 
 class Tables(ABC):
     """A folder, a database or a set of DataFrames, read through table declarations."""
@@ -29,9 +34,14 @@ class Tables(ABC):
     def follow(self, rows: DataFrame, *path: Table) -> DataFrame:
         """Attach the columns of each table in turn, by the id that ``rows`` then hold for it."""
         for table in path:
-            rows = lookup(rows, self.read(table), table.id)
+            rows = lookup(rows, self.for_joining(table, self.read(table)), table.id)
         return rows
 
+    def for_joining(self, table: Table, entries: DataFrame) -> DataFrame:
+        """Broadcast ``entries``, at most one per row of ``table``, if that is a short name list."""
+        is_short = table in NAME_LISTS and size_in_bytes(self.read(table)) <= SHORT_LIST_BYTES
+        return F.broadcast(entries) if is_short else entries
+
     def read_named(self, dimension: Table) -> DataFrame:
         """A dimension with the names its links lead to; a null or unmatched id gives nulls."""
         return self.follow(self.read(dimension), *dimension.ancestors)

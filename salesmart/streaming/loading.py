@@ -10,23 +10,20 @@ from salesmart.operators.versions import greatest_version
 from salesmart.plans.dimensions import PRODUCT
 from salesmart.plans.fact import FACT_INPUTS, sale_lines, site_links
 from salesmart.plans.ingest import good_sales, without_headers
-from salesmart.schema.raw import CSV_RECORDS, LOADED_SALES, QUARANTINE, RAW_SALES
-from salesmart.schema.table import Table, bigint, money
-from salesmart.schema.warehouse import DIM_PRODUCT, SALES_FACT
+from salesmart.schema.raw import (
+    CSV_RECORDS,
+    DISTINCT_SALES,
+    FILE_PROGRESS,
+    LOADED_SALES,
+    QUARANTINE,
+    RAW_SALES,
+)
+from salesmart.schema.warehouse import PRODUCT_VERSIONS, SALE_LINES
 from salesmart.scratch import materialize
 from salesmart.sources import Folder, Source, Target, open_folder, open_source, open_target
 from salesmart.sources.csv_records import MONTH_DAY_YEAR, bad_records
 from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, first_seen, run_stream
 
-# One row per file and batch in which it had records.
-FILE_PROGRESS = Table(
-    "file_progress",
-    (bigint("file_id"), bigint("loaded_rows"), bigint("rejected_rows"), money("total_revenue")),
-)
-DISTINCT_SALES = Table("distinct_sales", RAW_SALES.fields)
-SALE_LINES = Table("sale_lines", tuple(f for f in SALES_FACT.fields if f.name != SALES_FACT.id))
-PRODUCT_VERSIONS = Table("product_versions", tuple(f for f in DIM_PRODUCT.fields if not f.parent))
-
 # The product table is rewritten to one row per product after this many batches.
 BATCHES_PER_MERGE = 20
 

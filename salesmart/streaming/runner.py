@@ -50,7 +50,9 @@ def first_seen(rows: DataFrame, key: str) -> DataFrame:
     ``dropDuplicates`` would send every copy of a hot key to one task, whereas an aggregation
     reduces them first. A key is new if all its rows bear the time of a single batch.
     """
-    others = [F.first(column).alias(column) for column in rows.columns if column != key]
+    # Unlike first(), this picks the same row when a lost task runs again.
+    rank = F.xxhash64(*rows.columns)
+    others = [F.min_by(column, rank).alias(column) for column in rows.columns if column != key]
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     keys = rows.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(is_new, *others)
     return keys.where("is_new").drop("is_new")

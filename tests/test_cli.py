@@ -8,6 +8,7 @@ from salesmart.cli import main, read_connection
 from salesmart.jobs import JOBS
 from salesmart.schema.marts import TIME_REVENUE_BY_YEAR
 from salesmart.schema.table import Table, bigint
+from salesmart.schema.warehouse import SALES_FACT
 from salesmart.sources.database import Database, embedded_database
 from tests.support import rows_of, write_tables
 
@@ -34,6 +35,14 @@ def test_a_result_is_printed_or_saved(spark, source_of, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output), "product_id") == [(2,)]
 
 
+def test_sql_sees_only_the_current_rows_of_a_folder(spark, tmp_path, target, capsys):
+    write_tables(tmp_path, {SALES_FACT: SALES})
+    target.replace(SALES_FACT, target.read(SALES_FACT).where("sale_id = 2"))
+    statement = "SELECT sum(quantity) * 111 AS sum FROM sales_fact"
+    assert main(["query_tables", str(tmp_path), "--sql", statement, "--quiet"]) == 0
+    assert "|222|" in capsys.readouterr().out
+
+
 def test_refused_data_ends_with_a_message_and_status_one(spark, tmp_path, caplog):
     source = write_tables(tmp_path, {Table("raw_sales", (bigint("id"),)): []})
     assert main(["normalize_snowflake", str(source), "--quiet"]) == 1

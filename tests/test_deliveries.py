@@ -14,14 +14,17 @@ from salesmart.plans.delivery import (
 )
 from salesmart.plans.holding import append_sales_fact, release_held_sales
 from salesmart.plans.mart_upkeep import overwrite_mart, refresh_monthly_mart
-from salesmart.plans.warehouse_upkeep import (
-    FACT_BY_MONTH,
-    merge_duplicate_stores,
-    write_fact_by_month,
-)
+from salesmart.plans.warehouse_upkeep import merge_duplicate_stores, write_fact_by_month
 from salesmart.schema.marts import PERIOD_AVG_CHECK
 from salesmart.schema.raw import HELD_SALES
-from salesmart.schema.warehouse import DIM_CUSTOMER, DIM_SELLER, DIM_STORE, SALES_FACT, WAREHOUSE
+from salesmart.schema.warehouse import (
+    DIM_CUSTOMER,
+    DIM_SELLER,
+    DIM_STORE,
+    FACT_BY_MONTH,
+    SALES_FACT,
+    WAREHOUSE,
+)
 from salesmart.sources import open_source
 from tests.support import Stopped, StoppingFolder, files_under, rows_of, write_tables
 
