@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import money_sum
+from salesmart.functions.measures import money_sum, money_sum_or_zero
 from salesmart.functions.text import row_digest
 from salesmart.operators.constraints import length_report, null_columns
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.operators.rows import union_all
-from salesmart.plans.dimensions import CUSTOMER, PRODUCT, SELLER, SITES, Dimension
+from salesmart.plans.dimensions import CUSTOMER, PRODUCT, SELLER, SITES, Dimension, all_members
 from salesmart.plans.fact import COPIED_COLUMNS, raw_identity, site_index
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import MONEY
@@ -33,6 +33,13 @@ NEEDED_COLUMNS = (
 # The dimensions whose members arrive with an id.
 _ENTITIES = {"customer": CUSTOMER, "seller": SELLER, "product": PRODUCT}
 
+# Their details by which reports group or measure sales.
+_REPORTED_DETAILS = {
+    CUSTOMER: ("country_name", "pet_type_name"),
+    SELLER: ("country_name",),
+    PRODUCT: ("product_category", "pet_category", "price", "rating"),
+}
+
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The raw rows that lack a value the dimensions need, with the names of those columns."""
@@ -121,6 +128,36 @@ def report_entity_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return entities.where("versions > 1")
 
 
+def report_overridden_details(spark: SparkSession, source: Source) -> DataFrame:
+    """The sales that reports will show under another country, category, price or rating.
+
+    A dimension keeps one version of each member, which then stands for all of its sales. Returns,
+    per raw column, the rows that said otherwise at the time and their revenue.
+    """
+    raw = open_source(spark, source).read(RAW_SALES)
+
+    def overridden(dimension: Dimension) -> DataFrame:
+        (origin,) = dimension.origins
+        key, details = dimension.table.id, _REPORTED_DETAILS[dimension]
+        kept = all_members(raw, dimension).select(key, F.struct(*details).alias("kept"))
+        stated = [f"{origin[column]} AS {column}" for column in (key, *details)]
+        sales = raw.selectExpr(*stated, "sale_total_price").dropna(subset=key)
+        differing = [f"if({name} <=> kept.{name}, NULL, '{origin[name]}')" for name in details]
+        return spread_lookup(sales, (materialize(kept), [key])).selectExpr(
+            f"explode(array({', '.join(differing)})) AS column_name", "sale_total_price"
+        )
+
+    findings = union_all(run_together(spark, overridden, _REPORTED_DETAILS))
+    return (
+        findings.dropna(subset="column_name")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("overridden_rows"),
+            money_sum_or_zero("sale_total_price").alias("overridden_revenue"),
+        )
+    )
+
+
 def report_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Raw rows that were sent more than once, and the revenue that the extra copies add."""
     shown = ("id", "sale_date", "sale_customer_id", "sale_product_id", "sale_total_price")

@@ -57,7 +57,7 @@ _PARAMETERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name. Returns 1 if it refuses its data, else 0."""
+    """Run the job that the arguments name. Returns 1 if its data is missing or refused."""
     given = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.WARNING if given.quiet else logging.INFO)
@@ -74,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                 result.write.parquet(given.output)
             else:
                 result.show(given.show, truncate=False)
-    except SalesmartError as error:
+    except (FileNotFoundError, SalesmartError) as error:
         log.error("%s", error)
         return 1
     return 0

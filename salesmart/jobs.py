@@ -1,56 +1,36 @@
-"""All jobs by name: the public functions ``(spark, source, ...)`` that return a DataFrame."""
+"""All jobs by name: the public functions ``(spark, source, ...)`` that return a DataFrame.
+
+A new job in one of the packages below needs no registering to appear on the command line.
+"""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
+from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-_MODULES = {
-    "plans": (
-        "ingest",
-        "normalize",
-        "reporting",
-        "end_to_end",
-        "delivery",
-        "holding",
-        "single_tables",
-        "warehouse_upkeep",
-        "mart_upkeep",
-        "publishing",
-    ),
-    "marts": (
-        "products",
-        "customers",
-        "periods",
-        "stores",
-        "suppliers",
-        "quality",
-        "views",
-        "ad_hoc",
-    ),
-    "audits": ("delivery", "warehouse"),
-    "analytics": ("trends", "rankings", "breakdowns", "estimates", "matching"),
-    "models": ("regression", "forecast", "segments", "recommend", "pet_type", "anomalies"),
-    "streaming": ("loading", "marts"),
-}
+from salesmart import analytics, audits, marts, models, plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def _jobs_in(package: ModuleType) -> Iterator[Job]:
+    for module in iter_modules(package.__path__, f"{package.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            if function.__module__ == module.name and name[0] != "_" and _is_job(function):
+                yield function
 
 
-def _jobs_of(module_name: str) -> dict[str, Callable[..., DataFrame]]:
-    return {
-        name: function
-        for name, function in vars(import_module(module_name)).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module_name
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-        and inspect.signature(function).return_annotation is DataFrame
-    }
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    starts_right = list(signature.parameters)[:2] == ["spark", "source"]
+    return starts_right and signature.return_annotation is DataFrame
 
 
 JOBS = {
-    name: job
-    for package, modules in _MODULES.items()
-    for module in modules
-    for name, job in _jobs_of(f"salesmart.{package}.{module}").items()
+    job.__name__: job
+    for package in (plans, marts, audits, analytics, models, streaming)
+    for job in _jobs_in(package)
 }

@@ -34,9 +34,9 @@ def normalize_snowflake(spark: SparkSession, source: Source, target: Target = No
         validate(warehouse, {t: warehouse.read(t) for t in DIMENSION_TABLES} | {SALES_FACT: fact})
 
     store_dimensions(raw, warehouse, DIMENSION_TABLES, label)
-    if warehouse.latest_label(SALES_FACT) != label:
+    if warehouse.build_label(SALES_FACT) != label:
         with temporary_steps(spark):
-            warehouse.replace(SALES_FACT, fact_rows(raw, warehouse), label, fit_to_commit)
+            warehouse.rebuild(SALES_FACT, fact_rows(raw, warehouse), label, fit_to_commit)
     return row_counts({table.name: warehouse.read(table) for table in WAREHOUSE})
 
 
@@ -61,7 +61,7 @@ def resume_stopped_normalize(
 def store_dimensions(
     raw: DataFrame, warehouse: Folder, tables: Collection[Table], label: str
 ) -> None:
-    """Write those of the dimensions whose latest load is not ``label``."""
-    pending = [table for table in tables if warehouse.latest_label(table) != label]
-    store = partial(warehouse.replace, label=label)
+    """Write those of the dimensions that were not last built under ``label``."""
+    pending = [table for table in tables if warehouse.build_label(table) != label]
+    store = partial(warehouse.rebuild, label=label)
     write_dimensions(warehouse, pending, partial(all_members, raw), store)

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -66,5 +68,6 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_paths.reset(outer)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for name in written:
+            file_system, path = locate(spark, name)
+            file_system.delete(path, True)

@@ -37,7 +37,7 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Mapping):
         return Frames(spark, source)
     path = os.fspath(source)
-    return CsvFiles(spark, path) if path.endswith(SUFFIXES) else Folder(spark, path)
+    return CsvFiles.matching(spark, path) if path.endswith(SUFFIXES) else Folder(spark, path)
 
 
 def open_folder(spark: SparkSession, location: Source) -> Folder:

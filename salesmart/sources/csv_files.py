@@ -5,10 +5,13 @@ whether it is inside quotes; Spark's own reader therefore gives such a file to a
 every split of a file is summed up for both cases, and one row per split settles which holds.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.files import matching_paths
 from salesmart.schema.raw import CSV_RECORDS
 from salesmart.schema.table import Table
 from salesmart.scratch import materialize
@@ -29,14 +32,21 @@ _SPLIT = ["file_id", "split"]
 
 
 class CsvFiles(Tables):
-    """The files that a path or pattern names, as the table ``raw_sales_csv``.
+    """Export files as the table ``raw_sales_csv``.
 
     A file is known by its path: its ``file_id`` is the same in every run.
     """
 
-    def __init__(self, spark: SparkSession, pattern: str):
+    def __init__(self, spark: SparkSession, paths: Iterable[str]):
         super().__init__(spark)
-        self.pattern = pattern
+        self.paths = list(paths)
+
+    @classmethod
+    def matching(cls, spark: SparkSession, pattern: str) -> "CsvFiles":
+        paths = matching_paths(spark, pattern)
+        if not paths:
+            raise FileNotFoundError(f"no file matches {pattern}")
+        return cls(spark, paths)
 
     def read(self, table: Table) -> DataFrame:
         table.verify(self.stored_schema(table))
@@ -47,12 +57,12 @@ class CsvFiles(Tables):
 
     def names(self) -> DataFrame:
         """The ``path`` behind each ``file_id``."""
-        files = self.spark.read.format("binaryFile").load(self.pattern)
+        files = self.spark.read.format("binaryFile").load(self.paths)
         return files.selectExpr(_FILE_ID, "path")
 
     def _lines(self) -> DataFrame:
         """Each line, and whether it ends inside quotes when it starts outside or inside them."""
-        lines = self.spark.read.text(self.pattern, lineSep="\n").select(
+        lines = self.spark.read.text(self.paths, lineSep="\n").select(
             F.expr(_FILE_ID),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),

@@ -20,6 +20,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesmart.files import create_empty_file, matching_paths
 from salesmart.operators.fingerprint import fingerprint
 from salesmart.schema.table import Table
 from salesmart.session import run_together
@@ -40,6 +41,7 @@ class Mode(Enum):
     APPEND = "append"
     REPLACE = "replace"
     REPLACE_PARTITIONS = "partitions"
+    REBUILD = "rebuild"
 
 
 @dataclass(frozen=True, order=True)
@@ -72,8 +74,6 @@ class Folder(WritableTables):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def read(self, table: Table) -> DataFrame:
         return self._read(table, self._current_paths(table))
@@ -105,21 +105,24 @@ class Folder(WritableTables):
         return Change(rows, only_added, self._version_of(paths))
 
     def exists(self, table: Table) -> bool:
-        return bool(self.loads(table) or self._glob(self._plain_path(table)))
+        return bool(self.loads(table) or matching_paths(self.spark, self._plain_path(table)))
 
-    def loads(self, table: Table, label: str = "*") -> list[Load]:
-        """The committed loads of a table, oldest first, superseded ones included."""
-        markers = self._glob(f"{self.root}/{table.name}/load=*.{label}/{_MARKER}")
-        return sorted(Load.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+    def loads(self, table: Table) -> list[Load]:
+        """The committed loads since the table was last rebuilt, superseded ones included."""
+        markers = matching_paths(self.spark, f"{self.root}/{table.name}/load=*/{_MARKER}")
+        committed = sorted(Load.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+        return _from_latest(Mode.REBUILD, committed)
 
     def current_loads(self, table: Table) -> list[Load]:
         """The latest load that replaced the whole table, if any, and all after it."""
-        loads = self.loads(table)
-        starts = [index for index, load in enumerate(loads) if load.mode is Mode.REPLACE]
-        return loads[max(starts, default=0) :]
+        return _from_latest(Mode.REPLACE, self.loads(table))
 
     def has_load(self, table: Table, label: str) -> bool:
-        return bool(self.loads(table, _checked(label)))
+        return any(load.label == label for load in self.loads(table))
+
+    def build_label(self, table: Table) -> str | None:
+        """The label under which the table was last rebuilt, if it ever was."""
+        return next((load.label for load in self.loads(table) if load.mode is Mode.REBUILD), None)
 
     def latest_label(self, table: Table) -> str | None:
         loads = self.loads(table)
@@ -127,7 +130,8 @@ class Folder(WritableTables):
 
     def read_load(self, table: Table, label: str) -> DataFrame:
         """The rows that were last written under a label."""
-        return self._read(table, [self.loads(table, _checked(label))[-1].path])
+        latest = max(load for load in self.loads(table) if load.label == label)
+        return self._read(table, [latest.path])
 
     def create(self, table: Table) -> None:
         """Start the table without rows, unless it exists."""
@@ -145,9 +149,15 @@ class Folder(WritableTables):
     def replace(
         self, table: Table, rows: DataFrame, label: str = "all", check: Check | None = None
     ) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. Earlier labels still count as loaded."""
         self._write(table, rows, Mode.REPLACE, label, check)
 
+    def rebuild(
+        self, table: Table, rows: DataFrame, label: str, check: Check | None = None
+    ) -> None:
+        """Start the table afresh with ``rows``, so that earlier deliveries may be loaded again."""
+        self._write(table, rows, Mode.REBUILD, label, check)
+
     def replace_partitions(self, table: Table, rows: DataFrame, label: str = "some") -> None:
         """Replace the partition folders in which ``rows`` fall, and no others."""
         if not table.partition_by:
@@ -173,12 +183,14 @@ class Folder(WritableTables):
         return path
 
     def _next_path(self, table: Table, mode: Mode, label: str) -> str:
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label holds only letters, digits, '-' and '_': {label!r}")
         prefix = f"{self.root}/{table.name}/load="
-        started = [Load.at(path).number for path in self._glob(f"{prefix}*")]
-        return f"{prefix}{max(started, default=0) + 1:06d}.{mode.value}.{_checked(label)}"
+        started = [Load.at(path).number for path in matching_paths(self.spark, f"{prefix}*")]
+        return f"{prefix}{max(started, default=0) + 1:06d}.{mode.value}.{label}"
 
     def _commit(self, path: str) -> None:
-        self._files.create(self._path(f"{path}/{_MARKER}"), False).close()
+        create_empty_file(self.spark, f"{path}/{_MARKER}")
 
     def _current_paths(self, table: Table) -> list[str]:
         loads = self.current_loads(table)
@@ -188,14 +200,14 @@ class Folder(WritableTables):
         if table.partition_by:
             return self._partition_paths(table, loads) or paths
         if loads[0].mode is Mode.APPEND:
-            return self._glob(self._plain_path(table)) + paths
+            return matching_paths(self.spark, self._plain_path(table)) + paths
         return paths
 
     def _partition_paths(self, table: Table, loads: list[Load]) -> list[str]:
         levels = "".join(f"/{column}=*" for column in table.partition_by)
         partitions: dict[str, list[str]] = {}
         for load in loads:
-            for path in self._glob(load.path + levels):
+            for path in matching_paths(self.spark, load.path + levels):
                 partition = path.removeprefix(load.path)
                 kept = partitions.get(partition, []) if load.mode is Mode.APPEND else []
                 partitions[partition] = [*kept, path]
@@ -217,12 +229,7 @@ class Folder(WritableTables):
         rows = self._reader(table).schema(table.schema).parquet(*paths)
         return rows.select(*table.columns) if table.partition_by else rows
 
-    def _glob(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return [match.getPath().toString() for match in matches]
-
 
-def _checked(label: str) -> str:
-    if not _LABEL.fullmatch(label):
-        raise ValueError(f"a label holds only letters, digits, '-' and '_': {label!r}")
-    return label
+def _from_latest(mode: Mode, loads: list[Load]) -> list[Load]:
+    starts = [index for index, load in enumerate(loads) if load.mode is mode]
+    return loads[max(starts, default=0) :]

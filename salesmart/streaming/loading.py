@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.id_sets import id_block, id_set, in_id_set
 from salesmart.functions.measures import money_sum
 from salesmart.functions.text import row_digest
+from salesmart.operators.constraints import require_equal
 from salesmart.operators.versions import greatest_version
 from salesmart.plans.dimensions import PRODUCT
 from salesmart.plans.fact import FACT_INPUTS, sale_lines, site_links
@@ -20,9 +21,9 @@ from salesmart.schema.raw import (
 )
 from salesmart.schema.warehouse import PRODUCT_VERSIONS, SALE_LINES
 from salesmart.scratch import materialize
-from salesmart.sources import Folder, Source, Target, open_folder, open_source, open_target
+from salesmart.sources import Folder, Source, Target, open_folder, open_target
 from salesmart.sources.csv_records import MONTH_DAY_YEAR, bad_records
-from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, first_seen, run_stream
+from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_seen, run_stream
 
 # The product table is rewritten to one row per product after this many batches.
 BATCHES_PER_MERGE = 20
@@ -52,7 +53,8 @@ def stream_load_csv(
         folder.append(FILE_PROGRESS, _per_file(tallies.toDF(*FILE_PROGRESS.columns)), label)
 
     folder.create(FILE_PROGRESS)
-    run_stream(arriving(spark, source, CSV_RECORDS, pace), folder, "csv", store, pace)
+    records = open_folder(spark, source).stream(CSV_RECORDS, pace.files_per_batch)
+    run_stream(records, folder, "csv", store, pace)
     return _per_file(folder.read(FILE_PROGRESS))
 
 
@@ -67,11 +69,20 @@ def stream_drop_resent_rows(
     inbox, folder = open_folder(spark, source), open_target(spark, target)
 
     def store(first_copies: DataFrame, label: str) -> None:
-        places = first_copies.groupBy("file", id_block("row")).agg(id_set("row").alias("rows"))
-        rows = _rows_at(inbox.arrived(RAW_SALES), materialize(places))
-        folder.append(DISTINCT_SALES, rows, label)
+        blocks = first_copies.groupBy("file", id_block("row"))
+        places = materialize(blocks.agg(id_set("row").alias("rows")))
+        # A batch has no more files than its pace allows.
+        per_file = dict(places.groupBy("file").agg(F.sum(F.bit_count("rows"))).collect())
 
-    raw = arriving(spark, inbox, RAW_SALES, pace)
+        def all_found(stored: DataFrame) -> None:
+            require_equal("first copies", stored.count(), sum(per_file.values()))
+
+        located = inbox.arrived(RAW_SALES).selectExpr("*", *_PLACE_IN_FILE)
+        batch = located.where(F.col("file").isin(list(per_file))).select("*", id_block("row"))
+        rows = batch.join(places, ["file", "block"]).where(in_id_set("row", "rows"))
+        folder.append(DISTINCT_SALES, rows, label, all_found)
+
+    raw = inbox.stream(RAW_SALES, pace.files_per_batch)
     copies = raw.select(row_digest(RAW_SALES.columns).alias("digest"), *map(F.expr, _PLACE_IN_FILE))
     folder.create(DISTINCT_SALES)
     run_stream(first_seen(copies, "digest"), folder, "distinct-sales", store, pace, "update")
@@ -82,14 +93,14 @@ def stream_sales_fact(
     spark: SparkSession, source: Source, target: Target = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Append a fact row per arriving raw row, with the stores and suppliers known at the start."""
-    folder = open_target(spark, target)
-    sites = site_links(open_source(spark, source))
+    inbox, folder = open_folder(spark, source), open_target(spark, target)
+    sites = site_links(inbox)
 
     def store(raw: DataFrame, label: str) -> None:
         folder.append(SALE_LINES, sale_lines(raw, sites), label)
 
     folder.create(SALE_LINES)
-    raw = arriving(spark, source, RAW_SALES, pace).select(*FACT_INPUTS)
+    raw = inbox.stream(RAW_SALES, pace.files_per_batch).select(*FACT_INPUTS)
     run_stream(raw, folder, "sale-lines", store, pace)
     return folder.read(SALE_LINES)
 
@@ -97,22 +108,27 @@ def stream_sales_fact(
 def stream_dim_product(
     spark: SparkSession, source: Source, target: Target = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep each product's version with the greatest name. Returns ``current_products``.
+    """Keep one row per product: its version with the greatest name.
 
     Which version wins does not depend on the order of arrival, so a batch only has to add its own
-    winners. They are merged into the table now and then, and on the fly in between.
+    winners. They are merged into the table now and then, and when the job ends. While it runs,
+    read the table with ``current_products``.
     """
     folder = open_target(spark, target)
 
+    def merge_beyond(loads: int) -> None:
+        if len(folder.current_loads(PRODUCT_VERSIONS)) > loads:
+            folder.replace(PRODUCT_VERSIONS, current_products(folder), "merged")
+
     def upsert(versions: DataFrame, label: str) -> None:
         folder.append(PRODUCT_VERSIONS, _winning_versions(versions), label)
-        if len(folder.current_loads(PRODUCT_VERSIONS)) > BATCHES_PER_MERGE:
-            folder.replace(PRODUCT_VERSIONS, current_products(folder), "merged")
+        merge_beyond(BATCHES_PER_MERGE)
 
-    folder.create(PRODUCT_VERSIONS)
-    versions = PRODUCT.mentions(arriving(spark, source, RAW_SALES, pace))
+    versions = PRODUCT.mentions(open_folder(spark, source).stream(RAW_SALES, pace.files_per_batch))
     run_stream(versions.select(*PRODUCT_VERSIONS.columns), folder, "products", upsert, pace)
-    return current_products(folder)
+    folder.create(PRODUCT_VERSIONS)
+    merge_beyond(1)
+    return folder.read(PRODUCT_VERSIONS)
 
 
 def current_products(folder: Folder) -> DataFrame:
@@ -120,14 +136,6 @@ def current_products(folder: Folder) -> DataFrame:
     return _winning_versions(folder.read(PRODUCT_VERSIONS))
 
 
-def _rows_at(arrived: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows at the given places. Only their files are read, of which a batch has few."""
-    files = [file for (file,) in places.select("file").distinct().collect()]
-    located = arrived.selectExpr("*", *_PLACE_IN_FILE).where(F.col("file").isin(files))
-    blocks = located.select("*", id_block("row")).join(places, ["file", "block"])
-    return blocks.where(in_id_set("row", "rows"))
-
-
 def _winning_versions(versions: DataFrame) -> DataFrame:
     precedence = [column for column in PRODUCT.precedence if column in versions.columns]
     return greatest_version(versions, PRODUCT.identity, precedence)

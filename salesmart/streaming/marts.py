@@ -20,8 +20,8 @@ from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
 from salesmart.schema.warehouse import DIM_COUNTRY, DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT
 from salesmart.scratch import materialize
-from salesmart.sources import Source, Target, open_source, open_target
-from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, first_seen, run_stream
+from salesmart.sources import Source, Target, open_folder, open_target
+from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_seen, run_stream
 
 
 def stream_monthly_trends(
@@ -32,7 +32,7 @@ def stream_monthly_trends(
     def mart(months: DataFrame) -> DataFrame:
         return months.withColumn("avg_order_value", mean_amount("total_revenue", "priced_cnt"))
 
-    sales = delivered_sales(arriving(spark, source, RAW_SALES, pace))
+    sales = delivered_sales(open_folder(spark, source).stream(RAW_SALES, pace.files_per_batch))
     totals = sales_totals(sales, *year_and_month())
     return _keep_current(totals, mart, schema.MONTHLY_TRENDS, target, pace)
 
@@ -50,7 +50,8 @@ def stream_top_products(
         best = top_rows(products, 10, "total_quantity", "product_id")
         return lookup_few(best, names, "product_id")
 
-    totals = sales_totals(arriving(spark, source, SALES_FACT, pace), "product_id")
+    sales = open_folder(spark, source).stream(SALES_FACT, pace.files_per_batch)
+    totals = sales_totals(sales, "product_id")
     return _keep_current(totals, mart, schema.PRODUCT_TOP_10_SOLD, target, pace)
 
 
@@ -61,7 +62,7 @@ def stream_customers_by_country(
 
     A batch adds only its first-time buyers to the stored counts.
     """
-    tables, folder = open_source(spark, source), open_target(spark, target)
+    tables, folder = open_folder(spark, source), open_target(spark, target)
     table = schema.BUYERS_BY_COUNTRY
     homes = tables.read(DIM_CUSTOMER).select("customer_id", "country_id")
 
@@ -75,7 +76,7 @@ def stream_customers_by_country(
         folder.replace(table, countries.agg(F.sum("customers_cnt").alias("customers_cnt")), label)
 
     folder.create(table)
-    buyers = arriving(spark, tables, SALES_FACT, pace).select("customer_id")
+    buyers = tables.stream(SALES_FACT, pace.files_per_batch).select("customer_id")
     run_stream(first_seen(buyers, "customer_id"), folder, table.name, add, pace, "update")
     return folder.read(table)
 

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "30",
         "spark.ui.showConsoleProgress": "false",
     }
     # As on a cluster, a task that fails gets another attempt.

@@ -1,10 +1,9 @@
 """Writing small input tables, running SQL over them and comparing results."""
 
 import datetime
-import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from decimal import Decimal
 from os.path import commonprefix
 from pathlib import Path
@@ -71,9 +70,8 @@ def files_under(root: Path) -> dict[Path, int]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    planned = frame._jdf.queryExecution()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(planned, "formatted")
 
 
 def groups_by_hand(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:

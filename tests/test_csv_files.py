@@ -50,6 +50,11 @@ def test_an_endless_quote_is_cut_into_pieces_and_no_line_is_lost(spark, tmp_path
     assert max(map(len, pieces)) < 200
 
 
+def test_a_pattern_that_matches_nothing_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no file matches"):
+        load_raw_csv(spark, tmp_path / "*.csv")
+
+
 def test_each_file_is_loaded_once_and_a_rejected_one_after_its_repair(spark, tmp_path, target):
     def content(*records: str) -> bytes:
         return "\n".join([HEADER, *records, ""]).encode()
@@ -69,7 +74,8 @@ def test_each_file_is_loaded_once_and_a_rejected_one_after_its_repair(spark, tmp
 
     repaired = content(csv_record(id="2"), csv_record(id="3"))
     (exports / "b.csv.gz").write_bytes(gzip.compress(repaired))
-    loaded = load_raw_csv(spark, exports / "*.csv.gz", target)
-    assert rows_of(loaded, "id") == [(1,), (1,), (2,), (3,)]
+    for _ in range(2):
+        loaded = load_raw_csv(spark, exports / "*.csv.gz", target)
+        assert rows_of(loaded, "id") == [(1,), (1,), (2,), (3,)]
     assert target.read(REJECTED_FILES).isEmpty()
     assert target.read(FILE_NAMES).count() == 2

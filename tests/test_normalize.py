@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from salesmart.errors import ConstraintViolation, SchemaMismatch
 from salesmart.marts.catalog import MARTS
+from salesmart.plans.delivery import load_delivery_into_warehouse
 from salesmart.plans.end_to_end import run_csv_to_marts
 from salesmart.plans.ingest import load_raw_csv, quarantine_csv_records
 from salesmart.plans.normalize import normalize_snowflake, resume_stopped_normalize
+from salesmart.plans.reporting import build_report_marts
 from salesmart.plans.validation import validate
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.warehouse import (
@@ -68,8 +70,21 @@ def test_the_rules_of_the_snowflake_hold_and_a_rerun_writes_nothing(
     assert rows_of(normalize_snowflake(spark, source, target)) == counts
     assert files_under(tmp_path) == written
 
-    rebuilt = dict(normalize_snowflake(spark, source_of(raw_sales=SALES[:1]), target).collect())
+
+def test_a_rebuild_is_not_used_halfway_and_forgets_earlier_deliveries(
+    spark, source_of, tmp_path, target
+):
+    first, second = source_of(raw_sales=SALES), source_of(raw_sales=SALES[:1])
+    load_delivery_into_warehouse(spark, first, target)
+    with pytest.raises(Stopped):
+        normalize_snowflake(spark, second, StoppingFolder(spark, tmp_path, SALES_FACT))
+    with pytest.raises(ConstraintViolation, match="half built"):
+        build_report_marts(spark, target)
+
+    rebuilt = dict(normalize_snowflake(spark, second, target).collect())
     assert (rebuilt["sales_fact"], rebuilt["dim_store"]) == (1, 0)
+    load_delivery_into_warehouse(spark, first, target)
+    assert target.read(SALES_FACT).count() == 1 + len(SALES)
 
 
 def test_a_run_that_dies_three_times_ends_like_an_unbroken_one(spark, awkward, tmp_path, target):
@@ -100,7 +115,7 @@ def test_no_fact_is_committed_beside_a_broken_dimension(spark, source_of, tmp_pa
     with pytest.raises(Stopped):
         normalize_snowflake(spark, source, StoppingFolder(spark, tmp_path, DIM_STORE))
     no_customers = target.read(DIM_CUSTOMER).limit(0)
-    target.replace(DIM_CUSTOMER, no_customers, target.latest_label(DIM_CUSTOMER))
+    target.replace(DIM_CUSTOMER, no_customers)
 
     with pytest.raises(ConstraintViolation, match="dim_customer: 1 linked ids are missing"):
         normalize_snowflake(spark, source, target)

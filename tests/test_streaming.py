@@ -41,7 +41,7 @@ def test_a_stream_that_crashes_and_resumes_equals_one_batch(
     monkeypatch.setattr(loading, "BATCHES_PER_MERGE", 2)
     tables, streamed = awkward_tables(seed=11), STREAMS[job]
     rows = random.Random(1).sample(tables[streamed], len(tables[streamed]))
-    source = write_tables(tmp_path / "source", tables | {streamed: []})
+    source = write_tables(tmp_path / "new sales", tables | {streamed: []})
     target = tmp_path / "target"
 
     write_tables(source, {streamed: rows[0::3]}, files=2)
