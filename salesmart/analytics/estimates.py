@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.periods import year_and_month
+from salesmart.operators.frequency import frequent_values
 from salesmart.operators.lookup import spread_lookup
 from salesmart.schema.warehouse import DIM_COUNTRY, DIM_CUSTOMER, SALES_FACT
 from salesmart.sources import Source, open_source
@@ -14,9 +15,7 @@ DISTINCT_SKETCH_BITS = 15
 # The rank of an estimated quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
 
-# With this many counters a count is off by less than 0.1% of all rows. Ids are reported from
-# halfway between the 1% that must be found and the 0.5% that must not.
-FREQUENCY_COUNTERS = 4096
+# Ids are reported from halfway between the 1% that must be found and the 0.5% that must not.
 REPORTED_SHARE = 0.0075
 
 
@@ -58,15 +57,7 @@ def approx_check_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that fill about 1% or more of a link column of the fact, from a single scan."""
-    most_reported = int(1 / REPORTED_SHARE) + 1
-    sketches = ", ".join(
-        f"'{parent.id}', approx_top_k({parent.id}, {most_reported}, {FREQUENCY_COUNTERS})"
-        for parent in SALES_FACT.parents
-    )
     sales = open_source(spark, source).read(SALES_FACT)
-    return (
-        sales.selectExpr(f"map({sketches}) AS sketches", "count(*) AS total_rows")
-        .selectExpr("explode(sketches) AS (column_name, commonest)", "total_rows")
-        .selectExpr("column_name", "inline(commonest) AS (key_id, rows_est)", "total_rows")
-        .where(f"key_id IS NOT NULL AND rows_est >= {REPORTED_SHARE} * total_rows")
-    )
+    links = {parent.id: F.col(parent.id) for parent in SALES_FACT.parents}
+    frequent = frequent_values(sales, links, REPORTED_SHARE).where("value IS NOT NULL")
+    return frequent.selectExpr("column_name", "value AS key_id", "rows_est", "total_rows")

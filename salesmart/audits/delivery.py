@@ -9,7 +9,8 @@ from salesmart.operators.constraints import length_report, null_columns
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.operators.rows import union_all
 from salesmart.plans.dimensions import CUSTOMER, PRODUCT, SELLER, SITES, Dimension, all_members
-from salesmart.plans.fact import COPIED_COLUMNS, raw_identity, site_index
+from salesmart.plans.fact import raw_identity, site_index
+from salesmart.plans.holding import unknown_ids
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import MONEY
 from salesmart.scratch import materialize
@@ -57,20 +58,7 @@ def check_varchar_length(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered customer, seller and product ids that the warehouse does not know."""
     tables = open_source(spark, source)
-    raw = tables.read(RAW_SALES)
-
-    def unknown_ids(dimension: Dimension) -> DataFrame:
-        column = COPIED_COLUMNS[dimension.table.id]
-        known = tables.read(dimension.table).selectExpr(f"{dimension.table.id} AS missing_id")
-        return (
-            raw.dropna(subset=column)
-            .groupBy(F.col(column).alias("missing_id"))
-            .agg(F.count("*").alias("row_count"), F.min("sale_date").alias("first_sale_date"))
-            .join(known, "missing_id", "left_anti")
-            .select(F.lit(column).alias("column_name"), "*")
-        )
-
-    return union_all(map(unknown_ids, _ENTITIES.values()))
+    return unknown_ids(tables.read(RAW_SALES), tables)
 
 
 def check_row_parity(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.frequency import frequent_values
 from salesmart.scratch import materialize
 from salesmart.session import shuffle_partitions
 
@@ -16,8 +17,8 @@ Link = tuple[DataFrame, Sequence[str]]
 # that it hardly matters which of them end up together.
 PIECES_PER_PARTITION = 16
 
-# Any rarer key has under 0.2% of the rows, and is left to Spark's adaptive skew handling.
-COMMONEST_KEYS = 500
+# No more than 500 keys can have this share of the rows. Rarer ones are left to adaptive execution.
+LEAST_HOT_SHARE = 0.002
 
 
 def lookup(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
@@ -47,8 +48,9 @@ def spread_lookup(rows: DataFrame, *links: Link) -> DataFrame:
     """``lookup`` in several tables, for rows of which one key, or null, may hold a large part.
 
     Spark broadcasts each table that is within the session's size limit. For the other links, one
-    pass over ``rows`` finds the hot keys; their rows are dealt over all partitions, and only
-    their matches are repeated. ``rows`` should therefore be cheap to read twice.
+    pass over ``rows`` finds the hot keys; their rows are dealt over the partitions, and only
+    their matches are repeated. ``rows`` should therefore be cheap to read twice. The links are
+    joined in the cheapest order, so none may depend on another.
     """
     small, large = [], []
     for table, on in links:
@@ -89,15 +91,13 @@ def _hot_keys(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[
     """
     if not keys:
         return {}
-    sketches = [
-        F.call_function("approx_top_k", F.xxhash64(*key), F.lit(COMMONEST_KEYS)) for key in keys
-    ]
-    total, *commonest = rows.agg(F.count("*"), *sketches).first()
-    piece = max(total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION), 1)
-    return {
-        key: {value: math.ceil(count / piece) for value, count in counts if count > piece}
-        for key, counts in zip(keys, commonest, strict=True)
-    }
+    named = {f"key_{number}": key for number, key in enumerate(keys)}
+    hashes = {name: F.xxhash64(*key) for name, key in named.items()}
+    pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
+    hot = {key: {} for key in keys}
+    for row in frequent_values(rows, hashes, max(1 / pieces, LEAST_HOT_SHARE)).collect():
+        hot[named[row.column_name]][row.value] = math.ceil(pieces * row.rows_est / row.total_rows)
+    return hot
 
 
 def _salted_lookup(

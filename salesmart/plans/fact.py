@@ -9,10 +9,10 @@ from salesmart.operators.constraints import require_equal
 from salesmart.operators.fingerprint import fingerprint
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.plans.dimensions import SITES, Dimension, id_index
-from salesmart.schema.warehouse import SALE_LINES
+from salesmart.schema.warehouse import GREATEST_IDS, SALES_FACT, SALE_LINES
 from salesmart.scratch import materialize
 from salesmart.session import run_together
-from salesmart.sources import Tables
+from salesmart.sources import Folder, Tables
 
 # Fact columns that are copied, and the raw columns they come from.
 COPIED_COLUMNS = {
@@ -78,6 +78,19 @@ def sale_lines(raw: DataFrame, sites: Sequence[Link]) -> DataFrame:
     return spread_lookup(raw.select(*FACT_INPUTS), *sites).selectExpr(*LINE_COLUMNS)
 
 
+def greatest_fact_ids(warehouse: Folder) -> DataFrame:
+    """The row of ``greatest_ids``. It is kept, so that only sales added since then are read."""
+    seen = warehouse.latest_label(GREATEST_IDS)
+    change = warehouse.change_since(SALES_FACT, seen)
+    if change.version != seen:
+        ids = change.rows.select(*GREATEST_IDS.columns)
+        if change.only_added:
+            ids = ids.unionByName(warehouse.read(GREATEST_IDS))
+        greatest = ids.agg(*(F.max(column).alias(column) for column in ids.columns))
+        warehouse.replace(GREATEST_IDS, greatest, change.version)
+    return warehouse.read(GREATEST_IDS)
+
+
 def with_sale_ids(lines: DataFrame, last_id: int = 0) -> DataFrame:
     """Give each line a distinct id above ``last_id``.
 

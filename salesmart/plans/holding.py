@@ -3,31 +3,35 @@
 A sale whose customer, seller or product is not there yet would break a foreign key. It waits in
 ``held_sales``, with all its raw columns, until the dimensions have caught up.
 
-Both jobs write two tables, and fill the second with whatever the first did not take. So a job that
-stops in between loses and repeats nothing, even if the dimensions change before it runs again.
+Both jobs first record in ``missing_ids`` which ids were unknown, and divide the sales by that
+record. A job that stops halfway thus loses and repeats nothing, even if the dimensions change
+before it runs again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.constraints import require_equal
-from salesmart.operators.lookup import spread_lookup
+from salesmart.operators.lookup import Link, spread_lookup
+from salesmart.operators.rows import union_all
 from salesmart.plans.fact import (
     COPIED_COLUMNS,
-    delivered_sales,
+    FACT_INPUTS,
     delivery_label,
     fact_rows,
+    greatest_fact_ids,
     sale_lines,
     site_links,
     with_sale_ids,
 )
-from salesmart.schema.raw import HELD_SALES, RAW_SALES
+from salesmart.schema.raw import HELD_SALES, MISSING_IDS, RAW_SALES
 from salesmart.schema.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, SALES_FACT
 from salesmart.scratch import materialize, temporary_steps
+from salesmart.session import run_together
 from salesmart.sources import Folder, Source, Tables, Target, open_source, open_target
 
-# The dimensions whose ids come with a delivery, so that nothing guarantees their rows.
-_AWAITED = (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT)
+# The raw columns whose ids come with a delivery, so that nothing guarantees their dimension rows.
+_AWAITED = {COPIED_COLUMNS[table.id]: table for table in (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT)}
 
 
 def append_sales_fact(
@@ -42,6 +46,9 @@ def append_sales_fact(
     raw = tables.read_verified(RAW_SALES)
     warehouse.copy_missing(tables, SALES_FACT)
     label, sites = delivery_label(raw, delivery), site_links(tables)
+    # A release that stopped halfway has not judged these rows, so it must end before they come.
+    if warehouse.has_load(MISSING_IDS, _next_release(warehouse)):
+        release_held_sales(spark, tables, warehouse)
 
     def nothing_lost(loaded: DataFrame) -> None:
         held = warehouse.read_load(HELD_SALES, label)
@@ -49,9 +56,8 @@ def append_sales_fact(
 
     if not warehouse.has_load(SALES_FACT, label):
         with temporary_steps(spark):
-            waiting, _ = _split_by_ids(raw, _with_unknown_ids(raw, tables))
-            stored = warehouse.append(HELD_SALES, waiting, label)
-            _, ready = _split_by_ids(raw, delivered_sales(stored))
+            waiting, ready = _divide(raw, tables, warehouse, label)
+            warehouse.append(HELD_SALES, waiting, label)
             sales = with_sale_ids(sale_lines(ready, sites), _last_sale_id(warehouse))
             warehouse.append(SALES_FACT, sales, label, nothing_lost)
 
@@ -69,40 +75,47 @@ def release_held_sales(spark: SparkSession, source: Source, target: Target) -> D
     ``source`` holds the dimensions, and ``target`` is that of ``append_sales_fact``.
     """
     tables, warehouse = open_source(spark, source), open_target(spark, target)
-    held = warehouse.read(HELD_SALES)
-    finished = [load for load in warehouse.loads(HELD_SALES) if load.label.startswith("release-")]
-    label = f"release-{len(finished) + 1}"
+    label = _next_release(warehouse)
     with temporary_steps(spark):
-        _, ready = _split_by_ids(held, _with_unknown_ids(held, tables))
+        waiting, ready = _divide(warehouse.read(HELD_SALES), tables, warehouse, label)
         sales = fact_rows(ready, tables, _last_sale_id(warehouse))
         released = warehouse.append(SALES_FACT, sales, label)
-        _, still_waiting = _split_by_ids(held, released)
-        warehouse.replace(HELD_SALES, still_waiting, label)
+        warehouse.replace(HELD_SALES, waiting, label)
     return released
 
 
-def _with_unknown_ids(raw: DataFrame, dimensions: Tables) -> DataFrame:
-    """The sales of ``raw`` that name a customer, seller or product which the dimensions lack."""
-    links, unknown = [], []
-    for table in _AWAITED:
-        known = dimensions.read(table).selectExpr(table.id, f"true AS in_{table.name}")
-        links.append((known, [table.id]))
-        unknown.append(f"{table.id} IS NOT NULL AND in_{table.name} IS NULL")
-    return spread_lookup(delivered_sales(raw), *links).where(" OR ".join(unknown))
+def unknown_ids(raw: DataFrame, dimensions: Tables) -> DataFrame:
+    """The customer, seller and product ids of ``raw`` that the dimensions lack."""
+    return union_all(
+        raw.dropna(subset=column)
+        .groupBy(F.col(column).alias("missing_id"))
+        .agg(F.count("*").alias("row_count"), F.min("sale_date").alias("first_sale_date"))
+        .join(dimensions.read(table), F.col("missing_id") == F.col(table.id), "left_anti")
+        .select(F.lit(column).alias("column_name"), "*")
+        for column, table in _AWAITED.items()
+    )
 
 
-def _split_by_ids(raw: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The raw rows that share customer, seller and product with one of ``sales``, and the rest.
+def _divide(
+    raw: DataFrame, dimensions: Tables, warehouse: Folder, label: str
+) -> tuple[DataFrame, DataFrame]:
+    """The whole rows that have to wait, and what the fact needs of the others."""
+    missing = warehouse.append(MISSING_IDS, unknown_ids(raw, dimensions), label)
 
-    Going by all three ids at once, the wide raw rows take one join instead of three.
-    """
-    names = [table.id for table in _AWAITED]
-    listed = sales.select(F.struct(*names).alias("ids"), F.lit(True).alias("listed")).distinct()
-    raw_ids = F.struct(*(F.col(COPIED_COLUMNS[name]).alias(name) for name in names))
-    marked = spread_lookup(raw.withColumn("ids", raw_ids), (materialize(listed), ["ids"]))
-    return marked.where("listed"), marked.where("listed IS NULL")
+    def missing_in(column: str) -> Link:
+        ids = missing.where(F.col("column_name") == column).select("missing_id", F.lit(True))
+        return materialize(ids.toDF(column, f"lacks_{column}")), [column]
+
+    links = run_together(warehouse.spark, missing_in, _AWAITED)
+    waits = F.coalesce(*(f"lacks_{column}" for column in _AWAITED), F.lit(False))
+    waiting = spread_lookup(raw, *links).where(waits)
+    return waiting, spread_lookup(raw.select(*FACT_INPUTS), *links).where(~waits)
+
+
+def _next_release(warehouse: Folder) -> str:
+    finished = [load for load in warehouse.loads(HELD_SALES) if load.label.startswith("release-")]
+    return f"release-{len(finished) + 1}"
 
 
 def _last_sale_id(warehouse: Folder) -> int:
-    (last_id,) = warehouse.read(SALES_FACT).agg(F.greatest(F.max("sale_id"), F.lit(0))).first()
-    return last_id
+    return max(greatest_fact_ids(warehouse).first().sale_id or 0, 0)

@@ -85,5 +85,11 @@ FILE_PROGRESS = Table(
 # The raw rows without those that were sent again.
 DISTINCT_SALES = Table("distinct_sales", RAW_SALES.fields)
 
+# The delivered ids that the dimensions lacked, each time that sales were judged.
+MISSING_IDS = Table(
+    "missing_ids",
+    (text("column_name"), bigint("missing_id"), bigint("row_count"), date("first_sale_date")),
+)
+
 # Delivered rows that wait for a customer, seller or product the warehouse does not know yet.
 HELD_SALES = Table("held_sales", RAW_SALES.fields)

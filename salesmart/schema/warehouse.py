@@ -141,6 +141,9 @@ NAME_LISTS = (DIM_COUNTRY, DIM_PET_TYPE, DIM_CATEGORY, DIM_CITY)
 DIMENSION_TABLES = (*NAME_LISTS, DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT, DIM_SUPPLIER, DIM_STORE)
 WAREHOUSE = (*DIMENSION_TABLES, SALES_FACT)
 
+# One row: the greatest generated ids that the fact uses.
+GREATEST_IDS = Table("greatest_ids", (bigint("sale_id"), link(DIM_SUPPLIER), link(DIM_STORE)))
+
 # The fact with one folder per month.
 FACT_BY_MONTH = replace(
     SALES_FACT,

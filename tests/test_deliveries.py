@@ -76,6 +76,14 @@ def test_new_sales_link_to_old_and_new_stores_in_place(spark, source_of):
     ]
 
 
+def test_sale_ids_keep_rising_also_after_an_empty_delivery(spark, source_of, target):
+    for quantities in ([1, 1], [], [2]):
+        raw = [{"sale_quantity": quantity} for quantity in quantities]
+        append_sales_fact(spark, source_of(raw_sales=raw, sales_fact=[{"sale_id": 50}]), target)
+    sales = rows_of(target.read(SALES_FACT), "sale_id", "quantity")
+    assert sales == [(50, None), (51, 1), (52, 1), (53, 2)]
+
+
 def test_sellers_and_customers_that_are_delivered_again_change_nothing(spark, awkward, target):
     def deliver() -> tuple:
         new_sellers = append_new_rows_only(spark, awkward, target).where("is_new").count()
@@ -117,6 +125,17 @@ def test_held_sales_reach_the_fact_once_however_the_jobs_are_stopped(
     assert rows_of(target.read(HELD_SALES), "sale_customer_id", "product_color") == [(4, "red")]
 
 
+def test_a_delivery_during_a_stopped_release_is_not_lost(spark, source_of, tmp_path, target):
+    append_sales_fact(spark, source_of(raw_sales=[{"sale_customer_id": 1}]), target)
+    later = source_of(raw_sales=[{"sale_customer_id": 2}], dim_customer=[{"customer_id": 1}])
+    with pytest.raises(Stopped):
+        release_held_sales(spark, later, StoppingFolder(spark, tmp_path, HELD_SALES))
+    append_sales_fact(spark, later, target)
+    release_held_sales(spark, later, target)
+    assert rows_of(target.read(SALES_FACT), "customer_id") == [(1,)]
+    assert rows_of(target.read(HELD_SALES), "sale_customer_id") == [(2,)]
+
+
 def test_stores_are_merged_in_place_without_ever_orphaning_a_sale(spark, source_of):
     sales = [{"sale_id": n, "store_id": store} for n, store in enumerate([3, 8, 8, 99, None])]
     root = source_of(sales_fact=sales, **PARIS)

@@ -14,6 +14,7 @@ from salesmart.operators.components import connected_components
 from salesmart.operators.conform import NullPolicy, conform
 from salesmart.operators.cooccurrence import repeated_pairs
 from salesmart.operators.fingerprint import fingerprint
+from salesmart.operators.frequency import frequent_values
 from salesmart.operators.lookup import absent_from, lookup, lookup_few, spread_lookup
 from salesmart.operators.ordering import greatest_before, number_rows, rank_in_group, running_total
 from salesmart.operators.similarity import one_edit_links
@@ -43,6 +44,7 @@ def test_a_lookup_keeps_every_row_and_null_matches_nothing(spark, attach):
     table = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "key int, name string")
     expected = [(key, {1: "one", 2: "two"}.get(key)) for key in keys]
     assert rows_of(attach(rows, table, "key")) == in_order(expected)
+    assert rows_of(attach(rows.where("key > 3"), table, "key")) == []
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
@@ -55,6 +57,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
     assert max(per_task) < 1.5 * 40_000 / len(per_task)
 
 
+def test_frequent_values_are_found_across_tasks_among_many_rare_ones(spark):
+    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id < 6061 THEN -2 ELSE id END"
+    rows = spark.range(0, 400_000, numPartitions=8).where("id < 300000")
+    found = frequent_values(rows, {"key": F.expr(value)}, min_share=0.0075)
+    counts = dict(rows_of(found, "value", "rows_est"))
+    assert counts == pytest.approx({-1: 3000, -2: 6000}, abs=0.002 * 300_000)
+
+
 def test_in_a_test_for_absence_null_equals_null(spark):
     rows = spark.createDataFrame([("a", None), ("a", "b"), (None, None)], "x string, y string")
     assert rows_of(absent_from(rows, rows.where("y IS NULL"), ["x", "y"])) == [("a", "b")]
