@@ -23,7 +23,7 @@ def fit_sales_on_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Least squares of quantity sold on rating, reviews and price, one observation per product.
 
     The sums of products are taken in whole numbers and solved in fractions. No tolerance has to
-    judge whether the solution is unique; if it is not, all coefficients are null.
+    decide whether the solution is unique; if it is not, all coefficients are null.
     """
     tables = open_source(spark, source)
     products = tables.follow(sales_totals(tables.read(SALES_FACT), "product_id"), DIM_PRODUCT)

@@ -47,7 +47,7 @@ def delivery_label(raw: DataFrame, name: str | None = None) -> str:
 
     Sales that are sent again are thus recognised in other files, or with other customer details.
     """
-    return name or f"sales-{fingerprint(raw.select('id', *FACT_INPUTS))}"
+    return f"named-{name}" if name else f"sales-{fingerprint(raw.select('id', *FACT_INPUTS))}"
 
 
 def site_index(warehouse: Tables, site: Dimension) -> DataFrame:

@@ -1,6 +1,7 @@
 """The normalisation job: a flat raw table becomes nine dimensions and a fact table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,20 @@ from salesmart.plans.fact import fact_rows, require_one_sale_per_raw_row
 from salesmart.plans.validation import validate
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
-from salesmart.schema.warehouse import DIMENSION_TABLES, DIM_SUPPLIER, SALES_FACT, WAREHOUSE
+from salesmart.schema.warehouse import (
+    DIMENSION_TABLES,
+    DIM_STORE,
+    DIM_SUPPLIER,
+    SALES_FACT,
+    WAREHOUSE,
+)
 from salesmart.scratch import temporary_steps
 from salesmart.sources import Folder, Source, Target, open_source, open_target
+from salesmart.sources.folder import Check
+
+
+class _BrokenOff(Exception):
+    """Ends the first run of the recovery drill."""
 
 
 def normalize_snowflake(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -43,14 +55,21 @@ def normalize_snowflake(spark: SparkSession, source: Source, target: Target = No
 def resume_stopped_normalize(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
-    """A recovery drill: stop normalising once the suppliers are stored, then start again.
+    """A recovery drill: break off normalising halfway, then start again.
 
+    The first run stores the suppliers and stops with the stores written but not committed.
     Returns sales per supplier, which are right only if the fact of the second run uses the ids of
     the first.
     """
     tables, warehouse = open_source(spark, source), open_target(spark, target)
     label, raw = tables.version(RAW_SALES), tables.read_verified(RAW_SALES)
-    store_dimensions(raw, warehouse, [DIM_SUPPLIER, *DIM_SUPPLIER.ancestors], label)
+
+    def break_off(_written: DataFrame) -> None:
+        raise _BrokenOff
+
+    with suppress(_BrokenOff):
+        sites = [DIM_SUPPLIER, DIM_STORE, *DIM_STORE.ancestors]
+        store_dimensions(raw, warehouse, sites, label, checks={DIM_STORE: break_off})
     normalize_snowflake(spark, tables, warehouse)
 
     totals = sales_totals(warehouse.read(SALES_FACT), "supplier_id")
@@ -59,9 +78,16 @@ def resume_stopped_normalize(
 
 
 def store_dimensions(
-    raw: DataFrame, warehouse: Folder, tables: Collection[Table], label: str
+    raw: DataFrame,
+    warehouse: Folder,
+    tables: Collection[Table],
+    label: str,
+    checks: Mapping[Table, Check] | None = None,
 ) -> None:
     """Write those of the dimensions that were not last built under ``label``."""
+
+    def store(table: Table, rows: DataFrame) -> None:
+        warehouse.rebuild(table, rows, label, checks.get(table) if checks else None)
+
     pending = [table for table in tables if warehouse.build_label(table) != label]
-    store = partial(warehouse.rebuild, label=label)
     write_dimensions(warehouse, pending, partial(all_members, raw), store)

@@ -166,10 +166,11 @@ class Folder(WritableTables):
 
     def copy_missing(self, source: Tables, *tables: Table) -> None:
         """Start each table that this folder lacks as a copy of the source's."""
-        missing = [table for table in tables if not self.exists(table)]
-        run_together(
-            self.spark, lambda table: self.replace(table, source.read(table), "copy"), missing
-        )
+
+        def copy(table: Table) -> None:
+            self.replace(table, source.read_verified(table), "copy")
+
+        run_together(self.spark, copy, [table for table in tables if not self.exists(table)])
 
     def _write(
         self, table: Table, rows: DataFrame, mode: Mode, label: str, check: Check | None

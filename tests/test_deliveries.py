@@ -84,6 +84,13 @@ def test_sale_ids_keep_rising_also_after_an_empty_delivery(spark, source_of, tar
     assert sales == [(50, None), (51, 1), (52, 1), (53, 2)]
 
 
+def test_names_tell_equal_deliveries_apart_and_clash_with_no_other_label(spark, source_of, target):
+    source = source_of(raw_sales=[{"sale_quantity": 1}])
+    for name in ("all", "july", "all"):
+        mart = refresh_monthly_mart(spark, source, target, delivery=name)
+    assert rows_of(mart, "orders_cnt") == [(2,)]
+
+
 def test_sellers_and_customers_that_are_delivered_again_change_nothing(spark, awkward, target):
     def deliver() -> tuple:
         new_sellers = append_new_rows_only(spark, awkward, target).where("is_new").count()

@@ -98,6 +98,12 @@ def test_a_run_that_dies_three_times_ends_like_an_unbroken_one(spark, awkward, t
     assert [len(target.loads(table)) for table in WAREHOUSE] == [1] * 10
 
 
+def test_the_recovery_drill_leaves_one_half_written_load_behind(spark, source_of, tmp_path):
+    resume_stopped_normalize(spark, source_of(raw_sales=SALES), tmp_path)
+    unfinished = [load for load in tmp_path.glob("*/load=*") if not (load / "_COMMITTED").exists()]
+    assert [load.parent.name for load in unfinished] == ["dim_store"]
+
+
 def test_tasks_that_are_lost_halfway_leave_no_trace(spark, awkward, cluster_like):
     @F.udf("bigint", useArrow=False)
     def fails_at_first(value):
