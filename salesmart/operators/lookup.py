@@ -44,13 +44,16 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(known, F.struct(*key) == F.col("known_key"), "left_anti")
 
 
-def spread_lookup(rows: DataFrame, *links: Link) -> DataFrame:
+def spread_lookup(rows: DataFrame, *links: Link, deal_by: str | None = None) -> DataFrame:
     """``lookup`` in several tables, for rows of which one key, or null, may hold a large part.
 
     Spark broadcasts each table that is within the session's size limit. For the other links, one
     pass over ``rows`` finds the hot keys; their rows are dealt over the partitions, and only
     their matches are repeated. ``rows`` should therefore be cheap to read twice. The links are
     joined in the cheapest order, so none may depend on another.
+
+    Name a column that tells the rows apart in ``deal_by`` if there is one. Without it they are
+    dealt by their partition too, and Spark then pushes no later filter down to the scan.
     """
     small, large = [], []
     for table, on in links:
@@ -62,8 +65,10 @@ def spread_lookup(rows: DataFrame, *links: Link) -> DataFrame:
         if fits_broadcast(table, parts=shuffle_partitions(rows.sparkSession)):
             # Each task can hold its part of the table, which spares sorting the rows.
             table = table.hint("shuffle_hash")
-        pieces = hot_keys[on]
-        rows = _salted_lookup(rows, table, on, pieces) if pieces else lookup(rows, table, *on)
+        if hot_keys[on]:
+            rows = _salted_lookup(rows, table, on, hot_keys[on], deal_by)
+        else:
+            rows = lookup(rows, table, *on)
     for table, on in small:
         rows = lookup(rows, table, *on)
     return rows
@@ -101,7 +106,11 @@ def _hot_keys(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[
 
 
 def _salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], pieces: Mapping[int, int]
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    pieces: Mapping[int, int],
+    deal_by: str | None,
 ) -> DataFrame:
     # Equal keys hash alike only in equal types.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
@@ -110,8 +119,9 @@ def _salted_lookup(
     # The partition number parts exact copies. Unlike a random number or a row's position, it is
     # the same when a lost task runs again.
     short_columns = [name for name, kind in rows.dtypes if kind != "string"]
+    dealt = F.hash(deal_by) if deal_by else F.hash(F.spark_partition_id(), *short_columns)
     return lookup(
-        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *short_columns), salts)),
+        rows.withColumn("_salt", F.pmod(dealt, salts)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         *on,
         "_salt",

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from salesmart.expected_sql import expected_sql
 from salesmart.schema.raw import CSV_RECORDS, RAW_SALES
@@ -64,6 +65,13 @@ class StoppingFolder(Folder):
         super()._commit(path)
 
 
+def frame(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of literal rows, which unlike a list needs no Python workers to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns), schema)
+
+
 def files_under(root: Path) -> dict[Path, int]:
     """Every file with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
