@@ -8,7 +8,6 @@ for large language model memorization evaluation", 2023).
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -17,23 +16,31 @@ import numpy as np
 def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each window's centre, and the first and last start of its passages of ``width`` tokens.
 
-    ``hashes`` may hold several texts, with a 0 before and after each. Of equal hashes, the leftmost
-    is the minimum.
+    ``hashes`` may hold several texts, with a 0 before and after each. A passage that has its
+    minimum more than once has no one centre, and lies in no window.
     """
-    left = _subtree_borders(hashes, -1, np.greater, width)
-    right = _subtree_borders(hashes, 1, np.greater_equal, width)
+    left, right = (_subtree_borders(hashes, step, width) for step in (-1, 1))
     centres = np.flatnonzero((right - left > width) & (hashes > 0))
     first = np.maximum(left[centres], centres - width) + 1
     return centres, first, np.minimum(centres, right[centres] - width)
 
 
-def agreeing_runs(
-    windows: Iterable[tuple[int, int, int]], votes: int
-) -> dict[int, list[list[int]]]:
+def tied_runs(
+    first: np.ndarray, last: np.ndarray, zeros: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last start of each run of passages that the windows leave out."""
+    begins, ends = np.sort(np.r_[first, zeros - width + 1]), np.sort(np.r_[last, zeros])
+    gaps = np.flatnonzero(ends[:-1] + 1 < begins[1:])
+    return ends[gaps] + 1, begins[gaps + 1] - 1
+
+
+def agreeing_runs(windows: list[tuple[int, int, int]], votes: int) -> dict[int, list[list[int]]]:
     """The interval join: runs of starts that lie in ``votes`` or more (first, last, label) windows.
 
     Each run, as its start and exclusive end, is listed under the labels of the windows it lies in.
     """
+    if len(windows) < votes:
+        return {}
     events = []
     for first, last, label in windows:
         events += (first, 1, label), (last + 1, -1, label)
@@ -51,7 +58,7 @@ def agreeing_runs(
     return runs
 
 
-def _subtree_borders(hashes: np.ndarray, step: int, is_below: np.ufunc, reach: int) -> np.ndarray:
+def _subtree_borders(hashes: np.ndarray, step: int, reach: int) -> np.ndarray:
     """The first position outside each token's subtree on one side, if that is within ``reach``.
 
     All tokens walk outward together, and skip the subtree of each token they pass.
@@ -60,8 +67,7 @@ def _subtree_borders(hashes: np.ndarray, step: int, is_below: np.ufunc, reach: i
     walking = np.flatnonzero(hashes)
     while len(walking):
         met = borders[walking]
-        onward = is_below(hashes[met], hashes[walking]) & (np.abs(met - walking) < reach)
-        onward = np.flatnonzero(onward)
+        onward = np.flatnonzero((hashes[met] > hashes[walking]) & (np.abs(met - walking) < reach))
         walking = walking[onward]
         borders[walking] = borders[met[onward]]
     return borders

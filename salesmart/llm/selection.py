@@ -66,5 +66,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def _filter_by(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = unused_name(documents, "listed")
-    ids = ids.select(F.col("doc_id").alias(listed))
+    # The ids grow with the corpus, so they are hashed by partition and never broadcast.
+    ids = ids.select(F.col("doc_id").alias(listed)).hint("shuffle_hash")
     return documents.join(ids, F.col("doc_id") == F.col(listed), how)

@@ -5,14 +5,16 @@ passages are grouped into compact windows, and each window is matched with the f
 that has its min-hash. An interval join finds the passages on which enough hash functions name the
 same source, and those are verified against it. Matching with first occurrences keeps the work
 linear even if a third of the corpus shares a passage. It could miss two copies whose first
-occurrences lead to a third, less similar text, so what verification leaves open is finally
-compared by fingerprint.
+occurrences lead to a third, less similar text, or that are too repetitive to be aligned, so what
+verification leaves open is finally compared by fingerprint.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.compact_windows import agreeing_runs, compact_windows
+from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
 from salesmart.llm.selection import one_row_per_id, sift, unused_name, with_ids
 from salesmart.llm.tasks import map_rows, per_row, slices
 from salesmart.llm.words import WORD, rehash, run_hashes, split_words, text_bytes, word_hashes
@@ -30,7 +32,12 @@ from salesmart.scratch import materialize
 # A passage's first and last token may lie this far outside the source's passage.
 _MARGIN = 5
 _STARTS_AT_ONCE = 4096
-_TOKEN_BYTES = 8
+
+# Stands for the min-hash of passages that have it more than once.
+_TIED = 0
+
+# Between two given passages, the upper half of a token's hash is enough to tell it from others.
+_TOKEN_BYTES = 4
 _PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long>>"
 
 
@@ -80,7 +87,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     runs = F.sort_array(F.collect_list(F.array("start", "end", "source_id")))
     repeats = materialize(repeats.groupBy("doc_id").agg(F.flatten(runs).alias(found)))
     possible, others = sift(documents, repeats)
-    joined = possible.join(repeats.toDF(owner, found), F.col("doc_id") == F.col(owner), "left")
+    repeats = repeats.toDF(owner, found).hint("shuffle_hash")
+    joined = possible.join(repeats, F.col("doc_id") == F.col(owner), "left")
     returns = f"struct<text: string, passages: {_PASSAGES}>"
     cut = per_row(lambda *row: _cut(*row, rule), returns, F.make_valid_utf8("text"), found)
     edited = joined.withColumns({"text": cut["text"], "passages": cut["passages"]})
@@ -92,18 +100,21 @@ def _tokens(text: bytes, rule: PassageRule) -> np.ndarray:
 
 
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``min_hash``, ``doc_id`` and ``place`` of the windows whose min-hash is not theirs alone."""
+    """``min_hash``, ``doc_id`` and ``place`` of the windows whose min-hash is not theirs alone.
+
+    Two windows prove that a min-hash is shared, so a task sends its further ones elsewhere.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            min_hash, doc_id, place = np.hstack([_windows(part, rule) for part in slices(batch)])
-            # Two windows prove that a min-hash is shared, so the batch's others need not join them.
-            order = np.argsort(min_hash, kind="stable")
-            surplus = order[2:][min_hash[order[2:]] == min_hash[order[:-2]]]
-            salt = np.zeros(len(order), np.int64)
-            salt[surplus] = doc_id[surplus] | 1
-            columns = {"min_hash": min_hash, "doc_id": doc_id, "place": place, "salt": salt}
-            yield pa.record_batch(columns)
+        parts = (_windows(part, rule) for batch in batches for part in slices(batch))
+        proven = [_TIED]
+        while chunk := list(islice(parts, 8)):
+            min_hash, doc_id, place = np.hstack(chunk)
+            surplus, order = np.isin(min_hash, proven), np.argsort(min_hash, kind="stable")
+            surplus[order[2:][min_hash[order[2:]] == min_hash[order[:-2]]]] = True
+            proven = np.append(min_hash[surplus], _TIED)
+            columns = [min_hash, doc_id, place, np.where(surplus, doc_id | 1, 0)]
+            yield pa.record_batch(columns, names=["min_hash", "doc_id", "place", "salt"])
 
     listed = texts.mapInArrow(windows, "min_hash long, doc_id long, place long, salt long")
     counted = listed.withColumn("alike", F.count("*").over(Window.partitionBy("min_hash", "salt")))
@@ -111,7 +122,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _windows(texts: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    """Min-hashes, ids and places. A place packs the centre and its distance from either start."""
+    """Min-hashes, ids and places. A place packs the first start and the way to centre and last."""
     border = np.zeros(1, np.uint64)
     tokens = [_tokens(text, rule) for text in texts["text"].to_pylist()]
     borders = np.cumsum([0, *(len(own) + 1 for own in tokens)])
@@ -122,10 +133,18 @@ def _windows(texts: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
         hashes = rehash(tokens, seed)
         hashes[borders] = 0
         centre, first, last = compact_windows(hashes, rule.tokens)
-        row = np.searchsorted(borders, centre) - 1
-        place = (centre - borders[row] - 1) << 16 | (centre - first) << 8 | (centre - last)
-        found.append([hashes[centre].view(np.int64), texts["doc_id"].to_numpy()[row], place])
-    return np.hstack(found)
+        tied = [
+            (_TIED, start, start, min(start + 255, end))
+            for begin, end in zip(*tied_runs(first, last, borders, rule.tokens), strict=True)
+            for start in range(begin, end + 1, 256)
+        ]
+        found.append([hashes[centre].view(np.int64), centre, first, last])
+        found.append(np.array(tied, np.int64).reshape(-1, 4).T)
+
+    min_hash, centre, first, last = np.hstack(found)
+    row = np.searchsorted(borders, first) - 1
+    place = (first - borders[row] - 1) << 16 | (centre - first) << 8 | (last - first)
+    return np.stack([min_hash, texts["doc_id"].to_numpy()[row], place])
 
 
 def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
@@ -138,7 +157,7 @@ def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
         for doc_id, matches in documents:
             by_source = defaultdict(list)
             for place, source_id, shift in matches.reshape(-1, 3).tolist():
-                first, last = (place >> 16) - (place >> 8 & 255), (place >> 16) - (place & 255)
+                first, last = place >> 16, (place >> 16) + (place & 255)
                 by_source[None].append((first, last, 0))
                 if source_id != doc_id:
                     by_source[source_id].append((first, last, shift))
@@ -149,63 +168,74 @@ def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
                         for start in range(first, end, _STARTS_AT_ONCE):
                             yield doc_id, source_id, shift, start, min(start + _STARTS_AT_ONCE, end)
 
-    own = F.struct("doc_id", "place")
-    firsts = materialize(windows.groupBy("min_hash").agg(F.min(own).alias("first")))
-    matched = spread_lookup(windows, (firsts, ["min_hash"]), deal_by="doc_id")
-    shift = F.shiftright("first.place", 16) - F.shiftright("place", 16)
-    matches = F.flatten(F.collect_list(F.array("place", "first.doc_id", shift))).alias("matches")
-    per_document = matched.where(own != F.col("first")).groupBy("doc_id").agg(matches)
+    def centre(place: str) -> Column:
+        return F.shiftright(place, 16) + F.shiftright(place, 8).bitwiseAND(255)
+
+    own, is_tied = F.struct("doc_id", "place"), F.col("min_hash") == _TIED
+    centred = windows.where(~is_tied)
+    firsts = materialize(centred.groupBy("min_hash").agg(F.min(own).alias("first")))
+    matched = spread_lookup(centred, (firsts, ["min_hash"]), deal_by="doc_id")
+    match = F.array("place", "first.doc_id", centre("first.place") - centre("place")).alias("match")
+    matches = matched.where(own != F.col("first")).select("doc_id", match)
+    tied = windows.where(is_tied).select("doc_id", F.array("place", "doc_id", F.lit(0)))
+    per_document = matches.union(tied).groupBy("doc_id").agg(F.flatten(F.collect_list("match")))
     returns = "doc_id long, source_id long, shift long, start long, end long"
     return map_rows(per_document, join_intervals, returns)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of starts that do repeat ``source_id``, and a ``fingerprint`` for each one left open."""
+    """Runs of starts that repeat ``source_id``, or are left open and have one ``fingerprint``."""
 
     def padded(text: bytes) -> bytes:
         padding = bytes(rule.padding * _TOKEN_BYTES)
-        return padding + _tokens(text, rule).tobytes() + padding
+        halves = np.maximum(_tokens(text, rule) >> np.uint64(32), 1).astype(np.uint32)
+        return padding + halves.tobytes() + padding
+
+    def tokens_of(role: str) -> DataFrame:
+        ids = materialize(candidates.select(F.col(role).alias("doc_id")).dropna().distinct())
+        tokens = per_row(padded, "binary", "text").alias("tokens")
+        return with_ids(texts, ids).select(F.col("doc_id").alias(role), tokens)
 
-    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    tokens = with_ids(texts, materialize(involved.dropna().distinct()))
-    tokens = materialize(tokens.select("doc_id", per_row(padded, "binary", "text").alias("tokens")))
+    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, own in groupby(rows, itemgetter(0)):
+            tokens = np.frombuffer(next(own)[-1], np.uint32)[rule.padding : -rule.padding]
+            yield from ((doc_id, *run) for run in _verify(tokens, (r[1:] for r in own), rule))
 
-    sources = tokens.toDF("source_id", "source_tokens")
+    sources = materialize(tokens_of("source_id"))
     supplied = spread_lookup(candidates, (sources, ["source_id"]), deal_by="doc_id")
-    run = F.struct("source_id", "start", "end", _source_excerpt(rule).alias("excerpt"))
-    per_document = supplied.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
-    return map_rows(
-        per_document.join(tokens, "doc_id"),
-        lambda documents: (row for document in documents for row in _verify(*document, rule)),
-        "doc_id long, start long, end long, source_id long, fingerprint long",
-    )
+    runs = supplied.select("doc_id", "source_id", "start", "end", _excerpt(rule).alias("tokens"))
+    # A document's own tokens have no start, and so come before its runs.
+    both = runs.unionByName(tokens_of("doc_id"), allowMissingColumns=True).repartition("doc_id")
+    returns = "doc_id long, start long, end long, source_id long, fingerprint long"
+    return map_rows(both.sortWithinPartitions("doc_id", "start"), verify, returns)
 
 
-def _source_excerpt(rule: PassageRule) -> Column:
+def _excerpt(rule: PassageRule) -> Column:
     first = F.col("start") + F.col("shift") + rule.padding - _MARGIN
     count = F.col("end") - F.col("start") - 1 + rule.tokens + 2 * _MARGIN
-    return F.substring("source_tokens", first * _TOKEN_BYTES + 1, count * _TOKEN_BYTES)
+    return F.substring("tokens", first * _TOKEN_BYTES + 1, count * _TOKEN_BYTES)
 
 
-def _verify(doc_id: int, runs: list[dict], padded: bytes, rule: PassageRule) -> Iterator[tuple]:
-    tokens = np.frombuffer(padded, np.uint64)[rule.padding : -rule.padding]
+def _verify(tokens: np.ndarray, runs: Iterator[tuple], rule: PassageRule) -> Iterator[tuple]:
     suspected, confirmed = np.zeros((2, len(tokens)), bool)
-    for run in runs:
-        source_id, start, end, excerpt = run.values()
+    for source_id, start, end, excerpt in runs:
         if source_id is None:
             suspected[start:end] = True
             continue
         own = tokens[start : end - 1 + rule.tokens]
-        similar = _similar_passages(own, np.frombuffer(excerpt, np.uint64), rule)
+        similar = _similar_passages(own, np.frombuffer(excerpt, np.uint32), rule)
         confirmed[start:end] |= similar
         edges = start + np.flatnonzero(np.diff(similar, prepend=False, append=False))
         for first, stop in edges.reshape(-1, 2).tolist():
-            yield doc_id, first, stop, source_id, None
+            yield first, stop, source_id, None
 
     if len(starts := np.flatnonzero(suspected & ~confirmed)):
-        fingerprints = run_hashes(rehash(tokens, 0), rule.tokens)[starts].view(np.int64)
-        for start, fingerprint in zip(starts.tolist(), fingerprints.tolist(), strict=True):
-            yield doc_id, start, start + 1, None, fingerprint
+        prints = run_hashes(rehash(tokens.astype(np.uint64), 0), rule.tokens)[starts]
+        changes = (np.diff(starts) > 1) | (np.diff(prints) != 0)
+        opens, closes = np.r_[True, changes], np.r_[changes, True]
+        left_open = np.stack([starts[opens], starts[closes] + 1, prints[opens].view(np.int64)])
+        for start, end, fingerprint in left_open.T.tolist():
+            yield start, end, None, fingerprint
 
 
 def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -> np.ndarray:

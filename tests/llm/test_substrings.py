@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from salesmart.llm.compact_windows import agreeing_runs, compact_windows
+from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
 from salesmart.llm.substrings import PassageRule, remove_repeated_passages
 from tests.llm.corpus import documents, edited, kept_clashing_columns, with_clashing_columns, words
 
@@ -33,15 +33,19 @@ def repeated_words(texts: dict, rule: PassageRule, alike) -> dict:
 
 
 @given(st.lists(st.integers(0, 9), max_size=60), st.integers(1, 8))
-def test_compact_windows_give_every_passage_its_leftmost_minimum(values, width):
+def test_every_passage_lies_in_the_window_of_its_minimum_or_else_in_a_tied_run(values, width):
     hashes = np.array([0, *values, 0], np.uint64)
-    found = [
-        (start, centre)
-        for centre, first, last in zip(*compact_windows(hashes, width))
-        for start in range(first, last + 1)
-    ]
+    centres, first, last = compact_windows(hashes, width)
+    tied = zip(*tied_runs(first, last, np.flatnonzero(hashes == 0), width))
+    runs = [*zip(centres, first, last), *((None, *run) for run in tied)]
+    found = [(start, centre) for centre, begin, end in runs for start in range(begin, end + 1)]
+
     passages = [(n, hashes[n : n + width]) for n in range(len(hashes) - width + 1)]
-    assert sorted(found) == [(n, n + passage.argmin()) for n, passage in passages if passage.all()]
+    assert sorted(found) == [
+        (n, n + passage.argmin() if sum(passage == passage.min()) == 1 else None)
+        for n, passage in passages
+        if passage.all()
+    ]
 
 
 def test_the_interval_join_needs_enough_votes():
