@@ -4,8 +4,8 @@ The join is a metric-space join, see ``regions``. Unrelated texts are all at dis
 pivot drawn at random, so such pivots cannot part a whole corpus: every window would hold all of it.
 The first pivots are therefore found through shingles, in three steps that lose no link:
 
-1. A document with too many shingles of its own is far from every other, and is set aside.
-2. Equal sets become one, however many copies there are.
+1. Equal sets become one, however many copies there are.
+2. A set with too many shingles of its own is far from every other, and is put aside.
 3. Two linked sets share one of the rarest shingles of each. The first holder of such a shingle is
    a pivot, and a set starts in the regions of the pivots that its rarest shingles lead to.
 """
@@ -73,26 +73,26 @@ def _groups(
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
 
     profiles = materialize(_profiles(texts, width, threshold))
-    sets = materialize(_sets(with_ids(texts, materialize(_possibly_linked(profiles))), width))
-    first, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    distinct = sets.groupBy("digest").agg(first, copies, F.first("shingles").alias("shingles"))
-    distinct = materialize(distinct)
-
-    members = _first_regions(distinct, threshold).join(distinct, "doc_id")
-    joined = materialize(join_regions(members, threshold, leaf_size, task_load))
-    outcomes = lookup(distinct.drop("shingles"), _components(joined), "doc_id").select(
-        "digest",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
-    linked = spread_lookup(
-        sets.drop("shingles"), (materialize(outcomes), ["digest"]), deal_by="doc_id"
-    )
-    return lookup(profiles, linked, "doc_id").select(
+    first, copies = F.min("doc_id").alias("first_copy"), F.count("*").alias("copies")
+    equal = profiles.where("n_shingles > 0").groupBy("digest").agg(first, copies)
+    equal = materialize(equal.where("copies > 1"))
+    classed = spread_lookup(profiles.drop("probes"), (equal, ["digest"]), deal_by="doc_id")
+    classed = classed.withColumn("first_copy", F.coalesce("first_copy", "doc_id")).drop("digest")
+    classed = materialize(classed.fillna(1, "copies"))
+
+    distinct = without_ids(profiles, classed.where("first_copy < doc_id"))
+    close = materialize(_possibly_linked(classed.where("first_copy = doc_id"), distinct))
+    shingles = per_row(lambda text: _shingle_set(text, width), "array<long>", "text")
+    sets = materialize(with_ids(texts, close).select("doc_id", shingles.alias("shingles")))
+
+    members = _first_regions(close, sets, threshold)
+    joined = materialize(join_regions(members, sets, threshold, leaf_size, task_load))
+    linked = materialize(_components(joined).withColumnRenamed("doc_id", "first_copy"))
+    return spread_lookup(classed, (linked, ["first_copy"]), deal_by="doc_id").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("component_id", "first_copy").alias("component_id"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
 
 
@@ -110,7 +110,7 @@ def _shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each set's size, its first shingles as ``probes``, and how many of those may be its own.
+    """Each set's size and digest, its first shingles as ``probes``, and how many may be its own.
 
     A linked set has at most ``spare`` shingles that its partner lacks. If both give that many
     probes and n more, the first n shingles that they have in common are among the probes of both.
@@ -128,46 +128,38 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         size = len(shingles)
         probes = shingles[: spare(size) + further(size)]
         least_overlap = size - spare(size)
-        return size, probes, len(probes) - min(least_overlap, further(least_overlap))
+        own_allowed = len(probes) - min(least_overlap, further(least_overlap))
+        return size, xxh3_128_digest(shingles.tobytes()), probes, own_allowed
 
-    returns = "struct<n_shingles: long, probes: array<long>, own_allowed: long>"
+    returns = "struct<n_shingles: long, digest: binary, probes: array<long>, own_allowed: long>"
     profiled = texts.select("doc_id", per_row(profile, returns, "text").alias("profile"))
     return profiled.select("doc_id", "profile.*")
 
 
-def _possibly_linked(profiles: DataFrame) -> DataFrame:
+def _possibly_linked(documents: DataFrame, profiles: DataFrame) -> DataFrame:
     probes = profiles.select("doc_id", F.explode("probes").alias("probe")).groupBy("probe")
     own = probes.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     own = own.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    counted = lookup(profiles.where("n_shingles > 0"), own, "doc_id")
-    return counted.where(F.zeroifnull("own") <= F.col("own_allowed")).select("doc_id")
-
-
-def _sets(texts: DataFrame, width: int) -> DataFrame:
-    def described(text: bytes) -> tuple:
-        shingles = _shingle_set(text, width)
-        return shingles, xxh3_128_digest(shingles.tobytes())
-
-    shingled = per_row(described, "struct<shingles: array<long>, digest: binary>", "text")
-    return texts.select("doc_id", shingled.alias("set")).select("doc_id", "set.*")
+    counted = lookup(documents.where("n_shingles > 0"), own, "doc_id")
+    close = counted.where(F.zeroifnull("own") <= F.col("own_allowed"))
+    return close.select("doc_id", "n_shingles", "copies")
 
 
-def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``doc_id``, ``region`` and ``earlier`` for the pivots of each set's rarest shingles."""
-    sized = sets.select("doc_id", "shingles", F.size("shingles").cast("long").alias("size"))
-    postings = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
+def _first_regions(documents: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each document as a member of the regions that its rarest shingles lead to."""
+    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     holders, pivot = F.count("*").alias("holders"), F.min("doc_id").alias("pivot")
     shared = materialize(postings.groupBy("shingle").agg(holders, pivot).where("holders > 1"))
     led = spread_lookup(postings, (shared, ["shingle"]), deal_by="doc_id").where("holders > 1")
 
     # The rarest shingle that two linked sets share is followed by all the rest of their overlap.
-    runs = led.groupBy("doc_id", "size", "holders", "pivot").count()
+    runs = led.groupBy("doc_id", "holders", "pivot").count().join(documents, "doc_id")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "pivot")
     runs = runs.withColumn("overlap", F.sum("count").over(commonest_first))
-    enough = F.col("overlap") * threshold.denominator >= F.col("size") * threshold.numerator
-    pivots = runs.where(enough).groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
-    placed = into_regions(pivots, F.sort_array("pivots"), F.array().cast("array<long>"))
-    return placed.drop("pivots")
+    enough = F.col("overlap") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    pivots = F.sort_array(F.collect_set("pivot")).alias("regions")
+    starting = runs.where(enough).groupBy(*documents.columns).agg(pivots)
+    return into_regions(starting.withColumn("earlier", F.array().cast("array<long>")))
 
 
 def _components(joined: DataFrame) -> DataFrame:

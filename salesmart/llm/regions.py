@@ -5,20 +5,21 @@ triangle inequality it can be within ``radius`` of a set in another region only
 pivot is at most ``2 * radius`` farther away. Sets in this window are copied across, so that every
 link lies inside some region (Jacox and Samet, "Metric space similarity joins", 2008).
 
-A *member* row holds a ``region``, a ``doc_id``, its ``shingles``, the ``copies`` that it stands for
+A *member* row holds a ``region``, a ``doc_id``, its ``n_shingles``, the ``copies`` it stands for
 and the ``earlier`` regions that it is in as well. A pair counts only in the first region it shares.
 """
 
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.selection import sift
 from salesmart.operators.lookup import spread_lookup
 from salesmart.operators.ordering import top_rows_per_group
+from salesmart.operators.rows import union_all
 from salesmart.scratch import materialize
 
 PIVOTS = 8
@@ -30,57 +31,63 @@ USEFUL_SPLIT = 0.9
 MEMBER_LOAD = 1024
 
 _MATRIX_COLUMNS = 2048
-_MEMBER = ("region", "earlier", "doc_id", "copies", "shingles", "load")
+_MEMBER = ("region", "earlier", "doc_id", "n_shingles", "copies")
 
 
 def join_regions(
-    members: DataFrame, threshold: Fraction, leaf_size: int, task_load: int
+    members: DataFrame, sets: DataFrame, threshold: Fraction, leaf_size: int, task_load: int
 ) -> DataFrame:
     """For each member and final region in which it has links: ``doc_id``, ``root`` and ``links``.
 
-    ``root`` is the least id that it reaches there, and ``links`` the number of documents it is
-    first linked with there. No pair leaves a task.
+    ``sets`` has the ``shingles`` of each ``doc_id``. ``root`` is the least id that a member reaches
+    there, and ``links`` the number of documents it first links with there. No pair leaves a task.
     """
-    members = members.withColumn("load", F.size("shingles") + MEMBER_LOAD)
-    tiles = _tiled(_split(members, float(1 - threshold), leaf_size), task_load)
-    return tiles.groupBy("region").applyInArrow(
+    tiles = _tiled(split_regions(members, sets, float(1 - threshold), leaf_size), task_load)
+    filled = _with_shingles(materialize(tiles), sets).groupBy("region")
+    return filled.applyInArrow(
         lambda region: _join_exactly(region, threshold), "doc_id long, root long, links long"
     )
 
 
-def into_regions(rows: DataFrame, regions: Column, earlier: Column) -> DataFrame:
-    """Each row once for each of its sorted ``regions``, with those before added to ``earlier``."""
-    rows = rows.withColumns({"regions": regions, "earlier": earlier}).drop("region")
-    placed = rows.select("*", F.posexplode("regions").alias("place", "region"))
+def into_regions(rows: DataFrame) -> DataFrame:
+    """Each row as a member of each of its sorted ``regions``, with those before as ``earlier``."""
+    placed = rows.drop("region").select("*", F.posexplode("regions").alias("place", "region"))
     before = F.concat("earlier", F.slice("regions", 1, F.col("place")))
-    return placed.withColumn("earlier", before).drop("regions", "place")
+    return placed.withColumn("earlier", before).select(*_MEMBER)
 
 
-def _split(members: DataFrame, radius: float, leaf_size: int) -> DataFrame:
+def split_regions(members: DataFrame, sets: DataFrame, radius: float, leaf_size: int) -> DataFrame:
     """Split until every region is small, or so dense that its windows hold nearly all of it."""
+    load = F.sum(F.col("n_shingles") + MEMBER_LOAD).alias("region_load")
     final = []
     while True:
-        members = materialize(members.select(*_MEMBER))
-        totals = F.count("*").alias("region_size"), F.sum("load").alias("region_load")
-        members = _attach(members, members.groupBy("region").agg(*totals))
-        final.append(members.where(F.col("region_size").between(2, leaf_size)))
-        crowded = materialize(members.where(F.col("region_size") > leaf_size))
+        members = materialize(members)
+        totals = members.groupBy("region").agg(F.count("*").alias("region_size"), load)
+        members = materialize(_attach(members, totals).where("region_size > 1"))
+        final.append(members.where(F.col("region_size") <= leaf_size))
+        crowded = members.where(F.col("region_size") > leaf_size)
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, final)
+            return union_all(final)
 
-        placed = materialize(_with_cells(crowded, radius))
-        cells = placed.select("region", F.explode("cells").alias("cell")).groupBy("region", "cell")
-        pairs = cells.count().groupBy("region").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+        crowded = materialize(_with_shingles(crowded, sets))
+        placed = materialize(_with_voronoi_regions(crowded, radius))
+        cells = placed.select("region", F.explode("regions")).groupBy("region", "col").count()
+        pairs = cells.groupBy("region").agg(F.sum(F.pow("count", 2)).alias("pairs"))
         placed = _attach(placed, pairs)
         useful = F.col("pairs") <= USEFUL_SPLIT * F.pow("region_size", 2)
-        final.append(placed.where(~useful).drop("cells", "pairs"))
-        members = into_regions(placed.where(useful), F.col("cells"), F.col("earlier"))
+        final.append(placed.where(~useful).drop("regions", "pairs"))
+        members = into_regions(placed.where(useful))
 
 
-def _with_cells(members: DataFrame, radius: float) -> DataFrame:
-    """Add ``cells``: the nearest pivot's, after those earlier ones whose window holds the member.
+def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    wanted, _ = sift(sets, members)
+    return wanted.join(members.hint("shuffle_hash"), "doc_id")
 
-    Of two linked members in different cells, it is enough that one visits the other.
+
+def _with_voronoi_regions(members: DataFrame, radius: float) -> DataFrame:
+    """Add ``regions``: the nearest pivot's, after those earlier ones whose window holds the member.
+
+    Of two linked members with different nearest pivots, it is enough that one visits the other.
     """
     drawn = members.select("region", "shingles", F.xxhash64("region", "doc_id").alias("draw"))
     chosen = top_rows_per_group(drawn, PIVOTS, ["region"], "draw").groupBy("region")
@@ -97,7 +104,7 @@ def _with_cells(members: DataFrame, radius: float) -> DataFrame:
     # Rounding must never narrow a window.
     reach = nearest + 2 * radius + 1e-9
     visited = F.filter("pivots", lambda _, n: (n < home) & (F.col("distances")[n] <= reach))
-    return measured.withColumn("cells", visited["draw"]).drop("pivots", "distances")
+    return measured.withColumn("regions", visited["draw"]).drop("pivots", "distances", "shingles")
 
 
 def _attach(members: DataFrame, per_region: DataFrame) -> DataFrame:

@@ -62,13 +62,14 @@ def test_deep_splits_and_small_tiles_count_each_link_once(spark, cluster_like):
 
 
 def test_pivots_split_a_wide_region_and_windows_keep_the_links_across_borders(spark):
-    rows = [(0, [], n, 1, list(range(n, n + 100)), 100) for n in range(120)]
-    schema = "region long, earlier array<long>, doc_id long, copies long, shingles array<long>"
-    members = frame(spark, rows, f"{schema}, load int")
-    sizes = regions._split(members, radius=0.04, leaf_size=30).groupBy("region").count().collect()
-    assert len(sizes) > regions.PIVOTS / 2 and max(row["count"] for row in sizes) <= 30
-
-    joined = regions.join_regions(members, Fraction(96, 100), leaf_size=30, task_load=10**6)
+    sets = spark.range(120).selectExpr("id AS doc_id", "sequence(id, id + 99) AS shingles")
+    schema = "region long, earlier array<long>, doc_id long, n_shingles long, copies long"
+    members = frame(spark, [(0, [], n, 100, 1) for n in range(120)], schema)
+    split = regions.split_regions(members, sets, radius=0.04, leaf_size=30)
+    sizes = dict(split.groupBy("region").count().collect())
+    assert len(sizes) > regions.PIVOTS / 2 and max(sizes.values()) <= 30
+
+    joined = regions.join_regions(members, sets, Fraction(96, 100), leaf_size=30, task_load=10**6)
     links = dict(joined.groupBy("doc_id").sum("links").collect())
     assert links == {n: min(n, 2) + min(119 - n, 2) for n in range(120)}
 
