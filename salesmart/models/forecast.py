@@ -2,7 +2,8 @@
 
 Revenue is modelled as a straight line per category times a seasonal index that all categories
 share, since few categories have enough sales for an index of their own. Index, slope and level
-are all medians, so a mistyped amount or one freak month does not bend them.
+are all medians over the whole history, so a mistyped amount or a stray date does not bend them. A
+month in which nothing at all was sold is a gap in the records, not a month of no revenue.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,9 +16,6 @@ from salesmart.operators.lookup import lookup
 from salesmart.scratch import materialize
 from salesmart.sources import Source, open_source
 
-# Older months say little about the present trend, and stray dates lie further back than this.
-TREND_MONTHS = 60
-
 
 def forecast_category_revenue(
     spark: SparkSession, source: Source, test_months: int = 6
@@ -25,13 +23,14 @@ def forecast_category_revenue(
     """Actual and forecast revenue of the last ``test_months``, learned only from earlier sales."""
     months = materialize(category_months(open_source(spark, source)))
     (last,) = months.agg(F.max("month_number")).first()
-    series = _unbroken_series(months, (last or 0) - test_months + 1, test_months)
+    series = _monthly_series(months, (last or 0) - test_months + 1, test_months)
 
     seasons = _seasonal_index(series.where("step < 0"))
     series = lookup(series, F.broadcast(seasons), "month").fillna(1.0, "season")
     category = Window.partitionBy("product_category")
     adjusted = F.when(F.col("step") < 0, F.col("revenue") / F.col("season"))
-    yearly_change = F.col("adjusted") - F.lag("adjusted", 12).over(category.orderBy("step"))
+    year_before = category.orderBy("step").rangeBetween(-12, -12)
+    yearly_change = F.col("adjusted") - F.max("adjusted").over(year_before)
     fitted = (
         series.withColumn("adjusted", adjusted)
         .withColumn("monthly_change", yearly_change / 12)
@@ -47,32 +46,31 @@ def forecast_category_revenue(
     )
 
 
-def _unbroken_series(months: DataFrame, test_start: int, test_months: int) -> DataFrame:
-    """Every month of each category with earlier sales. ``step`` is 0 in the first test month."""
-    first_months = months.groupBy("product_category").agg(F.min("month_number").alias("first"))
-    span = F.sequence(
-        F.greatest("first", F.lit(test_start - TREND_MONTHS)), F.lit(test_start + test_months - 1)
-    )
-    calendar = first_months.where(F.col("first") < test_start).select(
-        "product_category", F.explode(span).alias("month_number"), F.lit(True).alias("wanted")
-    )
+def _monthly_series(months: DataFrame, test_start: int, test_months: int) -> DataFrame:
+    """Each category with earlier sales in the test months and in all recorded ones since its first.
+
+    ``step`` is 0 in the first test month and -1 in the last recorded month before it.
+    """
+    number = F.col("month_number")
+    earlier = months.where(number < test_start)
+    recorded = earlier.agg(F.collect_set(number)).first()[0]
+    wanted = F.explode(F.lit([*recorded, *range(test_start, test_start + test_months)]))
+    firsts = earlier.groupBy("product_category").agg(F.min(number).alias("first"))
+    calendar = firsts.withColumn("month_number", wanted).where("month_number >= first")
+    origin = F.when(number < test_start, max(recorded, default=0) + 1).otherwise(test_start)
     return (
         calendar.unionByName(months, allowMissingColumns=True)
         .groupBy("product_category", "month_number")
-        .agg(money_sum_or_zero("total_revenue").alias("revenue"), F.max("wanted").alias("wanted"))
-        .where("wanted")
-        .select(
-            "product_category",
-            *split_month_number(F.col("month_number")),
-            (F.col("month_number") - test_start).alias("step"),
-            "revenue",
-        )
+        .agg(money_sum_or_zero("total_revenue").alias("revenue"), F.max("first").alias("first"))
+        .where("first IS NOT NULL")
+        .select("product_category", *split_month_number(number), (number - origin), "revenue")
+        .toDF("product_category", "year", "month", "step", "revenue")
     )
 
 
 def _seasonal_index(history: DataFrame) -> DataFrame:
     """At most twelve rows: how each calendar month compares with the year around it."""
-    year_around = Window.partitionBy("product_category").orderBy("step").rowsBetween(-6, 5)
+    year_around = Window.partitionBy("product_category").orderBy("step").rangeBetween(-6, 5)
     smoothed = history.select(
         "*",
         F.avg("revenue").over(year_around).alias("usual"),

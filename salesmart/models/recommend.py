@@ -2,7 +2,8 @@
 
 Pet supplies run out, so the best guide is what a customer bought before. A customer's next
 purchase is modelled as a draw from their own purchases, recent ones counting more, blended with
-those of all customers. Somebody with a short history thus gets mostly best-sellers.
+those of all customers. Somebody with a short history thus gets mostly best-sellers. Age is counted
+from a customer's own last purchase, so that nobody else's stray date can fade it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,11 @@ def recommend_products(
     fact = open_source(spark, source).read(SALES_FACT)
     sales = fact.select("customer_id", "product_id", F.unix_date("sale_date").alias("day")).dropna()
     (last_day,) = sales.agg(F.max("day")).first()
-    age = F.lit((last_day or 0) - test_days) - F.col("day")
-    weight = F.sum(F.pow(F.lit(0.5), age / HALF_LIFE_DAYS)).alias("weight")
-    bought = materialize(sales.where(age >= 0).groupBy("customer_id", "product_id").agg(weight))
+    earlier = sales.where(F.col("day") <= (last_day or 0) - test_days)
+    last_visits = materialize(earlier.groupBy("customer_id").agg(F.max("day").alias("last_visit")))
+    weight = F.sum(F.pow(F.lit(0.5), (F.col("last_visit") - F.col("day")) / HALF_LIFE_DAYS))
+    aged = spread_lookup(earlier, (last_visits, ["customer_id"]))
+    bought = materialize(aged.groupBy("customer_id", "product_id").agg(weight.alias("weight")))
 
     overall = bought.agg(F.sum("weight")).scalar()
     prior = F.coalesce(PRIOR_PURCHASES * F.try_divide(F.col("weight"), overall), F.lit(0.0))

@@ -16,9 +16,6 @@ MEASURES = ("recency_days", "orders_cnt", "total_spent")
 # k-means can settle in a poor optimum, so the best of several starts is taken.
 STARTS = 4
 
-# Customers are pooled in grid cells of this width, in standard deviations, before clustering.
-CELL_WIDTH = 0.05
-
 
 def segment_customers(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Each buying customer's recency, frequency, spending and k-means ``segment``.
@@ -40,8 +37,7 @@ def segment_customers(spark: SparkSession, source: Source, segments: int = 5) ->
         return customers.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
 
     located = customers.withColumn("features", array_to_vector(F.array(*axes)))
-    model = _fit(customers, axes, segments)
-    return model.transform(located).select("customer_id", *MEASURES, "segment")
+    return _fit(located, segments).transform(located).select("customer_id", *MEASURES, "segment")
 
 
 def _standardised_axes(customers: DataFrame) -> list[Column]:
@@ -57,19 +53,14 @@ def _standardised_axes(customers: DataFrame) -> list[Column]:
     ]
 
 
-def _fit(customers: DataFrame, axes: list[Column], segments: int) -> KMeansModel:
-    """Cluster the weighted centres of the occupied cells, which hardly grow with the customers."""
-    cell = F.array(*(F.floor(axis / CELL_WIDTH) for axis in axes)).alias("cell")
-    centre = F.array(*map(F.avg, axes)).alias("centre")
-    cells = customers.groupBy(cell).agg(centre, F.count("*").alias("customers"))
-    # In a fixed order, the seeded starts pick the same cells in every run.
-    weighted = materialize(cells.orderBy("cell")).select(
-        array_to_vector(F.col("centre")).alias("features"), "customers"
-    )
+def _fit(located: DataFrame, segments: int) -> KMeansModel:
+    # In a fixed order, the seeded starts pick the same customers in every run.
+    points = materialize(located.orderBy("customer_id").select("features"))
 
     def start(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, weightCol="customers", predictionCol="segment", seed=seed)
-        return means.setTol(CELL_WIDTH / 5).fit(weighted)
+        # Every step of the seeding finds a further centre, however close it is to another.
+        means = KMeans(k=segments, initSteps=segments, predictionCol="segment", seed=seed)
+        return means.fit(points)
 
-    models = run_together(customers.sparkSession, start, range(STARTS))
+    models = run_together(located.sparkSession, start, range(STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -76,6 +76,39 @@ def test_the_forecast_is_finite_and_blind_to_the_test_months(spark, awkward):
     assert_same_rows(forecasts(changed), original)
 
 
+def test_every_month_of_ten_years_reaches_the_forecast(spark, source_of):
+    # The first 61 of the 120 earlier months decide the median, if none of them is dropped.
+    days = [f"{2010 + n // 12}-{n % 12 + 1:02d}-01" for n in range(126)]
+    sales = [
+        {"sale_id": n, "sale_date": day, "total_price": "100" if n < 61 else "10"}
+        for n, day in enumerate(days)
+    ]
+    forecasts = forecast_category_revenue(spark, source_of(sales_fact=sales)).collect()
+    assert [row.forecast_revenue for row in forecasts] == pytest.approx([100] * 6)
+
+
+def with_a_stray_date(spark, root) -> dict:
+    first = "(sale_id = min(if(customer_id + product_id > 0, sale_id, NULL)) OVER ())"
+    stray = f"if({first}, DATE '2099-12-31', sale_date)"
+    return altered(spark, root, "sales_fact", "sale_date", stray)
+
+
+def test_a_stray_date_does_not_wipe_out_the_forecasts(spark, sample):
+    rows = forecast_category_revenue(spark, with_a_stray_date(spark, sample)).collect()
+    assert {row.year for row in rows} == {2099}
+    assert sum(row.forecast_revenue > 0 for row in rows) > len(rows) / 2
+
+
+def test_five_distinct_points_make_five_segments(spark, source_of):
+    amounts = ["100", "101", "1000", "10000", "100000"]
+    sales = [
+        {"sale_id": n, "customer_id": n, "sale_date": "2024-01-01", "total_price": amounts[n % 5]}
+        for n in range(600)
+    ]
+    found = segment_customers(spark, source_of(sales_fact=sales)).select("total_spent", "segment")
+    assert rows_of(found.distinct(), "segment") == [(segment,) for segment in range(5)]
+
+
 def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, sample):
     rows = np.array(segment_customers(spark, sample).collect(), dtype=float)
     logs = np.log1p(rows[:, 1:4].clip(min=0))
@@ -124,6 +157,12 @@ def test_recommendations_beat_the_best_sellers_on_held_out_sales(spark, large_sa
     assert len(hits) > len(baseline)
 
 
+def test_recommendations_stay_personal_beside_a_stray_date(spark, sample):
+    listed = recommend_products(spark, with_a_stray_date(spark, sample)).groupBy("customer_id")
+    lists = [frozenset(row[1]) for row in listed.agg(F.collect_set("product_id")).collect()]
+    assert len(set(lists)) > len(lists) / 2
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_every_earlier_customer_gets_ten_known_products_in_order(spark, request, tables):
     root = request.getfixturevalue(tables)
