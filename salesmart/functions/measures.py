@@ -1,7 +1,5 @@
 """Money and ratio arithmetic, exact until the final rounding."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,13 +7,9 @@ from salesmart.schema.table import MONEY
 
 
 def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """The sum of the non-null amounts of a group or window; null if there is none.
-
-    Whole cents add up about twice as fast as wide decimals, and reach 9 * 10^16.
-    """
-    column = F.col(amount) if isinstance(amount, str) else amount
-    cents = F.sum((column * 100).cast("bigint"))
-    return ((cents.over(over) if over else cents) * F.lit(Decimal("0.01"))).cast(MONEY)
+    """The sum of the non-null amounts of a group or window; null if there is none."""
+    total = F.sum(amount)
+    return (total.over(over) if over else total).cast(MONEY)
 
 
 def money_sum_or_zero(amount: Column | str) -> Column:
