@@ -8,7 +8,7 @@ others, and only the partners that it meets elsewhere are then looked up in it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import lookup, spread_lookup
@@ -26,17 +26,19 @@ def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str) -> Data
     with each and in all. An item counts once per basket; entries with a null are ignored.
     """
     contents = materialize(entries.select(*basket, F.col(item).alias("item")).dropna().distinct())
-    sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
+    support = materialize(contents.groupBy("item").count())
+    all_baskets = contents.select(*basket).distinct().count()
+
+    # An item that is in a single basket is in no repeated pair.
+    recurring = materialize(spread_lookup(contents, (support, ["item"])).where("count > 1"))
+    sizes = recurring.groupBy(*basket).agg(F.count("*").alias("size"))
     baskets = materialize(sizes.where("size > 1").withColumn("id", F.monotonically_increasing_id()))
-    numbered = spread_lookup(contents, (baskets, basket)).selectExpr("id AS basket", "size", "item")
-    shared = materialize(numbered.dropna())
+    numbered = spread_lookup(recurring, (baskets, basket))
+    shared = materialize(numbered.selectExpr("id AS basket", "size", "item").dropna())
 
-    support = materialize(contents.groupBy("item").count())
     sides = [(support.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"]) for side in "ab"]
-    # Every entry opens a basket, but for the further items of the shared ones.
-    further_items = baskets.agg(F.sum(F.col("size") - 1)).scalar()
-    all_baskets = support.agg(F.sum("count")).scalar() - further_items
-    return spread_lookup(materialize(_pairs(shared)), *sides).withColumn("baskets_all", all_baskets)
+    pairs = spread_lookup(materialize(_pairs(shared)), *sides)
+    return pairs.withColumn("baskets_all", F.lit(all_baskets).cast("long"))
 
 
 def _pairs(shared: DataFrame) -> DataFrame:
@@ -47,7 +49,11 @@ def _pairs(shared: DataFrame) -> DataFrame:
     missed = large.selectExpr("basket AS skipped", "item AS item_b", "1 AS missed")
     return (
         lookup(candidates, missed, "skipped", "item_b")
-        .selectExpr("item_a", "item_b", "count + coalesce(missed, 0) AS baskets_both")
+        .selectExpr(
+            "least(item_a, item_b) AS item_a",
+            "greatest(item_a, item_b) AS item_b",
+            "count + coalesce(missed, 0) AS baskets_both",
+        )
         .where("baskets_both > 1")
     )
 
@@ -59,23 +65,30 @@ def _skipped_baskets(shared: DataFrame) -> DataFrame:
 
 
 def _meetings(seekers: DataFrame, shared: DataFrame) -> DataFrame:
-    """How often each seeking ``item_a`` finds a greater ``item_b`` in the baskets it visits."""
+    """How often each seeking ``item_a`` finds a later ``item_b`` in the baskets it visits.
+
+    Items are ordered by a hash, and a tile is a range of it, so a tile meets only those after it.
+    """
+
+    def rank(item: str) -> Column:
+        return F.struct(F.shiftrightunsigned(F.xxhash64(item), 33).alias("hash"), F.col(item))
+
     tiles = F.ceil(F.col("size") / ITEMS_PER_TILE)
-    own_tile = F.pmod(F.xxhash64("item"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    own_tile = F.shiftright(rank("item")["hash"] * tiles, 31)
     task = ["basket", "tile_a", "tile_b"]
 
-    first = seekers.select("basket", own_tile, every_tile, "item", "skipped")
+    later_tiles = F.explode(F.sequence(own_tile, tiles - 1))
+    first = seekers.select("basket", own_tile, later_tiles, "item", "skipped")
     second = (
-        shared.groupBy("basket", "size", own_tile.alias("tile_b"))
+        shared.groupBy("basket", own_tile.alias("tile_b"))
         .agg(F.collect_list("item").alias("partners"))
-        .withColumn("tile_a", every_tile)
+        .withColumn("tile_a", F.explode(F.sequence(F.lit(0), "tile_b")))
     )
     return (
         over_all_tasks(first.toDF(*task, "item_a", "skipped"), *task)
         .join(second.hint("merge"), task)
         .withColumn("item_b", F.explode("partners"))
-        .where("item_a < item_b")
+        .where(rank("item_a") < rank("item_b"))
         .groupBy("item_a", "item_b", "skipped")
         .count()
     )
