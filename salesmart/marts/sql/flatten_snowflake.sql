@@ -1,4 +1,4 @@
-SELECT product.* EXCLUDE (product_id),
+SELECT product.* EXCLUDE (customer_id, seller_id, supplier_id, store_id, product_id),
        customer_first_name, customer_last_name, customer_country, customer_pet_type,
        last_name AS seller_last_name, country_name AS seller_country,
        store_name, store_city, store_country, supplier_name, supplier_city, supplier_country

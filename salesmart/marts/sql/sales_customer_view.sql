@@ -1,4 +1,4 @@
-SELECT sale_id, sale_date, quantity, total_price, customer_id, first_name AS customer_first_name,
+SELECT sales_fact.*, first_name AS customer_first_name,
        last_name AS customer_last_name, country_name AS customer_country,
        pet_type_name AS customer_pet_type
 FROM sales_fact

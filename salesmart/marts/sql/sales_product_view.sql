@@ -1,4 +1,4 @@
-SELECT sale_id, sale_date, quantity, total_price, product_id, name AS product_name,
+SELECT sales_fact.*, name AS product_name,
        price AS product_price, rating, reviews, product_category, pet_category
 FROM sales_fact
 LEFT JOIN dim_product USING (product_id)

@@ -1,4 +1,4 @@
-SELECT sale_id, sale_date, quantity, total_price, store_id, name AS store_name,
+SELECT sales_fact.*, name AS store_name,
        city_name AS store_city, country_name AS store_country
 FROM sales_fact
 LEFT JOIN dim_store USING (store_id)

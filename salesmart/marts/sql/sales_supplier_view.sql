@@ -1,4 +1,4 @@
-SELECT sale_id, sale_date, quantity, total_price, supplier_id, name AS supplier_name,
+SELECT sales_fact.*, name AS supplier_name,
        city_name AS supplier_city, country_name AS supplier_country
 FROM sales_fact
 LEFT JOIN dim_supplier USING (supplier_id)

@@ -1,4 +1,7 @@
-"""The fact joined back to its dimensions, one row per sale, for ad hoc reporting."""
+"""The fact joined back to its dimensions, one row per sale, for ad hoc reporting.
+
+The views keep all ids of the fact, and a filter on its columns reaches the scan.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +12,6 @@ from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Source, open_source
 
-_SALE = ("sale_id", "sale_date", "quantity", "total_price")
-
 
 def _site(role: str) -> tuple[str, ...]:
     return f"name AS {role}_name", f"city_name AS {role}_city", f"country_name AS {role}_country"
@@ -72,6 +73,6 @@ def _view(spark: SparkSession, source: Source, *dimensions: Table) -> DataFrame:
         return materialize(shown), [dimension.id]
 
     branches = run_together(spark, branch, dimensions)
-    sales = tables.read(schema.SALES_FACT).select(*_SALE, *(d.id for d in dimensions))
-    columns = [column for shown, _ in branches for column in shown.columns]
-    return spread_lookup(sales, *branches).select(*_SALE, *columns)
+    details = [column for shown, _ in branches for column in shown.columns[1:]]
+    sales = spread_lookup(tables.read(schema.SALES_FACT), *branches, deal_by="sale_id")
+    return sales.select(*schema.SALES_FACT.columns, *details)
