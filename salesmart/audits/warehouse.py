@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import money_sum_or_zero
 from salesmart.functions.periods import year_and_month
 from salesmart.marts.catalog import MARTS, Mart
+from salesmart.marts.summary import SalesSummary, totals_in_one_scan
 from salesmart.operators.constraints import duplicate_keys, link_report
 from salesmart.operators.lookup import spread_lookup
 from salesmart.operators.ordering import greatest_before
@@ -29,6 +30,12 @@ ADDITIVE_MARTS = (
     marts.STORE_SALES_BY_CITY_COUNTRY,
     marts.SUPPLIER_SALES_BY_COUNTRY,
 )
+_ADDITIVE_TOTALS = (
+    marts.SALES_BY_PRODUCT,
+    marts.SALES_BY_MONTH,
+    marts.SALES_BY_STORE,
+    marts.SALES_BY_SUPPLIER,
+)
 
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,10 +55,11 @@ def audit_warehouse_links(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_mart_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each additive mart adds up to the fact, and how much it has under unknown keys."""
     tables = open_source(spark, source)
+    summary = SalesSummary(tables, totals_in_one_scan(tables.read(SALES_FACT), *_ADDITIVE_TOTALS))
 
     def total(mart: Mart) -> DataFrame:
         unknown = F.expr(" OR ".join(f"{key} IS NULL" for key in mart.table.key))
-        return mart.compute(spark, tables).agg(
+        return mart.compute(spark, summary).agg(
             F.lit(mart.table.name).alias("mart"),
             F.count("*").alias("mart_rows"),
             money_sum_or_zero("total_revenue").alias("mart_revenue"),

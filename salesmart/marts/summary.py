@@ -28,7 +28,7 @@ from salesmart.schema.warehouse import (
 )
 from salesmart.scratch import materialize
 from salesmart.session import run_together
-from salesmart.sources import Source, Tables, open_source
+from salesmart.sources import Frames, Source, Tables, open_source
 
 _TOTALS = {
     DIM_PRODUCT: SALES_BY_PRODUCT,
@@ -51,12 +51,7 @@ def sales_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
 
     ``orders_cnt`` counts all sales, and ``priced_cnt`` those that have a price.
     """
-    return sales.groupBy(*keys).agg(
-        F.sum("quantity").alias("total_quantity"),
-        money_sum("total_price").alias("total_revenue"),
-        F.count("*").alias("orders_cnt"),
-        F.count("total_price").alias("priced_cnt"),
-    )
+    return sales.groupBy(*keys).agg(*_additive_measures())
 
 
 def totals_for(table: Table, sales: DataFrame) -> DataFrame:
@@ -65,6 +60,28 @@ def totals_for(table: Table, sales: DataFrame) -> DataFrame:
     return sales_totals(sales, *keys).select(*table.columns)
 
 
+def totals_in_one_scan(sales: DataFrame, *tables: Table) -> Tables:
+    """Several tables of totals, from a single pass over ``sales``."""
+    keys = list(dict.fromkeys(key for table in tables for key in table.key))
+    groups = sales.select("*", *year_and_month()).groupingSets([t.key for t in tables], *keys)
+    totals = materialize(groups.agg(F.grouping_id().alias("level"), *_additive_measures()))
+
+    def level(table: Table) -> int:
+        return int("".join("0" if key in table.key else "1" for key in keys), 2)
+
+    frames = {table.name: totals.where(F.col("level") == level(table)) for table in tables}
+    return Frames(sales.sparkSession, frames)
+
+
+def _additive_measures() -> list[Column]:
+    return [
+        F.sum("quantity").alias("total_quantity"),
+        money_sum("total_price").alias("total_revenue"),
+        F.count("*").alias("orders_cnt"),
+        F.count("total_price").alias("priced_cnt"),
+    ]
+
+
 class SalesSummary:
     """Totals that are worked out when a mart needs them, pruned to what it reads."""
 
