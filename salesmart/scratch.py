@@ -1,7 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
-import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,7 +11,6 @@ from salesmart.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
@@ -26,18 +23,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session that runs in one process may fall back to a temporary folder.
+    Only a session that runs in one process may go without, and then uses its SQL warehouse folder.
     """
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
-        return configured
-    context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            if not runs_in_one_process(spark):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-    return context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not (named or runs_in_one_process(spark)):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+    return named or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
