@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.id_sets import id_block, id_set
 from salesmart.functions.measures import money_sum, share
+from salesmart.marts.summary import sales_totals
 from salesmart.operators.cooccurrence import repeated_pairs
-from salesmart.operators.lookup import spread_lookup
+from salesmart.operators.lookup import Link, lookup, spread_lookup
 from salesmart.schema import warehouse as schema
+from salesmart.schema.table import Table
+from salesmart.scratch import materialize
 from salesmart.sources import Source, open_source
 
 # Each axis of the revenue cube, and the flag that marks its subtotals.
@@ -92,3 +95,26 @@ def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
         "baskets_b",
         "double(baskets_both) * baskets_all / (double(baskets_a) * baskets_b) AS lift",
     )
+
+
+def product_sales_by_store(spark: SparkSession, source: Source) -> DataFrame:
+    """What every store sells of every product, and its share in the revenue of both."""
+    tables = open_source(spark, source)
+    cells = materialize(sales_totals(tables.read(schema.SALES_FACT), "store_id", "product_id"))
+
+    def whole(dimension: Table, role: str) -> Link:
+        names = tables.read(dimension).selectExpr(dimension.id, f"name AS {role}_name")
+        revenue = money_sum("total_revenue").alias(f"{role}_revenue")
+        totals = cells.groupBy(dimension.id).agg(revenue)
+        # Inside a struct, the null id finds its own total.
+        named = lookup(totals, names, dimension.id).withColumn(role, F.struct(dimension.id))
+        return materialize(named.drop(dimension.id)), [role]
+
+    keyed = cells.withColumns({"store": F.struct("store_id"), "product": F.struct("product_id")})
+    wholes = whole(schema.DIM_STORE, "store"), whole(schema.DIM_PRODUCT, "product")
+    return spread_lookup(keyed, *wholes).select(
+        *("store_id", "product_id", "store_name", "product_name"),
+        *("orders_cnt", "total_quantity", "total_revenue"),
+        share(F.col("total_revenue"), F.col("store_revenue")).alias("share_of_store"),
+        share(F.col("total_revenue"), F.col("product_revenue")).alias("share_of_product"),
+    )
