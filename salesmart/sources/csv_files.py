@@ -2,12 +2,16 @@
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know
 whether it is inside quotes; Spark's own reader therefore gives such a file to a single task. Here
-every split of a file is summed up for both cases, and one row per split settles which holds.
+each task follows the quotes of its split for both cases, and one row per split settles which holds.
+Records of one line then pass straight on, and only the lines of longer ones are shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +24,8 @@ from salesmart.sources.tables import Tables
 
 SUFFIXES = (".csv", ".csv.gz")
 
-# A split of this many bytes in which no record ends has lost a closing quote. It is cut off as a
-# bad record, so that the rest of the file is not gathered into one value.
-RUNAWAY_BYTES = 16 * 2**20
+# The rows of this many splits, 250 TB of usual ones, are broadcast; more are joined by a shuffle.
+BROADCAST_SPLITS = 2_000_000
 
 # A malformed line never ends inside quotes, so damage reaches no further than the next quote.
 _ENDS_INSIDE_QUOTES = rf"\A(?:{ANY_FIELD},)*+{OPEN_QUOTED_FIELD}\z"
@@ -34,7 +37,8 @@ _SPLIT = ["file_id", "split"]
 class CsvFiles(Tables):
     """Export files as the table ``raw_sales_csv``.
 
-    A file is known by its path: its ``file_id`` is the same in every run.
+    A file is known by its path: its ``file_id`` is the same in every run. From a quote that is
+    still open at the end of its file, each line is a record by itself.
     """
 
     def __init__(self, spark: SparkSession, paths: Iterable[str]):
@@ -50,81 +54,118 @@ class CsvFiles(Tables):
 
     def read(self, table: Table) -> DataFrame:
         table.verify(self.stored_schema(table))
-        return materialize(_records(self._lines()))
-
-    def stored_schema(self, table: Table) -> StructType:
-        return CSV_RECORDS.schema
-
-    def names(self) -> DataFrame:
-        """The ``path`` behind each ``file_id``."""
-        files = self.spark.read.format("binaryFile").load(self.paths)
-        return files.selectExpr(_FILE_ID, "path")
-
-    def _lines(self) -> DataFrame:
-        """Each line, and whether it ends inside quotes when it starts outside or inside them."""
         lines = self.spark.read.text(self.paths, lineSep="\n").select(
             F.expr(_FILE_ID),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
             F.col("value").rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
             F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
         )
         # Written once, because a second scan may be split elsewhere.
-        return materialize(lines)
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    lines = _track_quotes(lines, in_split)
-    ends_record = ~_ends_quoted(F.col("starts_quoted"))
-    earlier_in_split = F.count_if(ends_record).over(_before(in_split))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
-    return (
-        lines.join(_split_starts(lines), _SPLIT)
-        .withColumn("record_no", F.col("records_before") + earlier_in_split)
-        .withColumn("position", F.struct("split", "position"))
-        .groupBy("file_id", "record_no")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("csv_text"))
-    )
+        return _records(materialize(_follow_quotes(lines)))
 
+    def stored_schema(self, table: Table) -> StructType:
+        return CSV_RECORDS.schema
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: whether it ``starts_quoted``, and how many of its file's records end before it."""
-    from_outside, from_inside = _ends_quoted(F.lit(False)), _ends_quoted(F.lit(True))
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max_by(from_outside, "position").alias("opens"),
-        F.max_by(from_inside, "position").alias("stays_open"),
-        F.count_if(~from_outside).alias("ends_from_outside"),
-        F.count_if(~from_inside).alias("ends_from_inside"),
-        (F.sum(F.octet_length("line") + 1) >= RUNAWAY_BYTES).cast("int").alias("least_ends"),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("split")
-    ends = F.expr("greatest(if(starts_quoted, ends_from_inside, ends_from_outside), least_ends)")
-    records_before = F.coalesce(F.sum(ends).over(_before(in_file)), F.lit(0))
-    return (
-        _track_quotes(splits, in_file)
-        .withColumn("starts_quoted", F.lag(from_outside, default=False).over(in_file))
-        .select(*_SPLIT, "starts_quoted", records_before.alias("records_before"))
-    )
+    def names(self) -> DataFrame:
+        """The ``path`` behind each ``file_id``, and its size and time as its ``version``."""
+        files = self.spark.read.format("binaryFile").load(self.paths)
+        version = "concat(length, '-', unix_millis(modificationTime)) AS version"
+        return files.selectExpr(_FILE_ID, "path", version)
 
 
-def _track_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Prepare successive lines, or splits, for ``_ends_quoted``.
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Each line's ``position``, and its state if its split starts ``outside`` or ``inside``.
 
-    A piece keeps the state it starts in, flips it, or ends alike either way. So the state is the
-    parity of the pieces that open, counted from the last one that ends alike.
+    A line keeps the state it starts in, flips it, or ends alike either way. So the state is the
+    parity of the lines that open, counted from the last one that ends alike. A window could work
+    this out too, but only after shuffling the text.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = F.col("opens").cast("int")
-    settling = F.when(F.col("opens") == F.col("stays_open"), F.col("opened") - opens)
-    counted = pieces.withColumn("opened", F.sum(opens).over(so_far))
-    return counted.withColumn("settled", F.max(settling).over(so_far))
+    fields = ["continues", "is_open", "records_before"]
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, position, carried = None, 0, {}
+        for batch in filter(len, batches):
+            keys = np.stack([batch[name].to_numpy() for name in _SPLIT])
+            cuts = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
+            for start, end in pairwise([0, *cuts, len(batch)]):
+                if split != (split := tuple(keys[:, start])):
+                    position, carried = 0, {"outside": (False, 0), "inside": (True, 0)}
+                part = batch[start:end]
+                opens, stays_open = np.asarray(part["opens"]), np.asarray(part["stays_open"])
+                opened = np.cumsum(opens)
+                part = part.drop_columns(["opens", "stays_open"])
+                part = part.append_column("position", pa.array(position + np.arange(len(part))))
+                for case, (quoted, records) in carried.items():
+                    settled = np.where(opens == stays_open, opened - opens, -int(quoted))
+                    is_open = (opened - np.maximum.accumulate(settled)) % 2 == 1
+                    ended = records + np.cumsum(~is_open)
+                    state = [np.r_[quoted, is_open[:-1]], is_open, ended - ~is_open]
+                    part = part.append_column(case, pa.StructArray.from_arrays(state, fields))
+                    carried[case] = is_open[-1], ended[-1]
+                position += len(part)
+                yield part
+
+    state = "struct<continues: boolean, is_open: boolean, records_before: long>"
+    columns = "file_id long, split long, line string, position long"
+    return lines.mapInArrow(follow, f"{columns}, outside {state}, inside {state}")
 
 
-def _ends_quoted(first_starts_quoted: Column) -> Column:
-    return (F.col("opened") - F.coalesce("settled", -first_starts_quoted.cast("int"))) % 2 == 1
+def _records(lines: DataFrame) -> DataFrame:
+    splits = materialize(_split_starts(lines))
+    splits = F.broadcast(splits) if splits.count() <= BROADCAST_SPLITS else splits
+    state = F.when(F.col("starts_quoted"), F.col("inside")).otherwise(F.col("outside"))
+    past_last_end = F.col("position") - F.col("unclosed_from")
+    record_no = F.col("records_before") + state["records_before"]
+    numbered = lines.join(splits, _SPLIT).select(
+        "file_id",
+        (record_no + F.greatest(past_last_end, F.lit(0))).alias("record_no"),
+        "line",
+        F.struct("split", "position").alias("place"),
+        ((past_last_end < 0) & (state["continues"] | state["is_open"])).alias("is_part"),
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    longer = materialize(numbered.where("is_part").groupBy("file_id", "record_no").agg(text))
+    records = numbered.where("NOT is_part").drop("place", "is_part").union(longer)
+    return records.selectExpr(
+        "file_id",
+        "record_no",
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS csv_text",
+    )
 
 
-def _before(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: whether it ``starts_quoted``, and how many of its file's records end before it.
+
+    ``unclosed_from`` is the position, counted from this split, after the file's last record end.
+    """
+    summaries = [
+        F.expr(
+            f"""struct(
+                max_by({case}.is_open, position) AS is_open,
+                count_if(NOT {case}.is_open) AS records,
+                max(position + 1) FILTER (WHERE NOT {case}.is_open) AS closed_lines
+            ) AS {case}"""
+        )
+        for case in ("outside", "inside")
+    ]
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), *summaries)
+
+    # Splits follow each other by the same rule of parity as the lines within one.
+    in_file = Window.partitionBy("file_id")
+    earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    settling = F.when(F.col("outside.is_open") == F.col("inside.is_open"), F.col("opened"))
+    starts_quoted = (F.col("opened") - F.zeroifnull(F.max(settling).over(earlier))) % 2 == 1
+    closed_lines = F.max(F.col("lines_before") + F.col("own.closed_lines")).over(in_file)
+    return (
+        splits.withColumn("opened", F.count_if("outside.is_open").over(earlier))
+        .withColumn("starts_quoted", starts_quoted)
+        .withColumn("own", F.expr("if(starts_quoted, inside, outside)"))
+        .withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier)))
+        .select(
+            *_SPLIT,
+            "starts_quoted",
+            F.zeroifnull(F.sum("own.records").over(earlier)).alias("records_before"),
+            (F.zeroifnull(closed_lines) - F.col("lines_before")).alias("unclosed_from"),
+        )
+    )

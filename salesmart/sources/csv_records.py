@@ -39,6 +39,12 @@ _REAL_DAYS = (
 )
 
 
+def is_good(table: Table, date_format: str = MONTH_DAY_YEAR) -> Column:
+    """Whether a record's ``csv_text`` has the table's fields, each in its type and length."""
+    fields = ",".join(_fitting_field(field, date_format) for field in table.fields)
+    return F.col("csv_text").rlike(rf"\A{fields}\z")
+
+
 def bad_records(records: DataFrame, table: Table, date_format: str = MONTH_DAY_YEAR) -> DataFrame:
     """The records whose ``csv_text`` does not fit the table, each judged alone.
 
@@ -56,7 +62,7 @@ def bad_records(records: DataFrame, table: Table, date_format: str = MONTH_DAY_Y
         .otherwise("type")
     )
     return (
-        records.where(~text.rlike(rf"\A{','.join(patterns)}\z"))
+        records.where(~is_good(table, date_format))
         .withColumn("column_name", misfit)
         .withColumn("reason", reason)
     )

@@ -7,8 +7,8 @@ import pytest
 
 from salesmart.plans.ingest import load_raw_csv
 from salesmart.schema.raw import CSV_RECORDS, FILE_NAMES, RAW_SALES, REJECTED_FILES
-from salesmart.sources import csv_files, open_source
-from tests.support import configured, csv_record, rows_of
+from salesmart.sources import open_source
+from tests.support import configured, csv_record, plan_of, rows_of
 
 HEADER = ",".join(RAW_SALES.columns)
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"}
@@ -40,8 +40,7 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path):
     assert records_of(spark, tmp_path / "a.csv") == [*lines[:2], "\n".join(lines[2:4]), lines[4]]
 
 
-def test_an_endless_quote_is_cut_into_pieces_and_no_line_is_lost(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "RUNAWAY_BYTES", 50)
+def test_an_endless_quote_is_cut_into_pieces_and_no_line_is_lost(spark, tmp_path):
     text = "\n".join(['"never closed', *(f"line {number}" for number in range(100))])
     (tmp_path / "a.csv").write_text(text)
     with configured(spark, SMALL_SPLITS):
@@ -50,6 +49,32 @@ def test_an_endless_quote_is_cut_into_pieces_and_no_line_is_lost(spark, tmp_path
     assert max(map(len, pieces)) < 200
 
 
+@pytest.mark.parametrize("split_size", ["8m", "17m"])
+def test_a_record_longer_than_several_splits_is_whole(spark, tmp_path, split_size):
+    records = ["first", 'a,"' + ("x" * 1023 + "\n") * 40 * 1024 + '"', "last"]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    splits = {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.minPartitionNum": 1}
+    with configured(spark, splits):
+        assert list(map(hash, records_of(spark, tmp_path / "a.csv"))) == list(map(hash, records))
+
+
+def test_quotes_are_followed_across_batches_and_files(spark, tmp_path):
+    files = {"a.csv": ["h", '"1\n2\n3\n4"', "x", '"cut', "off"], "b.csv": ["h", '"5\n6",y', "z"]}
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records))
+    one_task = {"spark.sql.files.minPartitionNum": "1"}
+    with configured(spark, one_task | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = rows_of(open_source(spark, tmp_path / "*.csv").read(CSV_RECORDS))
+    expected = [record for records in files.values() for record in enumerate(records)]
+    assert sorted(row[1:] for row in found) == sorted(expected)
+
+
+def test_records_of_one_line_are_never_shuffled(spark, tmp_path, cluster_like):
+    (tmp_path / "a.csv").write_text("a\nb\n")
+    plan = plan_of(open_source(spark, tmp_path / "a.csv").read(CSV_RECORDS))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_pattern_that_matches_nothing_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no file matches"):
         load_raw_csv(spark, tmp_path / "*.csv")
