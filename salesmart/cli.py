@@ -42,9 +42,12 @@ def _location(text: str) -> str | Connection:
 # How each parameter that some job has is given on the command line.
 _PARAMETERS = {
     "source": (_location, "a folder, a pattern of .csv files or a database's .json settings"),
-    "target": (_location, "the folder to write to; the mart jobs also take .json settings"),
+    "target": (_location, "the folder to write to; some jobs also take .json settings"),
     "connection": (read_connection, "a database's .json settings"),
     "delivery": (str, "a name for the delivery, by which a rerun recognises it"),
+    "rebuild": (bool, "replace all tables, with new ids and without sales from elsewhere"),
+    "file_ids": (lambda text: [*map(int, text.split(","))], "the files' ids, parted by commas"),
+    "namespace": (str, "the namespace of Spark's catalog to publish in"),
     "date_format": (str, "how the files write dates (default: %(default)s)"),
     "nulls": (NullPolicy, "keep, fill or fail (default: keep)"),
     "pace": (lambda text: Pace(interval=text), "keep running, with a batch every '1 minute', say"),
@@ -104,6 +107,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     convert, explanation = _PARAMETERS[parameter.name]
     if parameter.name == "source":
         command.add_argument("source", type=convert, help=explanation)
+    elif convert is bool:
+        command.add_argument(f"--{parameter.name}", action="store_true", help=explanation)
     else:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",

@@ -22,3 +22,7 @@ class NullsRefused(SalesmartError):
         self.null_counts = dict(null_counts)
         found = ", ".join(f"{column} ({count})" for column, count in null_counts.items())
         super().__init__(f"{table_name} accepts no nulls, but has some in {found}")
+
+
+class SourceChanged(SalesmartError):
+    """A job cannot carry on from its last run, because its source has done more than grow."""

@@ -1,12 +1,19 @@
 """Recognising rows that a job has seen before."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A short name for all the rows' values. It ignores their order and counts repeated rows."""
+    return rows.agg(fingerprint_of(rows.columns)).first()[0]
+
+
+def fingerprint_of(columns: Sequence[str]) -> Column:
+    """The aggregate that gives the ``fingerprint`` of some columns of a group."""
     # The hash skips nulls, so their places are hashed as well.
-    values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
-    hashes = f"coalesce(sum(CAST(xxhash64({values}) AS decimal(38, 0))), 0)"
-    count, total = rows.selectExpr("count(*)", hashes).first()
-    return f"{count}-{int(total) % 2**64:016x}"
+    values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns)
+    total = f"coalesce(sum(CAST(xxhash64({values}) AS decimal(38, 0))), 0)"
+    return F.expr(f"concat(count(*), '-', lower(conv(string(pmod({total}, {2**64})), 10, 16)))")

@@ -16,7 +16,7 @@ from salesmart.operators.ordering import number_rows
 from salesmart.operators.versions import greatest_version
 from salesmart.schema import warehouse as schema
 from salesmart.schema.table import Table
-from salesmart.scratch import temporary_steps
+from salesmart.scratch import materialize, temporary_steps
 from salesmart.session import run_together
 from salesmart.sources import Tables
 
@@ -154,7 +154,7 @@ def new_members(
     if not set(dimension.identity) <= set(dimension.table.columns):
         stored = warehouse.read_named(dimension.table)
     if dimension in SITES:
-        mentions, stored = _whole_place_or_none(mentions), _whole_place_or_none(stored)
+        mentions, stored = whole_place_or_none(mentions), whole_place_or_none(stored)
     unknown = absent_from(dimension.members(mentions), stored, dimension.identity)
     return _with_ids(unknown, dimension, last_id)
 
@@ -168,9 +168,10 @@ def with_links(members: DataFrame, table: Table, warehouse: Tables) -> DataFrame
 
 
 def write_dimensions(
+    raw: DataFrame,
     warehouse: Tables,
     tables: Collection[Table],
-    members_of: Callable[[Dimension], DataFrame],
+    members_of: Callable[[DataFrame, Dimension], DataFrame],
     write: Callable[[Table, DataFrame], object],
 ) -> None:
     """Find the members of all the tables side by side, then link and write them, parents first.
@@ -182,15 +183,26 @@ def write_dimensions(
     def link_and_write(table: Table) -> None:
         write(table, with_links(waiting[table], table, warehouse))
 
+    def members(table: Table) -> DataFrame:
+        return members_of(names if table in schema.NAME_LISTS else raw, DIMENSIONS[table])
+
     with temporary_steps(spark):
-        members = run_together(spark, members_of, map(DIMENSIONS.get, tables))
-        waiting = dict(zip(tables, members, strict=True))
+        lists = [DIMENSIONS[table] for table in tables if table in schema.NAME_LISTS]
+        names = _distinct_names(raw, lists) if len(lists) > 1 else raw
+        waiting = dict(zip(tables, run_together(spark, members, tables), strict=True))
         while ready := [table for table in waiting if waiting.keys().isdisjoint(table.parents)]:
             run_together(spark, link_and_write, ready)
             for table in ready:
                 del waiting[table]
 
 
+def _distinct_names(raw: DataFrame, lists: list[Dimension]) -> DataFrame:
+    """A few rows, from one scan, that mention the same members of the lists as all of ``raw``."""
+    groups = sorted({tuple(origin.values()) for dimension in lists for origin in dimension.origins})
+    columns = sorted({column for group in groups for column in group})
+    return materialize(raw.groupingSets(groups, *columns).count())
+
+
 def _with_ids(members: DataFrame, dimension: Dimension, last_id: int) -> DataFrame:
     """Generated ids follow the order of the identity, so equal input gives equal ids."""
     if not dimension.table.generated_key:
@@ -198,7 +210,7 @@ def _with_ids(members: DataFrame, dimension: Dimension, last_id: int) -> DataFra
     return number_rows(members, dimension.identity, dimension.table.id, after=last_id)
 
 
-def _whole_place_or_none(sites: DataFrame) -> DataFrame:
+def whole_place_or_none(sites: DataFrame) -> DataFrame:
     """A stored site keeps no trace of a half-known place, so all such places count as one."""
     known = F.col("city_name").isNotNull() & F.col("country_name").isNotNull()
     return sites.withColumns({column: F.when(known, F.col(column)) for column in PLACE})

@@ -9,10 +9,13 @@ from salesmart.operators.constraints import require_equal
 from salesmart.operators.fingerprint import fingerprint
 from salesmart.operators.lookup import Link, spread_lookup
 from salesmart.plans.dimensions import SITES, Dimension, id_index
+from salesmart.schema.raw import RAW_SALES
+from salesmart.schema.table import Table
 from salesmart.schema.warehouse import GREATEST_IDS, SALES_FACT, SALE_LINES
 from salesmart.scratch import materialize
 from salesmart.session import run_together
 from salesmart.sources import Folder, Tables
+from salesmart.sources.tables import Change
 
 # Fact columns that are copied, and the raw columns they come from.
 COPIED_COLUMNS = {
@@ -42,12 +45,32 @@ FACT_INPUTS = (*COPIED_COLUMNS.values(), *(name for site in SITES for name in ra
 LINE_COLUMNS = tuple(f"{COPIED_COLUMNS.get(name, name)} AS {name}" for name in SALE_LINES.columns)
 
 
-def delivery_label(raw: DataFrame, name: str | None = None) -> str:
-    """The label under which a delivery is stored: its name, or else a fingerprint of its sales.
+def unseen_raw_rows(source: Tables, target: Folder, table: Table) -> Change:
+    """What the source's raw table has gained since ``table`` last took rows from it."""
+    versions = [load.label.partition("--")[0] for load in reversed(target.loads(table))]
+    return source.change_since(RAW_SALES, *versions)
 
-    Sales that are sent again are thus recognised in other files, or with other customer details.
+
+def pending_delivery(
+    source: Tables, target: Folder, table: Table, name: str | None = None
+) -> tuple[DataFrame, str]:
+    """The raw rows to add to ``table``, and their label; that of their load if it has them.
+
+    Of a raw table that has grown since its last delivery, only the added rows count. Any other
+    delivery is recognised by its ``name`` or else by a fingerprint of its sales, so also in other
+    files or with other customer details.
     """
-    return f"named-{name}" if name else f"sales-{fingerprint(raw.select('id', *FACT_INPUTS))}"
+    labels = [load.label for load in target.loads(table)]
+    change = unseen_raw_rows(source, target, table)
+    is_unchanged = change.since == change.version
+    raw = source.read_verified(RAW_SALES) if is_unchanged else change.rows
+    if name:
+        identity = f"--named-{name}"
+    elif change.since:
+        return raw, next((old for old in labels if old.startswith(change.version)), change.version)
+    else:
+        identity = f"--sales-{fingerprint(raw.select('id', *FACT_INPUTS))}"
+    return raw, next((old for old in labels if old.endswith(identity)), change.version + identity)
 
 
 def site_index(warehouse: Tables, site: Dimension) -> DataFrame:
@@ -84,7 +107,7 @@ def greatest_fact_ids(warehouse: Folder) -> DataFrame:
     change = warehouse.change_since(SALES_FACT, seen)
     if change.version != seen:
         ids = change.rows.select(*GREATEST_IDS.columns)
-        if change.only_added:
+        if change.since:
             ids = ids.unionByName(warehouse.read(GREATEST_IDS))
         greatest = ids.agg(*(F.max(column).alias(column) for column in ids.columns))
         warehouse.replace(GREATEST_IDS, greatest, change.version)

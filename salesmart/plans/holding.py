@@ -17,14 +17,15 @@ from salesmart.operators.rows import union_all
 from salesmart.plans.fact import (
     COPIED_COLUMNS,
     FACT_INPUTS,
-    delivery_label,
     fact_rows,
     greatest_fact_ids,
+    pending_delivery,
     sale_lines,
     site_links,
+    unseen_raw_rows,
     with_sale_ids,
 )
-from salesmart.schema.raw import HELD_SALES, MISSING_IDS, RAW_SALES
+from salesmart.schema.raw import HELD_SALES, MISSING_IDS
 from salesmart.schema.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, SALES_FACT
 from salesmart.scratch import materialize, temporary_steps
 from salesmart.session import run_together
@@ -43,21 +44,26 @@ def append_sales_fact(
     none. Returns every delivered sale with its ``status``: 'loaded', or 'held' and without an id.
     """
     tables, warehouse = open_source(spark, source), open_target(spark, target)
-    raw = tables.read_verified(RAW_SALES)
+    raw, label = pending_delivery(tables, warehouse, SALES_FACT, delivery)
     warehouse.copy_missing(tables, SALES_FACT)
-    label, sites = delivery_label(raw, delivery), site_links(tables)
+    sites = site_links(tables)
     # A release that stopped halfway has not judged these rows, so it must end before they come.
     if warehouse.has_load(MISSING_IDS, _next_release(warehouse)):
         release_held_sales(spark, tables, warehouse)
 
     def nothing_lost(loaded: DataFrame) -> None:
-        held = warehouse.read_load(HELD_SALES, label)
+        held = waiting if is_resumed else warehouse.read_load(HELD_SALES, label)
         require_equal("loaded plus held rows", loaded.count() + held.count(), raw.count())
 
     if not warehouse.has_load(SALES_FACT, label):
         with temporary_steps(spark):
             waiting, ready = _divide(raw, tables, warehouse, label)
-            warehouse.append(HELD_SALES, waiting, label)
+            # A run that stopped before the raw table grew may have held its own rows already.
+            unheld = unseen_raw_rows(tables, warehouse, HELD_SALES)
+            last_held = warehouse.latest_label(HELD_SALES)
+            is_resumed = unheld.since and not warehouse.has_load(SALES_FACT, last_held)
+            to_hold = _divide(unheld.rows, tables, warehouse, label)[0] if is_resumed else waiting
+            warehouse.append(HELD_SALES, to_hold, label)
             sales = with_sale_ids(sale_lines(ready, sites), _last_sale_id(warehouse))
             warehouse.append(SALES_FACT, sales, label, nothing_lost)
 

@@ -12,7 +12,7 @@ from salesmart.marts.products import product_rating_reviews
 from salesmart.marts.summary import sales_totals
 from salesmart.operators.conform import NullPolicy, conform
 from salesmart.operators.rows import union_all
-from salesmart.plans.fact import delivered_sales, delivery_label
+from salesmart.plans.fact import delivered_sales, pending_delivery
 from salesmart.plans.reporting import store_mart
 from salesmart.schema.marts import MONTHLY_SALES, PERIOD_AVG_CHECK, PRODUCT_RATING_REVIEWS
 from salesmart.schema.raw import RAW_SALES
@@ -35,8 +35,7 @@ def refresh_monthly_mart(
     if not marts.exists(MONTHLY_SALES):
         marts.replace(MONTHLY_SALES, _add_up(_months(tables.read(SALES_FACT), refreshed=False)))
 
-    raw = tables.read_verified(RAW_SALES)
-    label = delivery_label(raw, delivery)
+    raw, label = pending_delivery(tables, marts, MONTHLY_SALES, delivery)
     if not marts.has_load(MONTHLY_SALES, label):
         stored = marts.read(MONTHLY_SALES).withColumn("refreshed", F.lit(False))
         delivered = _months(delivered_sales(raw), refreshed=True)

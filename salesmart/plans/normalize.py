@@ -2,17 +2,19 @@
 
 from collections.abc import Collection, Mapping
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.errors import SourceChanged
 from salesmart.marts.summary import sales_totals
 from salesmart.operators.lookup import lookup
 from salesmart.operators.rows import row_counts
+from salesmart.plans.delivery import add_delivery
 from salesmart.plans.dimensions import PLACE, all_members, write_dimensions
-from salesmart.plans.fact import fact_rows, require_one_sale_per_raw_row
-from salesmart.plans.validation import validate
+from salesmart.plans.fact import fact_rows, require_one_sale_per_raw_row, unseen_raw_rows
+from salesmart.plans.publishing import copy_warehouse
+from salesmart.plans.validation import is_half_built, validate
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
 from salesmart.schema.warehouse import (
@@ -23,7 +25,8 @@ from salesmart.schema.warehouse import (
     WAREHOUSE,
 )
 from salesmart.scratch import temporary_steps
-from salesmart.sources import Folder, Source, Target, open_source, open_target
+from salesmart.sources import Folder, Source, Tables, Target, open_source, open_target
+from salesmart.sources.database import Database
 from salesmart.sources.folder import Check
 
 
@@ -31,24 +34,28 @@ class _BrokenOff(Exception):
     """Ends the first run of the recovery drill."""
 
 
-def normalize_snowflake(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def normalize_snowflake(
+    spark: SparkSession, source: Source, target: Target | Database = None, rebuild: bool = False
+) -> DataFrame:
     """Store and validate the snowflake of ``raw_sales``. Returns each table's row count.
 
-    Run again on the same raw table, the job keeps every finished table and writes only the
-    missing ones. Once the raw table has changed, it rebuilds all ten.
+    Run again, the job finishes what is missing, and adds the rows by which the raw table has grown
+    as a delivery, so that stored rows and ids stay. Any other change is refused unless you ask to
+    ``rebuild`` all ten tables, which numbers the ids anew and drops sales from elsewhere. A
+    database is filled from a snowflake in the scratch folder, and is never rebuilt.
     """
-    tables, warehouse = open_source(spark, source), open_target(spark, target)
-    # The version comes first: rows that arrive in between then count as a change next time.
-    label, raw = tables.version(RAW_SALES), tables.read_verified(RAW_SALES)
-
-    def fit_to_commit(fact: DataFrame) -> None:
-        require_one_sale_per_raw_row(fact, raw)
-        validate(warehouse, {t: warehouse.read(t) for t in DIMENSION_TABLES} | {SALES_FACT: fact})
-
-    store_dimensions(raw, warehouse, DIMENSION_TABLES, label)
-    if warehouse.build_label(SALES_FACT) != label:
-        with temporary_steps(spark):
-            warehouse.rebuild(SALES_FACT, fact_rows(raw, warehouse), label, fit_to_commit)
+    tables = open_source(spark, source)
+    warehouse = open_target(spark, None if isinstance(target, Database) else target)
+    if rebuild or is_half_built(warehouse) or not warehouse.exists(SALES_FACT):
+        _build(tables, warehouse)
+    elif unseen_raw_rows(tables, warehouse, SALES_FACT).since:
+        add_delivery(tables, warehouse)
+    else:
+        raise SourceChanged(
+            f"{warehouse.root} was not made from this raw table; deliver it, or ask for a rebuild"
+        )
+    if isinstance(target, Database):
+        return copy_warehouse(warehouse, target)
     return row_counts({table.name: warehouse.read(table) for table in WAREHOUSE})
 
 
@@ -67,9 +74,10 @@ def resume_stopped_normalize(
     def break_off(_written: DataFrame) -> None:
         raise _BrokenOff
 
-    with suppress(_BrokenOff):
-        sites = [DIM_SUPPLIER, DIM_STORE, *DIM_STORE.ancestors]
-        store_dimensions(raw, warehouse, sites, label, checks={DIM_STORE: break_off})
+    if not warehouse.exists(SALES_FACT):
+        with suppress(_BrokenOff):
+            sites = [DIM_SUPPLIER, DIM_STORE, *DIM_STORE.ancestors]
+            store_dimensions(raw, warehouse, sites, label, checks={DIM_STORE: break_off})
     normalize_snowflake(spark, tables, warehouse)
 
     totals = sales_totals(warehouse.read(SALES_FACT), "supplier_id")
@@ -90,4 +98,20 @@ def store_dimensions(
         warehouse.rebuild(table, rows, label, checks.get(table) if checks else None)
 
     pending = [table for table in tables if warehouse.build_label(table) != label]
-    write_dimensions(warehouse, pending, partial(all_members, raw), store)
+    write_dimensions(raw, warehouse, pending, all_members, store)
+
+
+def _build(source: Tables, warehouse: Folder) -> None:
+    everything = source.change_since(RAW_SALES)
+    raw, label = everything.rows, everything.version
+
+    def fit_to_commit(fact: DataFrame) -> None:
+        require_one_sale_per_raw_row(fact, raw)
+        validate(warehouse, {t: warehouse.read(t) for t in DIMENSION_TABLES} | {SALES_FACT: fact})
+
+    if warehouse.loads(SALES_FACT):
+        # A rebuild must not pass for an earlier one from the same raw table.
+        label += f"--after-{warehouse.loads(SALES_FACT)[-1].number}"
+    store_dimensions(raw, warehouse, DIMENSION_TABLES, label)
+    with temporary_steps(warehouse.spark):
+        warehouse.rebuild(SALES_FACT, fact_rows(raw, warehouse), label, fit_to_commit)

@@ -1,17 +1,22 @@
 """Repairing a stored warehouse and laying it out for partial rewrites."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.files import matching_paths
 from salesmart.functions.measures import money_sum
 from salesmart.functions.periods import year_and_month
 from salesmart.marts.summary import sales_totals
 from salesmart.operators.constraints import require_equal
+from salesmart.operators.fingerprint import fingerprint_of
 from salesmart.operators.lookup import lookup, spread_lookup, with_group_totals
 from salesmart.schema.warehouse import DIM_STORE, FACT_BY_MONTH, SALES_FACT
 from salesmart.scratch import materialize
 from salesmart.sources import Source, Target, open_source, open_target
 
+# What Spark writes for null in the name of a folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def merge_duplicate_stores(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Keep the first of the store rows that share a name and city, and move their sales to it.
@@ -46,31 +51,37 @@ def merge_duplicate_stores(spark: SparkSession, source: Source, target: Target =
 
 
 def write_fact_by_month(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Keep the fact in one folder per month, and rewrite the latest month, which is still open.
+    """Keep a plain copy of the fact with one folder per month, and one for undated sales.
 
-    The other months are written on the first run only; undated sales have a folder of their own.
-    Returns control figures per folder, as read back.
+    The first run writes all months, and then the latest once more, as that is still open. Later
+    runs write just the months that differ from the source. Returns control figures per folder.
     """
-    folder = open_target(spark, target)
-    sales = open_source(spark, source).read(SALES_FACT).select("*", *year_and_month())
-    if not folder.exists(FACT_BY_MONTH):
-        folder.replace(FACT_BY_MONTH, _in_even_files(sales))
-
-    (open_month,) = sales.agg(F.trunc(F.max("sale_date"), "month")).first()
-    if open_month:
-        latest = sales.where(F.col("sale_date") >= open_month)
-        folder.replace_partitions(FACT_BY_MONTH, _in_even_files(latest), f"{open_month:%Y-%m}")
-
-    return (
-        folder.read(FACT_BY_MONTH)
-        .groupBy("year", "month")
-        .agg(
-            F.count("*").alias("orders_cnt"),
-            F.sum("quantity").alias("total_quantity"),
-            money_sum("total_price").alias("total_revenue"),
-            F.min("sale_id").alias("min_sale_id"),
-            F.max("sale_id").alias("max_sale_id"),
-        )
+    tables, folder = open_source(spark, source), open_target(spark, target)
+    path = folder.plain_path(FACT_BY_MONTH)
+
+    def sales() -> DataFrame:
+        return tables.read(SALES_FACT).select("*", *year_and_month())
+
+    if matching_paths(spark, f"{path}/year=*/month=*"):
+        wanted, stored = _month_prints(sales()), _month_prints(folder.read(FACT_BY_MONTH))
+        _write_months(sales(), path, [month for month, _ in wanted.items() - stored.items()])
+        for month in stored.keys() - wanted.keys():
+            tables.read(SALES_FACT).limit(0).write.mode("overwrite").parquet(f"{path}/{month}")
+    elif sales().isEmpty():
+        return _month_figures(sales())
+    else:
+        _write_months(sales(), path)
+        _write_months(sales(), path, [*sales().agg(F.max_by(_folder_name(), "sale_date")).first()])
+    return _month_figures(folder.read(FACT_BY_MONTH))
+
+
+def _month_figures(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("year", "month").agg(
+        F.count("*").alias("orders_cnt"),
+        F.sum("quantity").alias("total_quantity"),
+        money_sum("total_price").alias("total_revenue"),
+        F.min("sale_id").alias("min_sale_id"),
+        F.max("sale_id").alias("max_sale_id"),
     )
 
 
@@ -82,6 +93,20 @@ def _store_moves(stores: DataFrame) -> DataFrame:
     return materialize(copies.select("store_id", "survivor_id"))
 
 
-def _in_even_files(sales: DataFrame) -> DataFrame:
-    """Gather each month's rows into few files, while a large month is split over many tasks."""
-    return sales.hint("rebalance", *FACT_BY_MONTH.partition_by)
+def _folder_name() -> Column:
+    parts = (F.nvl(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in ("year", "month"))
+    return F.format_string("year=%s/month=%s", *parts)
+
+
+def _month_prints(sales: DataFrame) -> dict[str, str]:
+    """The fingerprint of each month's sales, by the name of its folder."""
+    months = sales.groupBy("year", "month").agg(fingerprint_of(SALES_FACT.columns).alias("sales"))
+    return dict(months.select(_folder_name(), "sales").collect())
+
+
+def _write_months(sales: DataFrame, path: str, months: list[str] | None = None) -> None:
+    """Replace the folders of some months, or of all. A large month is split over many tasks."""
+    rows = sales if months is None else sales.where(_folder_name().isin(months))
+    writer = rows.hint("rebalance", *FACT_BY_MONTH.partition_by).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*FACT_BY_MONTH.partition_by).parquet(path)

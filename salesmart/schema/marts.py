@@ -82,6 +82,12 @@ TOTALS = (
     SALES_BY_MONTH,
 )
 
+# Has no rows. Its latest label names the state of the warehouse that all 18 marts last showed.
+MART_UPDATES = Table("mart_updates", ())
+
+# A product's totals after each batch of a stream that changed them.
+PRODUCT_STANDINGS = _mart("product_standings", _PRODUCT, *_SUMS, bigint("total_quantity"))
+
 # Marts that are kept up to date delivery by delivery instead of being rebuilt.
 MONTHLY_SALES = _mart(
     "monthly_sales",

@@ -1,6 +1,6 @@
 """Sales as they are delivered: CSV records, and the flat table they are parsed into."""
 
-from salesmart.schema.table import Table, bigint, date, decimal, integer, money, text
+from salesmart.schema.table import Table, bigint, date, decimal, integer, money, optional, text
 
 # The export format: 50 columns in file order, with the declared length of each text.
 RAW_SALES = Table(
@@ -65,11 +65,14 @@ _DEFECT = (text("reason"), text("column_name"))
 # The text of the export files, one row per record. Record 0 of a file is its header.
 CSV_RECORDS = Table("raw_sales_csv", (*_ORIGIN, text("csv_text")))
 
-# Where the files came from, if they were read from a file system.
-FILE_NAMES = Table("file_names", (bigint("file_id"), text("path")))
+# Each file as it was last offered for loading. Only one from a file system has a path.
+FILE_NAMES = Table("file_names", (bigint("file_id"), text("path"), text("version")))
 
-# The raw table as the CSV loaders store it: every row says which record it came from.
-LOADED_SALES = Table(RAW_SALES.name, (*RAW_SALES.fields, *_ORIGIN))
+# The loaded files that the latest run found in another version.
+CHANGED_FILES = Table("changed_files", FILE_NAMES.fields)
+
+# The raw table as the CSV loaders store it: every row of theirs says which record it came from.
+LOADED_SALES = Table(RAW_SALES.name, (*RAW_SALES.fields, *map(optional, _ORIGIN)))
 
 QUARANTINE = Table("quarantined_records", (*_ORIGIN, *_DEFECT, text("csv_text")))
 

@@ -13,13 +13,17 @@ MONEY = T.DecimalType(20, 2)
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``parent`` is the table whose key it holds, if it is a foreign key."""
+    """A column. ``parent`` is the table whose key it holds, if it is a foreign key.
+
+    Files may lack an ``optional`` column, which is then null.
+    """
 
     name: str
     type: T.DataType
     max_length: int | None = None
     required: bool = False
     parent: Table | None = None
+    optional: bool = False
 
     @property
     def sql_type(self) -> str:
@@ -89,7 +93,7 @@ class Table:
         problems = []
         for field in self.fields:
             if field.name not in types:
-                problems.append(f"{field.name} is missing")
+                problems += [] if field.optional else [f"{field.name} is missing"]
             elif not field.accepts(types[field.name]):
                 actual = types[field.name].simpleString()
                 problems.append(f"{field.name} is {actual}, not {field.sql_type}")
@@ -135,3 +139,7 @@ def link(parent: Table) -> Field:
 
 def required(field: Field) -> Field:
     return replace(field, required=True)
+
+
+def optional(field: Field) -> Field:
+    return replace(field, optional=True)

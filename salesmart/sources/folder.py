@@ -1,30 +1,34 @@
 """Parquet tables in a folder, written so that any job can be stopped and run again.
 
-Every write goes to a new subfolder of its table, a *load*, which counts only once it is marked::
+A table that can be computed anew, such as a mart, is the plain folder ``<table>.parquet``, which
+any reader can query. A table that accumulates rows gets a new subfolder with every write, a *load*,
+which counts only once it is marked::
 
     sales_fact.parquet                                    rows that were there first, if any
     sales_fact/load=000001.append.july/_COMMITTED         adds to them
     sales_fact/load=000002.replace.repair/                stopped halfway, ignored
     sales_fact/load=000003.replace.repair/_COMMITTED      supersedes everything above
 
-Readers therefore never see half a write, and a job may replace a table it is reading. Nothing is
-deleted here; superseded loads are left to the folder's owner. A table has one writer at a time.
+Readers therefore never see half a load, and a job may replace a table it is reading. Superseded
+loads are left to the folder's owner. A table has one writer at a time.
 """
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.files import create_empty_file, matching_paths
-from salesmart.operators.fingerprint import fingerprint
+from salesmart.operators.fingerprint import fingerprint_of
 from salesmart.schema.table import Table
 from salesmart.session import run_together
-from salesmart.sources.tables import Tables, WritableTables
+from salesmart.sources.tables import Change, Tables, WritableTables
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +38,15 @@ Check = Callable[[DataFrame], None]
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
+# A version holds the number of a table's paths, and the latest time and a fingerprint of its files.
+_VERSION = re.compile(r"files-(\d+)-(\d+)-.+")
+
 
 class Mode(Enum):
     """What a load does to the rows before it."""
 
     APPEND = "append"
     REPLACE = "replace"
-    REPLACE_PARTITIONS = "partitions"
     REBUILD = "rebuild"
 
 
@@ -59,59 +65,61 @@ class Load:
         return cls(int(number), Mode(mode), label, path)
 
 
-@dataclass(frozen=True)
-class Change:
-    """The rows that were ``only_added`` to a table, or else all its rows, up to a ``version``."""
-
-    rows: DataFrame
-    only_added: bool
-    version: str
-
-
 class Folder(WritableTables):
     """Tables under one root on any file system that Spark reads."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = root.rstrip("/")
+        self._verified: set[Table] = set()
+        self._listings: dict[str, list[Load]] | None = None
 
     def read(self, table: Table) -> DataFrame:
-        return self._read(table, self._current_paths(table))
+        return self._read(table, self.current_paths(table))
 
-    def stream(self, table: Table, files_per_batch: int) -> DataFrame:
-        """Rows of the files that arrive in ``<name>.parquet``."""
-        reader = self.spark.readStream.schema(table.schema)
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the path may also be a single file.
-        return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
-
-    def arrived(self, table: Table) -> DataFrame:
-        """All rows that ``stream`` has to offer by now."""
-        return self._read(table, [self._plain_path(table)])
+    def current_paths(self, table: Table) -> list[str]:
+        """Where the table's rows lie, oldest first. Raises unless they are stored as declared."""
+        loads = self.current_loads(table)
+        is_replaced = loads and loads[0].mode is not Mode.APPEND
+        plain = [] if is_replaced else matching_paths(self.spark, self.plain_path(table))
+        if not (plain or loads):
+            raise FileNotFoundError(f"{self.root} has no table {table.name}")
+        if plain and table not in self._verified:
+            table.verify(self.spark.read.parquet(*plain).schema)
+            self._verified.add(table)
+        return plain + [load.path for load in loads]
 
     def stored_schema(self, table: Table) -> StructType:
-        return self._reader(table).parquet(*self._current_paths(table)).schema
+        return self.read(table).schema
+
+    def read_verified(self, table: Table) -> DataFrame:
+        return self.read(table)
 
     def version(self, table: Table) -> str:
         """Taken from the names, sizes and times of the table's files, none of which is read."""
-        return self._version_of(self._current_paths(table))
-
-    def change_since(self, table: Table, version: str | None) -> Change:
-        """What somebody who has seen a ``version`` of the table, or none, has to read now."""
-        paths = self._current_paths(table)
-        seen = int(version.split("-")[1]) if version else 0
-        only_added = 0 < seen < len(paths) and self._version_of(paths[:seen]) == version
-        rows = self._read(table, paths[seen:] if only_added else paths)
-        return Change(rows, only_added, self._version_of(paths))
+        return self._version_of(self.current_paths(table))
+
+    def change_since(self, table: Table, *versions: str | None) -> Change:
+        paths = self.current_paths(table)
+        current = self._version_of(paths)
+        for seen in filter(None, (_VERSION.fullmatch(version or "") for version in versions)):
+            count, time = map(int, seen.groups())
+            if count > len(paths):
+                continue
+            if seen[0] == current or seen[0] == self._version_of(paths[:count], time):
+                is_later = F.unix_millis("_metadata.file_modification_time") > time
+                added = self._read(table, paths[:1]).where(is_later)
+                if paths[count:]:
+                    added = added.union(self._read(table, paths[count:]))
+                return Change(added, seen[0], current)
+        return Change(self._read(table, paths), None, current)
 
     def exists(self, table: Table) -> bool:
-        return bool(self.loads(table) or matching_paths(self.spark, self._plain_path(table)))
+        return bool(self.loads(table) or matching_paths(self.spark, self.plain_path(table)))
 
     def loads(self, table: Table) -> list[Load]:
         """The committed loads since the table was last rebuilt, superseded ones included."""
-        markers = matching_paths(self.spark, f"{self.root}/{table.name}/load=*/{_MARKER}")
-        committed = sorted(Load.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
-        return _from_latest(Mode.REBUILD, committed)
+        return _from_latest(Mode.REBUILD, self._listed(table, f"/{_MARKER}"))
 
     def current_loads(self, table: Table) -> list[Load]:
         """The latest load that replaced the whole table, if any, and all after it."""
@@ -133,10 +141,29 @@ class Folder(WritableTables):
         latest = max(load for load in self.loads(table) if load.label == label)
         return self._read(table, [latest.path])
 
+    def read_base(self, table: Table) -> DataFrame:
+        """The rows that the table had before anything was appended to them."""
+        return self._read(table, self.current_paths(table)[:1])
+
+    def plain_path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}.parquet"
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Have Spark write the plain table anew. A folder that holds other columns is refused."""
+        if matching_paths(self.spark, f"{self.plain_path(table)}/[^_.]*"):
+            self.read(table)
+        rows.selectExpr(*table.casts).write.mode("overwrite").parquet(self.plain_path(table))
+        self._verified.add(table)
+
     def create(self, table: Table) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists(table):
-            self._commit(self._next_path(table, Mode.REPLACE, "empty"))
+            self._write(table, None, Mode.REPLACE, "empty", None)
+
+    def note(self, table: Table, label: str) -> None:
+        """Record a label as the table's latest, without adding rows."""
+        if self.latest_label(table) != label:
+            self._write(table, None, Mode.APPEND, label, None)
 
     def append(
         self, table: Table, rows: DataFrame, label: str | None = None, check: Check | None = None
@@ -158,12 +185,6 @@ class Folder(WritableTables):
         """Start the table afresh with ``rows``, so that earlier deliveries may be loaded again."""
         self._write(table, rows, Mode.REBUILD, label, check)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, label: str = "some") -> None:
-        """Replace the partition folders in which ``rows`` fall, and no others."""
-        if not table.partition_by:
-            raise ValueError(f"{table.name} is not partitioned")
-        self._write(table, rows, Mode.REPLACE_PARTITIONS, label, None)
-
     def copy_missing(self, source: Tables, *tables: Table) -> None:
         """Start each table that this folder lacks as a copy of the source's."""
 
@@ -172,63 +193,54 @@ class Folder(WritableTables):
 
         run_together(self.spark, copy, [table for table in tables if not self.exists(table)])
 
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """Within the block, a table's loads are listed once and then kept track of."""
+        self._listings = {}
+        try:
+            yield
+        finally:
+            self._listings = None
+
     def _write(
-        self, table: Table, rows: DataFrame, mode: Mode, label: str, check: Check | None
+        self, table: Table, rows: DataFrame | None, mode: Mode, label: str, check: Check | None
     ) -> str:
-        path = self._next_path(table, mode, label)
-        rows.selectExpr(*table.casts).write.partitionBy(*table.partition_by).parquet(path)
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label holds only letters, digits, '-' and '_': {label!r}")
+        started, committed = self._listed(table), self._listed(table, f"/{_MARKER}")
+        number = started[-1].number + 1 if started else 1
+        path = f"{self.root}/{table.name}/load={number:06d}.{mode.value}.{label}"
+        started.append(Load.at(path))
+        if rows is not None:
+            rows.selectExpr(*table.casts).write.parquet(path)
         if check:
             check(self._read(table, [path]))
         self._commit(path)
+        committed.append(Load.at(path))
         log.info("stored %s", path)
         return path
 
-    def _next_path(self, table: Table, mode: Mode, label: str) -> str:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label holds only letters, digits, '-' and '_': {label!r}")
-        prefix = f"{self.root}/{table.name}/load="
-        started = [Load.at(path).number for path in matching_paths(self.spark, f"{prefix}*")]
-        return f"{prefix}{max(started, default=0) + 1:06d}.{mode.value}.{label}"
-
     def _commit(self, path: str) -> None:
         create_empty_file(self.spark, f"{path}/{_MARKER}")
 
-    def _current_paths(self, table: Table) -> list[str]:
-        loads = self.current_loads(table)
-        if not loads:
-            return [self._plain_path(table)]
-        paths = [load.path for load in loads]
-        if table.partition_by:
-            return self._partition_paths(table, loads) or paths
-        if loads[0].mode is Mode.APPEND:
-            return matching_paths(self.spark, self._plain_path(table)) + paths
-        return paths
-
-    def _partition_paths(self, table: Table, loads: list[Load]) -> list[str]:
-        levels = "".join(f"/{column}=*" for column in table.partition_by)
-        partitions: dict[str, list[str]] = {}
-        for load in loads:
-            for path in matching_paths(self.spark, load.path + levels):
-                partition = path.removeprefix(load.path)
-                kept = partitions.get(partition, []) if load.mode is Mode.APPEND else []
-                partitions[partition] = [*kept, path]
-        return [path for paths in partitions.values() for path in paths]
-
-    def _version_of(self, paths: list[str]) -> str:
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return f"files-{len(paths)}-{fingerprint(listing.load(paths).drop('content'))}"
-
-    def _plain_path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.parquet"
+    def _listed(self, table: Table, holding: str = "") -> list[Load]:
+        pattern = f"{self.root}/{table.name}/load=*{holding}"
+        listings = {} if self._listings is None else self._listings
+        if pattern not in listings:
+            paths = matching_paths(self.spark, pattern)
+            listings[pattern] = sorted(Load.at(path.removesuffix(holding)) for path in paths)
+        return listings[pattern]
 
-    def _reader(self, table: Table):
-        if table.partition_by:
-            return self.spark.read.option("basePath", f"{self.root}/{table.name}")
-        return self.spark.read
+    def _version_of(self, paths: list[str], until: int | None = None) -> str:
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = listing.load(paths).select("path", "length", F.unix_millis("modificationTime"))
+        files = files.toDF("path", "length", "time")
+        files = files if until is None else files.where(F.col("time") <= until)
+        time, fingerprint = files.agg(F.max("time"), fingerprint_of(files.columns)).first()
+        return f"files-{len(paths)}-{time or 0}-{fingerprint}"
 
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        rows = self._reader(table).schema(table.schema).parquet(*paths)
-        return rows.select(*table.columns) if table.partition_by else rows
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
 
 def _from_latest(mode: Mode, loads: list[Load]) -> list[Load]:

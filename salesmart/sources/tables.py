@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from salesmart.session import CONCURRENT_ACTIONS
 SHORT_LIST_BYTES = 2 * 2**20
 
 
+@dataclass(frozen=True)
+class Change:
+    """The rows added to a table ``since`` a version, or without one all, up to its ``version``."""
+
+    rows: DataFrame
+    since: str | None
+    version: str
+
+
 class Tables(ABC):
     """A folder, a database or a set of DataFrames, read through table declarations."""
 
@@ -56,6 +66,13 @@ class Tables(ABC):
         table.verify(self.stored_schema(table))
         return f"rows-{fingerprint(self.read(table))}"
 
+    def change_since(self, table: Table, *versions: str | None) -> Change:
+        """What is new since the first of the ``versions`` from which the table has only grown."""
+        current, rows = self.version(table), self.read_verified(table)
+        if current in versions:
+            return Change(rows.limit(0), current, current)
+        return Change(rows, None, current)
+
 
 class WritableTables(Tables):
     """Tables whose content a job may replace."""
@@ -63,7 +80,7 @@ class WritableTables(Tables):
     concurrent_writes = CONCURRENT_ACTIONS
 
     @abstractmethod
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
 
 

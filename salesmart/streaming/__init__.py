@@ -1,4 +1,4 @@
-"""Jobs that keep tables current while files arrive in ``<source>/<table>.parquet``.
+"""Jobs that keep tables current while a table of their source gains files or loads.
 
 Each job keeps its progress in its target and carries on from there when it is started again.
 None uses a watermark: a sale counts however late it comes, so batch boundaries, order of arrival

@@ -1,5 +1,7 @@
 """Streams that feed the raw table, the fact and the product dimension."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from salesmart.schema.warehouse import PRODUCT_VERSIONS, SALE_LINES
 from salesmart.scratch import materialize
 from salesmart.sources import Folder, Source, Target, open_folder, open_target
 from salesmart.sources.csv_records import MONTH_DAY_YEAR, bad_records
-from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_seen, run_stream
+from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Arrivals, Pace, first_seen, run_stream
 
 # The product table is rewritten to one row per product after this many batches.
 BATCHES_PER_MERGE = 20
@@ -44,7 +46,7 @@ def stream_load_csv(
     def store(records: DataFrame, label: str) -> None:
         data = without_headers(records)
         bad = folder.append(QUARANTINE, bad_records(data, RAW_SALES, date_format), label)
-        good = folder.append(LOADED_SALES, good_sales(data, bad, date_format), label)
+        good = folder.append(LOADED_SALES, good_sales(data, date_format), label)
         tallies = (
             records.selectExpr("file_id", "0", "0", "NULL")
             .union(good.selectExpr("file_id", "1", "0", "sale_total_price"))
@@ -53,8 +55,7 @@ def stream_load_csv(
         folder.append(FILE_PROGRESS, _per_file(tallies.toDF(*FILE_PROGRESS.columns)), label)
 
     folder.create(FILE_PROGRESS)
-    records = open_folder(spark, source).stream(CSV_RECORDS, pace.files_per_batch)
-    run_stream(records, folder, "csv", store, pace)
+    run_stream(Arrivals(open_folder(spark, source), CSV_RECORDS), folder, "csv", store, pace)
     return _per_file(folder.read(FILE_PROGRESS))
 
 
@@ -68,24 +69,32 @@ def stream_drop_resent_rows(
     """
     inbox, folder = open_folder(spark, source), open_target(spark, target)
 
-    def store(first_copies: DataFrame, label: str) -> None:
-        blocks = first_copies.groupBy("file", id_block("row"))
-        places = materialize(blocks.agg(id_set("row").alias("rows")))
+    def first_copies(raw: DataFrame) -> DataFrame:
+        copies = raw.select(row_digest(RAW_SALES.columns), *map(F.expr, _PLACE_IN_FILE))
+        # Each file also sends its path along, in a row without a place, so none is searched for.
+        paths = raw.where("_metadata.row_index = 0").selectExpr("binary(_metadata.file_path)")
+        rows = copies.toDF("digest", "file", "row").unionByName(paths.toDF("digest"), True)
+        return first_seen(rows, "digest")
+
+    def store(batch: DataFrame, label: str) -> None:
+        path = F.when(F.isnull("row"), F.col("digest").cast("string")).alias("path")
+        blocks = batch.groupBy(path, "file", id_block("row")).agg(id_set("row").alias("rows"))
+        places = materialize(blocks)
         # A batch has no more files than its pace allows.
-        per_file = dict(places.groupBy("file").agg(F.sum(F.bit_count("rows"))).collect())
+        paths, count = places.agg(F.collect_list("path"), F.sum(F.bit_count("rows"))).first()
 
         def all_found(stored: DataFrame) -> None:
-            require_equal("first copies", stored.count(), sum(per_file.values()))
+            require_equal("first copies", stored.count(), count)
 
-        located = inbox.arrived(RAW_SALES).selectExpr("*", *_PLACE_IN_FILE)
-        batch = located.where(F.col("file").isin(list(per_file))).select("*", id_block("row"))
-        rows = batch.join(places, ["file", "block"]).where(in_id_set("row", "rows"))
-        folder.append(DISTINCT_SALES, rows, label, all_found)
+        if count:
+            files = batch.sparkSession.read.schema(RAW_SALES.schema).parquet(*map(unquote, paths))
+            located = files.selectExpr("*", *_PLACE_IN_FILE).select("*", id_block("row"))
+            rows = located.join(places, ["file", "block"]).where(in_id_set("row", "rows"))
+            folder.append(DISTINCT_SALES, rows, label, all_found)
 
-    raw = inbox.stream(RAW_SALES, pace.files_per_batch)
-    copies = raw.select(row_digest(RAW_SALES.columns).alias("digest"), *map(F.expr, _PLACE_IN_FILE))
     folder.create(DISTINCT_SALES)
-    run_stream(first_seen(copies, "digest"), folder, "distinct-sales", store, pace, "update")
+    arrivals = Arrivals(inbox, RAW_SALES, first_copies)
+    run_stream(arrivals, folder, "distinct-sales", store, pace, "update")
     return folder.read(DISTINCT_SALES)
 
 
@@ -100,8 +109,8 @@ def stream_sales_fact(
         folder.append(SALE_LINES, sale_lines(raw, sites), label)
 
     folder.create(SALE_LINES)
-    raw = inbox.stream(RAW_SALES, pace.files_per_batch).select(*FACT_INPUTS)
-    run_stream(raw, folder, "sale-lines", store, pace)
+    arrivals = Arrivals(inbox, RAW_SALES, lambda raw: raw.select(*FACT_INPUTS))
+    run_stream(arrivals, folder, "sale-lines", store, pace)
     return folder.read(SALE_LINES)
 
 
@@ -124,8 +133,11 @@ def stream_dim_product(
         folder.append(PRODUCT_VERSIONS, _winning_versions(versions), label)
         merge_beyond(BATCHES_PER_MERGE)
 
-    versions = PRODUCT.mentions(open_folder(spark, source).stream(RAW_SALES, pace.files_per_batch))
-    run_stream(versions.select(*PRODUCT_VERSIONS.columns), folder, "products", upsert, pace)
+    def mentions(raw: DataFrame) -> DataFrame:
+        return PRODUCT.mentions(raw).select(*PRODUCT_VERSIONS.columns)
+
+    arrivals = Arrivals(open_folder(spark, source), RAW_SALES, mentions)
+    run_stream(arrivals, folder, "products", upsert, pace)
     folder.create(PRODUCT_VERSIONS)
     merge_beyond(1)
     return folder.read(PRODUCT_VERSIONS)

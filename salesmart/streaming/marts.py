@@ -4,9 +4,9 @@ What a stream must remember per key lives in the state store, where each batch a
 reduced per task. After every batch the small mart is replaced as a whole.
 """
 
-from collections.abc import Callable
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import mean_amount
@@ -14,27 +14,34 @@ from salesmart.functions.periods import year_and_month
 from salesmart.marts.summary import sales_totals, summarize
 from salesmart.operators.lookup import lookup_few
 from salesmart.operators.ordering import top_rows
+from salesmart.operators.rows import literal_rows
+from salesmart.operators.versions import greatest_version
 from salesmart.plans.fact import delivered_sales
 from salesmart.schema import marts as schema
 from salesmart.schema.raw import RAW_SALES
 from salesmart.schema.table import Table
 from salesmart.schema.warehouse import DIM_COUNTRY, DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT
 from salesmart.scratch import materialize
-from salesmart.sources import Source, Target, open_folder, open_target
-from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_seen, run_stream
+from salesmart.sources import Folder, Source, Target, open_folder, open_target
+from salesmart.streaming.runner import UNTIL_CAUGHT_UP, Arrivals, Pace, first_seen, run_stream
 
 
 def stream_monthly_trends(
     spark: SparkSession, source: Source, target: Target = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep revenue, sales and mean sale value per month current as raw sales arrive."""
+    folder, table = open_target(spark, target), schema.MONTHLY_TRENDS
 
-    def mart(months: DataFrame) -> DataFrame:
-        return months.withColumn("avg_order_value", mean_amount("total_revenue", "priced_cnt"))
+    def totals(raw: DataFrame) -> DataFrame:
+        return sales_totals(delivered_sales(raw), *year_and_month())
 
-    sales = delivered_sales(open_folder(spark, source).stream(RAW_SALES, pace.files_per_batch))
-    totals = sales_totals(sales, *year_and_month())
-    return _keep_current(totals, mart, schema.MONTHLY_TRENDS, target, pace)
+    def store(months: DataFrame, _label: str) -> None:
+        mean = mean_amount("total_revenue", "priced_cnt")
+        folder.overwrite(table, months.withColumn("avg_order_value", mean))
+
+    arrivals = Arrivals(open_folder(spark, source), RAW_SALES, totals)
+    run_stream(arrivals, folder, table.name, store, pace, "complete")
+    return _stored_or_empty(folder, table)
 
 
 def stream_top_products(
@@ -42,17 +49,38 @@ def stream_top_products(
 ) -> DataFrame:
     """Keep the ten best-selling products current as fact rows arrive.
 
-    Returns can push a product off the list, so the totals of all products are kept.
+    A batch holds only the products that it changed against the leaders. The standings of all are
+    read at the start, and when returns have brought the last leader lower than before.
     """
-    names = summarize(spark, source).details(DIM_PRODUCT).select("product_id", "product_name")
+    inbox, folder = open_folder(spark, source), open_target(spark, target)
+    table, standings = schema.PRODUCT_TOP_10_SOLD, schema.PRODUCT_STANDINGS
+    names = summarize(spark, inbox).details(DIM_PRODUCT).select("product_id", "product_name")
+    leaders: list[Row] = []
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return greatest_version(rows, standings.key, ["orders_cnt", *table.columns[2:]])
+
+    def best_of(rows: DataFrame) -> list[Row]:
+        best = top_rows(latest(rows), 10, "total_quantity", "product_id")
+        return best.select(*standings.columns).collect()
 
-    def mart(products: DataFrame) -> DataFrame:
-        best = top_rows(products, 10, "total_quantity", "product_id")
-        return lookup_few(best, names, "product_id")
+    def as_frame(rows: list[Row]) -> DataFrame:
+        return literal_rows(spark, rows, standings.schema.toDDL())
 
-    sales = open_folder(spark, source).stream(SALES_FACT, pace.files_per_batch)
-    totals = sales_totals(sales, "product_id")
-    return _keep_current(totals, mart, schema.PRODUCT_TOP_10_SOLD, target, pace)
+    def store(batch: DataFrame, label: str) -> None:
+        changed = folder.append(standings, materialize(batch), label)
+        best = best_of(changed.union(as_frame(leaders))) if leaders else []
+        if not best or _league_rank(best[-1]) < _league_rank(leaders[-1]):
+            if len(folder.current_loads(standings)) > 1:
+                folder.replace(standings, latest(folder.read(standings)), "merged")
+            best = best_of(folder.read(standings))
+        if best != leaders:
+            folder.overwrite(table, lookup_few(as_frame(best), names, "product_id"))
+            leaders[:] = best
+
+    arrivals = Arrivals(inbox, SALES_FACT, lambda sales: sales_totals(sales, "product_id"))
+    run_stream(arrivals, folder, table.name, store, pace, "update")
+    return _stored_or_empty(folder, table)
 
 
 def stream_customers_by_country(
@@ -76,23 +104,18 @@ def stream_customers_by_country(
         folder.replace(table, countries.agg(F.sum("customers_cnt").alias("customers_cnt")), label)
 
     folder.create(table)
-    buyers = tables.stream(SALES_FACT, pace.files_per_batch).select("customer_id")
-    run_stream(first_seen(buyers, "customer_id"), folder, table.name, add, pace, "update")
+    buyers = Arrivals(tables, SALES_FACT, lambda s: first_seen(s[["customer_id"]], "customer_id"))
+    run_stream(buyers, folder, table.name, add, pace, "update")
     return folder.read(table)
 
 
-def _keep_current(
-    totals: DataFrame,
-    mart: Callable[[DataFrame], DataFrame],
-    table: Table,
-    target: Target,
-    pace: Pace,
-) -> DataFrame:
-    folder = open_target(totals.sparkSession, target)
+def _league_rank(product: Row) -> tuple:
+    """Greater for a product that stands higher in the list."""
+    quantity = -math.inf if product.total_quantity is None else product.total_quantity
+    return quantity, math.inf if product.product_id is None else -product.product_id
 
-    def store(all_totals: DataFrame, label: str) -> None:
-        folder.replace(table, mart(all_totals), label)
 
-    folder.create(table)
-    run_stream(totals, folder, table.name, store, pace, mode="complete")
+def _stored_or_empty(folder: Folder, table: Table) -> DataFrame:
+    if not folder.exists(table):
+        folder.overwrite(table, folder.spark.createDataFrame([], table.schema).limit(0))
     return folder.read(table)

@@ -1,5 +1,6 @@
 """Running a stream into a folder, batch by batch and exactly once."""
 
+import re
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,6 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.errors import SourceChanged
+from salesmart.files import create_empty_file, matching_paths
+from salesmart.schema.table import Table
 from salesmart.scratch import temporary_steps
 from salesmart.sources import Folder
 
@@ -20,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# How often a stream that keeps running looks for newly committed loads.
+SECONDS_BETWEEN_LOOKS = 10
+
 _starting = threading.Lock()
 
 
@@ -52,8 +59,27 @@ def first_seen(rows: DataFrame, key: str) -> DataFrame:
     return keys.where("is_new").drop("is_new")
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A table of an ``inbox`` as a stream, and the ``plan`` that makes a job's batches of it."""
+
+    inbox: Folder
+    table: Table
+    plan: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def parts(self) -> list[str]:
+        """The table's plain files and committed loads, named from the inbox."""
+        paths = self.inbox.current_paths(self.table)
+        return [re.search(r"[^/]+(/load=[^/]+)?$", path)[0] for path in paths]
+
+    def read(self, parts: list[str], pace: Pace) -> DataFrame:
+        reader = self.inbox.spark.readStream.schema(self.table.schema)
+        reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+        return self.plan(reader.parquet(f"{self.inbox.root}/{{{','.join(parts)}}}"))
+
+
 def run_stream(
-    rows: DataFrame,
+    arrivals: Arrivals,
     target: Folder,
     name: str,
     store_batch: Callable[[DataFrame, str], None],
@@ -63,25 +89,40 @@ def run_stream(
     """Pass each batch to ``store_batch``, with a label that is the same if it comes again.
 
     A stream with state needs every batch to be read in full, also one that is already stored.
+    Raises ``SourceChanged`` if the rows that the stream began with have been replaced.
     """
 
     def store(batch: DataFrame, number: int) -> None:
         with temporary_steps(batch.sparkSession):
             store_batch(batch, f"{name}-{number}")
 
+    progress = f"{target.root}/_streams/{name}"
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{target.root}/_streams/{name}")
-        .foreachBatch(store)
-        .trigger(**trigger)
-    )
-    with _state_settings(rows.sparkSession):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    is_stopped = False
+    with target.as_only_writer():
+        # Spark finds new plain files by itself, but has to be told which loads are committed.
+        while not is_stopped:
+            parts = arrivals.parts()
+            _require_same_start(target.spark, progress, parts[0])
+            writer = arrivals.read(parts, pace).writeStream.outputMode(mode).foreachBatch(store)
+            with _state_settings(target.spark):
+                query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+            try:
+                while not (is_stopped := query.awaitTermination(SECONDS_BETWEEN_LOOKS)):
+                    if pace.interval and arrivals.parts() != parts:
+                        query.processAllAvailable()
+                        break
+            finally:
+                query.stop()
+
+
+def _require_same_start(spark: SparkSession, progress: str, first_part: str) -> None:
+    start = f"start={first_part.replace('/', '.')}"
+    recorded = matching_paths(spark, f"{progress}/start=*")
+    if not recorded:
+        create_empty_file(spark, f"{progress}/{start}")
+    elif not recorded[0].endswith(f"/{start}"):
+        raise SourceChanged(f"{first_part} replaced rows that were streamed; use a new target")
 
 
 @contextmanager

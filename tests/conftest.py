@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -26,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def default_log_level():
+    """Undoes what the command line sets."""
+    logging.getLogger("salesmart").setLevel(logging.NOTSET)
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plans as they are on large data: nothing is broadcast and partitions are not merged."""

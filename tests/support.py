@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
@@ -55,12 +56,12 @@ class Stopped(Exception):
 class StoppingFolder(Folder):
     """A target whose job dies after writing a table's files, but before committing them."""
 
-    def __init__(self, spark, root: Path, table: Table):
+    def __init__(self, spark, root: Path, table: Table, mode: str = ""):
         super().__init__(spark, str(root))
-        self._fatal = f"/{table.name}/"
+        self._fatal = re.compile(rf"/{table.name}/load=\d+\.{mode}")
 
     def _commit(self, path: str) -> None:
-        if self._fatal in path:
+        if self._fatal.search(path):
             raise Stopped(path)
         super()._commit(path)
 

@@ -3,6 +3,7 @@
 import datetime
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +27,14 @@ from salesmart.schema.warehouse import (
     WAREHOUSE,
 )
 from salesmart.sources import open_source
-from tests.support import Stopped, StoppingFolder, files_under, rows_of, write_tables
+from tests.support import (
+    Stopped,
+    StoppingFolder,
+    assert_matches_sql,
+    files_under,
+    rows_of,
+    write_tables,
+)
 
 PARIS = {
     "dim_country": [{"country_id": 4, "country_name": "France"}],
@@ -170,6 +178,20 @@ def test_only_the_open_month_is_written_again(spark, source_of, target):
     assert changed and all("/month=6/" in path for path in changed)
 
 
+def test_late_undated_new_and_vanished_sales_reach_their_months(spark, source_of, target):
+    def store(days: dict) -> dict:
+        source = source_of(sales_fact=[{"sale_id": n, "sale_date": day} for n, day in days.items()])
+        assert_matches_sql(write_fact_by_month(spark, source, target), write_fact_by_month, source)
+        plain = spark.read.parquet(target.plain_path(FACT_BY_MONTH))
+        assert rows_of(plain, "sale_id") == [(n,) for n in sorted(days)]
+        return files_under(Path(target.plain_path(FACT_BY_MONTH), "year=2024", "month=4"))
+
+    days = {1: "2024-04-30", 2: "2024-05-31", 3: "2024-06-01"}
+    april = store(days | {0: "2023-01-01"})
+    days |= {4: "2024-05-01", 5: "2024-07-01", 6: "2024-08-01", 7: None}
+    assert april and store(days) == april
+
+
 def test_each_delivery_enters_the_monthly_mart_once(spark, source_of, target):
     def refresh(day: str, amount: str) -> list[tuple]:
         source = source_of(
@@ -187,6 +209,7 @@ def test_each_delivery_enters_the_monthly_mart_once(spark, source_of, target):
 def test_an_overwritten_mart_is_sorted_and_the_same_every_time(spark, awkward, target):
     first = rows_of(overwrite_mart(spark, awkward, target))
     assert rows_of(overwrite_mart(spark, awkward, target)) == first
+    assert rows_of(spark.read.parquet(target.plain_path(PERIOD_AVG_CHECK))) == first
     for path in target.read(PERIOD_AVG_CHECK).inputFiles():
         stored = pq.read_table(path, partitioning=None)["customer_id"]
         assert stored.drop_null().to_pylist() == sorted(stored.drop_null().to_pylist())

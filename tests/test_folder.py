@@ -4,7 +4,6 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart import scratch
 from salesmart.errors import ConstraintViolation, SchemaMismatch
@@ -15,7 +14,6 @@ from salesmart.session import run_together
 from tests.support import Stopped, StoppingFolder, files_under, rows_of, write_tables
 
 NUMBERS = Table("numbers", (bigint("id"),))
-BY_PARITY = Table("by_parity", (bigint("id"), integer("parity")), partition_by=("parity",))
 
 
 def ids(frame) -> list[int]:
@@ -52,13 +50,15 @@ def test_a_stopped_or_refused_write_is_never_read(spark, tmp_path, target):
     assert ids(target.read(NUMBERS)) == [0, 5]
 
 
-def test_replacing_partitions_keeps_the_others(spark, tmp_path, target):
-    parity = F.expr("int(nullif(id, 3) % 2) AS parity")
-    target.replace(BY_PARITY, spark.range(4).select("id", parity))
+def test_an_overwrite_leaves_plain_files_and_refuses_a_foreign_table(spark, tmp_path, target):
+    for size in (5, 2):
+        target.overwrite(NUMBERS, spark.range(size))
+    assert ids(spark.read.parquet(f"{tmp_path}/numbers.parquet")) == [0, 1]
+
     before = files_under(tmp_path)
-    target.replace_partitions(BY_PARITY, spark.range(10, 11).select("id", parity))
-    assert rows_of(target.read(BY_PARITY)) == [(1, 1), (3, None), (10, 0)]
-    assert before.items() <= files_under(tmp_path).items()
+    with pytest.raises(SchemaMismatch):
+        target.overwrite(Table("numbers", (text("name"),)), spark.sql("SELECT 'a' AS name"))
+    assert files_under(tmp_path) == before
 
 
 def test_the_version_changes_only_with_the_files(spark, tmp_path, target):
@@ -78,7 +78,9 @@ def test_a_label_cannot_name_other_paths(spark, target, label):
 def test_a_table_that_is_not_stored_as_declared_is_refused(tmp_path, target):
     write_tables(tmp_path, {NUMBERS: []})
     with pytest.raises(SchemaMismatch, match="id is bigint, not int; name is missing"):
-        target.read_verified(Table("numbers", (integer("id"), text("name"))))
+        target.read(Table("numbers", (integer("id"), text("name"))))
+    with pytest.raises(FileNotFoundError, match="has no table others"):
+        target.read(Table("others", NUMBERS.fields))
 
 
 def test_only_the_steps_of_a_temporary_block_are_removed(spark):

@@ -1,12 +1,13 @@
 """The rules of the marts on a few rows, their plans, and the job that stores them all."""
 
-import logging
 import re
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.errors import NullsRefused, SchemaMismatch
+from salesmart.functions.measures import money_sum
 from salesmart.marts.catalog import MARTS
 from salesmart.marts.customers import customer_avg_check
 from salesmart.marts.periods import time_avg_order_by_month
@@ -14,8 +15,10 @@ from salesmart.marts.quality import quality_extreme_ratings, quality_rating_sale
 from salesmart.marts.stores import store_top_5_revenue
 from salesmart.marts.summary import totals_for
 from salesmart.marts.suppliers import supplier_avg_product_price
+from salesmart.marts.views import flatten_snowflake, sales_customer_view
 from salesmart.operators.conform import NullPolicy
 from salesmart.plans import reporting
+from salesmart.plans.publishing import publish_report_catalog
 from salesmart.plans.reporting import MART_INPUTS, build_report_marts, refresh_report_marts
 from salesmart.schema.marts import SALES_BY_STORE, TIME_REVENUE_BY_YEAR
 from salesmart.schema.warehouse import SALES_FACT
@@ -25,6 +28,7 @@ from tests.support import (
     StoppingFolder,
     assert_matches_sql,
     assert_same_rows,
+    configured,
     plan_of,
     rows_of,
 )
@@ -81,16 +85,49 @@ def test_a_mart_reads_few_columns_and_stays_in_the_jvm(spark, sample, mart):
     assert scans and all(columns.count(":") <= 4 for columns in scans)
 
 
-def test_all_marts_are_stored_reported_and_replaced(spark, sample, awkward, target, caplog):
+def test_all_marts_are_stored_plainly_reported_and_replaced(spark, sample, awkward, target, capsys):
     build_report_marts(spark, sample, target)
-    with caplog.at_level(logging.INFO, "salesmart"):
-        counts = dict(rows_of(build_report_marts(spark, awkward, target), "mart", "row_count"))
+    capsys.readouterr()
+    counts = dict(rows_of(build_report_marts(spark, awkward, target), "mart", "row_count"))
+    printed = capsys.readouterr().err
 
     for mart in MARTS:
-        assert_matches_sql(target.read_verified(mart.table), mart.compute, awkward)
+        assert_matches_sql(spark.read.parquet(target.plain_path(mart.table)), mart.compute, awkward)
         count = counts[mart.table.name]
-        (report,) = (m for m in caplog.messages if m.startswith(f"{mart.table.name}: {count} rows"))
-        assert len(report.splitlines()) == 1 + min(count, 5)
+        (preview,) = re.findall(rf"^{mart.table.name}: {count} rows\n((?:  .*\n)*)", printed, re.M)
+        assert preview.count("\n") == min(count, 5)
+
+
+def test_published_marts_answer_plain_sql_with_their_current_rows(spark, sample, awkward, tmp_path):
+    publish_report_catalog(spark, sample, tmp_path, "shop")
+    described = publish_report_catalog(spark, awkward, tmp_path, "shop").collect()
+    assert len(described) == sum(len(mart.table.columns) for mart in MARTS)
+
+    for mart in MARTS:
+        name = "report_" + mart.table.name.replace("top_10", "top10").replace("top_5", "top5")
+        stored = spark.sql(f"SELECT * FROM shop.{name}")
+        assert_matches_sql(stored, mart.compute, awkward)
+        plain = pq.read_table(tmp_path / name)
+        for column in (row for row in described if row.table_name == name):
+            values = plain[column.column_name]
+            assert stored.dtypes[column.position - 1] == (column.column_name, column.data_type)
+            assert (column.row_count, column.null_rows) == (len(values), values.null_count)
+            is_measure = column.data_type != "string" and column.column_name not in mart.table.key
+            known = values.drop_null().to_pylist() if is_measure else []
+            assert column.total == (pytest.approx(float(sum(known))) if known else None)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sums_of_money_reach_the_declared_range(spark, ansi):
+    amounts = spark.range(2).selectExpr("CAST(499999999999999999.99 AS decimal(20, 2)) AS paid")
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert amounts.agg(money_sum("paid")).first()[0] == Decimal("999999999999999999.98")
+
+
+@pytest.mark.parametrize("view", [sales_customer_view, flatten_snowflake])
+def test_a_filter_on_a_view_reaches_the_scan_past_a_salted_join(spark, sample, cluster_like, view):
+    plan = plan_of(view(spark, sample).where("sale_date = DATE '2024-01-31'"))
+    assert "_salt" in plan and re.search(r"PushedFilters: .*EqualTo\(sale_date,2024-01-31\)", plan)
 
 
 def test_a_refresh_reads_only_new_sales_unless_the_fact_was_rewritten(

@@ -77,7 +77,8 @@ def test_a_rebuild_is_not_used_halfway_and_forgets_earlier_deliveries(
     first, second = source_of(raw_sales=SALES), source_of(raw_sales=SALES[:1])
     load_delivery_into_warehouse(spark, first, target)
     with pytest.raises(Stopped):
-        normalize_snowflake(spark, second, StoppingFolder(spark, tmp_path, SALES_FACT))
+        stopping = StoppingFolder(spark, tmp_path, SALES_FACT)
+        normalize_snowflake(spark, second, stopping, rebuild=True)
     with pytest.raises(ConstraintViolation, match="half built"):
         build_report_marts(spark, target)
 

@@ -3,17 +3,32 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesmart.errors import SourceChanged
+from salesmart.files import matching_paths
+from salesmart.marts.products import product_top_10_sold
+from salesmart.plans.delivery import load_delivery_into_warehouse
+from salesmart.plans.normalize import normalize_snowflake
 from salesmart.schema.raw import CSV_RECORDS, RAW_SALES
-from salesmart.schema.warehouse import SALES_FACT
-from salesmart.sources import Folder
-from salesmart.streaming import loading, marts
+from salesmart.schema.warehouse import SALES_FACT, SALE_LINES
+from salesmart.sources import Folder, folder
+from salesmart.streaming import loading, marts, runner
 from salesmart.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_matches_sql, files_under, rows_of, write_tables
+from tests.support import (
+    Stopped,
+    StoppingFolder,
+    assert_matches_sql,
+    csv_file,
+    csv_record,
+    files_under,
+    rows_of,
+    write_tables,
+)
 
 STREAMS = {
     loading.stream_load_csv: CSV_RECORDS,
@@ -33,6 +48,10 @@ class CrashingFolder(Folder):
         super()._commit(path)
         raise Stopped(path)
 
+    def overwrite(self, table, rows) -> None:
+        super().overwrite(table, rows)
+        raise Stopped(table.name)
+
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_that_crashes_and_resumes_equals_one_batch(
@@ -76,3 +95,66 @@ def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, sour
         finally:
             query.stop()
     assert rows_of(running.result(), "id") == [(1,), (2,)]
+
+
+def test_a_stream_reads_what_the_library_has_committed_and_nothing_else(
+    spark, source_of, tmp_path, target
+):
+    def sold(product: int, quantity: int) -> dict:
+        return {"sale_product_id": product, "sale_quantity": quantity, "product_name": str(product)}
+
+    def streamed() -> list[tuple]:
+        return rows_of(marts.stream_top_products(spark, target, tmp_path / "live", Pace(1)))
+
+    with pytest.raises(FileNotFoundError):
+        streamed()
+    normalize_snowflake(spark, source_of(raw_sales=[sold(n, n) for n in range(12)]), target)
+    assert len(streamed()) == 10 and streamed() == rows_of(product_top_10_sold(spark, target))
+
+    with pytest.raises(Stopped):
+        StoppingFolder(spark, tmp_path, SALES_FACT).append(SALES_FACT, target.read(SALES_FACT))
+    load_delivery_into_warehouse(spark, source_of(raw_sales=[sold(20, 99)]), target)
+    # Returns bring products back that no batch has mentioned since the first.
+    returns = target.read(SALES_FACT).where("quantity IN (9, 10, 11)")
+    target.append(SALES_FACT, returns.withColumn("quantity", -returns.quantity))
+    assert streamed() == rows_of(product_top_10_sold(spark, target))
+
+    target.replace(SALES_FACT, target.read(SALES_FACT))
+    with pytest.raises(SourceChanged, match="replaced rows that were streamed"):
+        streamed()
+
+
+def test_a_running_stream_takes_up_later_loads(spark, source_of, target, monkeypatch):
+    monkeypatch.setattr(runner, "SECONDS_BETWEEN_LOOKS", 0.2)
+    inbox = Folder(spark, str(source_of(raw_sales=[{"id": 1}])))
+
+    def wait_for_rows(count: int) -> None:
+        deadline = time.monotonic() + 60
+        while not (target.exists(SALE_LINES) and target.read(SALE_LINES).count() == count):
+            assert time.monotonic() < deadline and not running.done()
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds")
+        running = pool.submit(loading.stream_sales_fact, spark, inbox, target.root, pace)
+        try:
+            wait_for_rows(1)
+            inbox.append(RAW_SALES, inbox.read(RAW_SALES))
+            wait_for_rows(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
+@pytest.mark.parametrize("job", [loading.stream_load_csv, loading.stream_drop_resent_rows])
+def test_further_batches_list_no_folders(spark, source_of, monkeypatch, job):
+    def listings(batches: int) -> int:
+        source, listing = source_of(), Mock(wraps=matching_paths)
+        for n in range(batches):
+            write_tables(source, {RAW_SALES: [{"id": n}], CSV_RECORDS: csv_file(n, csv_record())})
+        monkeypatch.setattr(folder, "matching_paths", listing)
+        job(spark, source, pace=Pace(files_per_batch=1))
+        return listing.call_count
+
+    assert listings(1) == listings(3)
