@@ -1,6 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -50,6 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, and remove the copies that it wrote on the way."""
+    with temporary_steps(spark):
+        result = materialize(steps())
+        path = _temporary_paths.get().pop()
+    _temporary_paths.get([]).append(path)
+    return result
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the copies that ``materialize`` wrote in it, and only those."""

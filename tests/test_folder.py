@@ -9,7 +9,7 @@ from salesmart import scratch
 from salesmart.errors import ConstraintViolation, SchemaMismatch
 from salesmart.operators.constraints import require_equal
 from salesmart.schema.table import Table, bigint, integer, text
-from salesmart.scratch import materialize, temporary_steps
+from salesmart.scratch import materialize, materialize_last, temporary_steps
 from salesmart.session import run_together
 from tests.support import Stopped, StoppingFolder, files_under, rows_of, write_tables
 
@@ -83,10 +83,22 @@ def test_a_table_that_is_not_stored_as_declared_is_refused(tmp_path, target):
         target.read(Table("others", NUMBERS.fields))
 
 
-def test_only_the_steps_of_a_temporary_block_are_removed(spark):
-    def location(frame) -> Path:
-        return Path(urlparse(frame.inputFiles()[0]).path).parent
+def location(frame) -> Path:
+    return Path(urlparse(frame.inputFiles()[0]).path).parent
+
+
+def test_a_result_outlasts_the_steps_that_led_to_it(spark):
+    def steps():
+        first = materialize(spark.range(2))
+        on_the_way.append(location(first))
+        return first.selectExpr("id + 1 AS id")
 
+    on_the_way = []
+    assert ids(materialize_last(spark, steps)) == [1, 2]
+    assert not on_the_way[0].exists()
+
+
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
     lasting = location(materialize(spark.range(1)))
     with temporary_steps(spark):
         passing = [*map(location, run_together(spark, materialize, [spark.range(1)] * 2))]
