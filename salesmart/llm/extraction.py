@@ -4,12 +4,13 @@ Every node gets a density: its characters per tag, raised or lowered by how much
 article is the container whose children's densities have the greatest sum. The least density on the
 path from there to the body is the threshold that further parts of the article have to reach (Sun,
 Song and Liao, "DOM based content extraction via text density", 2011). Comments and notices are as
-dense as an article, so what the markup itself declares to be such furniture adds to no sum.
+dense as an article, so what the markup itself declares to be such furniture adds to no sum, and the
+sum of a container that has the headline weighs more.
 """
 
 import math
 import re
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 
+HEADLINE_WEIGHT = 3
+
+# A box with the headline and at most this many characters heads the box that follows it.
+HEADLINE_BOX_CHARS = 200
+
 # Words with which a class describes a state, as in "has-sidebar", rather than its element.
 _STATE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -84,12 +90,7 @@ class Page:
 
     def article_parts(self) -> list[Node]:
         """The subtree with the greatest density sum and those that continue it, in page order."""
-        candidates = [
-            node
-            for node in self.nodes
-            if node.children and node.block.tag in CONTAINERS and not self.excluded[node.index]
-        ]
-        best = max(candidates or self.nodes, key=lambda node: self.density_sum[node.index])
+        best = self._densest()
         path = [self.article[best.index] or best.block]
         while path[-1].parent:
             path.append(path[-1].parent)
@@ -120,6 +121,37 @@ class Page:
                 index += 1
         return texts
 
+    def _densest(self) -> Node:
+        headed = self._under_headline()
+
+        def weighed_sum(node: Node) -> float:
+            has_headline = self.titles[node.index] or node in headed
+            return self.density_sum[node.index] * (HEADLINE_WEIGHT if has_headline else 1)
+
+        best = max((node for node in self.nodes if node.block.tag in CONTAINERS), key=weighed_sum)
+        # The boxes beside a very short article can lift the sum of their common wrapper above its.
+        while self.titles[best.index] and (boxes := self._shown_children(best)):
+            if any(box.tag not in CONTAINERS for box in boxes):
+                break
+            best = max(boxes, key=weighed_sum)
+        return best
+
+    def _under_headline(self) -> set[Node]:
+        """The subtrees that directly follow a box with little more than the headline."""
+        headed = set()
+        for node in self.nodes:
+            if node.parent in headed:
+                headed.add(node)
+            children = self._shown_children(node) if self.titles[node.index] else ()
+            for box, following in pairwise(children):
+                is_headline = self.titles[box.index] and self.chars[box.index] <= HEADLINE_BOX_CHARS
+                if is_headline and all(child.tag != "p" for child in box.children):
+                    headed.add(following)
+        return headed
+
+    def _shown_children(self, node: Node) -> list[Node]:
+        return [n for n in node.children if self.chars[n.index] and not self.excluded[n.index]]
+
     def _count(self, node: Node) -> None:
         """Finish a node's counts, which already hold its children's, and add them to its parent."""
         own, parent = node.index, node.parent.index
@@ -149,9 +181,12 @@ class Page:
             return bool(node.tag)
         if node.tag in HEADINGS or not _is_declared_furniture(node):
             return False
-        # Whatever it is called, an article's own headline and a wrapper of the whole page stay.
-        wraps_page = 2 * self.chars[node.index] > self.chars[0] and node.tag != "header"
-        return not (self.titles[node.index] and (self.article[node.index] or wraps_page))
+        # Whatever it is called, an article's own headline and a wrapper of the whole page stay. A
+        # site's name, unlike a headline, is a link or stands at the top of the body.
+        index = node.index
+        is_headline = self.article[index] or node.parent.parent and not self.links[index]
+        wraps_page = 2 * self.chars[index] > self.chars[0] and node.tag != "header"
+        return not (self.titles[index] and (is_headline or wraps_page))
 
     def _is_links(self, node: Node) -> bool:
         return 3 * self.link_chars[node.index] > 2 * self.chars[node.index]

@@ -34,6 +34,10 @@ LAYOUTS = {
         <div class="comment-list">{COMMENTS}</div></div>""",
     "nameless boxes": f"""<div>{LINKS}</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div>
         </div><div>Made by <a href="/us">us</a> and <a href="/them">them</a></div>""",
+    "nameless comments": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{BODY}
+        </div><div class="x4">{COMMENTS}</div><div class="x5">{prose("notice")}</div></div>""",
+    "post header": f"""<div id="header"><h1><a href="/">Site</a></h1></div><div class="post">
+        <div class="post-header"><h1>Title</h1></div><div>{paragraphs(ARTICLE)}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> | Imprint</table>",
     "sections": f"""<div>{LINKS}</div><div><h1>Title</h1><section>{paragraphs(ARTICLE[:3])}
         </section><form>Sign up</form><section>{paragraphs(ARTICLE[3:])}</section></div>""",
@@ -52,6 +56,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page).split("\n") == ["Title", *ARTICLE]
 
 
+def test_a_short_article_is_not_joined_by_the_boxes_around_it():
+    boxes = [prose("notice", 3), f"<h1>Title</h1><p>{prose('story', 3)}", prose("imprint", 3)]
+    page = "".join(f'<div class="x{n}">{box}</div>' for n, box in enumerate(boxes))
+    assert main_text(page) == f"Title\n{prose('story', 3)}"
+
+
 def test_markup_goes_and_text_is_tidied():
     page = """<p> Fish\n &amp;  <a href="/c">chi</a>ps&#33; <script>"</p>"</script>&lt;b&gt;
         <p hidden>No</p><!-- no --><style>p {}</style><ul><li>One<li><b>Two</ul>"""
