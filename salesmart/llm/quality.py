@@ -26,8 +26,9 @@ BUCKETS = 10_000
 # This share of the good documents is kept out of the target, to show how unseen ones score.
 HELD_OUT_SHARE = 0.25
 
-# Each bucket starts with this many n-grams on which the two models agree.
-SMOOTHING = 2.0
+# Each bucket starts with this many n-grams on which the two models agree. The ratio of much smaller
+# counts is mostly noise, which would add up against long documents.
+SMOOTHING = 100
 
 # Runs of letters and digits, and runs of punctuation. Case is kept, as shouting tells of junk.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+")

@@ -22,7 +22,7 @@ def test_accuracy_on_labels_that_it_has_not_seen(spark, large_sample):
 
 def test_k_documents_are_drawn_in_proportion_to_their_weights(spark):
     corpus = documents(spark, {n: "ab"[n % 2] for n in range(20_000)})
-    labels = frame(spark, [(n, 1) for n in range(6_000) if n % 2 == 0 or n % 6 == 1], LABELS)
+    labels = frame(spark, [(n, 1) for n in range(19_998) if n % 2 == 0 or n % 6 == 1], LABELS)
     scores = score_quality(corpus, labels, k=1_000).collect()
     weights = {row.doc_id % 2: math.exp(row.log_weight) for row in scores}
     drawn = Counter(row.doc_id % 2 for row in scores if row.selected)
