@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.license_notices import STANDARD_NOTICES, Notice
 from salesmart.llm.selection import sift
+from salesmart.operators.rows import literal_rows
 from salesmart.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -73,14 +74,14 @@ def _parts(notices: Sequence[Notice], most_chars: int) -> Iterator[list[Notice]]
             part, chars = [], 0
         part.append(notice)
         chars += len(notice.text or "")
-    yield part
+    yield part or [Notice("none", "")]
 
 
 def _containments(texts: DataFrame, part: list[Notice], bands: int, band_rows: int) -> DataFrame:
     """How much of each retrieved notice the text holds around the place of its retrieval."""
     listed = [(n, one.license, one.family or one.license, one.text) for n, one in enumerate(part)]
     schema = "notice int, license string, family string, text string"
-    notices = materialize(_shingled(texts.sparkSession.createDataFrame(listed, schema)).coalesce(1))
+    notices = materialize(_shingled(literal_rows(texts.sparkSession, listed, schema)))
 
     index = _banded(notices, "notice", bands, band_rows).withColumnRenamed("start", "offset")
     hits = _banded(_shingled(texts), "row_key", bands, band_rows).join(F.broadcast(index), "band")

@@ -41,4 +41,4 @@ def edited(chance: random.Random, original: list[str], edits: int) -> list[str]:
 
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(node in plan for node in ("Python", "Pandas", "InArrow"))
+    return any(node in plan for node in ("Python", "Pandas", "InArrow", "ExistingRDD"))

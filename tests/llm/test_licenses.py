@@ -57,6 +57,7 @@ def test_odd_rows(spark):
     notices = [Notice("closed", notice), Notice("empty", ""), Notice("none", None)]
     found = scanned(with_clashing_columns(documents(spark, rows)), notices)
     assert found == {(3, "closed"): 1.0, (None, "closed"): 1.0, (5, "closed"): 1.0}
+    assert scanned(documents(spark, rows[:3]), []) == {}
 
 
 def test_no_python_runs_in_tasks(spark, monkeypatch):
