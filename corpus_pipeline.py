@@ -5,6 +5,8 @@ A stage takes the session, the documents and the corpus folder, in which it find
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from salesmart.llm.pseudonyms import pseudonymize, session_secret
 from salesmart.llm.quality import keep_quality
 from salesmart.llm.queries import plan_usual_mix, read_table
 from salesmart.llm.selection import unused_name
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, temporary_steps
+from salesmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the mix")
+    given, spark = parser.parse_args(), build_session("corpus pipeline")
+    with temporary_steps(spark):
+        run(spark, given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
