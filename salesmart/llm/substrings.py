@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
 from salesmart.llm.selection import one_row_per_id, sift, unused_name, with_ids
-from salesmart.llm.tasks import map_rows, per_row, slices
+from salesmart.llm.tasks import map_batches, map_rows, per_row, slices
 from salesmart.llm.words import WORD, rehash, run_hashes, split_words, text_bytes, word_hashes
 from salesmart.operators.lookup import spread_lookup
 from salesmart.scratch import materialize
@@ -116,7 +116,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             columns = [min_hash, doc_id, place, np.where(surplus, doc_id | 1, 0)]
             yield pa.record_batch(columns, names=["min_hash", "doc_id", "place", "salt"])
 
-    listed = texts.mapInArrow(windows, "min_hash long, doc_id long, place long, salt long")
+    listed = map_batches(texts, windows, "min_hash long, doc_id long, place long, salt long")
     counted = listed.withColumn("alike", F.count("*").over(Window.partitionBy("min_hash", "salt")))
     return counted.where("alike > 1 OR salt != 0").drop("alike", "salt")
 

@@ -4,11 +4,14 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+# Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 SLICE_BYTES = 2**19
 OUTPUT_ROWS = 256
 
@@ -22,9 +25,16 @@ def per_row(function: Callable, returns: str, *columns: Column | str) -> Column:
         parts = [pa.array([function(*row) for row in _rows(part)], kind) for part in slices(batch)]
         return pa.concat_arrays(parts or [pa.array([], kind)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(*columns)
 
 
+def map_batches(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` over batches of a modest size."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
@@ -38,7 +48,7 @@ def map_rows(
             columns = zip(zip(*chunk, strict=True), schema.types, strict=True)
             yield pa.record_batch([pa.array(*column) for column in columns], schema=schema)
 
-    return rows.mapInArrow(apply, returns)
+    return map_batches(rows, apply, returns)
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -47,6 +57,11 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*map(_values, batch.columns), strict=True)
 
