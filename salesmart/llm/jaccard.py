@@ -23,7 +23,7 @@ from salesmart.llm.tasks import per_row
 from salesmart.llm.words import run_hashes, split_words, text_bytes, word_hashes
 from salesmart.operators.components import connected_components
 from salesmart.operators.lookup import lookup, spread_lookup
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, materialize_last
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -51,7 +51,10 @@ def near_duplicate_groups(
     A null or wordless text has an empty set and no links. Rows without an id are left out. Rows
     that share an id are versions of one document, of which the longest counts.
     """
-    return _groups(one_row_per_id(documents), shingle_words, threshold, leaf_size, task_load)
+    return materialize_last(
+        documents.sparkSession,
+        lambda: _groups(one_row_per_id(documents), shingle_words, threshold, leaf_size, task_load),
+    )
 
 
 def drop_near_duplicates(
@@ -59,9 +62,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, and all rows without an id."""
     documents = one_row_per_id(documents)
-    groups = _groups(documents, shingle_words, threshold, LEAF_SIZE, TASK_LOAD)
-    later = materialize(groups.where("component_id < doc_id").select("doc_id"))
-    return without_ids(documents, later)
+
+    def later_ones() -> DataFrame:
+        groups = _groups(documents, shingle_words, threshold, LEAF_SIZE, TASK_LOAD)
+        return groups.where("component_id < doc_id").select("doc_id")
+
+    return without_ids(documents, materialize_last(documents.sparkSession, later_ones))
 
 
 def _groups(

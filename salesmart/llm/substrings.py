@@ -27,7 +27,7 @@ from salesmart.llm.selection import one_row_per_id, sift, unused_name, with_ids
 from salesmart.llm.tasks import map_batches, map_rows, per_row, slices
 from salesmart.llm.words import WORD, rehash, run_hashes, split_words, text_bytes, word_hashes
 from salesmart.operators.lookup import spread_lookup
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, materialize_last
 
 # A passage's first and last token may lie this far outside the source's passage.
 _MARGIN = 5
@@ -80,12 +80,9 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     """
     documents = one_row_per_id(documents)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
-    candidates = materialize(_candidates(materialize(_shared_windows(texts, rule)), rule))
-    repeats = _with_exact_repeats(materialize(_verified(candidates, texts, rule)))
+    repeats = materialize_last(documents.sparkSession, lambda: _repeated_starts(texts, rule))
 
     owner, found = unused_name(documents, "owner"), unused_name(documents, "found")
-    runs = F.sort_array(F.collect_list(F.array("start", "end", "source_id")))
-    repeats = materialize(repeats.groupBy("doc_id").agg(F.flatten(runs).alias(found)))
     possible, others = sift(documents, repeats)
     repeats = repeats.toDF(owner, found).hint("shuffle_hash")
     joined = possible.join(repeats, F.col("doc_id") == F.col(owner), "left")
@@ -95,6 +92,14 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     return others.withColumn("passages", F.array().cast(_PASSAGES)).union(edited.drop(owner, found))
 
 
+def _repeated_starts(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the start, end and source of each run of passage starts that are repeats."""
+    candidates = materialize(_candidates(materialize(_shared_windows(texts, rule)), rule))
+    repeats = _with_exact_repeats(materialize(_verified(candidates, texts, rule)))
+    runs = F.sort_array(F.collect_list(F.array("start", "end", "source_id")))
+    return repeats.groupBy("doc_id").agg(F.flatten(runs).alias("runs"))
+
+
 def _tokens(text: bytes, rule: PassageRule) -> np.ndarray:
     return run_hashes(word_hashes(split_words(text)), rule.shingle_words)
 
