@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.selection import uniform_draw, with_ids
+from salesmart.llm.selection import sift, uniform_draw, with_ids
 from salesmart.llm.tasks import map_rows, per_row
 from salesmart.llm.words import rehash, run_hashes, text_bytes, word_hashes
 from salesmart.operators.ordering import number_rows
@@ -64,9 +64,15 @@ def keep_quality(
     buckets: int = BUCKETS,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that ``score_quality`` selects. They are scored again rather than shuffled."""
-    _, sampling_key, least_key = _resample(documents, labels, k, buckets, seed)
-    return documents.where(sampling_key >= least_key)
+    """The rows that ``score_quality`` selects.
+
+    No text is shuffled for this: the rows that may have a rejected id are scored once more.
+    """
+    scores, sampling_key, least_key = _resample(documents, labels, k, buckets, seed)
+    rejected = scores.where(F.isnull("sampling_key") | (F.col("sampling_key") < least_key))
+    doubtful, selected = sift(documents.where("doc_id IS NOT NULL"), rejected)
+    doubtful = doubtful.union(documents.where("doc_id IS NULL"))
+    return selected.union(doubtful.where(sampling_key >= least_key))
 
 
 def log_importance(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> Column:
@@ -83,7 +89,7 @@ def log_importance(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) ->
         expected = np.maximum(raw_counts[used] - counts, 0) * (target_total / others)
         return float(counts @ np.log((target_counts[used] + SMOOTHING) / (expected + SMOOTHING)))
 
-    return per_row(log_weight, "double", text_bytes())
+    return per_row(log_weight, "double", text_bytes(), pinned=True)
 
 
 def _resample(
@@ -97,9 +103,10 @@ def _resample(
 
     target = with_ids(documents.select("doc_id", "text"), labels.where("in_target"))
     log_weight = log_importance(documents, target, buckets)
-    sampling_key = log_weight - F.log(-F.log(uniform_draw(seed, "doc_id", "text")))
-    scores = documents.select("doc_id", log_weight, sampling_key)
-    scores = materialize(scores.toDF("doc_id", "log_weight", "sampling_key"))
+    noise = -F.log(-F.log(uniform_draw(seed, "doc_id", "text")))
+    scores = documents.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
+    scores = scores.selectExpr("doc_id", "log_weight", "log_weight + noise AS sampling_key")
+    scores = materialize(scores)
 
     weighed = scores.where("log_weight IS NOT NULL")
     if k is None:
@@ -107,7 +114,7 @@ def _resample(
     keys = weighed.select("sampling_key")
     top = number_rows(keys, [F.desc("sampling_key")], "place").where(F.col("place") <= k)
     least_key = top.agg(F.min("sampling_key")).first()[0]
-    return scores, sampling_key, math.inf if least_key is None else least_key
+    return scores, log_weight + noise, math.inf if least_key is None else least_key
 
 
 def _ngram_buckets(text: bytes, buckets: int) -> np.ndarray:

@@ -16,8 +16,13 @@ SLICE_BYTES = 2**19
 OUTPUT_ROWS = 256
 
 
-def per_row(function: Callable, returns: str, *columns: Column | str) -> Column:
-    """The column ``function(*values)``, of the type that ``returns`` names."""
+def per_row(
+    function: Callable, returns: str, *columns: Column | str, pinned: bool = False
+) -> Column:
+    """The column ``function(*values)``, of the type that ``returns`` names.
+
+    Spark does not move a filter on a ``pinned`` column ahead of cheaper steps that remove rows.
+    """
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*arrays: pa.Array) -> pa.Array:
@@ -26,7 +31,8 @@ def per_row(function: Callable, returns: str, *columns: Column | str) -> Column:
         return pa.concat_arrays(parts or [pa.array([], kind)])
 
     _limit_batches(SparkSession.active())
-    return F.arrow_udf(apply, returns)(*columns)
+    declared = F.arrow_udf(apply, returns)
+    return (declared.asNondeterministic() if pinned else declared)(*columns)
 
 
 def map_batches(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
