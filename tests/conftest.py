@@ -1,5 +1,6 @@
 import logging
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,25 @@ def cluster_like(spark):
         yield
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Makes Spark forget all shuffle output, at growing intervals so that every job gets done."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished = threading.Event()
+
+    def lose_again_and_again() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            tracker.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+            pause *= 1.3
+
+    losses = threading.Thread(target=lose_again_and_again)
+    losses.start()
+    yield
+    finished.set()
+    losses.join()
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"

@@ -1,7 +1,5 @@
 """Results stay the same when the shuffle output that a job relies on keeps disappearing."""
 
-import threading
-
 import pytest
 
 from salesmart.analytics.breakdowns import products_bought_together
@@ -22,25 +20,6 @@ JOBS = [
 ]
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Makes Spark forget all shuffle output, at growing intervals so that every job gets done."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    finished = threading.Event()
-
-    def lose_again_and_again() -> None:
-        pause = 0.2
-        while not finished.wait(pause):
-            tracker.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
-            pause *= 1.3
-
-    losses = threading.Thread(target=lose_again_and_again)
-    losses.start()
-    yield
-    finished.set()
-    losses.join()
-
-
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_job_survives_lost_executors(spark, sample, cluster_like, losing_executors, job):
     assert_matches_sql(job(spark, sample), job, sample)
