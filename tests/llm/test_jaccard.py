@@ -24,7 +24,8 @@ def brute_force(texts: dict, width: int, threshold: float) -> dict:
         sets[doc_id] = {tuple(split[start : start + width]) for start in starts}
     group, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
     for (a, first), (b, second) in combinations(sets.items(), 2):
-        if first and Fraction(len(first & second), len(first | second)) >= Fraction(str(threshold)):
+        shared = len(first & second)
+        if shared and shared >= Fraction(str(threshold)) * (len(first) + len(second) - shared):
             links[a] += 1
             links[b] += 1
             group.update(dict.fromkeys(both := group[a] | group[b], both))

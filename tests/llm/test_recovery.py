@@ -3,9 +3,6 @@
 import pytest
 
 from salesmart.llm import queries
-from tests.test_lost_executors import losing_executors
-
-__all__ = ["losing_executors"]
 
 
 @pytest.mark.parametrize(
