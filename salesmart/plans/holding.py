@@ -51,21 +51,9 @@ def append_sales_fact(
     if warehouse.has_load(MISSING_IDS, _next_release(warehouse)):
         release_held_sales(spark, tables, warehouse)
 
-    def nothing_lost(loaded: DataFrame) -> None:
-        held = waiting if is_resumed else warehouse.read_load(HELD_SALES, label)
-        require_equal("loaded plus held rows", loaded.count() + held.count(), raw.count())
-
     if not warehouse.has_load(SALES_FACT, label):
         with temporary_steps(spark):
-            waiting, ready = _divide(raw, tables, warehouse, label)
-            # A run that stopped before the raw table grew may have held its own rows already.
-            unheld = unseen_raw_rows(tables, warehouse, HELD_SALES)
-            last_held = warehouse.latest_label(HELD_SALES)
-            is_resumed = unheld.since and not warehouse.has_load(SALES_FACT, last_held)
-            to_hold = _divide(unheld.rows, tables, warehouse, label)[0] if is_resumed else waiting
-            warehouse.append(HELD_SALES, to_hold, label)
-            sales = with_sale_ids(sale_lines(ready, sites), _last_sale_id(warehouse))
-            warehouse.append(SALES_FACT, sales, label, nothing_lost)
+            _hold_and_load(raw, tables, warehouse, sites, label)
 
     outcome = warehouse.read_load(SALES_FACT, label).withColumn("status", F.lit("loaded"))
     if warehouse.has_load(HELD_SALES, label):
@@ -102,6 +90,24 @@ def unknown_ids(raw: DataFrame, dimensions: Tables) -> DataFrame:
     )
 
 
+def _hold_and_load(
+    raw: DataFrame, source: Tables, warehouse: Folder, sites: list[Link], label: str
+) -> None:
+    waiting, ready = _divide(raw, source, warehouse, label)
+    unheld = unseen_raw_rows(source, warehouse, HELD_SALES)
+    if unheld.since and not warehouse.has_load(SALES_FACT, warehouse.latest_label(HELD_SALES)):
+        # A run stopped after holding its rows, so only those added since then are still to hold.
+        warehouse.append(HELD_SALES, _divide(unheld.rows, source, warehouse, label)[0], label)
+    else:
+        waiting = warehouse.append(HELD_SALES, waiting, label)
+
+    def nothing_lost(loaded: DataFrame) -> None:
+        require_equal("loaded plus held rows", loaded.count() + waiting.count(), raw.count())
+
+    sales = with_sale_ids(sale_lines(ready, sites), _last_sale_id(warehouse))
+    warehouse.append(SALES_FACT, sales, label, nothing_lost)
+
+
 def _divide(
     raw: DataFrame, dimensions: Tables, warehouse: Folder, label: str
 ) -> tuple[DataFrame, DataFrame]:
