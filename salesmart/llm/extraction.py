@@ -201,14 +201,17 @@ class Page:
             return is_inside or sibling.tag == "h1"
         if sibling.tag in TEXT_BLOCKS or sibling.tag not in BLOCKS:
             return node.tag != "article" and is_inside and (is_dense or sibling.tag in TEXT_BLOCKS)
-        kind = _kind(node)
-        return _kind(sibling) == kind and (is_dense or node.tag == "section" or bool(kind[1]))
+        if _kind(sibling) != _kind(node):
+            return False
+        if self.titles[node.index] and node.tag != "section":
+            # A box with its own headline is complete, unless the next goes on in paragraphs.
+            return is_dense and sum(child.tag == "p" for child in sibling.children) > 1
+        return is_dense or node.tag == "section" or "class" in node.attributes
 
 
-def _kind(node: Node) -> tuple[str, str]:
-    name = node.attributes.get("class") or ""
-    if not name and node.tag != "section":
-        name = (node.attributes.get("id") or "").rstrip("0123456789")
+def _kind(node: Node) -> tuple:
+    """What the parts of one article have in common. Only sections are expected to have own ids."""
+    name = node.attributes.get("class") or (node.tag != "section" and node.attributes.get("id"))
     return node.tag, name
 
 

@@ -36,6 +36,10 @@ LAYOUTS = {
         </div><div>Made by <a href="/us">us</a> and <a href="/them">them</a></div>""",
     "nameless comments": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{BODY}
         </div><div class="x4">{COMMENTS}</div><div class="x5">{prose("notice")}</div></div>""",
+    "boxes all alike": f"""<div class="box"><p>{prose("notice", 9)}</div><div class="box">{BODY}
+        </div><div class="box">{COMMENTS}</div>""",
+    "broken by an advert": f"""<div><div><h1>Title</h1>{paragraphs(ARTICLE[:2])}</div>
+        <div class="advert">Buy now</div><div>{paragraphs(ARTICLE[2:])}</div></div>{LINKS}""",
     "post header": f"""<div id="header"><h1><a href="/">Site</a></h1></div><div class="post">
         <div class="post-header"><h1>Title</h1></div><div>{paragraphs(ARTICLE)}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> | Imprint</table>",
