@@ -35,4 +35,5 @@ def test_odd_rows(spark, labels):
     rows = [(1, None), (2, " "), (3, "a b"), (3, "a b"), (None, "c"), (4, "x y " * 300_000)]
     corpus = with_clashing_columns(documents(spark, rows))
     kept = keep_quality(corpus, frame(spark, labels, LABELS)).collect()
-    assert [row.doc_id for row in kept] == [3, 3, None, 4] and all(map(kept_clashing_columns, kept))
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(rows[2:])
+    assert all(map(kept_clashing_columns, kept))
