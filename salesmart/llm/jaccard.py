@@ -2,12 +2,14 @@
 
 The join is a metric-space join, see ``regions``. Unrelated texts are all at distance 1 from any
 pivot drawn at random, so such pivots cannot part a whole corpus: every window would hold all of it.
-The first pivots are therefore found through shingles, in three steps that lose no link:
+The first pivots are therefore found through shingles, in four steps that lose no link:
 
 1. Equal sets become one, however many copies there are.
 2. A set with too many shingles of its own is far from every other, and is put aside.
 3. Two linked sets share one of the rarest shingles of each. The first holder of such a shingle is
    a pivot, and a set starts in the regions of the pivots that its rarest shingles lead to.
+4. *Twins*, sets of one size that differ only in shingles of their own, are equally far from every
+   other set, so one stands for all. A template filled in with a million serial numbers is one set.
 """
 
 from fractions import Fraction
@@ -91,9 +93,12 @@ def _groups(
     shingles = per_row(lambda text: _shingle_set(text, width), "array<long>", "text")
     sets = materialize(with_ids(texts, close).select("doc_id", shingles.alias("shingles")))
 
-    members = _first_regions(close, sets, threshold)
+    placed = _with_twins(materialize(_first_regions(close, sets, threshold)))
+    leaders = placed.where("first_twin = doc_id").withColumn("copies", F.col("twin_copies"))
+    members = into_regions(leaders.withColumn("earlier", F.array().cast("array<long>")))
     joined = materialize(join_regions(members, sets, threshold, leaf_size, task_load))
-    linked = materialize(_components(joined).withColumnRenamed("doc_id", "first_copy"))
+    linked = _for_every_twin(placed, _components(joined), threshold)
+    linked = materialize(linked.withColumnRenamed("doc_id", "first_copy"))
     return spread_lookup(classed, (linked, ["first_copy"]), deal_by="doc_id").select(
         "doc_id",
         "n_shingles",
@@ -152,20 +157,58 @@ def _possibly_linked(documents: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _first_regions(documents: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each document as a member of the regions that its rarest shingles lead to."""
+    """Add the ``regions`` that a set's rarest shingles lead to, and leave out sets without any.
+
+    ``n_shared`` and ``shared_digest`` describe the shingles that some other set holds too.
+    """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     holders, pivot = F.count("*").alias("holders"), F.min("doc_id").alias("pivot")
     shared = materialize(postings.groupBy("shingle").agg(holders, pivot).where("holders > 1"))
     led = spread_lookup(postings, (shared, ["shingle"]), deal_by="doc_id").where("holders > 1")
 
+    digest = F.bit_xor(F.xxhash64("shingle")).alias("digest")
+    runs = led.groupBy("doc_id", "holders", "pivot").agg(F.count("*").alias("count"), digest)
+    runs = runs.join(documents, "doc_id")
+
     # The rarest shingle that two linked sets share is followed by all the rest of their overlap.
-    runs = led.groupBy("doc_id", "holders", "pivot").count().join(documents, "doc_id")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "pivot")
     runs = runs.withColumn("overlap", F.sum("count").over(commonest_first))
     enough = F.col("overlap") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    pivots = F.sort_array(F.collect_set("pivot")).alias("regions")
-    starting = runs.where(enough).groupBy(*documents.columns).agg(pivots)
-    return into_regions(starting.withColumn("earlier", F.array().cast("array<long>")))
+    placed = runs.groupBy(*documents.columns).agg(
+        F.sort_array(F.collect_set(F.when(enough, F.col("pivot")))).alias("regions"),
+        F.sum("count").alias("n_shared"),
+        F.bit_xor("digest").alias("shared_digest"),
+    )
+    return placed.where(F.size("regions") > 0)
+
+
+def _with_twins(placed: DataFrame) -> DataFrame:
+    """Add each set's ``first_twin``, which may be itself, and the ``twin_copies`` of them all."""
+    # The regions follow from the shared shingles, and guard against a collision of their digests.
+    likeness = ["n_shingles", "n_shared", "shared_digest", "regions_digest"]
+    placed = placed.withColumn("regions_digest", F.xxhash64("regions"))
+    first, copies = F.min("doc_id").alias("first_twin"), F.sum("copies").alias("twin_copies")
+    twins = placed.groupBy(likeness).agg(first, copies, F.count("*").alias("twins"))
+    twins = materialize(twins.where("twins > 1").drop("twins"))
+    placed = spread_lookup(placed, (twins, likeness), deal_by="doc_id")
+    alone = {"first_twin": "doc_id", "twin_copies": "copies"}
+    placed = placed.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
+    return materialize(placed.drop("shared_digest", "regions_digest"))
+
+
+def _for_every_twin(placed: DataFrame, leaders: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each set the links of its first twin, and those to its twins if they are close enough.
+
+    Twins that are too far apart share a component only through a third set.
+    """
+    leaders = materialize(leaders.withColumnRenamed("doc_id", "first_twin"))
+    union = 2 * F.col("n_shingles") - F.col("n_shared")
+    mutual = F.col("n_shared") * threshold.denominator >= union * threshold.numerator
+    to_twins = F.when(mutual, F.col("twin_copies") - F.col("copies")).otherwise(0)
+    component = F.coalesce("component_id", F.when(mutual, F.col("first_twin")), "doc_id")
+    return spread_lookup(placed, (leaders, ["first_twin"]), deal_by="doc_id").select(
+        "doc_id", (F.zeroifnull("links") + to_twins).alias("links"), component.alias("component_id")
+    )
 
 
 def _components(joined: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from salesmart.llm import regions
+from salesmart.llm import jaccard, regions
 from salesmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import (
     documents,
@@ -62,6 +62,31 @@ def test_deep_splits_and_small_tiles_count_each_link_once(spark, cluster_like):
     assert groups(found) == brute_force(texts, 3, 0.9)
 
 
+def test_filled_in_templates_are_joined_once_and_keep_all_their_links(spark, monkeypatch):
+    def filled(template: list[str], blanks: tuple, serial: int) -> str:
+        return " ".join(f"{w}-{serial}" if n in blanks else w for n, w in enumerate(template))
+
+    # Twins that link with each other, twins that link only through a third text, and neither.
+    close, bridged, apart = (words(random.Random(seed), 100) for seed in range(3))
+    texts = [filled(close, (10 + 10 * (n % 2),), n) for n in range(40)]
+    texts += [filled(template, (10, 20), n) for template in (bridged, apart) for n in range(20)]
+    texts += [*texts[:3], texts[45], texts[70], " ".join(close)]
+    texts += [" ".join(word for n, word in enumerate(bridged) if n not in (10, 20))]
+    texts = dict(enumerate(random.Random(0).sample(texts, len(texts))))
+
+    joined = []
+
+    def join_regions(members, *settings):
+        joined.append(members.select("doc_id").distinct().count())
+        return regions.join_regions(members, *settings)
+
+    monkeypatch.setattr(jaccard, "join_regions", join_regions)
+    found = groups(near_duplicate_groups(documents(spark, texts), 3, 0.9))
+    assert found == brute_force(texts, 3, 0.9)
+    assert len({component for _, component, _ in found.values()}) == 1 + 1 + 20
+    assert joined == [6]
+
+
 def test_pivots_split_a_wide_region_and_windows_keep_the_links_across_borders(spark):
     sets = spark.range(120).selectExpr("id AS doc_id", "sequence(id, id + 99) AS shingles")
     schema = "region long, earlier array<long>, doc_id long, n_shingles long, copies long"
