@@ -7,7 +7,7 @@ and a little history for context, with the loss masked out, so that each answer
 import hashlib
 import os
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -26,10 +26,11 @@ SYSTEM, ASSISTANT = "system", "assistant"
 
 _WINDOW = """
     conv_id long, first_turn long, n_context int, text string,
-    token_ids array<int>, loss_mask array<boolean>, over_budget boolean
+    token_ids array<int>, loss_mask array<boolean>, over_budget boolean, n_windows int
 """
+_CONTENT = "first_turn long, n_turns long, said string, learned string, chars long, tokens long"
 _SUMMARY = """
-    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long, n_tokens long
 """
 
@@ -63,6 +64,7 @@ def format_conversations(
     new assistant turns, and with ``learn_end_marker`` for their closing markers. Its first
     ``n_context`` turns are repeated; the next has the place ``first_turn`` in the conversation.
     No turn is cut: one that cannot fit makes a window of its own, marked ``over_budget``.
+    ``n_windows`` counts the windows of its conversation, and is null if that has several sections.
 
     A null role or text is empty. Rows without a ``turn`` come last, ties are ordered by role and
     text, and a repeated row is a repeated turn. Rows without an id form one conversation.
@@ -72,9 +74,10 @@ def format_conversations(
     def windows(rows: Iterator[tuple]) -> Iterator[tuple]:
         tokenizer = ChatTokenizer(ranks.value)
         for (conv_id, section), own in groupby(rows, itemgetter(0, 1)):
-            section_turns = [row[2:] for row in own]
-            for place, *window in _windows(section_turns, budget, tokenizer, learn_end_marker):
-                yield conv_id, section * budget.section_turns + place, *window
+            made = list(_windows([row[2:] for row in own], budget, tokenizer, learn_end_marker))
+            n_windows = len(made) if section is None else None
+            for place, *window in made:
+                yield conv_id, (section or 0) * budget.section_turns + place, *window, n_windows
 
     ordered = _in_sections(turns, budget).repartition("conv_id", "section")
     ordered = ordered.sortWithinPartitions("conv_id", "section", F.desc("context"), *_turn_order())
@@ -86,27 +89,33 @@ def read_back(windows: DataFrame, vocabulary: str | os.PathLike | None = None) -
     """An audit of windows: per conversation, counts and digests of what they really hold.
 
     ``turns_sha256`` covers role and text, each with a line end, of the new turns parsed from the
-    texts; ``loss_sha256`` the text decoded from the tokens under the mask. A digest cannot be
-    computed in parts, so a conversation's windows stream through one task, one at a time.
+    texts; ``loss_sha256`` the text decoded from the tokens under the mask. Windows may come in any
+    order, and are decoded where they lie. A conversation whose windows lie together is finished
+    there. Of the others only the decoded text is shuffled, and as a digest cannot be computed in
+    parts, streams through one task a window at a time.
     """
     ranks = windows.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    def summaries(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
         tokenizer = ChatTokenizer(ranks.value)
+        for (conv_id, n_windows), own in groupby(rows, itemgetter(0, 1)):
+            contents = (_content(row[2:], tokenizer) for row in own)
+            if n_windows and len(contents := sorted(contents)) == n_windows:
+                yield conv_id, _summary(contents), None
+            else:
+                yield from ((conv_id, None, content) for content in contents)
+
+    def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, own in groupby(rows, itemgetter(0)):
-            said, learned, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(5, np.int64)
-            for _, n_context, formatted, tokens, mask in own:
-                new_turns = parse_turns(formatted)[n_context:]
-                under_mask = unescape(tokenizer.decode(tokens[mask].tolist()))
-                said.update("".join(f"{role}\n{text}\n" for role, text in new_turns).encode())
-                learned.update(under_mask.encode())
-                totals += len(new_turns), len(under_mask), len(formatted), 1, len(tokens)
-            n_turns, loss_chars, *sizes = totals.tolist()
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), *sizes
+            yield conv_id, *_summary(row[1:] for row in own)
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    needed = ordered.select("conv_id", "n_context", "text", "token_ids", "loss_mask")
-    return map_rows(needed, summaries, _SUMMARY)
+    needed = "conv_id", "n_windows", "first_turn", "n_context", "text", "token_ids", "loss_mask"
+    returns = f"conv_id long, summary struct<{_SUMMARY}>, content struct<{_CONTENT}>"
+    decoded = materialize(map_rows(windows.select(*needed), decode, returns))
+    finished = decoded.where("summary IS NOT NULL").select("conv_id", "summary.*")
+    scattered = decoded.where("content IS NOT NULL").select("conv_id", "content.*")
+    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return finished.union(map_rows(gathered, finish, f"conv_id long, {_SUMMARY}"))
 
 
 def choose_spans(
@@ -133,13 +142,16 @@ def _turn_order() -> list:
 
 
 def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Add each turn's ``section``, and copies of the turns that a section needs as ``context``."""
+    """Add each turn's ``section``, and copies of the turns that a section needs as ``context``.
+
+    The section is null in a conversation that needs only one.
+    """
     texts = [F.make_valid_utf8(F.nvl(name, F.lit(""))).alias(name) for name in ("role", "text")]
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
     turns = turns.withColumn("conversation", F.struct("conv_id"))
     lengths = turns.groupBy("conversation").count()
     long_ones = materialize(lengths.where(F.col("count") > budget.section_turns))
-    whole = turns.withColumns({"section": F.lit(0).cast("long"), "context": F.lit(False)})
+    whole = turns.withColumns({"section": F.lit(None).cast("long"), "context": F.lit(False)})
     if long_ones.isEmpty():
         return whole
 
@@ -177,3 +189,21 @@ def _windows(
                 mask[start + text_starts[turn] : end if learn_end_marker else end - 1] = True
         text = "".join(formatted[turn] for turn in shown)
         yield new.start - first_own, len(repeated), text, token_ids, mask, end > budget.tokens
+
+
+def _content(window: tuple, tokenizer: ChatTokenizer) -> tuple:
+    first_turn, n_context, formatted, tokens, mask = window
+    new_turns = parse_turns(formatted)[n_context:]
+    said = "".join(f"{role}\n{text}\n" for role, text in new_turns)
+    learned = unescape(tokenizer.decode(tokens[mask].tolist()))
+    return first_turn, len(new_turns), said, learned, len(formatted), len(tokens)
+
+
+def _summary(contents: Iterable[tuple]) -> tuple:
+    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(5, np.int64)
+    for _, n_turns, said, learned, chars, tokens in contents:
+        turns.update(said.encode())
+        loss.update(learned.encode())
+        totals += n_turns, len(learned), chars, 1, tokens
+    n_turns, loss_chars, *sizes = totals.tolist()
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), *sizes

@@ -79,6 +79,24 @@ def test_a_conversation_of_many_sections_reads_back_whole(spark, cluster_like):
         assert history and history == conversations[1][: window.first_turn][-len(history) :]
 
 
+@pytest.mark.parametrize("scatter", [False, True])
+def test_windows_read_back_alike_wherever_they_lie(spark, cluster_like, scatter):
+    chance = random.Random(1)
+    conversations = {
+        length: [(("user", "assistant")[n % 2], " ".join(words(chance, 5))) for n in range(length)]
+        for length in range(1, 25)
+    }
+    rows = [(c, n, *turn) for c, own in conversations.items() for n, turn in enumerate(own)]
+    windows = format_conversations(frame(spark, rows, TURNS), WindowBudget(80, 30, 1))
+    audit = read_back(windows.repartition(3, "text") if scatter else windows).collect()
+
+    assert {row.conv_id: tuple(row[1:5]) for row in audit} == {
+        conv_id: summary(turns) for conv_id, turns in conversations.items()
+    }
+    announced = windows.select("conv_id", "n_windows").distinct().collect()
+    assert sorted(announced) == sorted((row.conv_id, row.n_windows) for row in audit)
+
+
 def test_odd_rows(spark):
     long = "a" * 300_000 + " " * 300_000 + "é"
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
