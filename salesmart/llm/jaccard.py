@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from salesmart.llm.regions import into_regions, join_regions
+from salesmart.llm.regions import connect_regions, into_regions, join_regions
 from salesmart.llm.selection import one_row_per_id, with_ids, without_ids
 from salesmart.llm.tasks import per_row
 from salesmart.llm.words import run_hashes, split_words, text_bytes, word_hashes
@@ -41,6 +41,7 @@ def near_duplicate_groups(
     threshold: float = THRESHOLD,
     leaf_size: int = LEAF_SIZE,
     task_load: int = TASK_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
@@ -48,14 +49,15 @@ def near_duplicate_groups(
     shorter text is one shingle. Two documents are linked if the Jaccard similarity of their sets
     reaches ``threshold``. ``component_id`` is the least id that a chain of links leads to. Regions
     of more than ``leaf_size`` sets are split, and a task joins about ``task_load`` shingles at a
-    time; neither changes the result.
+    time; neither changes the result. Without ``count_links`` there is no ``n_links``, and texts
+    that are already known to be connected need not be compared.
 
     A null or wordless text has an empty set and no links. Rows without an id are left out. Rows
     that share an id are versions of one document, of which the longest counts.
     """
+    settings = shingle_words, threshold, leaf_size, task_load, count_links
     return materialize_last(
-        documents.sparkSession,
-        lambda: _groups(one_row_per_id(documents), shingle_words, threshold, leaf_size, task_load),
+        documents.sparkSession, lambda: _groups(one_row_per_id(documents), *settings)
     )
 
 
@@ -66,14 +68,19 @@ def drop_near_duplicates(
     documents = one_row_per_id(documents)
 
     def later_ones() -> DataFrame:
-        groups = _groups(documents, shingle_words, threshold, LEAF_SIZE, TASK_LOAD)
+        groups = _groups(documents, shingle_words, threshold, count_links=False)
         return groups.where("component_id < doc_id").select("doc_id")
 
     return without_ids(documents, materialize_last(documents.sparkSession, later_ones))
 
 
 def _groups(
-    documents: DataFrame, width: int, similarity: float, leaf_size: int, task_load: int
+    documents: DataFrame,
+    width: int,
+    similarity: float,
+    leaf_size: int = LEAF_SIZE,
+    task_load: int = TASK_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     if not 0 < similarity <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {similarity}")
@@ -96,15 +103,17 @@ def _groups(
     placed = _with_twins(materialize(_first_regions(close, sets, threshold)))
     leaders = placed.where("first_twin = doc_id").withColumn("copies", F.col("twin_copies"))
     members = into_regions(leaders.withColumn("earlier", F.array().cast("array<long>")))
-    joined = materialize(join_regions(members, sets, threshold, leaf_size, task_load))
+    join = join_regions if count_links else connect_regions
+    joined = materialize(join(members, sets, threshold, leaf_size, task_load))
     linked = _for_every_twin(placed, _components(joined), threshold)
     linked = materialize(linked.withColumnRenamed("doc_id", "first_copy"))
-    return spread_lookup(classed, (linked, ["first_copy"]), deal_by="doc_id").select(
+    groups = spread_lookup(classed, (linked, ["first_copy"]), deal_by="doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "first_copy").alias("component_id"),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def _shingle_set(text: bytes, width: int) -> np.ndarray:

@@ -7,6 +7,9 @@ link lies inside some region (Jacox and Samet, "Metric space similarity joins",
 
 A *member* row holds a ``region``, a ``doc_id``, its ``n_shingles``, the ``copies`` it stands for
 and the ``earlier`` regions that it is in as well. A pair counts only in the first region it shares.
+
+Where links need not be counted, a region that no pivots can part is given a *core*: members that
+are known to be connected through pivots, and so are never compared with each other.
 """
 
 from fractions import Fraction
@@ -27,6 +30,9 @@ PIVOTS = 8
 # A split is kept if it leaves at most this share of its region's pairs to compare.
 USEFUL_SPLIT = 0.9
 
+# Cores go on growing while a pass adds at least this share of the members outside them.
+USEFUL_GROWTH = 0.2
+
 # A member's load is its number of shingles and this much more, for its row of the overlap matrix.
 MEMBER_LOAD = 1024
 
@@ -42,11 +48,27 @@ def join_regions(
     ``sets`` has the ``shingles`` of each ``doc_id``. ``root`` is the least id that a member reaches
     there, and ``links`` the number of documents it first links with there. No pair leaves a task.
     """
-    tiles = _tiled(split_regions(members, sets, float(1 - threshold), leaf_size), task_load)
-    filled = _with_shingles(materialize(tiles), sets).groupBy("region")
-    return filled.applyInArrow(
-        lambda region: _join_exactly(region, threshold), "doc_id long, root long, links long"
-    )
+    final = split_regions(members, sets, float(1 - threshold), leaf_size)
+    return _join_tiles(_without_cores(final), sets, threshold, task_load)
+
+
+def connect_regions(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, leaf_size: int, task_load: int
+) -> DataFrame:
+    """Rows that connect the same members as those of ``join_regions``, but count too few ``links``.
+
+    In return, the work on a tight group of near copies grows with its size, and not its square.
+    """
+    final = split_regions(members, sets, float(1 - threshold), leaf_size)
+    is_dense = (F.col("region_size") > leaf_size) & (F.col("region_load") > task_load)
+    dense, others = final.where(is_dense), _without_cores(final.where(~is_dense))
+    if dense.isEmpty():
+        return _join_tiles(others, sets, threshold, task_load)
+
+    dense = materialize(_with_cores(materialize(_with_shingles(dense, sets)), threshold))
+    cores = dense.where("in_core").select("doc_id", "core_root", F.lit(0))
+    tiled = others.unionByName(dense.drop("core_root"))
+    return _join_tiles(tiled, sets, threshold, task_load).union(cores)
 
 
 def into_regions(rows: DataFrame) -> DataFrame:
@@ -58,7 +80,7 @@ def into_regions(rows: DataFrame) -> DataFrame:
 
 def split_regions(members: DataFrame, sets: DataFrame, radius: float, leaf_size: int) -> DataFrame:
     """Split until every region is small, or so dense that its windows hold nearly all of it."""
-    load = F.sum(F.col("n_shingles") + MEMBER_LOAD).alias("region_load")
+    load = _load().alias("region_load")
     final = []
     while True:
         members = materialize(members)
@@ -89,15 +111,12 @@ def _with_voronoi_regions(members: DataFrame, radius: float) -> DataFrame:
 
     Of two linked members with different nearest pivots, it is enough that one visits the other.
     """
-    drawn = members.select("region", "shingles", F.xxhash64("region", "doc_id").alias("draw"))
-    chosen = top_rows_per_group(drawn, PIVOTS, ["region"], "draw").groupBy("region")
-    pivots = F.sort_array(F.collect_list(F.struct("draw", "shingles"))).alias("pivots")
 
     def distance(pivot: Column) -> Column:
         union = F.size(F.array_union("shingles", pivot["shingles"]))
         return 2 - (F.size("shingles") + F.size(pivot["shingles"])) / union
 
-    measured = _attach(members, chosen.agg(pivots))
+    measured = _attach(members, _pivots(members))
     measured = measured.withColumn("distances", F.transform("pivots", distance))
     nearest = F.array_min("distances")
     home = F.array_position("distances", nearest)
@@ -107,16 +126,86 @@ def _with_voronoi_regions(members: DataFrame, radius: float) -> DataFrame:
     return measured.withColumn("regions", visited["draw"]).drop("pivots", "distances", "shingles")
 
 
+def _pivots(members: DataFrame, *seed: Column) -> DataFrame:
+    """For each region, the ``draw`` and ``shingles`` of a few members that a hash picks."""
+    draw = F.xxhash64("region", "doc_id", *seed).alias("draw")
+    chosen = top_rows_per_group(members["region", "shingles", draw], PIVOTS, ["region"], "draw")
+    pivots = F.sort_array(F.collect_list(F.struct("draw", "shingles"))).alias("pivots")
+    return chosen.groupBy("region").agg(pivots)
+
+
+def _with_cores(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add ``in_core``, and the ``core_size``, ``core_load`` and ``core_root`` of each region.
+
+    A core starts as the members that link with the best connected pivot. Further pivots are drawn
+    from the core itself, and bring in the outsiders that link with them.
+    """
+
+    def is_linked(pivot: Column) -> Column:
+        union = F.size(F.array_union("shingles", pivot["shingles"])).cast("long")
+        shared = F.size("shingles") - union + F.size(pivot["shingles"])
+        return shared * threshold.denominator >= union * threshold.numerator
+
+    pivots = materialize(_pivots(members))
+    linked = F.explode(F.filter("pivots", is_linked)["draw"]).alias("draw")
+    votes = _attach(members, pivots).select("region", linked).groupBy("region")
+    pivots = pivots.join(votes.agg(F.mode("draw", deterministic=True).alias("best")), "region")
+    best = F.filter("pivots", lambda pivot: pivot["draw"] == F.col("best"))
+    pivots = pivots.select("region", best.alias("pivots"))
+
+    core, outside = [], members
+    while True:
+        tested = _attach(outside, pivots).withColumn("in_core", F.exists("pivots", is_linked))
+        tested = materialize(tested.drop("pivots"))
+        core.append(tested.where("in_core"))
+        outside = tested.where("NOT in_core")
+        if not USEFUL_GROWTH <= tested.agg(F.avg(F.col("in_core").cast("int"))).first()[0] < 1:
+            break
+        pivots = _pivots(union_all(core), F.lit(len(core)))
+
+    totals = union_all(core).groupBy("region")
+    size, root = F.count("*").alias("core_size"), F.min("doc_id").alias("core_root")
+    members = union_all([*core, outside]).drop("shingles")
+    return _attach(members, totals.agg(size, _load().alias("core_load"), root))
+
+
+def _without_cores(members: DataFrame) -> DataFrame:
+    return members.selectExpr("*", "false AS in_core", "0L AS core_size", "0L AS core_load")
+
+
+def _load() -> Column:
+    return F.sum(F.col("n_shingles") + MEMBER_LOAD)
+
+
 def _attach(members: DataFrame, per_region: DataFrame) -> DataFrame:
     return spread_lookup(members, (materialize(per_region), ["region"]), deal_by="doc_id")
 
 
+def _join_tiles(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int
+) -> DataFrame:
+    filled = _with_shingles(materialize(_tiled(members, task_load)), sets).groupBy("region")
+    return filled.applyInArrow(
+        lambda region: _join_exactly(region, threshold), "doc_id long, root long, links long"
+    )
+
+
 def _tiled(members: DataFrame, task_load: int) -> DataFrame:
-    """Deal each region that is too large for a task into blocks, any two of which form a tile."""
-    blocks = F.least(F.ceil(2 * F.col("region_load") / task_load), "region_size")
-    blocks = F.greatest(blocks, F.lit(2))
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-    others = F.array_remove(F.sequence(F.lit(0).cast("long"), blocks - 1), F.col("block"))
+    """Deal each region that is too large for a task into blocks, any two of which form a tile.
+
+    The blocks of a core come last, and form no tiles with each other.
+    """
+
+    def blocks(load: str, size: str) -> Column:
+        return F.least(F.ceil(2 * F.expr(load) / task_load), F.expr(size))
+
+    inner = blocks("core_load", "core_size")
+    outer = F.greatest(blocks("region_load - core_load", "region_size - core_size"), 2 - inner)
+    in_core, draw = F.col("in_core"), F.xxhash64("doc_id")
+    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    members = members.where("core_size < region_size").withColumn("block", block)
+    last_met = F.when(in_core, outer).otherwise(outer + inner) - 1
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), last_met), F.col("block"))
     tiles = members.select("*", F.posexplode(others).alias("place", "other"))
 
     tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))

@@ -13,7 +13,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import frame
+from tests.support import frame, groups_by_hand
+
+MEMBERS = "region long, earlier array<long>, doc_id long, n_shingles long, copies long"
 
 
 def brute_force(texts: dict, width: int, threshold: float) -> dict:
@@ -62,6 +64,29 @@ def test_deep_splits_and_small_tiles_count_each_link_once(spark, cluster_like):
     assert groups(found) == brute_force(texts, 3, 0.9)
 
 
+def test_cores_connect_what_comparing_all_pairs_would(spark):
+    texts = families(seed=2)
+    found = near_duplicate_groups(documents(spark, texts), task_load=8000, count_links=False)
+    assert groups(found) == {doc_id: row[:2] for doc_id, row in brute_force(texts, 5, 0.8).items()}
+
+
+def test_a_tight_group_is_connected_without_comparing_its_members(spark, monkeypatch):
+    # The last set but one links with only a few of the tight group, and the last with none.
+    tight = [[s for s in range(100) if s not in gaps] for gaps in combinations(range(60), 2)]
+    listed = [*tight, list(range(20, 100)), list(range(78))]
+    sets = frame(spark, list(enumerate(listed)), "doc_id long, shingles array<long>")
+    members = frame(spark, [(0, [], n, len(own), 1) for n, own in enumerate(listed)], MEMBERS)
+    tiles, tiled = [], regions._tiled
+    monkeypatch.setattr(regions, "_tiled", lambda *given: tiles.append(tiled(*given)) or tiles[0])
+
+    joined = regions.connect_regions(members, sets, Fraction(81, 100), 16, task_load=20_000)
+    assert groups_by_hand(range(len(listed)), joined["doc_id", "root"].collect()) == {
+        frozenset(range(len(listed) - 1)),
+        frozenset([len(listed) - 1]),
+    }
+    assert tiles[0].count() < 2 * len(listed)
+
+
 def test_filled_in_templates_are_joined_once_and_keep_all_their_links(spark, monkeypatch):
     def filled(template: list[str], blanks: tuple, serial: int) -> str:
         return " ".join(f"{w}-{serial}" if n in blanks else w for n, w in enumerate(template))
@@ -89,8 +114,7 @@ def test_filled_in_templates_are_joined_once_and_keep_all_their_links(spark, mon
 
 def test_pivots_split_a_wide_region_and_windows_keep_the_links_across_borders(spark):
     sets = spark.range(120).selectExpr("id AS doc_id", "sequence(id, id + 99) AS shingles")
-    schema = "region long, earlier array<long>, doc_id long, n_shingles long, copies long"
-    members = frame(spark, [(0, [], n, 100, 1) for n in range(120)], schema)
+    members = frame(spark, [(0, [], n, 100, 1) for n in range(120)], MEMBERS)
     split = regions.split_regions(members, sets, radius=0.04, leaf_size=30)
     sizes = dict(split.groupBy("region").count().collect())
     assert len(sizes) > regions.PIVOTS / 2 and max(sizes.values()) <= 30
