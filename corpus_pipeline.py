@@ -6,6 +6,8 @@ table stays empty.
 """
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontamination import drop_contaminated
 from salesmart.llm.jaccard import drop_near_duplicates
 from salesmart.llm.mixing import repeat_copies
-from salesmart.llm.pseudonyms import pseudonymize, session_secret
+from salesmart.llm.pseudonyms import SECRET_SETTING, pseudonymize, session_secret
 from salesmart.llm.quality import keep_quality
 from salesmart.llm.queries import plan_usual_mix, read_table
 from salesmart.llm.selection import unused_name
-from salesmart.scratch import materialize, temporary_steps
+from salesmart.llm.stages import resume_stages, run_stages
+from salesmart.scratch import temporary_steps
 from salesmart.session import build_session
 
 
@@ -62,19 +65,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="the folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the mix")
-    given, spark = parser.parse_args(), build_session("corpus pipeline")
+    parser.add_argument("--work", help="a folder that keeps each stage's result for a restart")
+    given, spark = parser.parse_args(arguments), build_session("corpus pipeline")
+    if not (secret := spark.conf.get(SECRET_SETTING, "")):
+        parser.error(f"set {SECRET_SETTING}, or anybody can reverse the pseudonyms")
+
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("salesmart").setLevel(logging.INFO)
     with temporary_steps(spark):
-        run(spark, given.corpus).write.parquet(given.output)
+        if given.work:
+            mix = resume_stages(spark, STAGES, given.corpus, given.work, secret)
+        else:
+            mix = run(spark, given.corpus)
+        mix.write.parquet(given.output)
 
 
 if __name__ == "__main__":

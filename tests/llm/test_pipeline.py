@@ -5,11 +5,12 @@ import pytest
 
 import corpus_pipeline
 from salesmart.llm.decontamination import find_contamination
+from salesmart.llm.pseudonyms import SECRET_SETTING
 from salesmart.llm.queries import read_table
 from salesmart.scratch import materialize
 from tests.llm.corpus import kept_clashing_columns, with_clashing_columns, words
 from tests.llm.test_jaccard import brute_force
-from tests.support import frame
+from tests.support import configured, frame
 
 
 def through_stages(spark, docs, folder) -> list:
@@ -59,6 +60,20 @@ def test_the_run_gives_a_mix_of_one_and_a_half_corpora(spark, sample, stages):
     assert sorted(mix) == sorted(stages[-1].collect())
 
 
+def test_the_command_needs_a_secret_and_keeps_its_stages(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:3])
+    arguments = [str(sample), f"{tmp_path}/mix", "--work", f"{tmp_path}/work"]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert not list(tmp_path.iterdir())
+
+    with configured(spark, {SECRET_SETTING: "made up for the test"}):
+        corpus_pipeline.main(arguments)
+    (kept,) = tmp_path.glob("work/*/1-decontamination/*")
+    mix = texts(spark.read.parquet(f"{tmp_path}/mix"))
+    assert mix and mix == texts(spark.read.parquet(str(kept)))
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     frame(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     item = frame(spark, [(1, "a test item")], "item_id long, text string")
