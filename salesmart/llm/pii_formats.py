@@ -5,7 +5,7 @@ the same format. A permutation of the digits is therefore one of the values.
 """
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase
 from string import digits as decimal_digits
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.feistel import bind
 
+_YEAR = r"(?:19|20)\d\d"
+
 
 class Format(ABC):
     """``pattern`` is a Java regular expression for the shape of a value."""
@@ -151,6 +153,49 @@ class Date(Format):
         return F.datediff(F.try_to_date(value, self._layout), F.lit(self.FIRST_DAY))
 
 
+class DayFirstDate(Format):
+    """Dates such as 25/12/1990, whose day is too great to be a month, as is that of the pseudonym.
+
+    They thus never meet the pseudonyms of dates that begin with the month. Every year from 1900 to
+    2099 has 221 such days, and the 49 leap days are permuted among themselves.
+    """
+
+    kind = "date"
+    pattern = rf"(?:1[3-9]|[23]\d)(?:/\d\d?/|-\d\d?-){_YEAR}"
+
+    def is_valid(self, value):
+        return F.try_to_date(F.translate(value, "-", "/"), "d/M/yyyy").isNotNull()
+
+    def digits(self, value):
+        day, month, year = (_numbers(value)[n] for n in range(3))
+        leap_year = F.shiftright(year - 1904, 2)
+        leap_day = F.when(self._is_leap_day(value), F.array(leap_year % 7, F.floor(leap_year / 7)))
+        place = F.array_position(self._late_days(), 100 * month + day) - 1
+        return leap_day.otherwise(F.array(year - 1900, place)).cast("array<int>")
+
+    def radices(self, value):
+        return F.when(self._is_leap_day(value), F.lit([7, 7])).otherwise(F.lit([200, 221]))
+
+    def write(self, value, digits):
+        is_leap_day = self._is_leap_day(value)
+        year = F.when(is_leap_day, 4 + 4 * digits[0] + 28 * digits[1]).otherwise(digits[0]) + 1900
+        month_day = F.when(is_leap_day, 229).otherwise(self._late_days()[digits[1]])
+        parts = month_day % 100, F.floor(month_day / 100), year
+        short = F.when(value.rlike(r"\b\d\b"), F.format_string("%d/%d/%d", *parts))
+        written = short.otherwise(F.format_string("%d/%02d/%d", *parts))
+        return F.replace(written, F.lit("/"), F.substring(value, 3, 1))
+
+    @staticmethod
+    def _is_leap_day(value: Column) -> Column:
+        return value.rlike("^29[/-]0?2[/-]")
+
+    @staticmethod
+    def _late_days() -> Column:
+        """The days after the 12th in a common year, each as 100 times its month plus its day."""
+        days = (date(1900, 1, 1) + timedelta(n) for n in range(365))
+        return F.expr(f"array{tuple(100 * day.month + day.day for day in days if day.day > 12)}")
+
+
 class Spelled(Format):
     """Text between a ``prefix`` and a ``suffix``, each character of which stays in its alphabet."""
 
@@ -203,12 +248,20 @@ class Email(Spelled):
         return F.lower(super()._part(value, number))
 
 
-_YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _ASSIGNED = r"""(?i:[a-z_]{0,30}(?:password|passwd|secret|token|api[_-]?key))["']? ?[=:] ?["']?"""
 _KEY_WITH_A_DIGIT = r"(?=[\w+/-]{0,255}\d)[\w+/-]{8,256}"
 _KEY_ALPHABETS = [decimal_digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase]
 
+_HEX = "[0-9A-Fa-f]"
+_HEX_ALPHABETS = [decimal_digits, ascii_lowercase[:6], ascii_uppercase[:6]]
+# The first group of a global or local IPv6 address, and the others in full or with a gap.
+_IPV6_RANGE, _GROUP = f"(?:[23]{_HEX}|(?i:f[c-e])){_HEX}{{2}}:", f"{_HEX}{{1,4}}"
+_IPV6_REST = f"(?:(?:{_GROUP}:){{6}}{_GROUP}|(?:{_GROUP}:){{0,5}}(?::{_GROUP}){{1,6}})"
+# With hyphens, only a letter tells a hardware address from a list of numbers.
+_MAC = rf"(?:(?:{_HEX}{{2}}:){{5}}|(?=[\d-]{{0,16}}[A-Fa-f])(?:{_HEX}{{2}}-){{5}}){_HEX}{{2}}"
+
 # Where two formats match at one place in a text, the earlier one is taken.
 FORMATS = (
     Email(),
@@ -217,11 +270,18 @@ FORMATS = (
     SocialSecurityNumber(),
     Phone(),
     IpAddress(),
+    Spelled("ipv6", _IPV6_RANGE, _IPV6_REST, "", _HEX_ALPHABETS),
+    Spelled("mac", "", _MAC, "", _HEX_ALPHABETS),
     Date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd", "yyyy-MM-dd"),
+    Date(rf"{_YEAR}/\d\d?/\d\d?", "yyyy/M/d", "yyyy/MM/dd"),
     Date(rf"\d\d?/\d\d?/{_YEAR}", "M/d/yyyy", "MM/dd/yyyy"),
+    Date(rf"\d\d?-\d\d?-{_YEAR}", "M-d-yyyy", "MM-dd-yyyy"),
+    DayFirstDate(),
     Date(rf"\d\d?\.\d\d?\.{_YEAR}", "d.M.yyyy", "dd.MM.yyyy"),
     Date(rf"{_MONTH} \d\d?, {_YEAR}", "MMMM d, yyyy", "MMMM d, yyyy"),
     Date(rf"\d\d? {_MONTH} {_YEAR}", "d MMMM yyyy", "d MMMM yyyy"),
+    Date(rf"{_SHORT_MONTH} \d\d?, {_YEAR}", "MMM d, yyyy", "MMM d, yyyy"),
+    Date(rf"\d\d? {_SHORT_MONTH} {_YEAR}", "d MMM yyyy", "d MMM yyyy"),
     Spelled("secret", "AKIA|ASIA", "[A-Z0-9]{16}", "", _KEY_ALPHABETS),
     Spelled("secret", f"gh[pousr]_|{_ASSIGNED}", _KEY_WITH_A_DIGIT, "", _KEY_ALPHABETS),
 )

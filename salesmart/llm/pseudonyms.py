@@ -34,8 +34,8 @@ def pseudonymize(
     """Replace the valid values of the ``formats`` in ``text``, and add a list of their kinds.
 
     With ``inverse``, the same secret gives the values back, up to the case of an email address and
-    the leading zeros of a date. The key is part of the query plan, so guard event logs like the
-    secret itself.
+    the leading zeros or shortened month of a date. The key is part of the query plan, so guard
+    event logs like the secret itself.
 
     Null and empty texts stay as they are and have no kinds, and so does all text around the values.
     Every row is treated by itself, so repeated rows stay equal.
