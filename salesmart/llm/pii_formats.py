@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from salesmart.llm.feistel import bind
 
 _YEAR = r"(?:19|20)\d\d"
+_UNLIKE_PROSE = "(?![a-z ]{5})"
 
 
 class Format(ABC):
-    """``pattern`` is a Java regular expression for the shape of a value."""
+    """``pattern`` is a Java regular expression for the shape of a value.
+
+    ``opening`` is a quick lookahead that every value passes. Neighbouring formats with the same one
+    share it, so that few patterns are tried at a plain word.
+    """
 
     kind: str
     pattern: str
+    opening = ""
 
     def is_valid(self, value: Column) -> Column:
         return F.lit(True)
@@ -37,7 +43,13 @@ class Format(ABC):
         """The value that has these digits and is laid out like ``value``."""
 
 
-class Card(Format):
+class Numeric(Format):
+    """Numbers and dates, none of which begins with a word in small letters."""
+
+    opening = _UNLIKE_PROSE
+
+
+class Card(Numeric):
     """Payment cards that pass the Luhn check. The first digit, which tells the network, stays."""
 
     kind = "card"
@@ -55,7 +67,7 @@ class Card(Format):
         return _laid_out_like(value, F.array_append(body, check))
 
 
-class Iban(Format):
+class Iban(Numeric):
     """Bank accounts that pass the modulo 97 check. Country and letters stay."""
 
     kind = "iban"
@@ -74,7 +86,7 @@ class Iban(Format):
         return F.format_string("%s%02d%s", country, check, account)
 
 
-class SocialSecurityNumber(Format):
+class SocialSecurityNumber(Numeric):
     """United States numbers that can be issued: no part is zero, and no area 666 or from 900."""
 
     kind = "ssn"
@@ -92,7 +104,7 @@ class SocialSecurityNumber(Format):
         return F.format_string("%03d-%02d-%04d", area, digits[2] + 1, digits[1] + 1)
 
 
-class Phone(Format):
+class Phone(Numeric):
     """North American and international numbers. All but the last seven digits stay."""
 
     kind = "phone"
@@ -109,7 +121,7 @@ class Phone(Format):
         return _laid_out_like(value, F.concat(kept, digits))
 
 
-class IpAddress(Format):
+class IpAddress(Numeric):
     kind = "ipv4"
     pattern = r"\.".join([r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"] * 4)
 
@@ -123,7 +135,7 @@ class IpAddress(Format):
         return F.array_join(digits.cast("array<string>"), ".")
 
 
-class Date(Format):
+class Date(Numeric):
     """Real days from 1900 to 2099, of which there are 17 times 4,297, in one ``layout``.
 
     Day and month get two digits each if they came with two.
@@ -153,7 +165,7 @@ class Date(Format):
         return F.datediff(F.try_to_date(value, self._layout), F.lit(self.FIRST_DAY))
 
 
-class DayFirstDate(Format):
+class DayFirstDate(Numeric):
     """Dates such as 25/12/1990, whose day is too great to be a month, as is that of the pseudonym.
 
     They thus never meet the pseudonyms of dates that begin with the month. Every year from 1900 to
@@ -227,6 +239,15 @@ class Spelled(Format):
         return F.coalesce(*holders, character)
 
 
+class HexAddress(Spelled):
+    """Short groups of hexadecimal digits after a ``prefix``, which stays."""
+
+    opening = _UNLIKE_PROSE
+
+    def __init__(self, kind: str, prefix: str, body: str):
+        super().__init__(kind, prefix, body, "", [decimal_digits, "abcdef", "ABCDEF"])
+
+
 class Email(Spelled):
     """Addresses, which are taken in lower case. Only their top-level domain stays."""
 
@@ -255,7 +276,6 @@ _KEY_WITH_A_DIGIT = r"(?=[\w+/-]{0,255}\d)[\w+/-]{8,256}"
 _KEY_ALPHABETS = [decimal_digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase]
 
 _HEX = "[0-9A-Fa-f]"
-_HEX_ALPHABETS = [decimal_digits, ascii_lowercase[:6], ascii_uppercase[:6]]
 # The first group of a global or local IPv6 address, and the others in full or with a gap.
 _IPV6_RANGE, _GROUP = f"(?:[23]{_HEX}|(?i:f[c-e])){_HEX}{{2}}:", f"{_HEX}{{1,4}}"
 _IPV6_REST = f"(?:(?:{_GROUP}:){{6}}{_GROUP}|(?:{_GROUP}:){{0,5}}(?::{_GROUP}){{1,6}})"
@@ -270,8 +290,8 @@ FORMATS = (
     SocialSecurityNumber(),
     Phone(),
     IpAddress(),
-    Spelled("ipv6", _IPV6_RANGE, _IPV6_REST, "", _HEX_ALPHABETS),
-    Spelled("mac", "", _MAC, "", _HEX_ALPHABETS),
+    HexAddress("ipv6", _IPV6_RANGE, _IPV6_REST),
+    HexAddress("mac", "", _MAC),
     Date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd", "yyyy-MM-dd"),
     Date(rf"{_YEAR}/\d\d?/\d\d?", "yyyy/M/d", "yyyy/MM/dd"),
     Date(rf"\d\d?/\d\d?/{_YEAR}", "M/d/yyyy", "MM/dd/yyyy"),

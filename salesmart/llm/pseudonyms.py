@@ -7,6 +7,7 @@ and runs, and different ones stay apart, without a table of them and without a s
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def pseudonymize(
     Null and empty texts stay as they are and have no kinds, and so does all text around the values.
     Every row is treated by itself, so repeated rows stay equal.
     """
-    shape = f"{_BEFORE}(?:{'|'.join(one.pattern for one in formats)}){_AFTER}"
+    shape = _shape(formats)
     key = hashlib.sha256(secret.encode()).hexdigest()
     found = unused_name(documents, "found")
     values = F.regexp_extract_all("text", F.lit(shape), 0)
@@ -63,6 +64,13 @@ def session_secret(spark: SparkSession) -> str:
     return secret
 
 
+def _shape(formats: Sequence[Format]) -> str:
+    """One pattern for a value of any of the formats, which it tries in their order."""
+    runs = groupby(formats, lambda one: one.opening)
+    choices = (f"{opening}(?:{'|'.join(one.pattern for one in run)})" for opening, run in runs)
+    return f"{_BEFORE}(?:{'|'.join(choices)}){_AFTER}"
+
+
 def _replacement(value: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
     """The ``text`` that stands for a value and its ``kind``; an invalid one stays and has none."""
 
