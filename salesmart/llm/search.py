@@ -1,11 +1,14 @@
 """Exact top-k search by inner product, with MaxScore (Turtle and Flood, 1995).
 
 Candidates are dealt into shards and queries into blocks, both of bounded size, and one task
-searches one shard for one block. A small pilot shard goes first: a query's k-th best score there is
-a floor for its k-th best anywhere. In every shard, the terms whose score bounds add up to less than
-the floor are non-essential, as they cannot lift a candidate to it by themselves. The postings of
-the essential terms are traversed; the others are only probed for the candidates that can still
-reach the floor. The shards' best are then merged.
+searches one shard for one block. A query's k-th best score so far is a floor for its k-th best
+anywhere. In every shard, the terms whose score bounds add up to less than the floor are
+non-essential, as they cannot lift a candidate to it by themselves. The postings of the essential
+terms are traversed; the others are only probed for the candidates that can still reach the floor.
+
+The shards are searched in growing waves, starting with a small pilot. After each wave its matches
+are merged with the best so far, which raises the floors. A wave thus yields about ``k`` times its
+growth for a query, however many shards it has.
 """
 
 import math
@@ -24,7 +27,11 @@ SHARD_POSTINGS = 2**20
 QUERY_BLOCKS_PER_SHARD = 4
 PILOTS_PER_SHARD = 4
 
+# Each wave multiplies the number of candidates searched by this.
+WAVE_GROWTH = 16
+
 _NO_FLOOR = -(2**63)
+_MATCH = "query_id long, id long, score long"
 
 
 def top_matches(
@@ -45,23 +52,22 @@ def top_matches(
     id, that with the least terms and weights counts. Other columns are ignored.
     """
     queries, candidates = _vectors(queries), _vectors(candidates)
-    shards = _parts(candidates, shard_postings)
+    pilots = _parts(candidates, shard_postings) * PILOTS_PER_SHARD
     blocks = _parts(queries, shard_postings / QUERY_BLOCKS_PER_SHARD)
 
-    def search(asked: DataFrame, offered: DataFrame, shards: int) -> DataFrame:
+    def search(asked: DataFrame, wave: range) -> DataFrame:
+        shards = math.ceil(len(wave) / PILOTS_PER_SHARD)
+        offered = candidates.where(_part_of_id(pilots).between(wave[0], wave[-1]))
         asked = _in_cells(asked, "block", blocks, "shard", shards)
         offered = _in_cells(offered, "shard", shards, "block", blocks)
-        found = asked.cogroup(offered).applyInArrow(
-            lambda block, shard: _search_cell(block, shard, k, skip_own_id),
-            "query_id long, id long, score long",
+        return asked.cogroup(offered).applyInArrow(
+            lambda block, shard: _search_cell(block, shard, k, skip_own_id), _MATCH
         )
-        return top_rows_per_group(found, k, ["query_id"], "score", "id")
 
-    pilot = candidates.where(_part_of_id(shards * PILOTS_PER_SHARD) == 0)
-    kth = search(queries.withColumn("floor", F.lit(_NO_FLOOR)), pilot, 1).where(F.col("place") == k)
-    floors = kth.select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    queries = queries.join(floors, "id", "left")
-    best = search(queries.withColumn("floor", F.nvl("floor", F.lit(_NO_FLOOR))), candidates, shards)
+    best = queries.limit(0).selectExpr("id AS query_id", "id", "0L AS score", "0 AS place")
+    for wave in _waves(pilots):
+        found = search(_with_floors(queries, best, k), wave).union(best.drop("place"))
+        best = materialize(top_rows_per_group(found, k, ["query_id"], "score", "id"))
     return best.select("query_id", F.col("place").alias("rank"), "id", "score")
 
 
@@ -87,6 +93,22 @@ def _parts(vectors: DataFrame, postings_per_part: float) -> int:
     return max(1, math.ceil(postings / postings_per_part))
 
 
+def _waves(pilots: int) -> Iterator[range]:
+    """Which of the candidates' pilot-sized parts each wave searches."""
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, pilots))
+
+
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the ``floor`` and ``floor_id`` of the k-th best match, which a new one has to beat."""
+    kth = best.where(F.col("place") == k).select("query_id", "score", "id")
+    queries = queries.join(kth.toDF("id", "floor", "floor_id"), "id", "left")
+    unbounded = {"floor": _NO_FLOOR, "floor_id": 2**63 - 1}
+    return queries.withColumns({name: F.nvl(name, F.lit(n)) for name, n in unbounded.items()})
+
+
 def _part_of_id(parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
 
@@ -173,10 +195,12 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: b
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(candidates):
         shard = Shard(candidates)
-        for query_id, query, floor in _each_query(queries):
+        for query_id, query, floor, floor_id in _each_query(queries):
             ids, scores = shard.reaching(query, floor)
+            wanted = (scores > floor) | (ids < floor_id)
             if skip_own_id:
-                ids, scores = ids[ids != query_id], scores[ids != query_id]
+                wanted &= ids != query_id
+            ids, scores = ids[wanted], scores[wanted]
             if len(ids) > k:
                 leading = scores >= np.partition(scores, -k)[-k]
                 ids, scores = ids[leading], scores[leading]
@@ -185,7 +209,8 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: b
     return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
 
 
-def _each_query(queries: pa.Table) -> Iterator[tuple[int, dict[int, int], int]]:
-    columns = (queries[name].to_numpy() for name in ("id", "terms", "weights", "floor"))
-    for query_id, terms, weights, floor in zip(*columns, strict=True):
-        yield int(query_id), dict(zip(terms.tolist(), weights.tolist(), strict=True)), int(floor)
+def _each_query(queries: pa.Table) -> Iterator[tuple[int, dict[int, int], int, int]]:
+    columns = (queries[name].to_numpy() for name in ("id", "terms", "weights", "floor", "floor_id"))
+    for query_id, terms, weights, floor, floor_id in zip(*columns, strict=True):
+        query = dict(zip(terms.tolist(), weights.tolist(), strict=True))
+        yield int(query_id), query, int(floor), int(floor_id)

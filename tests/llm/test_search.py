@@ -4,6 +4,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from salesmart.llm import search
 from salesmart.llm.search import Postings, Shard, quantized, top_matches
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame
@@ -37,6 +38,25 @@ def test_equals_brute_force_across_shards(spark, terms, weights):
     assert sorted(map(tuple, found.collect())) == brute_force(queries, vectors, 5)
 
 
+@pytest.mark.parametrize("weights", [range(1, 10**6), [7]])
+def test_few_matches_are_merged_however_many_shards_and_ties_there_are(spark, monkeypatch, weights):
+    chance = random.Random(0)
+    vectors = {n: {0: chance.choice(weights), 1: chance.choice(weights)} for n in range(4000)}
+    queries = {n: vectors[n] for n in range(10)}
+    merged, merge = [], search.top_rows_per_group
+
+    def counting(found, *settings):
+        merged.append(found.count())
+        return merge(found, *settings)
+
+    monkeypatch.setattr(search, "top_rows_per_group", counting)
+    asked, offered = (frame(spark, list(side.items()), VECTORS) for side in (queries, vectors))
+    found = top_matches(asked, offered, 3, skip_own_id=True, shard_postings=60)
+    assert sorted(map(tuple, found.collect())) == brute_force(queries, vectors, 3)
+    # The best three of each of the 200 shards would be 600 matches for a query.
+    assert sum(merged) < 200 * len(queries)
+
+
 def test_a_non_essential_term_is_only_probed_for_competitive_candidates(monkeypatch):
     terms = [[1, 2] if n < 3 else [2] for n in range(100)]
     weights = [[10 * (n + 1), 1] if n < 3 else [1] for n in range(100)]
