@@ -6,7 +6,8 @@ that has its min-hash. An interval join finds the passages on which enough hash
 same source, and those are verified against it. Matching with first occurrences keeps the work
 linear even if a third of the corpus shares a passage. It could miss two copies whose first
 occurrences lead to a third, less similar text, or that are too repetitive to be aligned, so what
-verification leaves open is finally compared by fingerprint.
+verification leaves open is merged by fingerprint. The first of each set of equal passages is then
+sought among all earlier passages that hold enough of its min-hashes.
 """
 
 import re
@@ -23,15 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
+from salesmart.llm.passage_join import MARGIN, similar_starts
 from salesmart.llm.selection import one_row_per_id, sift, unused_name, with_ids
 from salesmart.llm.tasks import map_batches, map_rows, per_row, slices
 from salesmart.llm.words import WORD, rehash, run_hashes, split_words, text_bytes, word_hashes
 from salesmart.operators.lookup import spread_lookup
 from salesmart.scratch import materialize, materialize_last
 
-# A passage's first and last token may lie this far outside the source's passage.
-_MARGIN = 5
 _STARTS_AT_ONCE = 4096
+_STARTS_PER_STRETCH = 256
 
 # Stands for the min-hash of passages that have it more than once.
 _TIED = 0
@@ -45,8 +46,8 @@ _PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long
 class PassageRule:
     """What counts as a repeat: ``min_words`` words whose shingles reach a Jaccard ``similarity``.
 
-    An exact repeat is always found. A near one is verified if ``votes`` of the ``hashes`` lead to
-    its source; by default, more than 99 in 100 pairs at the least similarity share that many.
+    An exact repeat is always found. A near one is found if it shares ``votes`` of the ``hashes``
+    with any source; by default, more than 99 in 100 pairs at the least similarity share that many.
     """
 
     min_words: int = 50
@@ -65,7 +66,12 @@ class PassageRule:
 
     @property
     def padding(self) -> int:
-        return self.tokens + _MARGIN
+        return self.tokens + MARGIN
+
+    @property
+    def suspicion(self) -> int:
+        """With so many min-hashes seen before, a passage may be a repeat or a hidden source."""
+        return min(self.votes, self.hashes - self.votes + 1)
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -94,8 +100,14 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
 def _repeated_starts(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, the start, end and source of each run of passage starts that are repeats."""
-    candidates = materialize(_candidates(materialize(_shared_windows(texts, rule)), rule))
-    repeats = _with_exact_repeats(materialize(_verified(candidates, texts, rule)))
+    windows = materialize(_shared_windows(texts, rule))
+    verified = materialize_last(
+        texts.sparkSession, lambda: _verified(materialize(_candidates(windows, rule)), texts, rule)
+    )
+    merged = materialize(_with_first_copies(verified.where("source_id IS NULL")))
+    further = _further_repeats(merged.where("source_id = doc_id"), windows, texts, rule)
+    repeats = verified.drop("fingerprint").unionByName(merged).unionByName(further)
+    repeats = repeats.where("source_id < doc_id")
     runs = F.sort_array(F.collect_list(F.array("start", "end", "source_id")))
     return repeats.groupBy("doc_id").agg(F.flatten(runs).alias("runs"))
 
@@ -155,7 +167,7 @@ def _windows(texts: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
 def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """Runs of passage starts that may repeat ``source_id``, where they lie ``shift`` further on.
 
-    Rows without a source hold all starts that have too few first occurrences to serve as a source.
+    Rows without a source hold all starts that stay suspected unless one of those is confirmed.
     """
 
     def join_intervals(documents: Iterator[tuple]) -> Iterator[tuple]:
@@ -167,7 +179,7 @@ def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
                 if source_id != doc_id:
                     by_source[source_id].append((first, last, shift))
             for source_id, intervals in by_source.items():
-                votes = rule.hashes - rule.votes + 1 if source_id is None else rule.votes
+                votes = rule.suspicion if source_id is None else rule.votes
                 for shift, runs in agreeing_runs(intervals, votes).items():
                     for first, end in runs:
                         for start in range(first, end, _STARTS_AT_ONCE):
@@ -216,8 +228,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
 
 
 def _excerpt(rule: PassageRule) -> Column:
-    first = F.col("start") + F.col("shift") + rule.padding - _MARGIN
-    count = F.col("end") - F.col("start") - 1 + rule.tokens + 2 * _MARGIN
+    first = F.col("start") + F.col("shift") + rule.padding - MARGIN
+    count = F.col("end") - F.col("start") - 1 + rule.tokens + 2 * MARGIN
     return F.substring("tokens", first * _TOKEN_BYTES + 1, count * _TOKEN_BYTES)
 
 
@@ -253,8 +265,8 @@ def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -
         return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
     ours = sliding_window_view(own, rule.tokens)
-    around = sliding_window_view(excerpt, rule.tokens + 2 * _MARGIN)
-    theirs = around[:, _MARGIN:-_MARGIN]
+    around = sliding_window_view(excerpt, rule.tokens + 2 * MARGIN)
+    theirs = around[:, MARGIN:-MARGIN]
     similar = (around == ours[:, :1]).any(axis=1) & (around == ours[:, -1:]).any(axis=1)
     # Zeros are the padding beyond the ends of the source.
     similar &= theirs.all(axis=1)
@@ -266,11 +278,72 @@ def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -
     return similar
 
 
-def _with_exact_repeats(verified: DataFrame) -> DataFrame:
-    left_open = verified.where("source_id IS NULL").drop("source_id")
+def _with_first_copies(left_open: DataFrame) -> DataFrame:
+    """The runs, with the first document that has their fingerprint as ``source_id``."""
+    left_open = left_open.drop("source_id")
     firsts = left_open.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"))
     exact = spread_lookup(left_open, (materialize(firsts), ["fingerprint"]), deal_by="doc_id")
-    return verified.unionByName(exact).where("source_id < doc_id")
+    return exact.drop("fingerprint")
+
+
+def _further_repeats(
+    left_open: DataFrame, windows: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The open starts that repeat another holder of their min-hashes than the first."""
+    spark = texts.sparkSession
+    sought = materialize_last(spark, lambda: _sought_stretches(left_open, texts, rule))
+    held = materialize_last(spark, lambda: _held_stretches(sought, windows, texts, rule))
+    found = similar_starts(sought, held, rule.tokens, rule.similarity)
+    return found.withColumn("end", F.col("start") + 1)
+
+
+def _sought_stretches(left_open: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Neighbouring open ``starts``, with the ``tokens`` and ``min_hashes`` of their passages."""
+
+    def stretches(documents: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text, own in documents:
+            tokens, own = _tokens(text, rule), np.sort(own)
+            hashes = np.stack([rehash(tokens, seed) for seed in range(rule.hashes)])
+            passages = sliding_window_view(hashes, rule.tokens, axis=1)
+            apart = (np.diff(own) > rule.tokens) | (np.diff(own // _STARTS_PER_STRETCH) > 0)
+            for starts in np.split(own, np.flatnonzero(apart) + 1):
+                min_hashes = np.unique(passages[:, starts].min(axis=2))
+                stretch = tokens[starts[0] : starts[-1] + rule.tokens]
+                yield doc_id, starts, stretch.view(np.int64), min_hashes.view(np.int64)
+
+    starts = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1))).alias("starts")
+    returns = "doc_id long, starts array<long>, tokens array<long>, min_hashes array<long>"
+    return map_rows(_beside_texts(left_open, starts, texts), stretches, returns)
+
+
+def _held_stretches(
+    sought: DataFrame, windows: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The ``tokens`` in and around all passages that have enough of the sought min-hashes."""
+
+    def stretches(documents: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text, places in documents:
+            intervals = [(at >> 16, (at >> 16) + (at & 255), 0) for at in places.tolist()]
+            for runs in agreeing_runs(intervals, rule.votes).values():
+                tokens = _tokens(text, rule).view(np.int64)
+                for first, end in runs:
+                    for start in range(first, end, _STARTS_AT_ONCE):
+                        last = min(start + _STARTS_AT_ONCE, end) - 1
+                        yield doc_id, tokens[max(start - MARGIN, 0) : last + rule.padding]
+
+    wanted = sought.select(F.explode("min_hashes").alias("min_hash")).distinct()
+    wanted = materialize(wanted.withColumn("wanted", F.lit(True)))
+    holding = spread_lookup(windows, (wanted, ["min_hash"]), deal_by="doc_id")
+    holding = holding.where(F.col("wanted") | (F.col("min_hash") == _TIED))
+    placed = _beside_texts(holding, F.collect_list("place").alias("places"), texts)
+    return map_rows(placed, stretches, "doc_id long, tokens array<long>")
+
+
+def _beside_texts(rows: DataFrame, total: Column, texts: DataFrame) -> DataFrame:
+    """The id and text of each document that has ``rows``, and the ``total`` of those."""
+    totals = materialize(rows.groupBy("doc_id").agg(total))
+    possible, _ = sift(texts, totals)
+    return possible.join(totals.hint("shuffle_hash"), "doc_id")
 
 
 def _cut(text: str | None, runs: np.ndarray | None, rule: PassageRule) -> tuple:

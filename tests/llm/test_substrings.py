@@ -5,8 +5,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
+from salesmart.llm.passage_join import MARGIN, similar_starts
 from salesmart.llm.substrings import PassageRule, remove_repeated_passages
 from tests.llm.corpus import documents, edited, kept_clashing_columns, with_clashing_columns, words
+from tests.support import frame
 
 
 def deduplicated(spark, texts: dict, rule: PassageRule = PassageRule()) -> dict:
@@ -83,6 +85,43 @@ def test_near_repeats_are_found(spark):
     assert all(found[n].text.split()[:9] == texts[n][:9] for n in range(200, 400))
 
 
+def test_a_near_repeat_is_found_behind_a_less_similar_first_occurrence(spark):
+    # Made-up passages, each between two variants that are like it but not like each other.
+    chance, texts = random.Random(4), {}
+    for n in range(0, 120, 3):
+        passage = words(chance, 70)
+        texts[n] = [*passage[:27], "one", *passage[28:]]
+        texts[n + 1] = passage
+        texts[n + 2] = [*passage[:35], "other", *passage[36:]]
+    found = deduplicated(spark, texts)
+    for n in range(0, 120, 3):
+        sources = [[cut.source_id for cut in found[n + k].passages] for k in range(3)]
+        assert sources == [[], [n], [n + 1]]
+
+
+def test_the_passage_join_equals_brute_force(spark, cluster_like):
+    def alike(ours: list[int], source: list[int], at: int) -> bool:
+        theirs, around = set(source[at : at + 20]), source[max(at - MARGIN, 0) : at + 20 + MARGIN]
+        has_ends = ours[0] in around and ours[-1] in around
+        return has_ends and len(theirs & set(ours)) / len(theirs | set(ours)) >= 0.8
+
+    # Made-up variants of one text without repeated tokens and of one with many.
+    chance = random.Random(5)
+    originals = [words(chance, 40), words(chance, 40, vocabulary=25)]
+    texts = [[int(w[1:]) for w in edited(chance, originals[n % 2], n % 9)] for n in range(160)]
+    rows = [(n, list(range(len(text) - 19)), text) for n, text in enumerate(texts)]
+    table = frame(spark, rows, "doc_id long, starts array<long>, tokens array<long>")
+
+    def repeats(n: int, start: int, source: int) -> bool:
+        return any(alike(texts[n][start : start + 20], texts[source], at) for at in rows[source][1])
+
+    found = similar_starts(table, table, 20, 0.8).collect()
+    everywhere = [(n, start) for n, starts, _ in rows for start in starts]
+    expected = {(n, at) for n, at in everywhere if any(repeats(n, at, m) for m in range(n))}
+    assert {row[:2] for row in found} == expected and 0 < len(expected) < len(everywhere)
+    assert all(row.source_id < row.doc_id and repeats(*row) for row in found)
+
+
 def test_all_exact_repeats_and_only_similar_passages_are_cut(spark, cluster_like):
     # With so few words, a shingle's first occurrence is seldom in the text that is repeated.
     chance, rule = random.Random(2), PassageRule(min_words=20, shingle_words=3)
