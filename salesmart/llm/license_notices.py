@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """One wording for a ``license``. Of a ``family`` of notices, only the closest is reported."""
+    """One wording for a ``license``. Of a ``family``, only the closest in each place counts."""
 
     license: str
     text: str

@@ -42,7 +42,8 @@ def scan_licenses(
     """``doc_id``, ``license`` and ``containment`` for each license that a document declares.
 
     ``containment`` is the share of a notice's shingles that the text has in one place, at least
-    ``min_containment``. Case and punctuation do not count.
+    ``min_containment``. Case and punctuation do not count. Where notices of one family overlap in a
+    text, only the closest is declared there.
 
     A text or notice that is null or has under three words matches nothing. Rows that share an id,
     or have none, are reported as one document.
@@ -54,10 +55,7 @@ def scan_licenses(
     matches = reduce(DataFrame.union, found).where(F.col("containment") >= min_containment)
 
     # A license whose notice merely resembles, or is the start of, the one declared is no match.
-    closeness = F.max(F.struct("evidence", "containment")).alias("closeness")
-    best = matches.groupBy("doc_id", "family", "license").agg(closeness)
-    place = F.rank().over(Window.partitionBy("doc_id", "family").orderBy(F.desc("closeness")))
-    closest = best.withColumn("place", place).where("place = 1").groupBy("doc_id", "license")
+    closest = _closest_in_each_place(_with_spans(matches)).groupBy("doc_id", "license")
     return closest.agg(F.max("closeness.containment").alias("containment"))
 
 
@@ -98,13 +96,80 @@ def _containments(texts: DataFrame, part: list[Notice], bands: int, band_rows: i
     present, total = F.size(F.array_intersect("wanted", there)), F.size("wanted")
     return places.join(F.broadcast(wanted), "notice").select(
         "doc_id",
+        "row_key",
         "family",
         "license",
+        "wanted",
+        "length",
+        there.alias("there"),
+        first.alias("origin"),
         (present / total).alias("containment"),
         (2 * present - total).alias("evidence"),
     )
 
 
+def _with_spans(matches: DataFrame) -> DataFrame:
+    """Add ``first`` and ``last`` of a run of shingles that has all those found.
+
+    It is the run with the least ``misfit``: that most like the notice in length and beginning.
+    """
+    never = F.lit(2**31 - 1)
+
+    def linked(hit: Column, n: Column) -> Column:
+        before, after = F.get("hits", n - 1), F.get("hits", n + 1)
+        return F.struct(
+            hit["at"].alias("at"),
+            (F.array_position("wanted", hit["shingle"]) - 1).cast("int").alias("offset"),
+            F.when(after["shingle"] == hit["shingle"], after["at"]).otherwise(never).alias("again"),
+            F.when(~before["shingle"].eqNullSafe(hit["shingle"]), hit["at"]).alias("debut"),
+        )
+
+    def state(end: Column, best: Column) -> Column:
+        return F.struct(end.alias("end"), best.alias("best"))
+
+    def step(so_far: Column, hit: Column) -> Column:
+        misfit = F.abs(so_far["end"] - hit["at"] + 1 - F.col("length")) + hit["offset"]
+        run = F.array(misfit, hit["at"], so_far["end"])
+        # A run that begins after a hit has to reach the next hit of the same shingle.
+        return state(F.greatest(so_far["end"], hit["again"]), F.least(so_far["best"], run))
+
+    placed = F.transform(
+        "there", lambda one, n: F.struct(one.alias("shingle"), (F.col("origin") + n).alias("at"))
+    )
+    hits = F.sort_array(F.filter(placed, lambda one: F.array_contains("wanted", one["shingle"])))
+    links = F.sort_array(F.transform("hits", linked))
+    span = F.aggregate("links", state(F.array_max("links.debut"), F.array(never)), step)["best"]
+    spanned = matches.withColumn("hits", hits).withColumn("links", links).withColumn("span", span)
+    parts = {name: F.col("span")[n] for n, name in enumerate(["misfit", "first", "last"])}
+    return spanned.withColumns(parts)
+
+
+def _closest_in_each_place(matches: DataFrame) -> DataFrame:
+    """The matches, taken from the closest down, that overlap no closer one taken of their family.
+
+    A match that loses displaces no other, as it may be pieced together from two neighbours.
+    """
+
+    def take(taken: Column, match: Column) -> Column:
+        def displaces(one: Column) -> Column:
+            wins = (one["closeness"] > match["closeness"]) | (one["license"] == match["license"])
+            return wins & (one["first"] <= match["last"]) & (match["first"] <= one["last"])
+
+        return F.when(F.exists(taken, displaces), taken).otherwise(F.array_append(taken, match))
+
+    rivals = ["doc_id", "row_key", "family"]
+    in_order = Window.partitionBy(*rivals).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = matches.withColumn("after_gap", F.col("first") > reached)
+    chains = gaps.withColumn("chain", F.count_if("after_gap").over(in_order))
+
+    closeness = F.struct("evidence", "containment").alias("closeness")
+    fit = (-F.col("misfit")).alias("fit")
+    listed = F.collect_set(F.struct(closeness, fit, "first", "last", "license"))
+    ranked = chains.groupBy(*rivals, "chain").agg(F.sort_array(listed, asc=False).alias("ranked"))
+    return ranked.select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 1), take)))
+
+
 def _shingled(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``shingles``: the hashes of its runs of words, in order."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 
 import pytest
 
@@ -29,6 +30,15 @@ def test_every_notice_is_found_at_every_place_in_a_window_and_as_nothing_else(sp
     assert scanned(documents(spark, texts)) == expected
 
 
+@pytest.mark.parametrize("gap", [0, 3, 200])
+def test_separate_notices_of_one_family_are_both_declared(spark, gap):
+    between = words(random.Random(2), gap)
+    pairs = [(a, b) for a, b in permutations(STANDARD_NOTICES, 2) if a.family == (b.family or "")]
+    texts = {n: " ".join([a.text, *between, b.text]) for n, (a, b) in enumerate(pairs)}
+    expected = {(n, notice.license): 1.0 for n, pair in enumerate(pairs) for notice in pair}
+    assert scanned(documents(spark, texts)) == expected
+
+
 @pytest.mark.parametrize("settings", [{}, {"rows_per_band": 2, "index_chars": 1500}])
 def test_edited_notices_equal_brute_force(spark, settings):
     def shingles(text: list[str]) -> set:
