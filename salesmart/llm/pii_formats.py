@@ -272,7 +272,7 @@ class Email(Spelled):
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _ASSIGNED = r"""(?i:[a-z_]{0,30}(?:password|passwd|secret|token|api[_-]?key))["']? ?[=:] ?["']?"""
-_KEY_WITH_A_DIGIT = r"(?=[\w+/-]{0,255}\d)[\w+/-]{8,256}"
+_KEY_WITH_A_DIGIT = r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}"
 _KEY_ALPHABETS = [decimal_digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase]
 
 _HEX = "[0-9A-Fa-f]"
