@@ -7,7 +7,7 @@ hold a passage of ``width`` tokens (Peng, Wang and Deng, "Near-duplicate sequenc
 for large language model memorization evaluation", 2023).
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -19,10 +19,13 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     ``hashes`` may hold several texts, with a 0 before and after each. A passage that has its
     minimum more than once has no one centre, and lies in no window.
     """
-    left, right = (_subtree_borders(hashes, step, width) for step in (-1, 1))
-    centres = np.flatnonzero((right - left > width) & (hashes > 0))
-    first = np.maximum(left[centres], centres - width) + 1
-    return centres, first, np.minimum(centres, right[centres] - width)
+    nodes = _upper_nodes(hashes, width)
+    values = hashes[nodes]
+    left, right = (_subtree_borders(nodes, values, step, width) for step in (-1, 1))
+    wide = (right - left > width) & (values > 0)
+    centres = nodes[wide]
+    first = np.maximum(left[wide], centres - width) + 1
+    return centres, first, np.minimum(centres, right[wide] - width)
 
 
 def tied_runs(
@@ -44,12 +47,13 @@ def agreeing_runs(windows: list[tuple[int, int, int]], votes: int) -> dict[int,
     events = []
     for first, last, label in windows:
         events += (first, 1, label), (last + 1, -1, label)
-    runs, open_windows = defaultdict(list), Counter()
+    runs, open_windows, depth = defaultdict(list), defaultdict(int), 0
     for (start, step, label), (end, _, _) in pairwise(sorted(events)):
+        depth += step
         open_windows[label] += step
         if not open_windows[label]:
             del open_windows[label]
-        if start < end and open_windows.total() >= votes:
+        if start < end and depth >= votes:
             for own in map(runs.__getitem__, open_windows):
                 if own and own[-1][1] == start:
                     own[-1][1] = end
@@ -58,16 +62,32 @@ def agreeing_runs(windows: list[tuple[int, int, int]], votes: int) -> dict[int,
     return runs
 
 
-def _subtree_borders(hashes: np.ndarray, step: int, reach: int) -> np.ndarray:
-    """The first position outside each token's subtree on one side, if that is within ``reach``.
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``extreme`` of each run of ``width`` values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
 
-    All tokens walk outward together, and skip the subtree of each token they pass.
+
+def _upper_nodes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the zeros and the passages' minima lie. Only these border each other's subtrees."""
+    edge = np.zeros(width - 1, hashes.dtype)
+    minima = sliding(np.minimum, np.concatenate([edge, hashes, edge]), width)
+    return np.flatnonzero(hashes == sliding(np.maximum, minima, width))
+
+
+def _subtree_borders(nodes: np.ndarray, values: np.ndarray, step: int, reach: int) -> np.ndarray:
+    """The first position outside each node's subtree on one side, if that is within ``reach``.
+
+    All nodes walk outward together, and skip the subtree of each node they pass.
     """
-    borders = np.arange(len(hashes)) + step
-    walking = np.flatnonzero(hashes)
+    borders = np.arange(len(nodes)) + step
+    walking = np.flatnonzero(values)
     while len(walking):
         met = borders[walking]
-        onward = np.flatnonzero((hashes[met] > hashes[walking]) & (np.abs(met - walking) < reach))
+        near = np.abs(nodes[met] - nodes[walking]) < reach
+        onward = np.flatnonzero((values[met] > values[walking]) & near)
         walking = walking[onward]
         borders[walking] = borders[met[onward]]
-    return borders
+    return nodes.take(borders, mode="clip")

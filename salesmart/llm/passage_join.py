@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.selection import sift
@@ -34,9 +34,9 @@ def similar_starts(sought: DataFrame, held: DataFrame, width: int, similarity: f
 
     def compare(pairs: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, stretch, starts, tokens, source_id, context in pairs:
-            similar = _like_any(tokens, starts - starts[0], context, width, similarity)
-            if similar.any():
-                yield doc_id, stretch, starts[similar], source_id
+            own = _mostly_within(tokens, starts - starts[0], context, width, similarity)
+            if len(own) and (similar := _like_any(tokens, own, context, width, similarity)).any():
+                yield doc_id, stretch, starts[0] + own[similar], source_id
 
     spark = sought.sparkSession
     probes = materialize_last(spark, lambda: _probes(sought, held, width, similarity))
@@ -49,13 +49,28 @@ def similar_starts(sought: DataFrame, held: DataFrame, width: int, similarity: f
         pairs = spread_lookup(probes, (wave, ["key"]), deal_by="doc_id").where("source_id < doc_id")
         pairs = pairs.withColumn("tokens", own)
         pairs = pairs.select("doc_id", "stretch", "starts", "tokens", "source_id", "context")
-        waves.append(materialize(map_rows(pairs, compare, returns)))
-        probes = materialize(_unsettled(probes.where(F.col("count") > reach), waves[-1]))
+        found = materialize(map_rows(pairs, compare, returns))
+        waves.append(found.withColumn("start", F.explode("starts")))
+        probes = materialize(without_starts(probes.where(F.col("count") > reach), waves[-1]))
         tried, reach = reach, reach * _WAVE_GROWTH
-    found = reduce(DataFrame.union, waves).withColumn("start", F.explode("starts"))
+    found = reduce(DataFrame.union, waves)
     return found.groupBy("doc_id", "start").agg(F.min("source_id").alias("source_id"))
 
 
+def without_starts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows that have ``starts`` left, less each ``start`` found in their ``stretch``."""
+    settled = found.groupBy("doc_id", "stretch").agg(F.collect_set("start").alias("settled"))
+    starts = F.coalesce(F.array_except("starts", "settled"), "starts")
+    left = lookup(rows, settled.hint("merge"), "doc_id", "stretch").withColumn("starts", starts)
+    return left.where(F.size("starts") > 0).drop("settled")
+
+
+def among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``np.isin``, at a fraction of its cost for short arrays. ``others`` must not be empty."""
+    others = np.sort(others)
+    return others.take(others.searchsorted(tokens), mode="clip") == tokens
+
+
 def _probes(sought: DataFrame, held: DataFrame, width: int, similarity: float) -> DataFrame:
     """Each ``key`` to look up for some ``starts``, with the ``count`` of its token."""
 
@@ -68,10 +83,11 @@ def _probes(sought: DataFrame, held: DataFrame, width: int, similarity: float) -
                 yield doc_id, stretch, key, count, stretch + own, stretch + own[0], excerpt
 
     counts = held.select("doc_id", F.explode("tokens").alias("token")).groupBy("token")
-    counts = counts.agg(F.count("*").alias("count"), F.min("doc_id").alias("first"))
+    holders = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    counts = counts.agg(F.count("*").alias("count"), *holders)
     sought = sought.select("doc_id", F.col("starts")[0].alias("stretch"), "starts", "tokens")
     listed = sought.select("doc_id", "stretch", F.posexplode("tokens").alias("place", "token"))
-    shared = materialize(counts.where("count > 1"))
+    shared = materialize(counts.where("first < last").drop("last")).hint("shuffle_hash")
     listed = spread_lookup(listed, (shared, ["token"]), deal_by="doc_id")
     known = listed.where("first < doc_id").groupBy("doc_id", "stretch")
     known = known.agg(F.flatten(F.collect_list(F.array("place", "count"))).alias("known"))
@@ -115,28 +131,57 @@ def _keys(
 
 
 def _holders(held: DataFrame, probes: DataFrame, width: int) -> DataFrame:
-    """Each distinct ``context`` of a probed ``key``, its first ``source_id`` and its ``turn``."""
-    keys = materialize(probes.select("key", "count").distinct())
-    either = keys.select(F.explode(F.array("key", F.bitwise_not("key"))).alias("token"))
-    listed, _ = sift(held.select("*", F.posexplode("tokens").alias("at", "token")), either, "token")
+    """Each distinct ``context`` of a probed ``key``, its first ``source_id`` and its ``turn``.
+
+    A context is over twice as long as a passage, and each token has its own. So they are merged and
+    matched as digests, and only those that remain are cut out of their stretches.
+    """
+
+    def has_repeats(tokens: Column | str) -> Column:
+        return F.size(F.array_distinct(tokens)) < F.size(tokens)
+
+    def postings(stretches: DataFrame, key: Column, digest: Column) -> DataFrame:
+        listed = stretches.select("*", F.posexplode("tokens").alias("at", "token"))
+        possible, _ = sift(listed.withColumn("key", key), keys, "key")
+        place = F.struct("doc_id", "stretch", "at").alias("place")
+        return possible.select("key", digest.alias("digest"), place)
+
+    keys = materialize(probes.groupBy("key", "count").agg(F.max("doc_id").alias("last")))
+    # Exploded, so that it is worked out once for a stretch and not for each of its tokens.
+    stretch = F.explode(F.array(F.xxhash64("tokens"))).alias("stretch")
+    held = held.select("doc_id", stretch, "tokens")
     reach = width - 1 + 2 * MARGIN
     first = F.greatest(F.col("at") - reach, F.lit(0))
-    context = F.slice("tokens", first + 1, F.col("at") + reach + 1 - first).alias("context")
-    distinct = listed.groupBy("token", context).agg(F.min("doc_id").alias("source_id"))
+    context = F.slice("tokens", first + 1, F.col("at") + reach + 1 - first)
 
-    repeats = F.size(F.array_distinct("context")) < F.size("context")
-    own_keys = F.when(repeats, F.array("token", F.bitwise_not("token"))).otherwise(F.array("token"))
-    keyed = materialize(distinct.select(F.explode(own_keys).alias("key"), "source_id", "context"))
-    probed = spread_lookup(keyed, (keys, ["key"]), deal_by="source_id").where("count IS NOT NULL")
-    return probed.withColumn("turn", F.pmod(F.xxhash64("context"), F.col("count"))).drop("count")
+    plain = postings(held, F.col("token"), F.xxhash64(context))
+    repetitive = F.when(has_repeats(context), F.xxhash64(context))
+    narrow = postings(held.where(has_repeats("tokens")), F.bitwise_not("token"), repetitive)
+    keyed = materialize(plain.union(narrow)).where("digest IS NOT NULL")
+    probed = spread_lookup(keyed, (keys, ["key"]), deal_by="place")
+    distinct = probed.where("place.doc_id < last").groupBy("key", "count", "digest")
+    distinct = distinct.agg(F.min("place").alias("place"))
 
+    cut = F.struct("key", "place.at", F.pmod("digest", "count").alias("turn"))
+    cuts = distinct.groupBy("place.doc_id", "place.stretch").agg(F.collect_list(cut).alias("cuts"))
+    chosen = held.join(cuts.hint("shuffle_hash"), ["doc_id", "stretch"])
+    chosen = chosen.select(F.col("doc_id").alias("source_id"), "tokens", F.inline("cuts"))
+    return chosen.select("key", "source_id", context.alias("context"), "turn")
 
-def _unsettled(probes: DataFrame, found: DataFrame) -> DataFrame:
-    settled = found.withColumn("start", F.explode("starts")).groupBy("doc_id", "stretch")
-    settled = settled.agg(F.collect_set("start").alias("settled")).hint("merge")
-    starts = F.coalesce(F.array_except("starts", "settled"), "starts")
-    left = lookup(probes, settled, "doc_id", "stretch").withColumn("starts", starts)
-    return left.where(F.size("starts") > 0).drop("settled")
+
+def _mostly_within(
+    tokens: np.ndarray, starts: np.ndarray, context: np.ndarray, width: int, similarity: float
+) -> np.ndarray:
+    """The starts of the passages whose ends, and enough of whose tokens, the ``context`` has."""
+    found = among(tokens, context)
+    starts = starts[found[starts] & found[starts + width - 1]]
+    if not len(starts):
+        return starts
+    # A missing token counts at its first place only, so that no passage counts it twice.
+    missing = np.flatnonzero(~found)
+    missing = np.sort(missing[np.unique(tokens[missing], return_index=True)[1]])
+    lacks = missing.searchsorted(starts + width) - missing.searchsorted(starts)
+    return starts[(width - lacks) / width >= similarity]
 
 
 def _like_any(

@@ -23,13 +23,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
-from salesmart.llm.passage_join import MARGIN, similar_starts
+from salesmart.llm.compact_windows import agreeing_runs, compact_windows, sliding, tied_runs
+from salesmart.llm.passage_join import MARGIN, among, similar_starts, without_starts
 from salesmart.llm.selection import one_row_per_id, sift, unused_name, with_ids
 from salesmart.llm.tasks import map_batches, map_rows, per_row, slices
 from salesmart.llm.words import WORD, rehash, run_hashes, split_words, text_bytes, word_hashes
 from salesmart.operators.lookup import spread_lookup
-from salesmart.scratch import materialize, materialize_last
+from salesmart.scratch import materialize, materialize_last, short_lived_shuffles
 
 _STARTS_AT_ONCE = 4096
 _STARTS_PER_STRETCH = 256
@@ -86,7 +86,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     """
     documents = one_row_per_id(documents)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
-    repeats = materialize_last(documents.sparkSession, lambda: _repeated_starts(texts, rule))
+    with short_lived_shuffles(documents.sparkSession):
+        repeats = materialize_last(documents.sparkSession, lambda: _repeated_starts(texts, rule))
 
     owner, found = unused_name(documents, "owner"), unused_name(documents, "found")
     possible, others = sift(documents, repeats)
@@ -100,20 +101,38 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
 def _repeated_starts(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, the start, end and source of each run of passage starts that are repeats."""
-    windows = materialize(_shared_windows(texts, rule))
+    spark, windows = texts.sparkSession, materialize(_shared_windows(texts, rule))
+    matched = materialize_last(spark, lambda: _matched_with_firsts(windows, texts, rule))
+    sought = matched.where("source_id IS NULL")
+    held = materialize_last(spark, lambda: _held_stretches(sought, windows, texts, rule))
+    further = _as_runs(similar_starts(sought, held, rule.tokens, rule.similarity))
+    repeats = matched.where("source_id < doc_id").select(further.columns).union(further)
+    runs = F.sort_array(F.collect_list(F.array("start", "end", "source_id")))
+    return repeats.groupBy("doc_id").agg(F.flatten(runs).alias("runs"))
+
+
+def _matched_with_firsts(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Runs that repeat a first occurrence, and without a ``source_id``, the stretches to seek."""
     verified = materialize_last(
         texts.sparkSession, lambda: _verified(materialize(_candidates(windows, rule)), texts, rule)
     )
-    merged = materialize(_with_first_copies(verified.where("source_id IS NULL")))
-    further = _further_repeats(merged.where("source_id = doc_id"), windows, texts, rule)
-    repeats = verified.drop("fingerprint").unionByName(merged).unionByName(further)
-    repeats = repeats.where("source_id < doc_id")
-    runs = F.sort_array(F.collect_list(F.array("start", "end", "source_id")))
-    return repeats.groupBy("doc_id").agg(F.flatten(runs).alias("runs"))
+    confirmed = verified.where("source_id < doc_id").select("doc_id", "start", "end", "source_id")
+    left_open = verified.where("source_id IS NULL").withColumnRenamed("start", "stretch")
+    copies = materialize(_later_copies(left_open))
+    sought = _sought_stretches(left_open, copies, rule)
+    return confirmed.union(_as_runs(copies)).unionByName(sought, allowMissingColumns=True)
+
+
+def _as_runs(starts: DataFrame) -> DataFrame:
+    return starts.select("doc_id", "start", (F.col("start") + 1).alias("end"), "source_id")
+
+
+def _tokens(words: list[bytes], rule: PassageRule) -> np.ndarray:
+    return run_hashes(word_hashes(words), rule.shingle_words)
 
 
-def _tokens(text: bytes, rule: PassageRule) -> np.ndarray:
-    return run_hashes(word_hashes(split_words(text)), rule.shingle_words)
+def _halves(tokens: np.ndarray) -> np.ndarray:
+    return np.maximum(tokens >> np.uint64(32), 1).astype(np.uint32)
 
 
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -141,7 +160,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _windows(texts: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
     """Min-hashes, ids and places. A place packs the first start and the way to centre and last."""
     border = np.zeros(1, np.uint64)
-    tokens = [_tokens(text, rule) for text in texts["text"].to_pylist()]
+    tokens = [_tokens(split_words(text), rule) for text in texts["text"].to_pylist()]
     borders = np.cumsum([0, *(len(own) + 1 for own in tokens)])
     tokens = np.concatenate([border, *(part for own in tokens for part in (own, border))])
 
@@ -201,29 +220,34 @@ def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of starts that repeat ``source_id``, or are left open and have one ``fingerprint``."""
+    """Runs of starts that repeat ``source_id``, and without a source, stretches that are left open.
+
+    A stretch lists neighbouring ``starts``, and their passages' ``fingerprints`` and ``tokens``.
+    """
 
     def padded(text: bytes) -> bytes:
         padding = bytes(rule.padding * _TOKEN_BYTES)
-        halves = np.maximum(_tokens(text, rule) >> np.uint64(32), 1).astype(np.uint32)
-        return padding + halves.tobytes() + padding
+        return padding + _halves(_tokens(split_words(text), rule)).tobytes() + padding
 
-    def tokens_of(role: str) -> DataFrame:
+    def texts_of(role: str) -> DataFrame:
         ids = materialize(candidates.select(F.col(role).alias("doc_id")).dropna().distinct())
-        tokens = per_row(padded, "binary", "text").alias("tokens")
-        return with_ids(texts, ids).select(F.col("doc_id").alias(role), tokens)
+        return with_ids(texts, ids).withColumnRenamed("doc_id", role)
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, own in groupby(rows, itemgetter(0)):
-            tokens = np.frombuffer(next(own)[-1], np.uint32)[rule.padding : -rule.padding]
-            yield from ((doc_id, *run) for run in _verify(tokens, (r[1:] for r in own), rule))
+            tokens = _tokens(split_words(next(own)[-1]), rule)
+            yield from ((doc_id, *run) for run in _verify(tokens, (r[1:-1] for r in own), rule))
 
-    sources = materialize(tokens_of("source_id"))
+    source_tokens = per_row(padded, "binary", "text").alias("tokens")
+    sources = materialize(texts_of("source_id").select("source_id", source_tokens))
     supplied = spread_lookup(candidates, (sources, ["source_id"]), deal_by="doc_id")
     runs = supplied.select("doc_id", "source_id", "start", "end", _excerpt(rule).alias("tokens"))
-    # A document's own tokens have no start, and so come before its runs.
-    both = runs.unionByName(tokens_of("doc_id"), allowMissingColumns=True).repartition("doc_id")
-    returns = "doc_id long, start long, end long, source_id long, fingerprint long"
+    # A document's own text has no start, and so comes before its runs.
+    both = runs.unionByName(texts_of("doc_id"), allowMissingColumns=True).repartition("doc_id")
+    returns = (
+        "doc_id long, start long, end long, source_id long, starts array<long>, "
+        "fingerprints array<long>, tokens binary"
+    )
     return map_rows(both.sortWithinPartitions("doc_id", "start"), verify, returns)
 
 
@@ -234,25 +258,26 @@ def _excerpt(rule: PassageRule) -> Column:
 
 
 def _verify(tokens: np.ndarray, runs: Iterator[tuple], rule: PassageRule) -> Iterator[tuple]:
+    halves = _halves(tokens)
     suspected, confirmed = np.zeros((2, len(tokens)), bool)
     for source_id, start, end, excerpt in runs:
         if source_id is None:
             suspected[start:end] = True
             continue
-        own = tokens[start : end - 1 + rule.tokens]
+        own = halves[start : end - 1 + rule.tokens]
         similar = _similar_passages(own, np.frombuffer(excerpt, np.uint32), rule)
-        confirmed[start:end] |= similar
-        edges = start + np.flatnonzero(np.diff(similar, prepend=False, append=False))
-        for first, stop in edges.reshape(-1, 2).tolist():
-            yield first, stop, source_id, None
+        if similar.any():
+            confirmed[start:end] |= similar
+            edges = start + np.flatnonzero(np.diff(similar, prepend=False, append=False))
+            for first, stop in edges.reshape(-1, 2).tolist():
+                yield first, stop, source_id, None, None, None
 
-    if len(starts := np.flatnonzero(suspected & ~confirmed)):
-        prints = run_hashes(rehash(tokens.astype(np.uint64), 0), rule.tokens)[starts]
-        changes = (np.diff(starts) > 1) | (np.diff(prints) != 0)
-        opens, closes = np.r_[True, changes], np.r_[changes, True]
-        left_open = np.stack([starts[opens], starts[closes] + 1, prints[opens].view(np.int64)])
-        for start, end, fingerprint in left_open.T.tolist():
-            yield start, end, None, fingerprint
+    if len(left_open := np.flatnonzero(suspected & ~confirmed)):
+        prints = run_hashes(rehash(halves.astype(np.uint64), 0), rule.tokens).view(np.int64)
+        apart = (np.diff(left_open) > rule.tokens) | (np.diff(left_open // _STARTS_PER_STRETCH) > 0)
+        for starts in np.split(left_open, np.flatnonzero(apart) + 1):
+            stretch = tokens[starts[0] : starts[-1] + rule.tokens]
+            yield int(starts[0]), None, None, starts, prints[starts], stretch.tobytes()
 
 
 def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -264,56 +289,52 @@ def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -
     def set_sizes(rows: np.ndarray) -> np.ndarray:
         return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
-    ours = sliding_window_view(own, rule.tokens)
-    around = sliding_window_view(excerpt, rule.tokens + 2 * MARGIN)
+    changes = np.concatenate([[0], own != excerpt[MARGIN:-MARGIN]]).cumsum()
+    similar = changes[rule.tokens :] == changes[: -rule.tokens]
+    if similar.all():
+        return similar
+    found = among(own, excerpt)
+    edited = np.flatnonzero(~similar & found[: len(similar)] & found[rule.tokens - 1 :])
+    if not len(edited):
+        return similar
+
+    ours = sliding_window_view(own, rule.tokens)[edited]
+    around = sliding_window_view(excerpt, rule.tokens + 2 * MARGIN)[edited]
     theirs = around[:, MARGIN:-MARGIN]
-    similar = (around == ours[:, :1]).any(axis=1) & (around == ours[:, -1:]).any(axis=1)
+    has_ends = (around == ours[:, :1]).any(axis=1) & (around == ours[:, -1:]).any(axis=1)
+    union = set_sizes(np.hstack([ours, theirs]))
+    shared = set_sizes(ours) + set_sizes(theirs) - union
     # Zeros are the padding beyond the ends of the source.
-    similar &= theirs.all(axis=1)
-
-    edited = similar & (ours != theirs).any(axis=1)
-    union = set_sizes(np.hstack([ours[edited], theirs[edited]]))
-    shared = set_sizes(ours[edited]) + set_sizes(theirs[edited]) - union
-    similar[edited] = shared / union >= rule.similarity
+    similar[edited] = has_ends & theirs.all(axis=1) & (shared / union >= rule.similarity)
     return similar
 
 
-def _with_first_copies(left_open: DataFrame) -> DataFrame:
-    """The runs, with the first document that has their fingerprint as ``source_id``."""
-    left_open = left_open.drop("source_id")
-    firsts = left_open.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"))
-    exact = spread_lookup(left_open, (materialize(firsts), ["fingerprint"]), deal_by="doc_id")
-    return exact.drop("fingerprint")
-
+def _later_copies(left_open: DataFrame) -> DataFrame:
+    """Each open ``start`` whose fingerprint an earlier document has, and the first of those."""
+    each = F.inline(F.arrays_zip("starts", "fingerprints")).alias("start", "fingerprint")
+    listed = left_open.select("doc_id", "stretch", each)
+    holders = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    firsts = listed.groupBy("fingerprint").agg(*holders).where("source_id < last")
+    firsts = materialize(firsts.drop("last"))
+    possible, _ = sift(listed, firsts, "fingerprint")
+    exact = spread_lookup(possible, (firsts, ["fingerprint"]), deal_by="doc_id")
+    return exact.where("source_id < doc_id").drop("fingerprint")
 
-def _further_repeats(
-    left_open: DataFrame, windows: DataFrame, texts: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """The open starts that repeat another holder of their min-hashes than the first."""
-    spark = texts.sparkSession
-    sought = materialize_last(spark, lambda: _sought_stretches(left_open, texts, rule))
-    held = materialize_last(spark, lambda: _held_stretches(sought, windows, texts, rule))
-    found = similar_starts(sought, held, rule.tokens, rule.similarity)
-    return found.withColumn("end", F.col("start") + 1)
 
+def _sought_stretches(left_open: DataFrame, copies: DataFrame, rule: PassageRule) -> DataFrame:
+    """Open ``starts`` that are no copies, with their passages' ``tokens`` and ``min_hashes``."""
 
-def _sought_stretches(left_open: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Neighbouring open ``starts``, with the ``tokens`` and ``min_hashes`` of their passages."""
+    def stretches(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, stretch, starts, tokens in rows:
+            tokens = np.frombuffer(tokens, np.uint64)
+            tokens = tokens[starts[0] - stretch : starts[-1] - stretch + rule.tokens]
+            hashes = np.stack([rehash(tokens, seed) for seed in range(rule.hashes)], axis=1)
+            min_hashes = np.unique(sliding(np.minimum, hashes, rule.tokens)[starts - starts[0]])
+            yield doc_id, starts, tokens.view(np.int64), min_hashes.view(np.int64)
 
-    def stretches(documents: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, own in documents:
-            tokens, own = _tokens(text, rule), np.sort(own)
-            hashes = np.stack([rehash(tokens, seed) for seed in range(rule.hashes)])
-            passages = sliding_window_view(hashes, rule.tokens, axis=1)
-            apart = (np.diff(own) > rule.tokens) | (np.diff(own // _STARTS_PER_STRETCH) > 0)
-            for starts in np.split(own, np.flatnonzero(apart) + 1):
-                min_hashes = np.unique(passages[:, starts].min(axis=2))
-                stretch = tokens[starts[0] : starts[-1] + rule.tokens]
-                yield doc_id, starts, stretch.view(np.int64), min_hashes.view(np.int64)
-
-    starts = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1))).alias("starts")
+    unsettled = without_starts(left_open.select("doc_id", "stretch", "starts", "tokens"), copies)
     returns = "doc_id long, starts array<long>, tokens array<long>, min_hashes array<long>"
-    return map_rows(_beside_texts(left_open, starts, texts), stretches, returns)
+    return map_rows(unsettled, stretches, returns)
 
 
 def _held_stretches(
@@ -325,27 +346,23 @@ def _held_stretches(
         for doc_id, text, places in documents:
             intervals = [(at >> 16, (at >> 16) + (at & 255), 0) for at in places.tolist()]
             for runs in agreeing_runs(intervals, rule.votes).values():
-                tokens = _tokens(text, rule).view(np.int64)
+                words = split_words(text)
                 for first, end in runs:
                     for start in range(first, end, _STARTS_AT_ONCE):
                         last = min(start + _STARTS_AT_ONCE, end) - 1
-                        yield doc_id, tokens[max(start - MARGIN, 0) : last + rule.padding]
+                        own = words[max(start - MARGIN, 0) : last + rule.min_words + MARGIN]
+                        yield doc_id, _tokens(own, rule).view(np.int64)
 
     wanted = sought.select(F.explode("min_hashes").alias("min_hash")).distinct()
     wanted = materialize(wanted.withColumn("wanted", F.lit(True)))
     holding = spread_lookup(windows, (wanted, ["min_hash"]), deal_by="doc_id")
     holding = holding.where(F.col("wanted") | (F.col("min_hash") == _TIED))
-    placed = _beside_texts(holding, F.collect_list("place").alias("places"), texts)
+    places = materialize(holding.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    possible, _ = sift(texts, places)
+    placed = possible.join(places.hint("shuffle_hash"), "doc_id")
     return map_rows(placed, stretches, "doc_id long, tokens array<long>")
 
 
-def _beside_texts(rows: DataFrame, total: Column, texts: DataFrame) -> DataFrame:
-    """The id and text of each document that has ``rows``, and the ``total`` of those."""
-    totals = materialize(rows.groupBy("doc_id").agg(total))
-    possible, _ = sift(texts, totals)
-    return possible.join(totals.hint("shuffle_hash"), "doc_id")
-
-
 def _cut(text: str | None, runs: np.ndarray | None, rule: PassageRule) -> tuple:
     """The text without the passages that start in the sorted ``runs``, and those passages."""
     if runs is None:

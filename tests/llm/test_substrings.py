@@ -1,12 +1,17 @@
 import random
+from contextlib import suppress
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
 from salesmart.llm.passage_join import MARGIN, similar_starts
 from salesmart.llm.substrings import PassageRule, remove_repeated_passages
+from salesmart.scratch import scratch_path
 from tests.llm.corpus import documents, edited, kept_clashing_columns, with_clashing_columns, words
 from tests.support import frame
 
@@ -134,6 +139,34 @@ def test_all_exact_repeats_and_only_similar_passages_are_cut(spark, cluster_like
     assert all(exact[n] <= cut_words(texts[n], found[n]) <= similar[n] for n in texts)
 
 
+def test_the_disk_in_use_stays_a_small_multiple_of_the_texts(spark, cluster_like, monkeypatch):
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).rglob("*.*")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def write_and_measure(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        in_use.append(sum(size for file, size in sizes().items() if file not in before))
+
+    # Made-up variants of a few passages, many of which are unlike their first occurrence.
+    chance = random.Random(6)
+    passages = [words(chance, 90) for _ in range(40)]
+    texts = {n: words(chance, 400) + edited(chance, passages[n % 40], 2) for n in range(400)}
+    texts = {n: " ".join(text) for n, text in texts.items()}
+    rows = documents(spark, texts)
+    shuffles = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    own_scratch = Path(urlparse(scratch_path(spark, "step")).path).parent
+    folders = [own_scratch, *shuffles.localDirsString()]
+    write, before, in_use = DataFrameWriter.parquet, sizes(), []
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+
+    assert remove_repeated_passages(rows).where("size(passages) > 0").count() > 300
+    assert max(in_use) < 2 * sum(map(len, texts.values()))
+
+
 def test_odd_rows(spark):
     long, same = " ".join(words(random.Random(3), 100_000)), "a " * 20_000
     rows = [(1, long), (1, long), (2, long), (None, long), (3, None), (4, ""), (5, same), (6, same)]
