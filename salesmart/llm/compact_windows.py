@@ -8,6 +8,7 @@ for large language model memorization evaluation", 2023).
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +20,24 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     ``hashes`` may hold several texts, with a 0 before and after each. A passage that has its
     minimum more than once has no one centre, and lies in no window.
     """
-    nodes = _upper_nodes(hashes, width)
-    values = hashes[nodes]
-    left, right = (_subtree_borders(nodes, values, step, width) for step in (-1, 1))
-    wide = (right - left > width) & (values > 0)
-    centres = nodes[wide]
-    first = np.maximum(left[wide], centres - width) + 1
-    return centres, first, np.minimum(centres, right[wide] - width)
+    edge = np.zeros(width - 1, hashes.dtype)
+    minima = sliding(np.minimum, np.concatenate([edge, hashes, edge]), width)
+    centres = np.flatnonzero(hashes == sliding(np.maximum, minima, width))
+    values = hashes[centres]
+
+    # Each run of passages with one minimum belongs to the next centre, or to the next equal ones.
+    changes = np.flatnonzero(minima[1:] != minima[:-1]) + 1
+    bounds = np.concatenate([[0], changes, [len(minima)]]) - len(edge)
+    differs = values[1:] != values[:-1]
+    run = np.concatenate([[0], differs.cumsum()])
+    first = np.maximum(bounds[run], centres - width + 1)
+    last = np.minimum(bounds[run + 1] - 1, centres)
+
+    tied = np.flatnonzero(~differs)
+    first[tied + 1] = np.maximum(first[tied + 1], centres[tied] + 1)
+    last[tied] = np.minimum(last[tied], centres[tied + 1] - width)
+    wide = (first <= last) & (values > 0)
+    return centres[wide], first[wide], last[wide]
 
 
 def tied_runs(
@@ -37,6 +49,19 @@ def tied_runs(
     return ends[gaps] + 1, begins[gaps + 1] - 1
 
 
+def covered_runs(firsts: Iterable[int], lasts: Iterable[int], votes: int) -> list[list[int]]:
+    """The start and exclusive end of each run of starts that lie in ``votes`` or more windows."""
+    runs: list[list[int]] = []
+    for first, last in zip(sorted(firsts)[votes - 1 :], sorted(lasts), strict=False):
+        if first > last:
+            continue
+        if runs and first <= runs[-1][1]:
+            runs[-1][1] = last + 1
+        else:
+            runs.append([first, last + 1])
+    return runs
+
+
 def agreeing_runs(windows: list[tuple[int, int, int]], votes: int) -> dict[int, list[list[int]]]:
     """The interval join: runs of starts that lie in ``votes`` or more (first, last, label) windows.
 
@@ -44,6 +69,12 @@ def agreeing_runs(windows: list[tuple[int, int, int]], votes: int) -> dict[int,
     """
     if len(windows) < votes:
         return {}
+    firsts, lasts, labels = zip(*windows, strict=True)
+    if not (covered := covered_runs(firsts, lasts, votes)):
+        return {}
+    if len(set(labels)) == 1:
+        return {labels[0]: covered}
+
     events = []
     for first, last, label in windows:
         events += (first, 1, label), (last + 1, -1, label)
@@ -70,24 +101,15 @@ def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _upper_nodes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the zeros and the passages' minima lie. Only these border each other's subtrees."""
-    edge = np.zeros(width - 1, hashes.dtype)
-    minima = sliding(np.minimum, np.concatenate([edge, hashes, edge]), width)
-    return np.flatnonzero(hashes == sliding(np.maximum, minima, width))
-
-
-def _subtree_borders(nodes: np.ndarray, values: np.ndarray, step: int, reach: int) -> np.ndarray:
-    """The first position outside each node's subtree on one side, if that is within ``reach``.
+def set_sizes(values: np.ndarray, width: int) -> np.ndarray:
+    """The number of distinct values in each run of ``width`` values.
 
-    All nodes walk outward together, and skip the subtree of each node they pass.
+    A run has one less for each value that it holds together with that value's next occurrence.
     """
-    borders = np.arange(len(nodes)) + step
-    walking = np.flatnonzero(values)
-    while len(walking):
-        met = borders[walking]
-        near = np.abs(nodes[met] - nodes[walking]) < reach
-        onward = np.flatnonzero((values[met] > values[walking]) & near)
-        walking = walking[onward]
-        borders[walking] = borders[met[onward]]
-    return nodes.take(borders, mode="clip")
+    order = values.argsort(kind="stable")
+    ranked, earlier, later = values[order], order[:-1], order[1:]
+    repeats = (ranked[1:] == ranked[:-1]) & (later - earlier < width)
+    steps = np.zeros(len(values) + width, np.int64)
+    steps[later[repeats]] = 1
+    steps[earlier[repeats] + width] -= 1
+    return width - steps.cumsum()[width - 1 : len(values)]

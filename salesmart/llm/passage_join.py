@@ -7,12 +7,13 @@ sources thus stops early, and one with too many tokens that no earlier text has
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from salesmart.llm.compact_windows import set_sizes, sliding
 from salesmart.llm.selection import sift
 from salesmart.llm.tasks import map_rows
 from salesmart.operators.lookup import lookup, spread_lookup
@@ -34,7 +35,8 @@ def similar_starts(sought: DataFrame, held: DataFrame, width: int, similarity: f
 
     def compare(pairs: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, stretch, starts, tokens, source_id, context in pairs:
-            own = _mostly_within(tokens, starts - starts[0], context, width, similarity)
+            within = among(tokens, context)
+            own = _mostly_found(tokens, starts - starts[0], within, width, similarity)
             if len(own) and (similar := _like_any(tokens, own, context, width, similarity)).any():
                 yield doc_id, stretch, starts[0] + own[similar], source_id
 
@@ -65,6 +67,11 @@ def without_starts(rows: DataFrame, found: DataFrame) -> DataFrame:
     return left.where(F.size("starts") > 0).drop("settled")
 
 
+def gathered(rows: DataFrame, *key: str) -> GroupedData:
+    """Groups to collect lists from. Partial lists before the shuffle would only cost a sort."""
+    return rows.repartition(*key).groupBy(*key)
+
+
 def among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
     """``np.isin``, at a fraction of its cost for short arrays. ``others`` must not be empty."""
     others = np.sort(others)
@@ -89,7 +96,7 @@ def _probes(sought: DataFrame, held: DataFrame, width: int, similarity: float) -
     listed = sought.select("doc_id", "stretch", F.posexplode("tokens").alias("place", "token"))
     shared = materialize(counts.where("first < last").drop("last")).hint("shuffle_hash")
     listed = spread_lookup(listed, (shared, ["token"]), deal_by="doc_id")
-    known = listed.where("first < doc_id").groupBy("doc_id", "stretch")
+    known = gathered(listed.where("first < doc_id"), "doc_id", "stretch")
     known = known.agg(F.flatten(F.collect_list(F.array("place", "count"))).alias("known"))
     returns = (
         "doc_id long, stretch long, key long, count long, starts array<long>, origin long, "
@@ -106,28 +113,38 @@ def _keys(
     A token that no earlier text has counts 0. A key is a token, or its complement where only a
     source that repeats tokens, and so has a smaller set of them, could still be similar.
     """
-    starts = starts[(counts[starts] > 0) & (counts[starts + width - 1] > 0)]
+    starts = _mostly_found(tokens, starts, counts > 0, width, similarity)
     if not len(starts):
         return
-    values, places, numbers = np.unique(tokens, return_index=True, return_inverse=True)
-    order = np.argsort(counts[places], kind="stable")
-    values, counts, ranks = values[order], counts[places[order]], np.argsort(order)[numbers]
-
-    ranked = np.sort(sliding_window_view(ranks, width)[starts])
-    distinct = np.diff(ranked, prepend=-1) > 0
-    size, rarer = distinct.sum(axis=1, keepdims=True), distinct.cumsum(axis=1) - 1
-    needed = distinct & ((size - rarer) / size >= similarity) & (counts[ranked] > 0)
+    order, ranks = np.lexsort([tokens, counts]), np.empty(len(tokens), np.int32)
+    is_new = _differs_from_previous(tokens[order])
+    ranks[order] = is_new.cumsum() - 1
+    values, counts = tokens[order[is_new]], counts[order[is_new]]
+
+    ranked = np.sort(ranks[starts[:, None] + np.arange(width)])
+    distinct, holders = _differs_from_previous(ranked), counts.take(ranked)
+    rarer = distinct.cumsum(axis=1) - 1
+    size = rarer[:, -1:] + 1
+    needed = distinct & ((size - rarer) / size >= similarity) & (holders > 0)
     narrow = (size - rarer) / (width + rarer) < similarity
 
     # Every source has both ends too. An end serves one start only, so it has to be far rarer.
     end = np.minimum(ranks[starts], ranks[starts + width - 1])
-    by_end = counts[end] * width < (counts[ranked] * (needed & ~narrow)).sum(axis=1)
+    by_end = counts[end] * width < (holders * (needed & ~narrow)).sum(axis=1)
     needed[by_end] = False
-    codes = np.r_[(2 * ranked + narrow)[needed], 2 * end[by_end]]
-    owners = np.r_[starts[np.nonzero(needed)[0]], starts[by_end]]
-    for code in np.unique(codes).tolist():
-        token = values[code // 2]
-        yield ~token if code % 2 else token, counts[code // 2], np.sort(owners[codes == code])
+    codes = np.concatenate([2 * ranked[needed] + narrow[needed], 2 * end[by_end]])
+    owners = np.concatenate([starts[needed.nonzero()[0]], starts[by_end]])
+    order = np.lexsort([owners, codes])
+    codes, owners = codes[order], owners[order]
+    for first, stop in pairwise([*_differs_from_previous(codes).nonzero()[0].tolist(), len(codes)]):
+        rank, is_narrow = divmod(codes.item(first), 2)
+        yield ~values[rank] if is_narrow else values[rank], counts[rank], owners[first:stop]
+
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(values.shape, bool)
+    differs[..., 1:] = values[..., 1:] != values[..., :-1]
+    return differs
 
 
 def _holders(held: DataFrame, probes: DataFrame, width: int) -> DataFrame:
@@ -137,14 +154,9 @@ def _holders(held: DataFrame, probes: DataFrame, width: int) -> DataFrame:
     matched as digests, and only those that remain are cut out of their stretches.
     """
 
-    def has_repeats(tokens: Column | str) -> Column:
-        return F.size(F.array_distinct(tokens)) < F.size(tokens)
-
-    def postings(stretches: DataFrame, key: Column, digest: Column) -> DataFrame:
-        listed = stretches.select("*", F.posexplode("tokens").alias("at", "token"))
-        possible, _ = sift(listed.withColumn("key", key), keys, "key")
-        place = F.struct("doc_id", "stretch", "at").alias("place")
-        return possible.select("key", digest.alias("digest"), place)
+    def unsigned(name: str) -> Column:
+        """The same number for a token and its complement."""
+        return F.greatest(name, F.bitwise_not(name)).alias("unsigned")
 
     keys = materialize(probes.groupBy("key", "count").agg(F.max("doc_id").alias("last")))
     # Exploded, so that it is worked out once for a stretch and not for each of its tokens.
@@ -154,10 +166,16 @@ def _holders(held: DataFrame, probes: DataFrame, width: int) -> DataFrame:
     first = F.greatest(F.col("at") - reach, F.lit(0))
     context = F.slice("tokens", first + 1, F.col("at") + reach + 1 - first)
 
-    plain = postings(held, F.col("token"), F.xxhash64(context))
-    repetitive = F.when(has_repeats(context), F.xxhash64(context))
-    narrow = postings(held.where(has_repeats("tokens")), F.bitwise_not("token"), repetitive)
-    keyed = materialize(plain.union(narrow)).where("digest IS NOT NULL")
+    listed = held.select("*", F.posexplode("tokens").alias("at", "token"))
+    listed = listed.select("*", unsigned("token"))
+    listed, _ = sift(listed, keys.select(unsigned("key")), "unsigned")
+    either = F.explode(F.array("token", F.bitwise_not("token")))
+    possible, _ = sift(listed.withColumn("key", either), keys, "key")
+    has_repeats = F.size(F.array_distinct(context)) < F.size(context)
+    digest = F.when((F.col("key") == F.col("token")) | has_repeats, F.xxhash64(context))
+    place = F.struct("doc_id", "stretch", "at").alias("place")
+    keyed = materialize(possible.select("key", digest.alias("digest"), place))
+    keyed = keyed.where("digest IS NOT NULL")
     probed = spread_lookup(keyed, (keys, ["key"]), deal_by="place")
     distinct = probed.where("place.doc_id < last").groupBy("key", "count", "digest")
     distinct = distinct.agg(F.min("place").alias("place"))
@@ -169,17 +187,19 @@ def _holders(held: DataFrame, probes: DataFrame, width: int) -> DataFrame:
     return chosen.select("key", "source_id", context.alias("context"), "turn")
 
 
-def _mostly_within(
-    tokens: np.ndarray, starts: np.ndarray, context: np.ndarray, width: int, similarity: float
+def _mostly_found(
+    tokens: np.ndarray, starts: np.ndarray, found: np.ndarray, width: int, similarity: float
 ) -> np.ndarray:
-    """The starts of the passages whose ends, and enough of whose tokens, the ``context`` has."""
-    found = among(tokens, context)
-    starts = starts[found[starts] & found[starts + width - 1]]
+    """The starts of the passages whose ends, and enough of whose tokens, are ``found``."""
+    starts = starts[found[starts] & found[starts + (width - 1)]]
     if not len(starts):
         return starts
-    # A missing token counts at its first place only, so that no passage counts it twice.
-    missing = np.flatnonzero(~found)
-    missing = np.sort(missing[np.unique(tokens[missing], return_index=True)[1]])
+    missing = (~found).nonzero()[0]
+    if (width - len(missing)) / width >= similarity:
+        return starts
+    # A missing token counts at one of its places only, so that no passage counts it twice.
+    if len(set(tokens[missing].tolist())) < len(missing):
+        missing = np.sort(missing[np.unique(tokens[missing], return_index=True)[1]])
     lacks = missing.searchsorted(starts + width) - missing.searchsorted(starts)
     return starts[(width - lacks) / width >= similarity]
 
@@ -188,15 +208,17 @@ def _like_any(
     tokens: np.ndarray, starts: np.ndarray, context: np.ndarray, width: int, similarity: float
 ) -> np.ndarray:
     """For each start, whether a passage of the ``context`` is similar and has both ends near."""
-    values, numbers = np.unique(np.concatenate([tokens, context]), return_inverse=True)
-    seen = np.zeros((len(numbers) + 1, len(values)), np.int32)
-    seen[np.arange(1, len(seen)), numbers] = 1
-    np.cumsum(seen, axis=0, out=seen)
-
-    places = np.arange(len(tokens), len(numbers) - width + 1)
-    ours, theirs = ((seen[at + width] > seen[at]).astype(float) for at in (starts, places))
-    shared = ours @ theirs.T
-    similar = shared / (ours.sum(axis=1)[:, None] + theirs.sum(axis=1) - shared) >= similarity
-    before, after = np.clip([places - MARGIN, places + width + MARGIN], len(tokens), len(numbers))
-    around = (seen[after] > seen[before]).T
-    return (similar & around[numbers[starts]] & around[numbers[starts + width - 1]]).any(axis=1)
+    tokens, starts = tokens[starts[0] : starts[-1] + width], starts - starts[0]
+    values = np.sort(tokens)
+    values = values[_differs_from_previous(values)]
+    holds = context[:, None] == values
+    ours = sliding(np.logical_or, tokens[:, None] == values, width)[starts].astype(float)
+    shared = ours @ sliding(np.logical_or, holds, width).astype(float).T
+    union = ours.sum(axis=1)[:, None] + set_sizes(context, width) - shared
+    similar = shared / union >= similarity
+    if np.count_nonzero(similar):
+        margin = np.zeros((MARGIN, len(values)), bool)
+        around = sliding(np.logical_or, np.concatenate([margin, holds, margin]), width + 2 * MARGIN)
+        for end in (0, width - 1):
+            similar &= around.T[values.searchsorted(tokens[starts + end])]
+    return similar.any(axis=1)

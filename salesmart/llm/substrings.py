@@ -10,24 +10,37 @@ verification leaves open is merged by fingerprint. The first of each set of equa
 sought among all earlier passages that hold enough of its min-hashes.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.compact_windows import agreeing_runs, compact_windows, sliding, tied_runs
-from salesmart.llm.passage_join import MARGIN, among, similar_starts, without_starts
+from salesmart.llm.compact_windows import (
+    agreeing_runs,
+    compact_windows,
+    covered_runs,
+    set_sizes,
+    sliding,
+    tied_runs,
+)
+from salesmart.llm.passage_join import MARGIN, among, gathered, similar_starts, without_starts
 from salesmart.llm.selection import one_row_per_id, sift, unused_name, with_ids
 from salesmart.llm.tasks import map_batches, map_rows, per_row, slices
-from salesmart.llm.words import WORD, rehash, run_hashes, split_words, text_bytes, word_hashes
+from salesmart.llm.words import (
+    rehash,
+    rehashes,
+    run_hashes,
+    split_words,
+    text_bytes,
+    word_hashes,
+    word_spans,
+)
 from salesmart.operators.lookup import spread_lookup
 from salesmart.scratch import materialize, materialize_last, short_lived_shuffles
 
@@ -143,24 +156,32 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_windows(part, rule) for batch in batches for part in slices(batch))
-        proven = [_TIED]
+        proven = np.array([_TIED])
         while chunk := list(islice(parts, 8)):
             min_hash, doc_id, place = np.hstack(chunk)
-            surplus, order = np.isin(min_hash, proven), np.argsort(min_hash, kind="stable")
-            surplus[order[2:][min_hash[order[2:]] == min_hash[order[:-2]]]] = True
-            proven = np.append(min_hash[surplus], _TIED)
-            columns = [min_hash, doc_id, place, np.where(surplus, doc_id | 1, 0)]
-            yield pa.record_batch(columns, names=["min_hash", "doc_id", "place", "salt"])
+            order, surplus = min_hash.argsort(), np.empty(len(min_hash), bool)
+            ranked = min_hash[order]
+            surplus[order] = among(ranked, proven)
+            surplus[order[2:][ranked[2:] == ranked[:-2]]] = True
+            proven, salt = np.append(min_hash[surplus], _TIED), np.where(surplus, doc_id | 1, 0)
+            columns = [min_hash ^ salt, salt, doc_id, place]
+            yield pa.record_batch(columns, names=["key", "salt", "doc_id", "place"])
 
-    listed = map_batches(texts, windows, "min_hash long, doc_id long, place long, salt long")
-    counted = listed.withColumn("alike", F.count("*").over(Window.partitionBy("min_hash", "salt")))
-    return counted.where("alike > 1 OR salt != 0").drop("alike", "salt")
+    # Spark sorts by one number much faster than by two, so the salt is folded into the key.
+    listed = map_batches(texts, windows, "key long, salt long, doc_id long, place long")
+    counted = listed.withColumn("alike", F.count("*").over(Window.partitionBy("key")))
+    shared = counted.where("alike > 1 OR salt != 0")
+    return shared.selectExpr("key ^ salt AS min_hash", "doc_id", "place")
 
 
 def _windows(texts: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
     """Min-hashes, ids and places. A place packs the first start and the way to centre and last."""
     border = np.zeros(1, np.uint64)
-    tokens = [_tokens(split_words(text), rule) for text in texts["text"].to_pylist()]
+    words = [word_hashes(split_words(text)) for text in texts["text"].to_pylist()]
+    # All texts are shingled at once; the shingles that reach into the next text are left out.
+    shingles = run_hashes(np.concatenate(words), rule.shingle_words)
+    spans = pairwise(accumulate(map(len, words), initial=0))
+    tokens = [shingles[first : max(first, end - rule.shingle_words + 1)] for first, end in spans]
     borders = np.cumsum([0, *(len(own) + 1 for own in tokens)])
     tokens = np.concatenate([border, *(part for own in tokens for part in (own, border))])
 
@@ -214,7 +235,7 @@ def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
     match = F.array("place", "first.doc_id", centre("first.place") - centre("place")).alias("match")
     matches = matched.where(own != F.col("first")).select("doc_id", match)
     tied = windows.where(is_tied).select("doc_id", F.array("place", "doc_id", F.lit(0)))
-    per_document = matches.union(tied).groupBy("doc_id").agg(F.flatten(F.collect_list("match")))
+    per_document = gathered(matches.union(tied), "doc_id").agg(F.flatten(F.collect_list("match")))
     returns = "doc_id long, source_id long, shift long, start long, end long"
     return map_rows(per_document, join_intervals, returns)
 
@@ -266,18 +287,22 @@ def _verify(tokens: np.ndarray, runs: Iterator[tuple], rule: PassageRule) -> Ite
             continue
         own = halves[start : end - 1 + rule.tokens]
         similar = _similar_passages(own, np.frombuffer(excerpt, np.uint32), rule)
-        if similar.any():
-            confirmed[start:end] |= similar
-            edges = start + np.flatnonzero(np.diff(similar, prepend=False, append=False))
-            for first, stop in edges.reshape(-1, 2).tolist():
-                yield first, stop, source_id, None, None, None
+        confirmed[start:end] |= similar
+        edges = [0, *((similar[1:] != similar[:-1]).nonzero()[0] + 1).tolist(), len(similar)]
+        for first, stop in pairwise(edges):
+            if similar[first]:
+                yield start + first, start + stop, source_id, None, None, None
 
     if len(left_open := np.flatnonzero(suspected & ~confirmed)):
-        prints = run_hashes(rehash(halves.astype(np.uint64), 0), rule.tokens).view(np.int64)
-        apart = (np.diff(left_open) > rule.tokens) | (np.diff(left_open // _STARTS_PER_STRETCH) > 0)
-        for starts in np.split(left_open, np.flatnonzero(apart) + 1):
+        origin, before, after = left_open[0], left_open[:-1], left_open[1:]
+        spanned = halves[origin : left_open[-1] + rule.tokens].astype(np.uint64)
+        prints = run_hashes(rehash(spanned, 0), rule.tokens).view(np.int64)[left_open - origin]
+        apart = after // _STARTS_PER_STRETCH > before // _STARTS_PER_STRETCH
+        apart |= after - before > rule.tokens
+        for first, stop in pairwise([0, *(apart.nonzero()[0] + 1).tolist(), len(left_open)]):
+            starts = left_open[first:stop]
             stretch = tokens[starts[0] : starts[-1] + rule.tokens]
-            yield int(starts[0]), None, None, starts, prints[starts], stretch.tobytes()
+            yield int(starts[0]), None, None, starts, prints[first:stop], stretch.tobytes()
 
 
 def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -285,28 +310,22 @@ def _similar_passages(own: np.ndarray, excerpt: np.ndarray, rule: PassageRule) -
 
     It also has to begin and end with shared tokens, or a cut would take neighbouring words along.
     """
-
-    def set_sizes(rows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
-
-    changes = np.concatenate([[0], own != excerpt[MARGIN:-MARGIN]]).cumsum()
-    similar = changes[rule.tokens :] == changes[: -rule.tokens]
-    if similar.all():
-        return similar
-    found = among(own, excerpt)
-    edited = np.flatnonzero(~similar & found[: len(similar)] & found[rule.tokens - 1 :])
-    if not len(edited):
-        return similar
-
-    ours = sliding_window_view(own, rule.tokens)[edited]
-    around = sliding_window_view(excerpt, rule.tokens + 2 * MARGIN)[edited]
-    theirs = around[:, MARGIN:-MARGIN]
-    has_ends = (around == ours[:, :1]).any(axis=1) & (around == ours[:, -1:]).any(axis=1)
-    union = set_sizes(np.hstack([ours, theirs]))
-    shared = set_sizes(ours) + set_sizes(theirs) - union
+    width, theirs = rule.tokens, excerpt[MARGIN:-MARGIN]
+    changed, count = own != theirs, len(own) - width + 1
+    if not np.count_nonzero(changed):
+        return np.ones(count, bool)
+
+    # With the two texts' tokens in turns, a passage and its counterpart are one run.
+    both = np.array([own, theirs])
+    sizes, union = set_sizes(both.ravel(), width), set_sizes(both.T.ravel(), 2 * width)[::2]
+    similar = (sizes[:count] + sizes[-count:] - union) / union >= rule.similarity
     # Zeros are the padding beyond the ends of the source.
-    similar[edited] = has_ends & theirs.all(axis=1) & (shared / union >= rule.similarity)
-    return similar
+    similar &= np.logical_and(theirs[:count], theirs[-count:])
+    for end in (0, width - 1):
+        if len(moved := (similar & changed[end : end + count]).nonzero()[0]):
+            around = excerpt[moved[:, None] + np.arange(width + 2 * MARGIN)]
+            similar[moved] = (around == own[moved + end, None]).any(axis=1)
+    return similar | ~sliding(np.logical_or, changed, width)
 
 
 def _later_copies(left_open: DataFrame) -> DataFrame:
@@ -328,8 +347,9 @@ def _sought_stretches(left_open: DataFrame, copies: DataFrame, rule: PassageRule
         for doc_id, stretch, starts, tokens in rows:
             tokens = np.frombuffer(tokens, np.uint64)
             tokens = tokens[starts[0] - stretch : starts[-1] - stretch + rule.tokens]
-            hashes = np.stack([rehash(tokens, seed) for seed in range(rule.hashes)], axis=1)
-            min_hashes = np.unique(sliding(np.minimum, hashes, rule.tokens)[starts - starts[0]])
+            minima = sliding(np.minimum, rehashes(tokens, rule.hashes), rule.tokens)
+            minima = minima[starts - starts[0]]
+            min_hashes = np.concatenate([minima[0], minima[1:][minima[1:] != minima[:-1]]])
             yield doc_id, starts, tokens.view(np.int64), min_hashes.view(np.int64)
 
     unsettled = without_starts(left_open.select("doc_id", "stretch", "starts", "tokens"), copies)
@@ -344,20 +364,20 @@ def _held_stretches(
 
     def stretches(documents: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, places in documents:
-            intervals = [(at >> 16, (at >> 16) + (at & 255), 0) for at in places.tolist()]
-            for runs in agreeing_runs(intervals, rule.votes).values():
-                words = split_words(text)
-                for first, end in runs:
-                    for start in range(first, end, _STARTS_AT_ONCE):
-                        last = min(start + _STARTS_AT_ONCE, end) - 1
-                        own = words[max(start - MARGIN, 0) : last + rule.min_words + MARGIN]
-                        yield doc_id, _tokens(own, rule).view(np.int64)
+            firsts = places >> 16
+            runs = covered_runs(firsts.tolist(), (firsts + (places & 255)).tolist(), rule.votes)
+            words = split_words(text) if runs else []
+            for first, end in runs:
+                for start in range(first, end, _STARTS_AT_ONCE):
+                    last = min(start + _STARTS_AT_ONCE, end) - 1
+                    own = words[max(start - MARGIN, 0) : last + rule.min_words + MARGIN]
+                    yield doc_id, _tokens(own, rule).view(np.int64)
 
     wanted = sought.select(F.explode("min_hashes").alias("min_hash")).distinct()
     wanted = materialize(wanted.withColumn("wanted", F.lit(True)))
     holding = spread_lookup(windows, (wanted, ["min_hash"]), deal_by="doc_id")
     holding = holding.where(F.col("wanted") | (F.col("min_hash") == _TIED))
-    places = materialize(holding.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    places = materialize(gathered(holding, "doc_id").agg(F.collect_list("place").alias("places")))
     possible, _ = sift(texts, places)
     placed = possible.join(places.hint("shuffle_hash"), "doc_id")
     return map_rows(placed, stretches, "doc_id long, tokens array<long>")
@@ -375,7 +395,7 @@ def _cut(text: str | None, runs: np.ndarray | None, rule: PassageRule) -> tuple:
         else:
             merged.append([start, end_word, source_id])
 
-    words = [word.span() for word in re.finditer(WORD, text)]
-    passages = [(words[a][0], words[b - 1][1], b - a, source_id) for a, b, source_id in merged]
+    words = word_spans(text)
+    passages = [(words.item(a, 0), words.item(b - 1, 1), b - a, source) for a, b, source in merged]
     edges = [0, *(edge for passage in passages for edge in passage[:2]), len(text)]
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), passages

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 # A word is a run of anything but ASCII white space. Java and Python read this pattern alike.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,23 +27,48 @@ def split_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def word_spans(text: str) -> np.ndarray:
+    """Each word's start and exclusive end, in code points."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    # As bytes, since making a Python number of each hash and back costs more than the hashing.
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """One hash for each run of ``width`` consecutive hashes; none if there are fewer."""
-    count = max(len(hashes) - width + 1, 0)
-    runs = hashes[:count].copy()
-    for offset in range(1, width):
-        runs *= np.uint64(_GAMMA)
-        runs += hashes[offset : offset + count]
+    """One hash for each run of ``width`` consecutive hashes; none if there are fewer.
+
+    The runs double in length for each binary digit of ``width``, and grow by one where it is 1.
+    """
+    runs, covered = hashes.copy(), 1
+    for digit in f"{width:b}"[1:]:
+        runs = runs[:-covered] * np.uint64(pow(_GAMMA, covered, 2**64)) + runs[covered:]
+        covered *= 2
+        if digit == "1":
+            runs = runs[:-1] * np.uint64(_GAMMA) + hashes[covered:]
+            covered += 1
     return runs
 
 
 def rehash(hashes: np.ndarray, seed: int) -> np.ndarray:
     """The hashes under another permutation of the 64-bit numbers for each seed."""
-    mixed = hashes + np.uint64(_GAMMA * (seed + 1) % 2**64)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(_FIRST_MIX)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(_SECOND_MIX)
-    return mixed ^ (mixed >> np.uint64(31))
+    return _mix(hashes + np.uint64(_GAMMA * (seed + 1) % 2**64))
+
+
+def rehashes(hashes: np.ndarray, seeds: int) -> np.ndarray:
+    """``rehash`` under each of the first ``seeds``, in a column each."""
+    return _mix(hashes[:, None] + np.arange(1, seeds + 1, dtype=np.uint64) * np.uint64(_GAMMA))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Scramble the values in place."""
+    values ^= values >> np.uint64(30)
+    values *= np.uint64(_FIRST_MIX)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(_SECOND_MIX)
+    values ^= values >> np.uint64(31)
+    return values

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,9 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
-from salesmart.llm.compact_windows import agreeing_runs, compact_windows, tied_runs
+from salesmart.llm.compact_windows import agreeing_runs, compact_windows, set_sizes, tied_runs
 from salesmart.llm.passage_join import MARGIN, similar_starts
-from salesmart.llm.substrings import PassageRule, remove_repeated_passages
+from salesmart.llm.substrings import PassageRule, _similar_passages, remove_repeated_passages
 from salesmart.scratch import scratch_path
 from tests.llm.corpus import documents, edited, kept_clashing_columns, with_clashing_columns, words
 from tests.support import frame
@@ -61,6 +62,56 @@ def test_the_interval_join_needs_enough_votes():
     assert agreeing_runs(windows, 4) == {}
 
 
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.integers(0, 9), st.integers(0, 1)), max_size=12),
+    st.integers(1, 3),
+)
+def test_the_interval_join_equals_counting_the_votes_for_each_start(spans, votes):
+    windows = [(first, first + extent, label) for first, extent, label in spans]
+    voters = [[label for first, last, label in windows if first <= n <= last] for n in range(40)]
+    expected = {(label, n) for n, own in enumerate(voters) for label in own if len(own) >= votes}
+    runs = [(label, run) for label, own in agreeing_runs(windows, votes).items() for run in own]
+    assert sorted((label, n) for label, run in runs for n in range(*run)) == sorted(expected)
+    assert not any((label, end) in expected for label, (_, end) in runs)
+
+
+@given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 8))
+def test_set_sizes_count_each_value_of_a_run_once(values, width):
+    expected = [len(set(values[n : n + width])) for n in range(len(values) - width + 1)]
+    assert set_sizes(np.array(values, np.uint32), width).tolist() == expected
+
+
+def test_verification_equals_comparing_the_sets_of_each_passage():
+    def alike(ours: list[int], around: list[int]) -> bool:
+        theirs = set(around[MARGIN:-MARGIN])
+        is_whole = ours[0] in around and ours[-1] in around and 0 not in theirs
+        return is_whole and len(theirs & set(ours)) / len(theirs | set(ours)) >= 0.8
+
+    chance, rule = random.Random(7), PassageRule(min_words=12, shingle_words=1)
+    for n in range(600):
+        source = chance.choices(range(1, (4, 20, 1000)[n % 3]), k=40 + 2 * MARGIN)
+        own = [t if chance.random() < 0.9 else chance.choice(source) for t in source]
+        own, before, after = own[MARGIN:-MARGIN], chance.randrange(9), chance.randrange(9)
+        source = [0] * before + source[before : len(source) - after] + [0] * after
+        found = _similar_passages(np.array(own, np.uint32), np.array(source, np.uint32), rule)
+        pairs = ((own[at : at + 12], source[at : at + 12 + 2 * MARGIN]) for at in range(29))
+        assert found.tolist() == [alike(*pair) for pair in pairs]
+
+
+def test_verification_does_not_spell_out_every_passage():
+    rule, source = PassageRule(), np.arange(1, 4001, dtype=np.uint32)
+    own = source[MARGIN:-MARGIN].copy()
+    own[::40] += 4000
+    tracemalloc.start()
+    try:
+        similar = _similar_passages(own, source, rule)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert 0.9 < similar.mean() < 1
+    assert peak < rule.tokens * own.nbytes
+
+
 def test_a_repeat_is_cut_to_the_word_and_its_first_occurrence_stays(spark):
     chance = random.Random(0)
     passage, before, after = words(chance, 50), ["É", *words(chance, 80)], words(chance, 30)
