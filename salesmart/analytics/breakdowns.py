revenue_cube: form subtotals without shuffling them

Symptom: revenue_cube wrote and read 172 MB of shuffle for 24 MB of input (1.5 M sales).
Evidence: Grouping sets copied every cell's customer set to eight levels ahead of a shuffle, which took 3.2 M rows and 133 of the 172 MB.
Fix: Partition the aggregated cells by block of customer ids and form all eight levels within the task, so each set moves once. A busy customer is still at most one row per cell, and nothing new is broadcast.
Effect: at 1 GB of input CPU 366 -> 439 s, shuffle 1.78 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 638 -> 218 MB; at 6 GB of input CPU 2298 -> 1029 s, shuffle 9.63 -> 3.85 GB, spill 5.66 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 1544 -> 627 MB; with hot keys, at 1 GB of input CPU 341 -> 338 s, shuffle 1.52 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 554 -> 170 MB.

@@ -1,7 +1,5 @@
 """Sales across two or more dimensions at once."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from salesmart.operators.lookup import Link, lookup, spread_lookup
 from salesmart.schema import warehouse as schema
 from salesmart.schema.table import Table
 from salesmart.scratch import materialize
+from salesmart.session import shuffle_partitions
 from salesmart.sources import Source, open_source
 
 # Each axis of the revenue cube, and the flag that marks its subtotals.
@@ -49,16 +48,30 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         money_sum("total_revenue").alias("total_revenue"),
         F.sum("orders_cnt").alias("orders_cnt"),
     ]
-    levels = [[*kept, "block"] for size in range(4) for kept in combinations(_CUBE_AXES, size)]
-    blocks = cells.groupingSets(levels, *_CUBE_AXES, "block").agg(
-        *((F.grouping(axis) == 1).alias(flag) for axis, flag in _CUBE_AXES.items()),
-        *sums,
-        F.bit_count(F.bit_or("customers")).alias("customers_cnt"),
+    # With all cells of a block in one task, its subtotals need no shuffle. However many sales a
+    # block has, it is at most one row per cell by now. A task holds both the partial and the final
+    # subtotals, so it gets half the usual share of the rows.
+    cells = cells.repartition(2 * shuffle_partitions(spark), "block")
+    blocks = (
+        _at_every_level(cells)
+        .groupBy(*_CUBE_AXES, *_CUBE_AXES.values(), "block")
+        .agg(*sums, F.bit_count(F.bit_or("customers")).alias("customers_cnt"))
     )
     customers = F.sum("customers_cnt").alias("customers_cnt")
     return blocks.groupBy(*_CUBE_AXES, *_CUBE_AXES.values()).agg(*sums, customers)
 
 
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    """Each cell once per subset of the cube's axes; an axis left out is null and flagged.
+
+    Grouping sets give the same rows, but Spark then forgets how they are partitioned.
+    """
+    for axis, flag in _CUBE_AXES.items():
+        cells = cells.withColumn(flag, F.explode(F.lit([False, True])))
+        cells = cells.withColumn(axis, F.when(~F.col(flag), F.col(axis)))
+    return cells
+
+
 def pet_type_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """What the owners of each pet type spend on goods for each pet category."""
     tables = open_source(spark, source)
